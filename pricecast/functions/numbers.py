@@ -22,7 +22,11 @@ def root_mean_square(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
-def parse_decimal(text: Column) -> Column:
-    """The finite double written in `text`, which may have spaces around it; otherwise null."""
-    number = F.when(text.rlike(rf"\A *+{DECIMAL_PATTERN} *+\z"), text).try_cast("double")
+def finite(number: Column) -> Column:
+    """The number, or null if it is infinite, as a decimal such as 1e999 becomes when it is cast."""
     return F.when(F.abs(number) < float("inf"), number)
+
+
+def is_decimal(text: Column) -> Column:
+    """Whether `text` is a decimal and nothing else, and finite as a double."""
+    return text.rlike(rf"\A{DECIMAL_PATTERN}\z") & finite(text.try_cast("double")).isNotNull()

@@ -15,38 +15,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TAG = "$"
+from pricecast.functions.numbers import DECIMAL_PATTERN
+
+_TAG = "~"
 _SEAL = "seal"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?+)'
-_OPENS_OBJECT = r"\A[ \t\r\n]*+\{"
+_WHITESPACE = " \t\r\n"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _parse_object(text: Column, layout: str) -> Column:
-    seal = F.xxhash64(text).cast("string")
-    tagged = F.regexp_replace(text, _STRING_LITERAL, rf'"\{_TAG}$1')
-    sealed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
-    parsed = F.from_json(F.when(text.rlike(_OPENS_OBJECT), sealed), f"array<{layout}>", _STRICT)
-    return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)[_SEAL] == seal), F.get(parsed, 0))
-
-
-def object_fields(text: Column, names: Sequence[str]) -> Column:
-    """The named fields of the one JSON object in `text`, for `token`; null for any other text.
+def object_fields(text: Column, names: Sequence[str], prefix: str) -> Column:
+    """A generator of one row, with the token of each named field in column `<prefix>_<name>`.
 
+    Column `<prefix>` is true if `text` is exactly one JSON object, and otherwise all are null.
     Names are case-sensitive, and of a repeated name the last counts.
     """
-    fields = ", ".join(f"`{_TAG}{name}`: string" for name in names)
-    return _parse_object(text, f"struct<{fields}, {_SEAL}: string>")
+    layout = "".join(f"`{_TAG}{name}`: string, " for name in names)
+
+    def columns(fields: Column) -> Column:
+        tokens = (fields[_TAG + name].alias(f"{prefix}_{name}") for name in names)
+        return F.struct(F.lit(True).alias(prefix), *tokens)
 
+    return F.inline_outer(F.transform(_objects(text, f"struct<{layout}{_SEAL}: string>"), columns))
 
-def token(fields: Column, name: str) -> Column:
-    """One field of `object_fields`; null if it is missing or a JSON null."""
-    return fields[_TAG + name]
 
+def object_map(text: Column) -> Column:
+    """All top-level fields as a map of tokens, repeats included; null unless `text` is one object."""
+    return F.get(_objects(text, "map<string, string>"), 0)
 
-def object_entries(text: Column) -> Column:
-    """All top-level (key, value) tokens of the one JSON object in `text`, repeats included."""
-    return F.map_entries(_parse_object(text, "map<string, string>"))
+
+def last_value(fields: Column, name: str) -> Column:
+    """The token that counts for `name` in an `object_map`."""
+    from_end = F.array_position(F.reverse(F.map_keys(fields)), _TAG + name).cast("int")
+    return F.get(F.map_values(fields), F.size(fields) - from_end)
 
 
 def string_value(value: Column) -> Column:
@@ -54,9 +55,14 @@ def string_value(value: Column) -> Column:
     return F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
 
 
-def value_text(value: Column) -> Column:
-    """The content of a string token, or the JSON text of any other."""
-    return F.coalesce(string_value(value), value)
+def number_value(value: Column) -> Column:
+    """A token that is a number, or a string holding a decimal between spaces, as a double."""
+    return _matched(value, f" *+({DECIMAL_PATTERN}) *+").try_cast("double")
+
+
+def digits_value(value: Column) -> Column:
+    """A token of ASCII digits only, be it a number or a string, as a long."""
+    return _matched(value, "([0-9]++)").try_cast("long")
 
 
 def json_type(value: Column) -> Column:
@@ -69,3 +75,18 @@ def json_type(value: Column) -> Column:
         .when(value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
+
+
+def _objects(text: Column, layout: str) -> Column:
+    """An array that holds the parsed object, or nothing."""
+    seal = F.xxhash64(text).cast("string")
+    tagged = F.regexp_replace(text, _STRING_LITERAL, f'"{_TAG}$1')
+    sealed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
+    opens_object = F.ltrim(text, F.lit(_WHITESPACE)).startswith("{")
+    parsed = F.from_json(F.when(opens_object, sealed), f"array<{layout}>", _STRICT)
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & (F.get(p, 1)[_SEAL] == seal))
+    return F.transform(whole, lambda pair: F.get(pair, 0))
+
+
+def _matched(value: Column, pattern: str) -> Column:
+    return F.regexp_extract(value, rf"\A{_TAG}?+{pattern}\z", 1)

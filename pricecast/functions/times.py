@@ -41,9 +41,8 @@ def utc_date(seconds: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """The instant written in `text`; null unless it is a real date and time of day."""
-    return F.when(text.rlike(rf"\A{TIME_PATTERN}\z"), F.concat(text, F.lit("Z"))).try_cast(
-        "timestamp"
-    )
+    in_utc = F.when(text.rlike(rf"\A{TIME_PATTERN}\z"), F.concat(text, F.lit("Z")))
+    return in_utc.try_cast("timestamp")
 
 
 def format_time(instant: Column | str) -> Column:

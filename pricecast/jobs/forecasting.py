@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricecast.models.boosting import DEEP, SHALLOW, BoostSettings
 from pricecast.models.scoring import load_model, load_models
-from pricecast.models.training import require_rows, train
+from pricecast.models.training import WHOLE_TABLE, require_rows, train
 from pricecast.models.trees import Ensemble
 from pricecast.operators.features import (
     LINE_SERIES,
@@ -27,7 +27,7 @@ from pricecast.operators.forecasts import (
 from pricecast.operators.frames import preview
 from pricecast.operators.means import with_trailing_means
 from pricecast.operators.messages import COMPACT_PAYLOAD, with_message
-from pricecast.operators.series import ROW_NO
+from pricecast.operators.series import ROW_NO, Series
 from pricecast.schemas import MEANS
 from pricecast.sources.candle_csv import BAD_KINDS, parse_lines
 from pricecast.sources.scratch import materialize
@@ -46,8 +46,8 @@ def publish_symbol_forecasts(
     settings: BoostSettings = SHALLOW,
 ) -> DataFrame:
     """Train a model per symbol on CSV lines, forecast, and publish every step as a JSON message."""
-    features = materialize(with_trailing_means(landed_prices(lines), LINE_SERIES))
-    forecasts = _forecast_per_symbol(features, settings, Horizon(steps, interval))
+    features, series = _landed_features(lines)
+    forecasts = _forecast_per_symbol(features, series, settings, Horizon(steps, interval))
     return publish(forecasts, COMPACT_PAYLOAD, topics, topic)
 
 
@@ -59,10 +59,10 @@ def extend_history(
     Prints the first 4 feature rows and the last 10 result rows of the first symbol.
     """
     columns = ("symbol", ROW_NO, "step", "time", "price", *MEANS)
-    features = materialize(with_trailing_means(landed_prices(lines), LINE_SERIES))
+    features, series = _landed_features(lines)
     preview(features, 4, "symbol", ROW_NO)
     lengths = features.groupBy("symbol").agg(F.max(ROW_NO).alias("length"))
-    forecasts = _forecast_per_symbol(features, settings, Horizon(steps, interval))
+    forecasts = _forecast_per_symbol(features, series, settings, Horizon(steps, interval))
     numbered = forecasts.join(lengths, "symbol").withColumn(ROW_NO, F.col("length") + F.col("step"))
     extended = extend_series(features, materialize(numbered)).select(*columns)
     preview(extended, 10, "symbol", F.desc(ROW_NO))
@@ -106,7 +106,7 @@ def forecast_into_index(
 
 def train_model(rows: DataFrame, settings: BoostSettings) -> Ensemble:
     """One model for all `rows`, ready to score new ones. Fails if there are none."""
-    (model,) = load_models(train(require_rows(rows), (), {"model": settings})).values()
+    (model,) = load_models(train(require_rows(rows), WHOLE_TABLE, {"model": settings})).values()
     return model
 
 
@@ -128,6 +128,14 @@ def publish(rows: DataFrame, fields: Sequence[str], topics: Topics, topic: str)
     return messages
 
 
-def _forecast_per_symbol(features: DataFrame, settings: BoostSettings, horizon: Horizon) -> DataFrame:
-    nodes = train(require_rows(trainable(features)), ["symbol"], {"symbol": settings})
-    return forecast_with_own_models(features, LINE_SERIES, nodes, horizon).drop("model_name")
+def _landed_features(lines: DataFrame) -> tuple[DataFrame, Series]:
+    prices = landed_prices(lines)
+    series = LINE_SERIES.sized_by(prices)
+    return materialize(with_trailing_means(prices, series)), series
+
+
+def _forecast_per_symbol(
+    features: DataFrame, series: Series, settings: BoostSettings, horizon: Horizon
+) -> DataFrame:
+    nodes = train(require_rows(trainable(features)), series, {"symbol": settings})
+    return forecast_with_own_models(features, series, nodes, horizon).drop("model_name")

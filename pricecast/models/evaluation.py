@@ -1,14 +1,14 @@
 """Judging models on rows that come after those they learned from.
 
-All functions take feature rows whose means exclude the current row (`include_current=False`).
-Otherwise the price to be predicted would be part of its own inputs.
+All functions start from prices and build means that exclude the current row. Otherwise the price
+to be predicted would be part of its own inputs.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.numbers import root_mean_square
@@ -21,10 +21,11 @@ from pricecast.models.scoring import (
     score_with_own_models,
 )
 from pricecast.models.store import ModelStore
-from pricecast.models.training import train
+from pricecast.models.training import WHOLE_TABLE, train
 from pricecast.models.trees import Ensemble
 from pricecast.operators.features import trainable
-from pricecast.operators.series import ROW_NO, Series, SeriesFacts, with_row_numbers
+from pricecast.operators.means import block_means
+from pricecast.operators.series import BLOCK, OWN, Series, SeriesFacts
 from pricecast.schemas import LABEL
 from pricecast.sources.scratch import materialize
 
@@ -32,40 +33,70 @@ from pricecast.sources.scratch import materialize
 PARTS = 5
 
 
-def with_parts(features: DataFrame, by: Sequence[str], parts: int = PARTS) -> DataFrame:
-    """The usable rows with their `part`: of a series' n rows, part k ends at row floor(n*k/parts).
+def features_in_parts(prices: DataFrame, series: Series, parts: int = PARTS) -> DataFrame:
+    """The usable feature rows, each with its `part` and its series' `row_count`.
 
-    `row_count` is that n.
+    Of a series' n usable rows, part k ends with row floor(n * k / parts).
     """
-    usable = materialize(trainable(features).withColumnRenamed(ROW_NO, "_order"))
-    lengths = SeriesFacts(usable.groupBy(*by).agg(F.count("*").alias("row_count")), by)
-    numbered = lengths.attach(with_row_numbers(usable, Series(tuple(by), ("_order",))))
-    part = F.expr(f"({ROW_NO} * {parts} + row_count - 1) div row_count").cast("int")
-    return numbered.withColumn("part", part).drop("_order")
+    blocks = trainable(block_means(prices, series, include_current=False).where(OWN))
+    usable = materialize(blocks.withColumn("_place", F.row_number().over(series.window(BLOCK))))
+    keys = [*series.by, BLOCK]
+    whole = Window.partitionBy(*series.by)
+    offsets = usable.groupBy(*keys).count().select(
+        *keys,
+        (F.sum("count").over(whole.orderBy(BLOCK)) - F.col("count")).alias("_before"),
+        F.sum("count").over(whole).alias("row_count"),
+    )
+    part = F.expr(f"int(((_before + _place) * {parts} + row_count - 1) div row_count)")
+    rows = SeriesFacts(offsets, keys).attach(usable).withColumn("part", part)
+    return rows.drop("_before", "_place", BLOCK, OWN)
 
 
-def holdout(features: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Each series' older rows to train on, and its newest part to test on.
+def holdout(prices: DataFrame, series: Series) -> tuple[DataFrame, DataFrame]:
+    """Each series' older feature rows to train on, and its newest part to test on.
 
     A series with a single usable row is in neither.
     """
-    rows = with_parts(features, by).where(F.col("row_count") > 1)
+    rows = features_in_parts(prices, series).where(F.col("row_count") > 1)
     return rows.where(F.col("part") < PARTS), rows.where(F.col("part") == PARTS)
 
 
-def holdout_predictions(
-    features: DataFrame, by: Sequence[str], settings: BoostSettings
-) -> DataFrame:
+def holdout_predictions(prices: DataFrame, series: Series, settings: BoostSettings) -> DataFrame:
     """Train per series, and return its test rows with their `prediction` and the series' `rmse`."""
-    older, newest = holdout(features, by)
-    nodes = train(older, by, {"holdout": settings})
-    scored = materialize(score_with_own_models(newest, nodes, by))
-    return SeriesFacts(scored.groupBy(*by).agg(_rmse().alias("rmse")), by).attach(scored)
+    series = series.sized_by(prices)
+    older, newest = holdout(prices, series)
+    nodes = train(older, series, {"holdout": settings})
+    scored = materialize(score_with_own_models(newest, nodes, series.by))
+    errors = scored.groupBy(*series.by).agg(_rmse().alias("rmse"))
+    return SeriesFacts(errors, series.by).attach(scored)
 
 
-def walk_forward(features: DataFrame, settings: BoostSettings, folds: int = 4) -> DataFrame:
-    """Test one series on each of its later parts, with a model trained on the parts before."""
-    rows = with_parts(features, (), folds + 1).where(F.col("row_count") > folds)
+def range_drift(prices: DataFrame, series: Series) -> DataFrame:
+    """Per series, how many of its newest prices lie outside the range of its older ones.
+
+    Trees do not extrapolate, so no model trained on the older rows can predict those prices.
+    """
+    older, newest = holdout(prices, series)
+    ranges = older.groupBy(*series.by).agg(
+        F.min(LABEL).alias("lowest_trained"), F.max(LABEL).alias("highest_trained")
+    )
+    return (
+        SeriesFacts(ranges, series.by)
+        .attach(newest)
+        .groupBy(*ranges.columns)
+        .agg(
+            F.count("*").alias("test_rows"),
+            F.count_if(F.col(LABEL) < F.col("lowest_trained")).alias("below_range"),
+            F.count_if(F.col(LABEL) > F.col("highest_trained")).alias("above_range"),
+        )
+    )
+
+
+def walk_forward(
+    prices: DataFrame, series: Series, settings: BoostSettings, folds: int = 4
+) -> DataFrame:
+    """Test on each of the later parts in turn, with a model trained on the parts before it."""
+    rows = features_in_parts(prices, series, folds + 1).where(F.col("row_count") > folds)
     training = rows.where(F.col("part") <= folds).withColumn(
         "fold", F.explode(F.sequence("part", F.lit(folds)))
     )
@@ -73,7 +104,8 @@ def walk_forward(features: DataFrame, settings: BoostSettings, folds: int = 4) -
     baselines = training.groupBy("fold").agg(
         F.count("*").alias("train_rows"), F.avg(LABEL).alias("baseline")
     )
-    scored = score_with_own_models(tests, train(training, ["fold"], {"fold": settings}), ["fold"])
+    nodes = train(training, Series(("fold",)), {"fold": settings})
+    scored = score_with_own_models(tests, nodes, ["fold"])
     return (
         SeriesFacts(baselines, ["fold"])
         .attach(scored)
@@ -89,17 +121,18 @@ def walk_forward(features: DataFrame, settings: BoostSettings, folds: int = 4) -
 
 
 def search_settings(
-    features: DataFrame,
+    prices: DataFrame,
+    series: Series,
     depths: Sequence[int] = (2, 6),
     tree_counts: Sequence[int] = (50, 100),
     sample_percents: Sequence[int] = (80, 100),
 ) -> DataFrame:
-    """Held-out error on one series for every combination of settings, with the best one flagged.
+    """Held-out error for every combination of settings, with the best one flagged.
 
     All models are grown from one aggregation of the rows. A model with fewer trees is the start of
     the one with more, so it needs no training of its own.
     """
-    older, newest = holdout(features, ())
+    older, newest = holdout(prices, series)
     base = BoostSettings(max_depth=0, trees=max(tree_counts))
     grid = {
         f"{depth}/{percent}": replace(
@@ -107,7 +140,7 @@ def search_settings(
         )
         for depth, percent in product(depths, sample_percents)
     }
-    errors = error_by_tree(newest, load_models(train(older, (), grid)))
+    errors = error_by_tree(newest, load_models(train(older, WHOLE_TABLE, grid)))
     mean_price = older.select(F.avg(LABEL)).scalar()
     baseline = newest.withColumn("baseline", mean_price).select(_rmse("baseline")).scalar()
     name = F.split("model_name", "/")
@@ -123,23 +156,24 @@ def search_settings(
 
 
 def challenge(
-    features: DataFrame,
+    prices: DataFrame,
+    series: Series,
     incumbents: Mapping[str, Ensemble],
     store: ModelStore,
     settings: BoostSettings,
     name: str = "retrained",
 ) -> DataFrame:
-    """Train a new model on one series, save it, and promote the one with the least held-out error.
+    """Train a new model, save it, and promote the one with the least held-out error.
 
     The new model competes as it is read back from the store, so the record of the promotion never
     names a model that is not fully saved. Ties go to the incumbents.
     """
     if name in incumbents:
         raise ValueError(f"A model named {name!r} already competes; choose another name.")
-    older, newest = holdout(features, ())
+    older, newest = holdout(prices, series)
     models = dict(incumbents)
     if not older.isEmpty():
-        store.save(train(older, (), {name: settings}))
+        store.save(train(older, WHOLE_TABLE, {name: settings}))
         models[name] = load_model(store.nodes(), name)
     errors = (
         score(newest, models)

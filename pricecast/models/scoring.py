@@ -1,6 +1,6 @@
 """Applying tree ensembles to feature rows."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,7 +48,7 @@ def with_prediction(features: DataFrame, model: Ensemble, name: str = "predictio
     def predict(*columns: pa.Array) -> pa.Array:
         return pa.array(model.predict(matrix(columns)))
 
-    complete = F.greatest(*(F.isnull(feature) for feature in FEATURES)) == F.lit(False)
+    complete = F.expr(" AND ".join(f"{feature} IS NOT NULL" for feature in FEATURES))
     return features.withColumn(name, F.when(complete, predict(*FEATURES)))
 
 
@@ -93,7 +93,11 @@ def error_by_tree(rows: DataFrame, models: Mapping[str, Ensemble]) -> DataFrame:
     Each task reduces its rows to one sum per tree, so no per-row prediction is ever shuffled.
     """
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    layout = pa.schema(
+        {"model_name": pa.string(), "tree_no": pa.int32(), "rows": pa.int64(), "sum": pa.float64()}
+    )
+
+    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = 0
         errors = {name: 0.0 * model.tree_nos for name, model in models.items()}
         for batch in batches:
@@ -103,22 +107,17 @@ def error_by_tree(rows: DataFrame, models: Mapping[str, Ensemble]) -> DataFrame:
                 errors[name] += model.squared_errors(values[:, :-1], values[:, -1])
         for name, model in models.items():
             trees = len(model.tree_nos)
-            yield pa.record_batch(
-                [pa.repeat(name, trees), model.tree_nos, pa.repeat(count, trees), errors[name]],
-                names=["model_name", "tree_no", "rows", "errors"],
-            )
-
-    spark = rows.sparkSession
-    sums = rows.select(*FEATURES, LABEL).mapInArrow(
-        partial_sums, "model_name string, tree_no int, rows bigint, errors double"
-    )
-    # These zero sums keep every tree in the report when there are no rows to score.
-    trees = [(name, int(no), 0, 0.0) for name, model in models.items() for no in model.tree_nos]
+            yield pa.record_batch([[name] * trees, model.tree_nos, [count] * trees, errors[name]], layout)
+
+    # The sums over no rows keep every tree in the report when there is nothing to score.
+    zeros = rows.sparkSession.createDataFrame(pa.Table.from_batches(partial_sums([]), layout))
     return (
-        sums.unionByName(spark.createDataFrame(trees, sums.schema))
+        rows.select(*FEATURES, LABEL)
+        .mapInArrow(partial_sums, zeros.schema)
+        .unionByName(zeros)
         .groupBy("model_name", "tree_no")
         .agg(
             F.sum("rows").alias("row_count"),
-            F.sqrt(F.try_divide(F.sum("errors"), F.sum("rows"))).alias("rmse"),
+            F.sqrt(F.try_divide(F.sum("sum"), F.sum("rows"))).alias("rmse"),
         )
     )

@@ -14,13 +14,13 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast import settings as limits
 from pricecast.models.boosting import MAX_BINS, RANK_SHARE, BoostSettings, fit_trees
 from pricecast.models.mllib import fit_pipeline, pipeline_nodes
-from pricecast.operators.frames import join_on, spread, union_all
+from pricecast.operators.frames import join_on, quoted, spread, union_all
 from pricecast.operators.groups import Part, map_groups, matrix
 from pricecast.operators.series import Series, SeriesFacts, split_by_length
 from pricecast.schemas import FEATURES, LABEL, NODE
@@ -30,11 +30,14 @@ TRAINED_NODE = f"{NODE}, gain double, lowest double, highest double"
 
 # Bin edges are picked from an exact histogram with this many equal steps per feature. Unlike a
 # quantile sketch it does not depend on partitioning, so the same rows always give the same model.
-_STEPS = 65_536
+_STEPS = 16_384
 
 # When rows are sampled, a cell's rows are dealt into this many lots, which are drawn separately.
 _LOTS = 5
 
+# To train one model on all rows of a table, whatever series they come from.
+WHOLE_TABLE = Series(by=())
+
 Models = Mapping[str, BoostSettings]
 
 
@@ -52,12 +55,13 @@ def require_rows(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def train(rows: DataFrame, by: Sequence[str], models: Models) -> DataFrame:
-    """Learn the price from FEATURES for each series in `by`, once for each of the named `models`.
+def train(rows: DataFrame, series: Series, models: Models) -> DataFrame:
+    """Learn the price from FEATURES for each series, once for each of the named `models`.
 
     `rows` must have no null features or prices, and is read more than once, so it is best
     materialized. The result is a node table: the series keys, `model_name` and TRAINED_NODE.
     """
+    by = series.by
 
     def from_rows(short: DataFrame) -> DataFrame:
         points = short.select(
@@ -65,7 +69,7 @@ def train(rows: DataFrame, by: Sequence[str], models: Models) -> DataFrame:
         )
         return _fit_in_tasks(points, by, models)
 
-    split = split_by_length(rows, Series(tuple(by)))
+    split = split_by_length(rows, series)
     return split.union(from_rows, lambda long: _train_on_cells(long, by, models))
 
 
@@ -122,52 +126,51 @@ def _train_on_cells(rows: DataFrame, by: Sequence[str], models: Models) -> DataF
 
 def _bin_edges(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per series, `_edges`: for each feature the rising thresholds that separate its bins."""
-    values = [F.col(name).cast("double") for name in FEATURES]
     ranges = rows.groupBy(*by).agg(
-        F.array(*(F.min(value) for value in values)).alias("_low"),
-        F.array(*(F.max(value) for value in values)).alias("_high"),
+        F.expr(f"{_per_feature('double(min({name}))')} AS _low"),
+        F.expr(f"{_per_feature('double(max({name}))')} AS _high"),
     )
-    low, high = F.get("_low", "feature_no"), F.get("_high", "feature_no")
-    step = F.floor(F.try_divide(F.col("value") - low, high - low) * _STEPS)
+    place = "try_divide(value - _low[feature_no], _high[feature_no] - _low[feature_no])"
     histogram = (
         SeriesFacts(ranges, by)
         .attach(rows)
-        .select("*", F.posexplode(F.array(*values)).alias("feature_no", "value"))
-        .groupBy(*by, "feature_no", step.alias("step"))
-        .agg(F.count("*").alias("rows"), F.min("value").alias("min"), F.max("value").alias("max"))
+        .selectExpr("*", f"posexplode({_per_feature('double({name})')}) AS (feature_no, value)")
+        .groupBy(*by, "feature_no", F.expr(f"floor({place} * {_STEPS}) AS step"))
+        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
     )
 
-    feature = Window.partitionBy(*by, "feature_no")
-    rising = feature.orderBy("step")
-    rank = (F.sum("rows").over(rising) - F.col("rows")) / F.sum("rows").over(feature)
-    place = RANK_SHARE * rank + (1 - RANK_SHARE) * F.col("step") / (_STEPS + 1)
-    opens_bin = F.col("bin") > F.lag("bin").over(rising)
-    edge = F.when(opens_bin, (F.lag("max").over(rising) + F.col("min")) / 2)
-    per_feature = (
-        F.sort_array(F.collect_list(F.when(F.col("feature_no") == feature_no, F.col("edge"))))
-        for feature_no in range(len(FEATURES))
-    )
+    feature = f"PARTITION BY {quoted([*by, 'feature_no'])}"
+    rising = f"OVER ({feature} ORDER BY step)"
+    rank = f"(sum(size) {rising} - size) / sum(size) OVER ({feature})"
+    blend = f"{RANK_SHARE}D * {rank} + {1 - RANK_SHARE}D * step / {_STEPS + 1}"
+    edges = _per_feature("sort_array(collect_list(edge) FILTER (WHERE feature_no = {no}))")
     return (
-        histogram.withColumn("bin", F.floor(place * MAX_BINS))
-        .withColumn("edge", edge)
+        histogram.selectExpr("*", f"floor({MAX_BINS} * ({blend})) AS bin")
+        .selectExpr("*", f"if(bin > lag(bin) {rising}, (lag(high) {rising} + low) / 2, NULL) AS edge")
         .groupBy(*by)
-        .agg(F.array(*per_feature).alias("_edges"))
+        .agg(F.expr(edges).alias("_edges"))
     )
 
 
 def _with_bin_numbers(rows: DataFrame) -> DataFrame:
     """Replace each feature by the number of its edges below it, found by an unrolled bisection."""
-    found = {name: f"_bin_{name}" for name in FEATURES}
-    rows = rows.withColumns({column: F.lit(0) for column in found.values()})
+    kept = [quoted([name]) for name in rows.columns]
+    below = ["0"] * len(FEATURES)
     stride = MAX_BINS // 2
     while stride:
-        moves = {}
-        for feature_no, (name, column) in enumerate(found.items()):
-            probe = F.get(F.get("_edges", feature_no), F.col(column) + (stride - 1))
-            moves[column] = F.col(column) + F.when(probe < F.col(name), stride).otherwise(0)
-        rows = rows.withColumns(moves)
+        moves = (
+            f"{at} + if(get(_edges[{no}], {at} + {stride - 1}) < {name}, {stride}, 0) AS _below_{no}"
+            for no, (name, at) in enumerate(zip(FEATURES, below))
+        )
+        rows = rows.selectExpr(*kept, *moves)
+        below = [f"_below_{no}" for no in range(len(FEATURES))]
         stride //= 2
-    return rows.withColumns({name: F.col(column) for name, column in found.items()})
+    return rows.drop(*FEATURES).withColumnsRenamed(dict(zip(below, FEATURES)))
+
+
+def _per_feature(template: str) -> str:
+    """SQL for an array with `template` filled in for the `no` and `name` of each feature."""
+    return f"array({', '.join(template.format(no=no, name=n) for no, n in enumerate(FEATURES))})"
 
 
 def _fit_cells(cells: DataFrame, by: Sequence[str], models: Models) -> DataFrame:

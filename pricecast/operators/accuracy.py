@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.numbers import root_mean_square
 from pricecast.functions.times import MINUTE, step_time, utc_date
-from pricecast.operators.series import Series, with_earlier_max
+from pricecast.operators.series import Series, with_earlier_max, with_previous
 from pricecast.sources.scratch import materialize
 
 # How many steps a run of each model plans.
@@ -20,8 +20,7 @@ PLANNED_STEPS = {"shallow": 20, "deep": 4}
 
 def distinct_predictions(log: DataFrame) -> DataFrame:
     """The log's steps that have a prediction, each once, with their target as `time`."""
-    predicted = log.where(F.col("prediction").isNotNull())
-    return predicted.withColumnRenamed("target_time", "time").distinct()
+    return _predicted(log).distinct()
 
 
 def error_by_symbol(log: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -41,14 +40,8 @@ def error_by_symbol(log: DataFrame, actuals: DataFrame) -> DataFrame:
 
 def error_by_step(log: DataFrame, actuals: DataFrame) -> DataFrame:
     """Relative error per model and step, beside that of repeating the last known price."""
-    actuals = materialize(actuals)
-    anchors = log.select("symbol", F.col("anchor_time").alias("time")).distinct()
-    naive = last_known_prices(anchors, actuals).select(
-        "symbol", F.col("time").alias("anchor_time"), F.col("last_price").alias("naive")
-    )
     return (
-        _with_positive_actual(log, actuals)
-        .join(naive.where(F.col("naive").isNotNull()), ["symbol", "anchor_time"])
+        _with_naive(log, actuals)
         .groupBy("model_name", "step")
         .agg(
             F.count("*").alias("forecast_count"),
@@ -58,6 +51,41 @@ def error_by_step(log: DataFrame, actuals: DataFrame) -> DataFrame:
     )
 
 
+def direction_by_step(log: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Per model and step, how often the forecast called the move from the last known price.
+
+    Forecasts after which the price did not move are left out.
+    """
+    called, moved = (F.signum(F.col(name) - F.col("naive")) for name in ("prediction", "actual"))
+    return (
+        _with_naive(log, actuals)
+        .where(moved != 0)
+        .groupBy("model_name", "step")
+        .agg(
+            F.count("*").alias("forecast_count"),
+            F.avg((called == moved).cast("int")).alias("hit_rate"),
+            F.avg((moved > 0).cast("int")).alias("rise_rate"),
+        )
+    )
+
+
+def revisions(log: DataFrame) -> DataFrame:
+    """Per symbol and model, how far each run moved the forecast of the run before it.
+
+    Only runs that forecast the same time are compared.
+    """
+    runs = Series(("symbol", "model_name", "time"), ("issued_at", "run_id", "step"))
+    runs = runs.sized_by(_predicted(log))
+    steps = with_previous(distinct_predictions(log), runs, {"old": "prediction"})
+    change = F.abs(F.col("prediction") - F.col("old"))
+    return steps.groupBy("symbol", "model_name").agg(
+        F.count_if(F.isnull("old")).alias("target_count"),
+        F.count("old").alias("revision_count"),
+        F.avg(change).alias("avg_change"),
+        F.max(change).alias("max_change"),
+    )
+
+
 def last_known_prices(moments: DataFrame, actuals: DataFrame) -> DataFrame:
     """As-of join: for each distinct (symbol, time), the newest actual price at or before it."""
     events = actuals.unionByName(moments, allowMissingColumns=True)
@@ -126,9 +154,22 @@ def run_audit(
     )
 
 
+def _predicted(log: DataFrame) -> DataFrame:
+    return log.where(F.col("prediction").isNotNull()).withColumnRenamed("target_time", "time")
+
+
 def _error(value: str = "prediction") -> Column:
     return F.col(value) - F.col("actual")
 
 
 def _with_positive_actual(log: DataFrame, actuals: DataFrame) -> DataFrame:
     return distinct_predictions(log).join(actuals.where(F.col("actual") > 0), ["symbol", "time"])
+
+
+def _with_naive(log: DataFrame, actuals: DataFrame) -> DataFrame:
+    """The forecasts that have a positive `actual` and a last known price at their anchor."""
+    actuals = materialize(actuals)
+    anchors = log.select("symbol", F.col("anchor_time").alias("time")).distinct()
+    naive = last_known_prices(anchors, actuals).dropna(subset=["last_price"])
+    naive = naive.withColumnsRenamed({"time": "anchor_time", "last_price": "naive"})
+    return _with_positive_actual(log, actuals).join(naive, ["symbol", "anchor_time"])

@@ -7,8 +7,9 @@ from pricecast.functions.numbers import mid_price
 from pricecast.functions.times import CANDLE_MICROS, MINUTE, minute_start
 from pricecast.operators.candles import MINUTE_KEY, latest_per_minute, minute_candles
 from pricecast.operators.features import MINUTE_SERIES
-from pricecast.operators.series import with_previous
-from pricecast.schemas import OHLC
+from pricecast.operators.means import with_trailing_means
+from pricecast.operators.series import ROW_NO, Series, with_previous
+from pricecast.schemas import OHLC, mean_name
 
 
 def quality_report(candles: DataFrame) -> DataFrame:
@@ -84,6 +85,14 @@ def reconcile_with_trades(candles: DataFrame, trades: DataFrame) -> DataFrame:
     return traded.join(archived, list(MINUTE_KEY), "left").withColumn("status", status)
 
 
+def spikes(prices: DataFrame, series: Series, width: int = 100, limit: float = 0.1) -> DataFrame:
+    """Prices further than the share `limit` from the mean of the `width` rows before them."""
+    usual = F.col(mean_name(width))
+    rows = with_trailing_means(prices, series, [width], include_current=False).drop(ROW_NO)
+    deviation = F.try_divide(F.col("price") - usual, F.abs(usual))
+    return rows.withColumn("deviation", deviation).where(F.abs("deviation") > limit)
+
+
 def price_distribution(candles: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per symbol, the extremes of the mid price and its 1%, 50% and 99% quantiles.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions.numbers import mid_price
-from pricecast.functions.times import epoch_seconds
+from pricecast.functions.times import MINUTE, epoch_seconds
 from pricecast.operators.means import block_means, with_trailing_means
 from pricecast.operators.series import (
     BLOCK,
@@ -26,8 +26,6 @@ LINE_SERIES = Series(by=("symbol",), order=("time", "line_id"))
 TICK_SERIES = Series(by=(), order=("tick_time", "tick_id"))
 MINUTE_SERIES = Series(by=("symbol",), order=("time",))
 
-FEATURE_TABLE = ("symbol", ROW_NO, "time", "price", *MEANS)
-
 
 def candle_prices(candles: DataFrame, id_column: str = "candle_id") -> DataFrame:
     """Id, symbol, epoch time and mid price of every candle that has an open time."""
@@ -69,17 +67,19 @@ def with_feature_array(features: DataFrame) -> DataFrame:
     return features.withColumn("features", F.array(*(F.col(n).cast("double") for n in FEATURES)))
 
 
-def next_features(
-    prices: DataFrame, series: Series, interval: int = 60, widths: Sequence[int] = WIDTHS
-) -> DataFrame:
-    """Each series' next model input: the coming time and the means of its newest prices."""
+def tail_means(prices: DataFrame, series: Series, widths: Sequence[int] = WIDTHS) -> DataFrame:
+    """Each series' newest time and the means of its newest prices, all from one pass."""
     means = (
         F.avg(F.when(F.col("recency") <= width, F.col("price"))).alias(mean_name(width))
         for width in widths
     )
     tail = newest_rows(prices, series, max(widths))
-    summary = tail.groupBy(*series.by).agg((F.max("time") + interval).alias("time"), *means)
-    return summary.where(F.col("time").isNotNull())
+    return tail.groupBy(*series.by).agg(F.max("time").alias("time"), *means).dropna(subset=["time"])
+
+
+def next_features(prices: DataFrame, series: Series, interval: int = MINUTE) -> DataFrame:
+    """Each series' next model input: the coming time and its `tail_means`."""
+    return tail_means(prices, series).withColumn("time", F.col("time") + interval)
 
 
 def newest_features(

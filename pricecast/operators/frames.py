@@ -9,13 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is evaluated once per row.
+def quoted(names: Sequence[str]) -> str:
+    """Column names as a list for SQL text."""
+    return ", ".join("`" + name.replace("`", "``") + "`" for name in names)
+
+
+def with_costly_columns(rows: DataFrame, *columns: Column) -> DataFrame:
+    """Add named columns that are evaluated once per row.
 
     Catalyst copies a plain column's expression into every filter that uses it, which would repeat
     the parsing of a line or payload many times over. It does not copy through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.select("*", F.inline(F.array(F.struct(*columns))))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -6,20 +6,19 @@ error is recovered exactly and summed alongside (Knuth's two-sum), so one wild p
 disturb the means after it has left the frame.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions.times import MINUTE
-from pricecast.operators.frames import join_on
+from pricecast.operators.frames import join_on, quoted
 from pricecast.operators.series import (
     BLOCK,
     OWN,
     ROW_NO,
     Series,
     overlapping_blocks,
-    row_number_in_blocks,
     split_by_length,
 )
 from pricecast.schemas import WIDTHS, mean_name
@@ -51,16 +50,12 @@ def block_means(
     """`with_trailing_means` still in its blocks, for further windows without another shuffle."""
     if not widths or min(widths) < 1:
         raise ValueError(f"Frame widths must be positive, not {list(widths)}.")
-    end = 0 if include_current else -1
-    blocks = overlapping_blocks(rows, series, before=max(widths) - 1 - end)
-    window = series.window(BLOCK)
-    return _with_frame_means(
-        blocks.withColumn(ROW_NO, row_number_in_blocks(series)),
-        window,
-        window.rowsBetween,
-        {mean_name(width): end - width for width in widths},
-        end,
-    )
+    back = 0 if include_current else 1
+    blocks = overlapping_blocks(rows, series, before=max(widths) - 1 + back)
+    window = series.window_sql(BLOCK)
+    numbered = blocks.withColumn(ROW_NO, F.expr(f"nvl({ROW_NO}, row_number() OVER ({window}))"))
+    starts = {mean_name(width): back + width for width in widths}
+    return _with_frame_means(numbered, window, "ROWS", starts, back)
 
 
 def with_clock_means(
@@ -70,12 +65,12 @@ def with_clock_means(
 
     Rows with the same time are all in each other's frames.
     """
-    starts = {f"avg_of_last_{length}_minutes": -MINUTE * length for length in minutes}
-    reach = MINUTE * max(minutes)
+    starts = {f"avg_of_last_{length}_minutes": MINUTE * length for length in minutes}
+    reach = max(starts.values())
+    window = Series(series.by, ("time",)).window_sql(BLOCK)
 
-    def direct(short: DataFrame) -> DataFrame:
-        window = Window.partitionBy(*series.by).orderBy("time")
-        return _with_frame_means(short, window, window.rangeBetween, starts)
+    def whole(short: DataFrame) -> DataFrame:
+        return _with_frame_means(short.withColumn(BLOCK, F.lit(0)), window, "RANGE", starts)
 
     def block_of(offset: int) -> Column:
         return F.floor((F.col("time") + offset) / (FRAMES_PER_BLOCK * reach))
@@ -86,51 +81,44 @@ def with_clock_means(
             F.sum("price").alias("price"), F.count("price").alias("_prices")
         )
         blocks = seconds.withColumn(BLOCK, F.explode(F.sequence(block_of(0), block_of(reach))))
-        window = Window.partitionBy(*series.by, BLOCK).orderBy("time")
-        means = _with_frame_means(blocks, window, window.rangeBetween, starts, prices="_prices")
-        own = means.where(F.col(BLOCK) == block_of(0)).select(*series.by, "time", *starts)
+        means = _with_frame_means(blocks, window, "RANGE", starts, count="sum(_prices)")
+        own = means.where(F.col(BLOCK) == block_of(0)).drop("price", "_prices")
         return join_on(long, own, [*series.by, "time"])
 
-    return split_by_length(rows, series).union(direct, per_second)
+    return split_by_length(rows, series).union(whole, per_second).drop(BLOCK)
 
 
 def _with_frame_means(
     rows: DataFrame,
-    window: WindowSpec,
-    between: Callable[[int, int], WindowSpec],
+    window: str,
+    unit: str,
     starts: Mapping[str, int],
     end: int = 0,
-    prices: str | None = None,
+    count: str = "count(price)",
 ) -> DataFrame:
-    """Add the mean price of each frame, which runs from just after its start offset up to `end`.
+    """Add the mean price of each frame, which lies after its start and up to `end`.
 
-    `prices` names a column that says how many prices were added up in a row's price.
+    Both are distances back from the row, in ROWS or in the RANGE of the window's order.
     """
-    price, before = F.col("price"), F.col("_before")
-    after = before + price
-    absorbed = after - before
-    with_losses = rows.withColumn(
-        "_before", F.sum(price).over(window.rowsBetween(Window.unboundedPreceding, -1))
-    ).withColumn("_lost", (before - (after - absorbed)) + (price - absorbed))
-
-    totals = {
-        "sum": F.sum(price),
-        "lost": F.sum("_lost"),
-        "count": F.count(price) if prices is None else F.sum(prices),
-    }
-    running = with_losses.withColumns(
-        {
-            f"_{kind}_{-offset}": total.over(between(Window.unboundedPreceding, offset))
-            for offset in {end, *starts.values()}
-            for kind, total in totals.items()
-        }
-    )
-
-    def within(kind: str, start: int) -> Column:
-        upper, lower = (F.coalesce(f"_{kind}_{-offset}", F.lit(0)) for offset in (end, start))
-        return upper - lower
 
-    def mean(start: int) -> Column:
-        return F.try_divide(within("sum", start) + within("lost", start), within("count", start))
+    def up_to(back: int, unit: str = unit) -> str:
+        return f"OVER ({window} {unit} BETWEEN UNBOUNDED PRECEDING AND {back} PRECEDING)"
 
-    return running.select(*rows.columns, *(mean(at).alias(name) for name, at in starts.items()))
+    absorbed = "(_before + price - _before)"
+    lost = f"(_before - (_before + price - {absorbed})) + (price - {absorbed})"
+    totals = {"sum": "sum(price)", "lost": f"sum({lost})", "count": count}
+    running = (
+        f"nvl({total} {up_to(back)}, 0) AS _{kind}_{back}"
+        for back in sorted({end, *starts.values()})
+        for kind, total in totals.items()
+    )
+    means = (
+        f"try_divide((_sum_{end} - _sum_{start}) + (_lost_{end} - _lost_{start}), "
+        f"_count_{end} - _count_{start}) AS {name}"
+        for name, start in starts.items()
+    )
+    return (
+        rows.selectExpr("*", f"sum(price) {up_to(1, 'ROWS')} AS _before")
+        .selectExpr("*", *running)
+        .selectExpr(*(quoted([name]) for name in rows.columns), *means)
+    )

@@ -1,13 +1,14 @@
 """Encoding rows as JSON messages, and decoding whatever a topic delivers."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.functions import strict_json
-from pricecast.functions.numbers import parse_decimal
-from pricecast.operators.frames import with_costly_column
+from pricecast.functions.numbers import finite
+from pricecast.operators.frames import with_costly_columns
 from pricecast.schemas import MEANS
 
 COMPACT_PAYLOAD = ("symbol", "time", "prediction")
@@ -53,11 +54,6 @@ def with_message(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.withColumns({"msg_key": F.lit(None).cast("string"), "msg_value": payload})
 
 
-def payload_text() -> Column:
-    """A record's payload as text, or null if it is not valid UTF-8."""
-    return F.try_validate_utf8(F.col("msg_value").cast("string"))
-
-
 def decode(records: DataFrame) -> DataFrame:
     """Add the DOCUMENT_FIELDS of each record's payload, and the flags `malformed` and `wrapped`.
 
@@ -65,31 +61,15 @@ def decode(records: DataFrame) -> DataFrame:
     null. If WRAPPER_FIELD is a string holding such an object, that object's non-null fields
     replace the outer ones. Numbers may come as strings. A missing or unfit field is null.
     """
-    outer, inner = F.col("_outer"), F.col("_inner")
-    rows = with_costly_column(
-        records,
-        "_outer",
-        strict_json.object_fields(payload_text(), (*DOCUMENT_FIELDS, WRAPPER_FIELD)),
-    )
-    wrapper = strict_json.string_value(strict_json.token(outer, WRAPPER_FIELD))
-    rows = with_costly_column(rows, "_inner", strict_json.object_fields(wrapper, DOCUMENT_FIELDS))
+    outer, inner, coerced, results = _decoding()
+    rows = with_costly_columns(records.select("*", outer).select("*", inner), *coerced)
+    return rows.select(*records.columns, *results)
 
-    def field(name: str) -> Column:
-        return F.coalesce(strict_json.token(inner, name), strict_json.token(outer, name))
 
-    digits = strict_json.value_text(field("time"))
-    seconds = F.when(digits.rlike(r"\A[0-9]++\z"), digits).try_cast("long")
-    document = F.struct(
-        strict_json.string_value(field("symbol")).alias("symbol"),
-        F.when(seconds <= MAX_TIME, seconds).alias("time"),
-        *(parse_decimal(strict_json.value_text(field(n))).alias(n) for n in NUMBER_FIELDS),
-    )
-    return rows.withColumn("_document", document).select(
-        *records.columns,
-        "_document.*",
-        outer.isNull().alias("malformed"),
-        inner.isNotNull().alias("wrapped"),
-    )
+def with_malformed_flag(records: DataFrame) -> DataFrame:
+    """Add just the `malformed` flag of `decode`, at a fraction of its cost."""
+    rows = records.select("*", strict_json.object_fields(_payload_text(), (), "_outer"))
+    return rows.select(*records.columns, F.isnull("_outer").alias("malformed"))
 
 
 def payload_fields(records: DataFrame) -> DataFrame:
@@ -97,28 +77,50 @@ def payload_fields(records: DataFrame) -> DataFrame:
 
     Layer 'inner' lists the fields of a wrapped object. Of a repeated name the last counts.
     """
+    wrapper = strict_json.string_value(strict_json.last_value(F.col("outer"), WRAPPER_FIELD))
+    rows = with_costly_columns(records, strict_json.object_map(_payload_text()).alias("outer"))
+    rows = with_costly_columns(rows, wrapper.alias("_wrapper"))
+    rows = with_costly_columns(rows, strict_json.object_map(F.col("_wrapper")).alias("inner"))
 
-    def last_of_each(entries: Column) -> Column:
-        names = F.reverse(entries["key"])
-        is_repeated = F.size(F.array_distinct(names)) < F.size(names)
-        last = F.filter(
-            entries, lambda entry, at: F.array_position(names, entry["key"]) + at == F.size(names)
-        )
-        return F.when(is_repeated, last).otherwise(entries)
-
-    rows = with_costly_column(records, "_outer", strict_json.object_entries(payload_text()))
-    wrappers = F.filter(
-        "_outer", lambda entry: strict_json.string_value(entry["key"]) == WRAPPER_FIELD
-    )
-    rows = with_costly_column(rows, "_wrapper", F.try_element_at(wrappers, F.lit(-1))["value"])
-    inner = strict_json.object_entries(strict_json.string_value(F.col("_wrapper")))
-    layers = F.create_map(F.lit("outer"), F.col("_outer"), F.lit("inner"), inner)
+    names = F.map_keys("fields")
+    is_last = F.array_position(F.reverse(names), F.col("key")) + F.col("pos") == F.size(names)
     return (
-        rows.select(F.explode(layers).alias("layer", "entries"))
-        .select("layer", F.inline(last_of_each(F.col("entries"))))
+        rows.unpivot([], ["outer", "inner"], "layer", "fields")
+        .withColumn("_unique", F.size(F.array_distinct(names)) == F.size(names))
+        .select("*", F.posexplode("fields"))
+        .where(F.col("_unique") | is_last)
         .select(
             "layer",
             strict_json.string_value(F.col("key")).alias("field_name"),
             strict_json.json_type(F.col("value")).alias("json_type"),
         )
     )
+
+
+def _payload_text() -> Column:
+    """A record's payload as text, or null if it is not valid UTF-8."""
+    return F.try_validate_utf8(F.col("msg_value").cast("string"))
+
+
+@cache
+def _decoding() -> tuple[Column, Column, list[Column], list[Column]]:
+    """The stages of `decode`: outer tokens, inner tokens, coerced values and checked results."""
+
+    def field(name: str) -> Column:
+        return F.coalesce(f"_inner_{name}", f"_outer_{name}")
+
+    wrapper = strict_json.string_value(F.col(f"_outer_{WRAPPER_FIELD}"))
+    outer = strict_json.object_fields(_payload_text(), (*DOCUMENT_FIELDS, WRAPPER_FIELD), "_outer")
+    inner = strict_json.object_fields(wrapper, DOCUMENT_FIELDS, "_inner")
+    coerced = [
+        strict_json.digits_value(field("time")).alias("_time"),
+        *(strict_json.number_value(field(name)).alias(f"_{name}") for name in NUMBER_FIELDS),
+    ]
+    results = [
+        strict_json.string_value(field("symbol")).alias("symbol"),
+        F.when(F.col("_time") <= MAX_TIME, F.col("_time")).alias("time"),
+        *(finite(F.col(f"_{name}")).alias(name) for name in NUMBER_FIELDS),
+        F.isnull("_outer").alias("malformed"),
+        F.isnotnull("_inner").alias("wrapped"),
+    ]
+    return outer, inner, coerced, results

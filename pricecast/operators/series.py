@@ -8,13 +8,13 @@ also splits runs of equal times, and only small per-partition summaries cross th
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricecast import settings
-from pricecast.operators.frames import join_on, shuffle_partitions
+from pricecast.operators.frames import join_on, quoted, shuffle_partitions
 from pricecast.sources.scratch import materialize
 
 ROW_NO = "row_no"
@@ -23,7 +23,7 @@ OWN = "_own"
 _SLICE = "_slice"
 
 # With more long series than this they are not listed, and all series are treated as long.
-MAX_LISTED_SERIES = 10_000
+MAX_LISTED = 10_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -37,16 +37,27 @@ class Series:
 
     by: tuple[str, ...]
     order: tuple[str, ...] = ()
-    sizes: DataFrame | None = field(default=None, compare=False)
+    long_keys: tuple[int, ...] | None = None
 
     def sized_by(self, source: DataFrame) -> "Series":
-        """Count series lengths on `source`, a cheaper table with at least as many rows for each."""
-        return replace(self, sizes=source)
+        """Find the long series in `source`, which saves each later operator its own count.
+
+        `source` must have at least as many rows for each series as the tables worked on later.
+        """
+        if not self.by:
+            return self
+        lengths = source.groupBy(F.xxhash64(*self.by).alias("key")).count()
+        long_series = lengths.where(f"count > {settings.block_rows(source.sparkSession)}")
+        return replace(self, long_keys=tuple(r.key for r in long_series.take(MAX_LISTED + 1)))
 
     def window(self, *parts: str) -> WindowSpec:
         """A window over each series, or over each of its `parts`."""
         return Window.partitionBy(*self.by, *parts).orderBy(*self.order)
 
+    def window_sql(self, *parts: str) -> str:
+        """`window` as SQL text, to which a frame can be appended."""
+        return f"PARTITION BY {quoted([*self.by, *parts])} ORDER BY {quoted(self.order)}"
+
 
 @dataclass(frozen=True)
 class LengthSplit:
@@ -69,15 +80,12 @@ def split_by_length(rows: DataFrame, series: Series) -> LengthSplit:
     """Set apart the series longer than a block. A table without series keys counts as long."""
     if not series.by:
         return LengthSplit(None, rows)
-    key = F.xxhash64(*series.by)
-    lengths = (rows if series.sizes is None else series.sizes).groupBy(key.alias("key")).count()
-    long_series = lengths.where(F.col("count") > settings.block_rows(rows.sparkSession))
-    keys = [found.key for found in long_series.take(MAX_LISTED_SERIES + 1)]
+    keys = (series.sized_by(rows) if series.long_keys is None else series).long_keys
     if not keys:
         return LengthSplit(rows, None)
-    if len(keys) > MAX_LISTED_SERIES:
+    if len(keys) > MAX_LISTED:
         return LengthSplit(None, rows, few_long=False)
-    is_long = key.isin(keys)
+    is_long = F.xxhash64(*series.by).isin(*keys)
     return LengthSplit(rows.where(~is_long), rows.where(is_long))
 
 
@@ -95,18 +103,16 @@ def overlapping_blocks(rows: DataFrame, series: Series, before: int, after: int
     """Cut series into blocks that also hold copies of the `before` and `after` rows around them.
 
     A window or grouped function over (series, BLOCK) that looks no further than that is exact for
-    the rows marked OWN. `row_no` is filled only where a series was cut; see `row_number_in_blocks`.
+    the rows marked OWN. `row_no` is null in a series that was not cut.
     """
     split = split_by_length(rows, series)
     size = settings.block_rows(rows.sparkSession)
 
     def whole(short: DataFrame) -> DataFrame:
-        return short.withColumns(
-            {ROW_NO: F.lit(None).cast("long"), BLOCK: F.lit(0).cast("long"), OWN: F.lit(True)}
-        )
+        return short.selectExpr("*", f"bigint(NULL) AS {ROW_NO}", f"0L AS {BLOCK}", f"true AS {OWN}")
 
     def block_of(offset: int) -> Column:
-        return F.floor(F.greatest(F.col(ROW_NO) - 1 + offset, F.lit(0)) / size)
+        return F.expr(f"greatest({ROW_NO} - 1 + {offset}, 0) div {size}")
 
     def cut(long: DataFrame) -> DataFrame:
         return (
@@ -118,11 +124,6 @@ def overlapping_blocks(rows: DataFrame, series: Series, before: int, after: int
     return split.union(whole, cut)
 
 
-def row_number_in_blocks(series: Series) -> Column:
-    """A row's number within its whole series, for the output of `overlapping_blocks`."""
-    return F.coalesce(F.col(ROW_NO), F.row_number().over(series.window(BLOCK)))
-
-
 def with_previous(rows: DataFrame, series: Series, sources: Mapping[str, str]) -> DataFrame:
     """Add each column of `sources`, holding the preceding row's value of the column it maps to."""
     previous = {name: F.lag(source).over(series.window(BLOCK)) for name, source in sources.items()}
@@ -171,20 +172,19 @@ class SeriesFacts:
     """A table with at most one row per series, of about `row_bytes`, to join onto series' rows.
 
     It is computed once and counted. If it fits the broadcast limit it is broadcast. Otherwise it
-    is shuffled, and salted for the long series.
+    is shuffled, and salted for the long series. Without series keys it must be a single row.
     """
 
     def __init__(self, facts: DataFrame, by: Sequence[str], row_bytes: int = 128):
         self.facts = materialize(facts)
         self.by = tuple(by)
-        self.count = self.facts.count()
-        self.is_small = self.count * row_bytes <= settings.broadcast_bytes(facts.sparkSession)
+        limit = settings.broadcast_bytes(facts.sparkSession)
+        self.is_small = not by or self.facts.count() * row_bytes <= limit
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Give each row the facts of its series, and drop the rows of series that have none."""
         if not self.by:
-            scalars = {name: self.facts.select(name).scalar() for name in self.facts.columns}
-            return rows.where(F.lit(self.count > 0)).withColumns(scalars)
+            return rows.withColumns({n: self.facts.select(n).scalar() for n in self.facts.columns})
         if self.is_small:
             return join_on(rows, F.broadcast(self.facts), self.by)
         split = split_by_length(rows, Series(self.by))

@@ -26,6 +26,16 @@ def forecast_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.error_quantiles(_log(spark, data_dir), _actuals(spark, data_dir))
 
 
+def forecast_direction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each model and step calls the direction of the move, beside how often it rose."""
+    return accuracy.direction_by_step(_log(spark, data_dir), _actuals(spark, data_dir))
+
+
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much successive runs change their minds about the same minute, per symbol and model."""
+    return accuracy.revisions(_log(spark, data_dir))
+
+
 def forecast_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which runs stopped early, lost or repeated steps, or advanced their clock twice."""
     return accuracy.run_audit(_log(spark, data_dir))

@@ -24,6 +24,25 @@ FROM matched ASOF JOIN actuals naive
     ON naive.symbol = matched.symbol AND naive.time <= matched.anchor_time
 WHERE matched.actual > 0 GROUP BY ALL"""
 
+FORECAST_DIRECTION_ACCURACY = f"""
+WITH {_MATCHED}
+SELECT model_name, step, count(*) AS forecast_count,
+    avg((sign(prediction - naive.actual) = sign(matched.actual - naive.actual))::INT) AS hit_rate,
+    avg((matched.actual > naive.actual)::INT) AS rise_rate
+FROM matched ASOF JOIN actuals naive
+    ON naive.symbol = matched.symbol AND naive.time <= matched.anchor_time
+WHERE matched.actual > 0 AND matched.actual <> naive.actual GROUP BY ALL"""
+
+FORECAST_REVISIONS = """
+SELECT symbol, model_name, count(DISTINCT target_time) AS target_count,
+    count(change) AS revision_count, avg(change) AS avg_change, max(change) AS max_change
+FROM (
+    SELECT *, abs(prediction - lag(prediction) OVER (
+        PARTITION BY symbol, model_name, target_time ORDER BY issued_at, run_id, step
+    )) AS change
+    FROM (SELECT DISTINCT * FROM past_forecasts WHERE prediction IS NOT NULL)
+) GROUP BY ALL"""
+
 FORECAST_RUN_AUDIT = """
 SELECT run_id, symbol, model_name, count(DISTINCT step) AS step_count,
     count(*) - count(DISTINCT step) AS repeated_rows,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricecast.functions.numbers import price_change
 from pricecast.jobs.archive import export_candles, store_deduplicated
 from pricecast.operators import audits, candles
-from pricecast.operators.features import MINUTE_SERIES
+from pricecast.operators.features import CANDLE_SERIES, MINUTE_SERIES, candle_prices
 from pricecast.schemas import OHLC, OHLCV
 from pricecast.sources.datasets import read_table, stream_table
 from pricecast.sources.scratch import new_folder
@@ -78,6 +78,11 @@ def trade_candle_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return audits.reconcile_with_trades(archive, read_table(spark, data_dir, "trades"))
 
 
+def price_spike_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mid prices more than 10% off the mean of the 100 before, which distort a squared-error fit."""
+    return audits.spikes(candle_prices(read_table(spark, data_dir, "candles")), CANDLE_SERIES)
+
+
 def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's price distribution, which shows spikes and the range a model can predict."""
     return audits.price_distribution(read_table(spark, data_dir, "candles"))

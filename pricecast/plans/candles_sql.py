@@ -1,6 +1,13 @@
 """The results of `plans.candles` in DuckDB SQL."""
 
-from pricecast.plans.shared_sql import KEPT_CANDLES, OHLCV_COLUMNS, TRADED_MINUTES, seconds
+from pricecast.plans.shared_sql import (
+    BY_SYMBOL,
+    KEPT_CANDLES,
+    OHLCV_COLUMNS,
+    PRICES,
+    TRADED_MINUTES,
+    seconds,
+)
 from pricecast.schemas import OHLC, OHLCV
 
 _OPEN_TIME = "make_timestamp(time * 1000000) AS open_time"
@@ -99,6 +106,13 @@ SELECT own.candle_id, own.symbol, own.time,
 FROM kept own JOIN kept earlier ON earlier.symbol = own.symbol AND earlier.time = own.time - 60
 WHERE stored_close <> actual_close OR stored_open <> actual_open"""
 
+PRICE_SPIKE_REPORT = f"""
+WITH {PRICES}
+SELECT *,
+    avg(price) OVER ({BY_SYMBOL} ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING) AS avg_of_last_100_price,
+    (price - avg_of_last_100_price) / nullif(abs(avg_of_last_100_price), 0) AS deviation
+FROM prices QUALIFY abs(deviation) > 0.1"""
+
 TRADE_CANDLE_RECONCILIATION = f"""
 WITH {TRADED_MINUTES}, {KEPT_CANDLES}
 SELECT symbol, time, trade_count, minutes.low_price AS trade_low, minutes.high_price AS trade_high,

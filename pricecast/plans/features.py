@@ -12,7 +12,7 @@ from pricecast.operators.frames import preview, shuffle_partitions
 from pricecast.operators.means import with_clock_means, with_trailing_means
 from pricecast.operators.series import ROW_NO, Series, newest_rows
 from pricecast.schemas import MEANS
-from pricecast.sources.datasets import read_table
+from pricecast.sources.datasets import landed_lines, read_table
 from pricecast.sources.scratch import materialize, new_folder
 
 
@@ -88,7 +88,7 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """The rows of a stored feature table that change when landed files add or backfill minutes."""
     store = FeatureStore(spark, new_folder(spark, "features"))
     store.rebuild(read_table(spark, data_dir, "candles"))
-    return store.refresh(read_table(spark, data_dir, "candle_lines"))
+    return store.refresh(landed_lines(spark, data_dir))
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:

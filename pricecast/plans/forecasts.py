@@ -17,7 +17,7 @@ from pricecast.operators.features import (
 )
 from pricecast.operators.forecasts import Horizon
 from pricecast.schemas import MEANS
-from pricecast.sources.datasets import read_table, stream_table
+from pricecast.sources.datasets import landed_lines, read_table, stream_table
 from pricecast.sources.scratch import new_folder
 from pricecast.sources.topics import FolderTopics
 from pricecast.streaming.forecasts import LiveFeatures, LiveForecasts
@@ -86,7 +86,7 @@ def forecast_to_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files forecast with the stored model, published, and consumed into the index."""
     folder = new_folder(spark, "forecast-to-index")
     indexed = forecast_into_index(
-        read_table(spark, data_dir, "candle_lines"),
+        landed_lines(spark, data_dir),
         read_table(spark, data_dir, "tree_nodes"),
         FolderTopics(f"{folder}/topics"),
         f"{folder}/index",

@@ -4,35 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.jobs.archive import CandleStore, load_candles
 from pricecast.sources import candle_csv
-from pricecast.sources.datasets import read_table, stream_table
+from pricecast.sources.datasets import landed_lines, read_table
 from pricecast.sources.scratch import new_folder
 from pricecast.streaming.candles import LandedCandles
 
 
 def candle_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines as a typed table. Those that do not fit the schema are quarantined."""
-    return load_candles(read_table(spark, data_dir, "candle_lines"), new_folder(spark, "load"))
+    return load_candles(landed_lines(spark, data_dir), new_folder(spark, "load"))
 
 
 def candle_csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's lines by kind, and the times that it covers."""
-    lines = read_table(spark, data_dir, "candle_lines")
+    lines = landed_lines(spark, data_dir)
     return candle_csv.file_report(candle_csv.parse_lines(lines))
 
 
 def candle_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each file's fields really have, which shows drift from the declared schema."""
-    return candle_csv.infer_types(read_table(spark, data_dir, "candle_lines"))
+    return candle_csv.infer_types(landed_lines(spark, data_dir))
 
 
 def candle_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each minute, upserted from the landed lines read as a stream."""
     job = LandedCandles(spark, new_folder(spark, "landed-candles"))
-    return job.catch_up(stream_table(spark, data_dir, "candle_lines"))
+    return job.catch_up(landed_lines(spark, data_dir, streaming=True))
 
 
 def candle_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored archive after the landed files were merged in, and what happened to each row."""
     store = CandleStore(spark, new_folder(spark, "candle-store"))
     store.rebuild(read_table(spark, data_dir, "candles"))
-    return store.merge(read_table(spark, data_dir, "candle_lines"))
+    return store.merge(landed_lines(spark, data_dir))

@@ -7,7 +7,7 @@ from pricecast.operators import messages, topic_reports
 from pricecast.operators.accuracy import distinct_predictions
 from pricecast.operators.features import candle_features
 from pricecast.operators.messages import COMPACT_PAYLOAD, FULL_PAYLOAD
-from pricecast.sources.datasets import read_table, stream_table, topic_log
+from pricecast.sources.datasets import read_table, topic_log
 from pricecast.sources.scratch import new_folder
 from pricecast.sources.topics import PREDICTION_TOPIC, FolderTopics, Topics
 from pricecast.streaming import predictions
@@ -67,12 +67,12 @@ def latest_prediction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's records, bytes and malformed payloads in five-minute windows."""
     job = predictions.TopicThroughput(spark, new_folder(spark, "throughput"))
-    return job.catch_up(stream_table(spark, data_dir, "topic_records"))
+    return job.catch_up(topic_log(data_dir).subscribe(spark, None))
 
 
 def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload shapes on each topic, which show where producers and the consumer disagree."""
-    return topic_reports.payload_shapes(read_table(spark, data_dir, "topic_records"))
+    return topic_reports.payload_shapes(topic_log(data_dir).read(spark, None))
 
 
 def index_field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

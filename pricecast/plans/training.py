@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.jobs import forecasting
-from pricecast.models import evaluation, training
+from pricecast.models import evaluation, mllib, training
 from pricecast.models.boosting import DEEP, SHALLOW, BoostSettings
 from pricecast.models.scoring import load_model, load_models, with_prediction
 from pricecast.models.store import ModelStore
-from pricecast.operators.features import candle_features, tick_features, trainable
+from pricecast.models.training import WHOLE_TABLE
+from pricecast.operators.features import (
+    CANDLE_SERIES,
+    TICK_SERIES,
+    candle_features,
+    candle_prices,
+    tick_features,
+    tick_prices,
+    trainable,
+)
 from pricecast.schemas import NODE_COLUMNS
-from pricecast.sources.datasets import read_table, stream_table
+from pricecast.sources.datasets import landed_lines, read_table, stream_table
 from pricecast.sources.scratch import materialize, new_folder
 from pricecast.sources.topics import FolderTopics
 from pricecast.streaming.forecasts import OnlineForecaster
@@ -17,13 +26,13 @@ from pricecast.streaming.forecasts import OnlineForecaster
 
 def forecast_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files to a shallow model per symbol, and its 20-minute forecast as messages."""
-    lines = read_table(spark, data_dir, "candle_lines")
+    lines = landed_lines(spark, data_dir)
     return forecasting.publish_symbol_forecasts(lines, FolderTopics(new_folder(spark, "topics")))
 
 
 def forecast_extend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files to a deep model per symbol, and each history extended by four minutes."""
-    return forecasting.extend_history(read_table(spark, data_dir, "candle_lines"))
+    return forecasting.extend_history(landed_lines(spark, data_dir))
 
 
 def single_series_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +58,17 @@ def train_gbt_stochastic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fitted_index(spark, data_dir, DEEP)
 
 
+def train_gbt_mllib(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market index's shallow model as MLlib grows it, exported as a table of tree nodes."""
+    rows = training.require_rows(_index_rows(spark, data_dir))
+    return mllib.pipeline_nodes(spark, mllib.fit_pipeline(rows, SHALLOW)).select(*NODE_COLUMNS)
+
+
 def train_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive scored by one deep model for all symbols, after saving and reloading it."""
     rows = training.require_rows(_archive_rows(spark, data_dir))
     store = ModelStore(spark, new_folder(spark, "models"))
-    store.save(training.train(rows, (), {"pooled": DEEP}))
+    store.save(training.train(rows, WHOLE_TABLE, {"pooled": DEEP}))
     scored = with_prediction(rows, load_model(store.nodes(), "pooled"))
     return scored.select("candle_id", "symbol", "time", "price", "prediction")
 
@@ -61,38 +76,44 @@ def train_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_symbol_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of one shallow model per symbol, as stored in a single table."""
     store = ModelStore(spark, new_folder(spark, "models"), ["symbol"])
-    store.save(training.train(_archive_rows(spark, data_dir), ["symbol"], {"shallow": SHALLOW}))
+    store.save(training.train(_archive_rows(spark, data_dir), CANDLE_SERIES, {"shallow": SHALLOW}))
     return store.nodes().select("symbol", *NODE_COLUMNS)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the market index's shallow model relies on raw time and on each mean."""
-    nodes = training.train(_index_rows(spark, data_dir), (), {"shallow": SHALLOW})
+    nodes = training.train(_index_rows(spark, data_dir), WHOLE_TABLE, {"shallow": SHALLOW})
     return training.feature_importance(nodes)
 
 
 def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest fifth, predicted by a model that saw only its older rows."""
-    features = candle_features(read_table(spark, data_dir, "candles"), include_current=False)
-    tested = evaluation.holdout_predictions(features, ["symbol"], SHALLOW)
+    prices = candle_prices(read_table(spark, data_dir, "candles"))
+    tested = evaluation.holdout_predictions(prices, CANDLE_SERIES, SHALLOW)
     return tested.select("candle_id", "symbol", "time", "price", "prediction", "rmse")
 
 
+def price_range_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, how much of its newest fifth lies beyond the prices that a model would know."""
+    prices = candle_prices(read_table(spark, data_dir, "candles"))
+    return evaluation.range_drift(prices, CANDLE_SERIES)
+
+
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shallow model's error on the market index in four folds, each trained on its past."""
-    return evaluation.walk_forward(_leak_free_index(spark, data_dir), SHALLOW)
+    return evaluation.walk_forward(_index_prices(spark, data_dir), TICK_SERIES, SHALLOW)
 
 
 def model_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error on the market index for each depth, tree count and sampling share."""
-    return evaluation.search_settings(_leak_free_index(spark, data_dir))
+    return evaluation.search_settings(_index_prices(spark, data_dir), TICK_SERIES)
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new deep model against the stored ones on the newest index rows, and which should serve."""
     incumbents = load_models(read_table(spark, data_dir, "tree_nodes"))
     store = ModelStore(spark, new_folder(spark, "models"))
-    return evaluation.challenge(_leak_free_index(spark, data_dir), incumbents, store, DEEP)
+    return evaluation.challenge(_index_prices(spark, data_dir), TICK_SERIES, incumbents, store, DEEP)
 
 
 def _archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +125,8 @@ def _index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(trainable(features).drop("tick_time"))
 
 
-def _leak_free_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = tick_features(read_table(spark, data_dir, "index_ticks"), include_current=False)
-    return features.drop("tick_id", "tick_time")
+def _index_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tick_prices(read_table(spark, data_dir, "index_ticks"))
 
 
 def _fitted_index(spark: SparkSession, data_dir: str, settings: BoostSettings) -> DataFrame:

@@ -9,7 +9,7 @@ FIT_CELLS = "spark.pricecast.fitCells"
 
 def block_rows(spark: SparkSession) -> int:
     """Rows of one series that a task takes at a time. Longer series are split."""
-    return int(spark.conf.get(BLOCK_ROWS, "100000"))
+    return int(spark.conf.get(BLOCK_ROWS, "50000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -5,13 +5,15 @@ loaded or accounted for. Spark's CSV reader alone would accept 'NaN' as a price,
 which line of which file was bad.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricecast.functions.numbers import parse_decimal
+from pricecast.functions.numbers import DECIMAL_PATTERN, is_decimal
 from pricecast.functions.times import epoch_seconds, format_time, parse_time
-from pricecast.operators.frames import with_costly_column
+from pricecast.operators.frames import with_costly_columns
 from pricecast.operators.series import ROW_NO, Series, with_row_numbers
 from pricecast.schemas import CANDLE_CSV, CANDLE_FIELDS, CANDLE_TIME_FIELDS
 from pricecast.sources.scratch import materialize
@@ -27,6 +29,10 @@ QUARANTINE = (
 
 _HEADER_START = f"{CANDLE_FIELDS[0]},"
 _PADDING = " \r"
+_NUMBER_FIELD = rf"[{_PADDING}]*+(?:{DECIMAL_PATTERN})?+[{_PADDING}]*+"
+_NUMBERS_FIT = ",".join(
+    "[^,]*+" if name in CANDLE_TIME_FIELDS else _NUMBER_FIELD for name in CANDLE_FIELDS
+)
 _READ_OPTIONS = {
     "header": "true",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSS]",
@@ -70,27 +76,8 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `kind` and its 15 typed fields, which mean something only in good lines."""
-    text = F.col("line_text")
-    fields = {name: _field(index) for index, name in enumerate(CANDLE_FIELDS)}
-    values = (
-        (parse_time(field) if name in CANDLE_TIME_FIELDS else parse_decimal(field)).alias(name)
-        for name, field in fields.items()
-    )
-    rows = with_costly_column(_with_fields(lines), "_candle", F.struct(*values))
-
-    def is_unfit(name: str) -> Column:
-        return F.col("_candle")[name].isNull() & (fields[name] != "")
-
-    numbers = [name for name in CANDLE_FIELDS if name not in CANDLE_TIME_FIELDS]
-    kind = (
-        F.when(text.isNull() | (F.btrim(text, F.lit(_PADDING)) == ""), "blank")
-        .when(text.startswith(_HEADER_START), "header")
-        .when(F.size("_fields") != len(CANDLE_FIELDS), "field_count")
-        .when(F.col("_candle.open_time").isNull() | is_unfit("close_time"), "bad_time")
-        .when(F.greatest(*(is_unfit(name) for name in numbers)), "bad_number")
-        .otherwise("good")
-    )
-    return rows.select(*lines.columns, kind.alias("kind"), "_candle.*")
+    values, kind = _line_expressions()
+    return with_costly_columns(with_costly_columns(_with_fields(lines), *values), kind).drop("_fields")
 
 
 def good_candles(parsed: DataFrame) -> DataFrame:
@@ -122,13 +109,13 @@ def file_report(parsed: DataFrame) -> DataFrame:
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """Per file and field, the narrowest type that fits every value of its 15-field lines."""
-    value = F.btrim("field", F.lit(_PADDING))
+    value = _trim(F.col("field"))
     # Each value sets the bits of the types it fits, and a type must fit them all.
     bits = {"empty": 8, "bigint": 4, "double": 2, "timestamp": 1}
     fits = (
         F.when(value == "", sum(bits.values()))
         .when(value.rlike(r"\A[+-]?[0-9]{1,18}\z"), bits["bigint"] | bits["double"])
-        .when(parse_decimal(value).isNotNull(), bits["double"])
+        .when(is_decimal(value), bits["double"])
         .when(parse_time(value).isNotNull(), bits["timestamp"])
         .otherwise(0)
     )
@@ -170,12 +157,38 @@ class CandleExport:
         return self._files.folders()
 
 
+@cache
+def _line_expressions() -> tuple[list[Column], Column]:
+    """A line's typed fields, and its kind once those are columns."""
+    text = F.col("line_text")
+    fields = {name: F.get("_fields", index) for index, name in enumerate(CANDLE_FIELDS)}
+    times = {name: _trim(fields[name]) for name in CANDLE_TIME_FIELDS}
+    values = [
+        (parse_time(times[name]) if name in times else field.try_cast("double")).alias(name)
+        for name, field in fields.items()
+    ]
+
+    bad_close = F.isnull("close_time") & (times["close_time"] != "")
+    largest = F.greatest(*(F.abs(name) for name in fields if name not in times))
+    # A cast takes more than decimals, so the text of all numbers is checked in one match.
+    bad_number = ~text.rlike(rf"\A{_NUMBERS_FIT}\z") | (largest == float("inf"))
+    kind = (
+        F.when(text.isNull() | (_trim(text) == ""), "blank")
+        .when(text.startswith(_HEADER_START), "header")
+        .when(F.size("_fields") != len(CANDLE_FIELDS), "field_count")
+        .when(F.isnull("open_time") | bad_close, "bad_time")
+        .when(bad_number, "bad_number")
+        .otherwise("good")
+    )
+    return values, kind.alias("kind")
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return with_costly_column(lines, "_fields", F.split("line_text", ","))
+    return with_costly_columns(lines, F.split("line_text", ",").alias("_fields"))
 
 
-def _field(index: int) -> Column:
-    return F.btrim(F.get("_fields", index), F.lit(_PADDING))
+def _trim(text: Column) -> Column:
+    return F.btrim(text, F.lit(_PADDING))
 
 
 def _symbol_of_folder(folder: Column) -> Column:

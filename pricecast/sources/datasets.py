@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricecast import schemas
-from pricecast.sources.files import stream_files
+from pricecast.sources.files import spread_small_input, stream_files
 from pricecast.sources.topics import FolderTopics
 
 SCHEMAS = {
@@ -32,6 +32,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: objec
     return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], **options)
 
 
+def landed_lines(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """The table `candle_lines`, ready to be parsed on all cores."""
+    lines = (stream_table if streaming else read_table)(spark, data_dir, "candle_lines")
+    return spread_small_input(lines, table_path(data_dir, "candle_lines"))
+
+
 def topic_log(data_dir: str) -> FolderTopics:
     """The table `topic_records` as topics to read or subscribe to."""
     return FolderTopics(table_path(data_dir, "topic_records"))

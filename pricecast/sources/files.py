@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A scan cannot split a Parquet row group, and this is how large one usually gets.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_LEAST_TASK_BYTES = 64 * 1024
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -27,6 +31,19 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from `path` over the cores, if its files are too small to keep them busy.
+
+    Worth a shuffle only ahead of costly work per row, such as parsing text.
+    """
+    spark = rows.sparkSession
+    file_system, location = _locate(spark, path)
+    size = file_system.getContentSummary(location).getLength()
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(size // _LEAST_TASK_BYTES, cores)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+
+
 def stream_files(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
     """Parquet data as a stream. `options` go to the file source, such as `maxBytesPerTrigger`."""
     # The file source wants a folder or a pattern; a one-choice pattern also matches a lone file.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.schemas import TOPIC_RECORDS
-from pricecast.sources.files import exists, stream_files
+from pricecast.sources.files import exists, spread_small_input, stream_files
 
 PREDICTION_TOPIC = "prediction"
 
@@ -80,7 +80,10 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Topics kept as one Parquet record log, for backfills and for running without a broker."""
+    """Topics kept as one Parquet record log, for backfills and for running without a broker.
+
+    Reading the topic None gives the records of all topics.
+    """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
@@ -99,12 +102,16 @@ class FolderTopics:
         )
         records.write.mode("append").parquet(self.path)
 
-    def read(self, spark: SparkSession, topic: str) -> DataFrame:
-        return spark.read.schema(TOPIC_RECORDS).parquet(self.path).where(F.col("topic") == topic)
+    def read(self, spark: SparkSession, topic: str | None) -> DataFrame:
+        return self._of_topic(spark.read.schema(TOPIC_RECORDS).parquet(self.path), topic)
 
-    def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
-        records = stream_files(spark, self.path, TOPIC_RECORDS, **self.options)
-        return records.where(F.col("topic") == topic)
+    def subscribe(self, spark: SparkSession, topic: str | None) -> DataFrame:
+        return self._of_topic(stream_files(spark, self.path, TOPIC_RECORDS, **self.options), topic)
+
+    def _of_topic(self, records: DataFrame, topic: str | None) -> DataFrame:
+        if topic is not None:
+            records = records.where(F.col("topic") == topic)
+        return spread_small_input(records, self.path)
 
     def _next_offset(self, spark: SparkSession) -> int:
         if not exists(spark, self.path):

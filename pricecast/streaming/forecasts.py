@@ -4,6 +4,8 @@ Each job remembers a symbol's newest prices in a table, not in per-key stream st
 then runs through the batch operators, which split a symbol that floods it over many tasks.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from pricecast.models.boosting import SHALLOW, BoostSettings
 from pricecast.models.store import ModelStore
 from pricecast.models.training import train
 from pricecast.models.trees import Ensemble
-from pricecast.operators.features import CANDLE_SERIES, MINUTE_SERIES, candle_prices, trainable
+from pricecast.operators.features import CANDLE_SERIES, candle_prices, trainable
 from pricecast.operators.forecasts import HISTORY_ROWS, Horizon, forecast, forecast_with_own_models
 from pricecast.operators.frames import cached, packed
 from pricecast.operators.means import with_trailing_means
@@ -26,6 +28,9 @@ from pricecast.streaming.job import StreamJob
 
 PRICES = "candle_id bigint, symbol string, time bigint, price double"
 
+# A tail is never a long series, so tails need no counting.
+TAIL_SERIES = replace(CANDLE_SERIES, long_keys=())
+
 
 class PriceTails:
     """The newest HISTORY_ROWS prices of each symbol.
@@ -51,9 +56,9 @@ class PriceTails:
         return self.newest(self.of(batch).unionByName(batch))
 
     @staticmethod
-    def newest(prices: DataFrame) -> DataFrame:
+    def newest(prices: DataFrame, series: Series = CANDLE_SERIES) -> DataFrame:
         """The part of `prices` that is worth saving."""
-        tails = newest_rows(prices, CANDLE_SERIES, HISTORY_ROWS)
+        tails = newest_rows(prices, series, HISTORY_ROWS)
         return tails.select("symbol", "candle_id", "time", "price")
 
     def save(self, tails: DataFrame, batch_id: int) -> None:
@@ -83,7 +88,8 @@ class LiveFeatures(StreamJob):
             return
         seen = self.tails.of(batch).withColumn("is_new", F.lit(False))
         rows = seen.unionByName(batch.withColumn("is_new", F.lit(True)))
-        arrival = Series(("symbol",), ("is_new", "candle_id"))
+        in_time = CANDLE_SERIES.sized_by(rows)
+        arrival = replace(in_time, order=("is_new", "candle_id"))
         time, newest = F.col("time"), F.col("newest")
         reason = (
             F.when(time.isNull(), "no_time")
@@ -93,10 +99,10 @@ class LiveFeatures(StreamJob):
         judged = with_earlier_max(rows, arrival, "newest", time).withColumn("reason", reason)
         with cached(judged):
             accepted = judged.where(F.col("reason").isNull())
-            features = with_trailing_means(accepted, MINUTE_SERIES).where("is_new")
+            features = with_trailing_means(accepted, in_time).where("is_new")
             self.features.append(features, batch_id)
             self.set_aside.append(judged.where(F.col("reason").isNotNull()), batch_id)
-            self.tails.save(self.tails.newest(accepted), batch_id)
+            self.tails.save(self.tails.newest(accepted, in_time), batch_id)
 
     def result(self) -> DataFrame:
         return self.features.read()
@@ -120,7 +126,7 @@ class LiveForecasts(StreamJob):
         if self.tails.include(batch_id):
             return
         with cached(self.tails.after(batch)) as tails:
-            steps = forecast(tails, CANDLE_SERIES, {"live": self.model}, self.horizon)
+            steps = forecast(tails, TAIL_SERIES, {"live": self.model}, self.horizon)
             fresh = packed(steps.select("symbol", "step", "time", "prediction"), ["symbol"], "steps")
             # A symbol that has no usable price any more loses its old forecast too.
             symbols = batch.select("symbol").distinct()
@@ -185,7 +191,7 @@ class OnlineForecaster(StreamJob):
         symbols = batch.select("symbol").distinct()
         with cached(self.tails.after(batch)) as tails:
             nodes = self.models.nodes(symbols)
-            steps = forecast_with_own_models(tails, CANDLE_SERIES, nodes, self.horizon)
+            steps = forecast_with_own_models(tails, TAIL_SERIES, nodes, self.horizon)
             logged = steps.join(self.progress.lookup(symbols), "symbol")
             with cached(logged.withColumn("batch_id", F.lit(batch_id).cast("long"))) as fresh:
                 self.forecasts.append(fresh, batch_id)
@@ -213,6 +219,7 @@ class OnlineForecaster(StreamJob):
             symbols = progress.where(F.col("model_version") == batch_id).select("symbol")
             if not symbols.isEmpty():
                 prices = self.history.read().join(symbols, "symbol", "left_semi")
-                with cached(trainable(with_trailing_means(prices, CANDLE_SERIES))) as rows:
-                    self.models.save(train(rows, ["symbol"], {"online": self.settings}), batch_id)
+                series = CANDLE_SERIES.sized_by(prices)
+                with cached(trainable(with_trailing_means(prices, series))) as rows:
+                    self.models.save(train(rows, series, {"online": self.settings}), batch_id)
             self.progress.upsert(progress, batch_id)

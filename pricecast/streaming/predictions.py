@@ -14,6 +14,7 @@ from pricecast.operators.messages import (
     NUMBER_FIELDS,
     as_text,
     decode,
+    with_malformed_flag,
 )
 from pricecast.operators.topic_reports import payload_bytes
 from pricecast.schemas import typed
@@ -189,7 +190,7 @@ class TopicThroughput(StreamJob):
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return (
-            decode(records)
+            with_malformed_flag(records)
             .groupBy("topic", F.window("msg_time", self.window))
             .agg(
                 F.count("*").alias("record_count"),

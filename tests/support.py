@@ -7,10 +7,14 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.sources.datasets import SCHEMAS, table_path
+from tests.odd_data import arrow_table
 
 RELATIVE_TOLERANCE = 1e-9
 
@@ -44,28 +48,66 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame of rows that the test builds."""
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def stored_rows(folder: str, name: str) -> list[dict]:
+    """The rows of an input table."""
+    return pq.read_table(table_path(folder, name)).to_pylist()
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as sorted tuples, with instants as epoch microseconds."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    columns = [c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns]
-    return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
+    return list(zip(*(column.to_pylist() for column in _in_order(table).columns)))
 
 
 def assert_rows(actual: DataFrame | pa.Table | list[tuple], expected: list[tuple]) -> None:
     """Check that the rows are those expected, in any order and up to rounding."""
-    actual = sorted(actual, key=_sort_key) if isinstance(actual, list) else rows_of(actual)
+    actual = sorted(actual if isinstance(actual, list) else rows_of(actual), key=_sort_key)
     expected = sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
         assert _close(got, wanted), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Check that a result has the columns and rows that the SQL gives."""
-    expected = run_sql(sql, folder)
-    assert result.columns == expected.column_names
-    assert_rows(result, rows_of(expected))
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Check that two tables have the same columns and rows, in any order and up to rounding."""
+    actual, expected = _in_order(actual), _in_order(expected)
+    assert actual.column_names == expected.column_names
+    assert actual.num_rows == expected.num_rows
+    for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        if pa.types.is_list(got.type):
+            assert pc.list_value_length(got).equals(pc.list_value_length(wanted)), name
+            got, wanted = pc.list_flatten(got), pc.list_flatten(wanted)
+        assert got.is_null().equals(wanted.is_null()), name
+        if pa.types.is_floating(got.type):
+            got, wanted = got.to_numpy(), wanted.cast(pa.float64()).to_numpy()
+            np.testing.assert_allclose(got, wanted, RELATIVE_TOLERANCE, 1e-15, err_msg=name)
+        else:
+            assert got.to_pylist() == wanted.to_pylist(), name
+
+
+def _in_order(table: DataFrame | pa.Table) -> pa.Table:
+    """A table with instants as epoch microseconds, sorted by its exact columns first."""
+    if isinstance(table, DataFrame):
+        table = table.toArrow()
+    columns = [c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns]
+    keys = [key for column in columns for key in _sortable(column)]
+    keys = [pc.round(key, 9) if pa.types.is_floating(key.type) else key for key in keys]
+    keys.sort(key=lambda key: pa.types.is_floating(key.type))
+    names = [str(index) for index in range(len(keys))]
+    order = pc.sort_indices(pa.table(keys, names), [(name, "ascending") for name in names])
+    return pa.table(columns, table.column_names).take(order)
+
+
+def _sortable(column: pa.ChunkedArray) -> list[pa.ChunkedArray]:
+    """The column, or for lists the positions that all of them have."""
+    if not pa.types.is_list(column.type):
+        return [column]
+    shortest = pc.min(pc.list_value_length(column)).as_py() or 0
+    return [pc.list_element(column, index) for index in range(min(shortest, 4))]
 
 
 def _sort_key(row: tuple) -> tuple:
