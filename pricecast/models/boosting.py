@@ -4,6 +4,7 @@ This is least-squares gradient boosting (Friedman, "Stochastic Gradient Boosting
 splits found on histograms. A point is one row, or several rows with the same binned features.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -113,9 +114,15 @@ def _grow(
     """One tree, level by level: its splits, its leaves' numbers, and the leaf of each cell."""
     cell_nos = np.arange(bins.shape[1])
     leaf_nos, leaf_of = np.zeros(1, dtype=np.intp), np.zeros_like(cell_nos)
+    width = bins.max() + 1
+    slots = bins + width * np.arange(len(bins))[:, None]
+    amounts = np.tile(weights, len(bins)), np.tile(residuals, len(bins))
     splits = []
     for _ in range(settings.max_depth):
-        column, cut, gain, sizes = _best_splits(bins, weights, residuals, leaf_of, len(leaf_nos))
+        shape = (len(leaf_nos), len(bins), width)
+        in_leaf = (slots + leaf_of * (len(bins) * width)).ravel()
+        histograms = (np.bincount(in_leaf, a, math.prod(shape)).reshape(shape) for a in amounts)
+        column, cut, gain, sizes = _best_splits(*histograms)
         divides = gain > noise * sizes
         if not divides.any():
             break
@@ -130,24 +137,15 @@ def _grow(
     return splits, leaf_nos, leaf_of
 
 
-def _best_splits(
-    bins: np.ndarray, weights: np.ndarray, residuals: np.ndarray, leaf_of: np.ndarray, leaves: int
-) -> tuple[np.ndarray, ...]:
-    """For each leaf, the column, cut and gain of its best split, and its number of rows."""
-    width = bins.max() + 1
-    slots = bins + leaf_of * width
-
-    def up_to_cut(values: np.ndarray) -> np.ndarray:
-        histograms = [np.bincount(slot, values, leaves * width) for slot in slots]
-        return np.stack([h.reshape(leaves, width) for h in histograms], axis=1).cumsum(axis=2)
-
-    left_rows, left_sum = up_to_cut(weights), up_to_cut(residuals)
-    rows = np.maximum(left_rows[:, :1, -1:], 1)
-    surplus = left_sum - left_rows * (left_sum[:, :1, -1:] / rows)
-    balance = left_rows * (rows - left_rows)
-    gains = np.divide(surplus * surplus * rows, balance, np.zeros_like(balance), where=balance > 0)
-    gains = gains.reshape(leaves, -1)
-    top = gains.max(axis=1)
+def _best_splits(counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+    """From histograms by leaf, column and bin: each leaf's best column, cut and gain, and size."""
+    left_rows, left_sum = counts.cumsum(axis=2), sums.cumsum(axis=2)
+    rows = left_rows[:, :1, -1:]
+    surplus = left_sum * rows - left_rows * left_sum[:, :, -1:]
+    scores = surplus * surplus / np.maximum(left_rows * (rows - left_rows), 1)
+    scores = scores.reshape(len(counts), -1)
+    top = scores.max(axis=1)
     # Splits that tie up to rounding go to the first, so the order of summing cannot pick another.
-    best = (gains >= top[:, None] * (1 - _TIE)).argmax(axis=1)
-    return *np.divmod(best, width), top, rows.ravel()
+    best = (scores >= top[:, None] * (1 - _TIE)).argmax(axis=1)
+    sizes = np.maximum(rows.ravel(), 1)
+    return *np.divmod(best, counts.shape[2]), top / sizes, sizes

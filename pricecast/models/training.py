@@ -106,66 +106,69 @@ def _fit_in_tasks(points: DataFrame, by: Sequence[str], models: Models) -> DataF
 
 
 def _train_on_cells(rows: DataFrame, by: Sequence[str], models: Models) -> DataFrame:
-    edges = SeriesFacts(_bin_edges(rows, by), by, row_bytes=8 * MAX_BINS * len(FEATURES))
+    bins = SeriesFacts(_bins(rows, by), by, row_bytes=3 * _STEPS * len(FEATURES))
     lots = _LOTS if any(model.row_share < 1 for model in models.values()) else 1
-    lotted = rows.select(
-        *by, *FEATURES, LABEL, F.pmod(F.xxhash64(*FEATURES, LABEL), F.lit(lots)).alias("lot")
+    bin_numbers = (
+        F.expr(f"_bin_of_step[{no}][{_step(name, no)}] AS {name}") for no, name in enumerate(FEATURES)
     )
+    lot = F.pmod(F.xxhash64(*FEATURES, LABEL), F.lit(lots)).alias("lot")
     cells = materialize(
-        _with_bin_numbers(edges.attach(lotted))
-        .groupBy(*by, *FEATURES, "lot")
+        bins.attach(rows.select(*by, *FEATURES, LABEL))
+        .groupBy(*by, *bin_numbers, lot)
         .agg(F.count("*").alias("rows"), F.sum(LABEL).alias("sum"))
     )
-    threshold = F.get(F.get("_edges", "feature_no"), F.floor("threshold").cast("int"))
-    return (
-        edges.attach(_fit_cells(cells, by, models))
-        .withColumn("threshold", F.coalesce(threshold, F.lit(0.0)))
-        .drop("_edges")
+    # The trees split on bin numbers, which now become the feature values between those bins.
+    nodes = _fit_cells(cells, by, models)
+    threshold = F.expr("if(feature_no < 0, 0, _edges[feature_no][int(threshold)])")
+    return bins.attach(nodes).withColumn("threshold", threshold).select(*nodes.columns)
+
+
+def _bins(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per series, arrays by feature: its range, the bin of each step, and the edges between bins."""
+    ranges = SeriesFacts(
+        rows.groupBy(*by).agg(
+            F.expr(f"{_per_feature('double(min({name}))')} AS _low"),
+            F.expr(f"{_per_feature('double(max({name}))')} AS _high"),
+        ),
+        by,
     )
-
-
-def _bin_edges(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per series, `_edges`: for each feature the rising thresholds that separate its bins."""
-    ranges = rows.groupBy(*by).agg(
-        F.expr(f"{_per_feature('double(min({name}))')} AS _low"),
-        F.expr(f"{_per_feature('double(max({name}))')} AS _high"),
-    )
-    place = "try_divide(value - _low[feature_no], _high[feature_no] - _low[feature_no])"
     histogram = (
-        SeriesFacts(ranges, by)
-        .attach(rows)
+        ranges.attach(rows.select(*by, *FEATURES))
         .selectExpr("*", f"posexplode({_per_feature('double({name})')}) AS (feature_no, value)")
-        .groupBy(*by, "feature_no", F.expr(f"floor({place} * {_STEPS}) AS step"))
+        .groupBy(*by, "feature_no", F.expr(f"{_step('value', 'feature_no')} AS step"))
         .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
     )
 
-    feature = f"PARTITION BY {quoted([*by, 'feature_no'])}"
-    rising = f"OVER ({feature} ORDER BY step)"
-    rank = f"(sum(size) {rising} - size) / sum(size) OVER ({feature})"
-    blend = f"{RANK_SHARE}D * {rank} + {1 - RANK_SHARE}D * step / {_STEPS + 1}"
-    edges = _per_feature("sort_array(collect_list(edge) FILTER (WHERE feature_no = {no}))")
-    return (
-        histogram.selectExpr("*", f"floor({MAX_BINS} * ({blend})) AS bin")
-        .selectExpr("*", f"if(bin > lag(bin) {rising}, (lag(high) {rising} + low) / 2, NULL) AS edge")
+    feature = f"PARTITION BY {quoted([*by, 'feature_no'])} ORDER BY step ROWS BETWEEN"
+    before = f"sum(size) OVER ({feature} UNBOUNDED PRECEDING AND CURRENT ROW) - size"
+    total = f"sum(size) OVER ({feature} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    place = f"{RANK_SHARE}D * ({before}) / {total} + {1 - RANK_SHARE}D * step / {_STEPS + 1}"
+    in_order = "sort_array(collect_list(bin) FILTER (WHERE feature_no = {no}))"
+    steps = f"nvl(get(bins, at + 1).step, {_STEPS + 1}) - bin.step"
+    return ranges.attach(
+        histogram.selectExpr("*", f"floor({MAX_BINS} * ({place})) AS bin_no")
+        .groupBy(*by, "feature_no", "bin_no")
+        .agg(F.expr("struct(min(step) AS step, min(low) AS low, max(high) AS high) AS bin"))
         .groupBy(*by)
-        .agg(F.expr(edges).alias("_edges"))
+        .agg(F.expr(_per_feature(in_order)).alias("features"))
+        .select(
+            *by,
+            F.expr(
+                "transform(features, bins -> flatten(transform(bins, (bin, at) -> "
+                f"array_repeat(smallint(at), {steps})))) AS _bin_of_step"
+            ),
+            F.expr(
+                "transform(features, bins -> transform(bins, (bin, at) -> "
+                "(bin.high + get(bins, at + 1).low) / 2)) AS _edges"
+            ),
+        )
     )
 
 
-def _with_bin_numbers(rows: DataFrame) -> DataFrame:
-    """Replace each feature by the number of its edges below it, found by an unrolled bisection."""
-    kept = [quoted([name]) for name in rows.columns]
-    below = ["0"] * len(FEATURES)
-    stride = MAX_BINS // 2
-    while stride:
-        moves = (
-            f"{at} + if(get(_edges[{no}], {at} + {stride - 1}) < {name}, {stride}, 0) AS _below_{no}"
-            for no, (name, at) in enumerate(zip(FEATURES, below))
-        )
-        rows = rows.selectExpr(*kept, *moves)
-        below = [f"_below_{no}" for no in range(len(FEATURES))]
-        stride //= 2
-    return rows.drop(*FEATURES).withColumnsRenamed(dict(zip(below, FEATURES)))
+def _step(value: str, feature_no: int | str) -> str:
+    """SQL for the step, from 0 to _STEPS, that a feature's value has within its range."""
+    low, high = f"_low[{feature_no}]", f"_high[{feature_no}]"
+    return f"int(nvl(try_divide({value} - {low}, {high} - {low}), 0) * {_STEPS})"
 
 
 def _per_feature(template: str) -> str:
@@ -175,22 +178,24 @@ def _per_feature(template: str) -> str:
 
 def _fit_cells(cells: DataFrame, by: Sequence[str], models: Models) -> DataFrame:
     """Fit each series in a task, or with MLlib if it has more cells than a task should hold."""
-    crowded = cells.groupBy(*by).count().where(F.col("count") > limits.fit_cells(cells.sparkSession))
-    series = [row.asDict() for row in crowded.drop("count").collect()]
-    if not series:
-        return _fit_in_tasks(cells, by, models)
-
+    labelled = cells.withColumn(LABEL, F.col("sum") / F.col("rows"))
+    crowded = (
+        labelled.groupBy(*by)
+        .agg(F.count("*").alias("cells"), F.min(LABEL).alias("lowest"), F.max(LABEL).alias("highest"))
+        .where(F.col("cells") > limits.fit_cells(cells.sparkSession))
+        .drop("cells")
+    )
     parts = []
-    if by:
-        parts.append(_fit_in_tasks(join_on(cells, crowded, by, "left_anti"), by, models))
-    for key in series:
-        labels = {name: F.lit(value).cast(cells.schema[name].dataType) for name, value in key.items()}
-        own = cells.withColumn(LABEL, F.col("sum") / F.col("rows"))
-        for name, label in labels.items():
-            own = own.where(F.col(name).eqNullSafe(label))
-        bounds = own.agg(F.min(LABEL).alias("lowest"), F.max(LABEL).alias("highest")).first()
-        labels |= {name: F.lit(value) for name, value in bounds.asDict().items()}
+    for series in crowded.collect():
+        facts = {f.name: F.lit(series[f.name]).cast(f.dataType) for f in crowded.schema}
+        own = labelled
+        for key in by:
+            own = own.where(F.col(key).eqNullSafe(facts[key]))
         for name, model in models.items():
             nodes = pipeline_nodes(cells.sparkSession, fit_pipeline(own, model, "rows"))
-            parts.append(nodes.withColumns({**labels, "model_name": F.lit(name)}))
+            parts.append(nodes.withColumns({**facts, "model_name": F.lit(name)}))
+    if not parts:
+        return _fit_in_tasks(cells, by, models)
+    if by:
+        parts.append(_fit_in_tasks(join_on(cells, crowded, by, "left_anti"), by, models))
     return union_all(parts)
