@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions.numbers import root_mean_square
-from pricecast.functions.times import MINUTE, step_time, utc_date
+from pricecast.functions.times import DAY, MINUTE, step_time, utc_date
 from pricecast.operators.series import Series, with_earlier_max, with_previous
 from pricecast.sources.scratch import materialize
 
@@ -92,7 +92,7 @@ def last_known_prices(moments: DataFrame, actuals: DataFrame) -> DataFrame:
     events = events.withColumn("_asks", F.col("actual").isNull())
     known = F.when(~F.col("_asks"), F.struct("time", "actual"))
     return (
-        with_earlier_max(events, Series(("symbol",), ("time", "_asks")), "_known", known)
+        with_earlier_max(events, Series(("symbol",), ("time", "_asks"), DAY), "_known", known)
         .where("_asks")
         .select("symbol", "time", F.col("_known.actual").alias("last_price"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions.numbers import mid_price
-from pricecast.functions.times import MINUTE, epoch_seconds
+from pricecast.functions.times import DAY, MINUTE, epoch_seconds
 from pricecast.operators.means import block_means, with_trailing_means
 from pricecast.operators.series import (
     BLOCK,
@@ -21,9 +21,11 @@ from pricecast.schemas import FEATURES, LABEL, MEANS, WIDTHS, mean_name
 from pricecast.sources.scratch import materialize
 
 # Repeated times stay in a series, in their order of arrival.
-CANDLE_SERIES = Series(by=("symbol",), order=("time", "candle_id"))
-LINE_SERIES = Series(by=("symbol",), order=("time", "line_id"))
-TICK_SERIES = Series(by=(), order=("tick_time", "tick_id"))
+CANDLE_SERIES = Series(by=("symbol",), order=("time", "candle_id"), period=DAY)
+LINE_SERIES = Series(by=("symbol",), order=("time", "line_id"), period=DAY)
+TICK_SERIES = Series(by=(), order=("tick_time", "tick_id"), period=MINUTE)
+
+# Minutes come out of an aggregation. Without a period it runs once, and not again to count them.
 MINUTE_SERIES = Series(by=("symbol",), order=("time",))
 
 
@@ -141,7 +143,7 @@ def refreshed_features(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     is_new = F.col("_old_no").isNull()
     is_reached = is_new | (F.col("_old_no") > F.col("_skipped"))
     rows = SeriesFacts(reached, ["symbol"]).attach(combined).where(is_reached)
-    series = Series(("symbol",), ("time", "_old_no")).sized_by(combined)
+    series = Series(("symbol",), ("time", "_old_no"), DAY).sized_by(combined)
     return (
         with_trailing_means(rows, series)
         .where(F.col("time") >= F.col("_since"))

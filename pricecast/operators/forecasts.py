@@ -17,7 +17,7 @@ from pricecast.functions.times import HOUR, MINUTE, step_time
 from pricecast.models.trees import Ensemble, ensembles
 from pricecast.operators.frames import spread
 from pricecast.operators.groups import Part, map_groups, matrix
-from pricecast.operators.series import BLOCK, OWN, Series, newest_rows, overlapping_blocks
+from pricecast.operators.series import BLOCK, OWN, ROW_NO, Series, newest_rows, overlapping_blocks
 from pricecast.schemas import FEATURES, MEANS, WIDTHS, typed
 
 HISTORY_ROWS = max(WIDTHS)
@@ -84,7 +84,7 @@ def backtest(
         yield _roll_forward(history, origins + 1, times[origins], model, horizon)
 
     narrow = prices.select(*dict.fromkeys([*series.by, *series.order, "time", "price"]))
-    blocks = overlapping_blocks(narrow, series, before=HISTORY_ROWS - 1, after=1)
+    blocks = overlapping_blocks(narrow, series, before=HISTORY_ROWS - 1, after=1).drop(ROW_NO)
     keys = [*series.by, BLOCK]
     schema = "origin_time bigint, step int, time bigint, prediction double"
     return map_groups(spread(blocks, keys), keys, replay, schema).drop(BLOCK)

@@ -13,14 +13,7 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.times import MINUTE
 from pricecast.operators.frames import join_on, quoted
-from pricecast.operators.series import (
-    BLOCK,
-    OWN,
-    ROW_NO,
-    Series,
-    overlapping_blocks,
-    split_by_length,
-)
+from pricecast.operators.series import BLOCK, OWN, Series, overlapping_blocks, split_by_length
 from pricecast.schemas import WIDTHS, mean_name
 
 # A block of clock time is this many widest frames long, so few rows are needed in two blocks.
@@ -52,10 +45,8 @@ def block_means(
         raise ValueError(f"Frame widths must be positive, not {list(widths)}.")
     back = 0 if include_current else 1
     blocks = overlapping_blocks(rows, series, before=max(widths) - 1 + back)
-    window = series.window_sql(BLOCK)
-    numbered = blocks.withColumn(ROW_NO, F.expr(f"nvl({ROW_NO}, row_number() OVER ({window}))"))
     starts = {mean_name(width): back + width for width in widths}
-    return _with_frame_means(numbered, window, "ROWS", starts, back)
+    return _with_frame_means(blocks, series.window_sql(BLOCK), "ROWS", starts, back)
 
 
 def with_clock_means(

@@ -2,8 +2,12 @@
 
 A Spark window puts a whole series into one task, which fails for a series that holds a large
 share of the table. The operators here first count rows per series. Series that fit a task get a
-plain window and a single shuffle. Longer ones are range-partitioned on their full sort key, which
-also splits runs of equal times, and only small per-partition summaries cross the borders.
+plain window. Longer ones are cut into consecutive slices, and only small summaries of the slices
+cross their borders:
+
+* Slices are periods, such as days, where the series names one. The rows are shuffled once.
+* Otherwise, or if one period holds more rows than a task should, slices are range partitions of
+  the full sort key. That takes a second shuffle, but also splits any run of equal times.
 """
 
 import math
@@ -22,6 +26,9 @@ BLOCK = "_block"
 OWN = "_own"
 _SLICE = "_slice"
 
+# What one row of a small lookup table takes up, generously.
+FACT_BYTES = 128
+
 # With more long series than this they are not listed, and all series are treated as long.
 MAX_LISTED = 10_000
 
@@ -32,11 +39,14 @@ Transform = Callable[[DataFrame], DataFrame]
 class Series:
     """How rows form series: `by` names one (empty for a single series), `order` ranks its rows.
 
-    `order` must have no ties within a series, so it usually ends with an id.
+    `order` must have no ties within a series, so it usually ends with an id. `period` is a stretch
+    of its first column, in seconds for an instant, that usually holds far fewer rows than a block.
+    It only guides how long series are cut, and never changes a result.
     """
 
     by: tuple[str, ...]
     order: tuple[str, ...] = ()
+    period: int | None = None
     long_keys: tuple[int, ...] | None = None
 
     def sized_by(self, source: DataFrame) -> "Series":
@@ -103,25 +113,26 @@ def overlapping_blocks(rows: DataFrame, series: Series, before: int, after: int
     """Cut series into blocks that also hold copies of the `before` and `after` rows around them.
 
     A window or grouped function over (series, BLOCK) that looks no further than that is exact for
-    the rows marked OWN. `row_no` is null in a series that was not cut.
+    the rows marked OWN. All rows get their `row_no`, which costs nothing if it is not used.
     """
     split = split_by_length(rows, series)
     size = settings.block_rows(rows.sparkSession)
 
     def whole(short: DataFrame) -> DataFrame:
-        return short.selectExpr("*", f"bigint(NULL) AS {ROW_NO}", f"0L AS {BLOCK}", f"true AS {OWN}")
-
-    def block_of(offset: int) -> Column:
-        return F.expr(f"greatest({ROW_NO} - 1 + {offset}, 0) div {size}")
+        return short.selectExpr("*", "0L AS _earlier", f"0L AS {BLOCK}", f"true AS {OWN}")
 
     def cut(long: DataFrame) -> DataFrame:
+        first, last = "greatest(_reached, 0)", f"(_earlier + _rows - 1 + {before})"
+        blocks = f"explode(sequence({first} div {size}, {last} div {size})) AS {BLOCK}"
         return (
-            _number_long(long, series, split.few_long)
-            .withColumn(BLOCK, F.explode(F.sequence(block_of(-after), block_of(before))))
-            .withColumn(OWN, F.col(BLOCK) == block_of(0))
+            _in_pieces(long, series, split.few_long, after)
+            .selectExpr(*(quoted([name]) for name in long.columns), "_earlier", blocks)
+            .selectExpr("*", f"{BLOCK} = _earlier div {size} AS {OWN}")
         )
 
-    return split.union(whole, cut)
+    so_far = f"OVER ({series.window_sql(BLOCK)} ROWS UNBOUNDED PRECEDING)"
+    row_no = F.expr(f"min(_earlier) {so_far} + row_number() {so_far}")
+    return split.union(whole, cut).withColumn(ROW_NO, row_no).drop("_earlier")
 
 
 def with_previous(rows: DataFrame, series: Series, sources: Mapping[str, str]) -> DataFrame:
@@ -139,13 +150,11 @@ def with_earlier_max(rows: DataFrame, series: Series, name: str, value: Column)
         return F.max(value).over(series.window(*parts).rowsBetween(Window.unboundedPreceding, -1))
 
     def across_slices(long: DataFrame) -> DataFrame:
-        sliced = _slices(long, series)
-        peaks = sliced.groupBy(*series.by, _SLICE).agg(F.max(value).alias("_peak"))
-        carried = peaks.withColumn("_peak", F.max("_peak").over(_earlier_slices(series)))
-        joined = _join_slices(sliced, carried, series, split.few_long)
-        return joined.withColumn(name, F.greatest("_peak", so_far(_SLICE))).select(
-            *long.columns, name
-        )
+        peak = F.max(value).alias("_peak")
+        slices = _periods(long, series, peak) or _ranges(long, series, split.few_long, peak)
+        carried = slices.summary.withColumn("_peak", F.max("_peak").over(_earlier_slices(series)))
+        earlier_max = F.greatest("_peak", so_far(_SLICE))
+        return slices.join(carried).select(*long.columns, earlier_max.alias(name))
 
     return split.union(lambda short: short.withColumn(name, so_far()), across_slices)
 
@@ -158,10 +167,12 @@ def newest_rows(rows: DataFrame, series: Series, count: int) -> DataFrame:
         return F.row_number().over(Window.partitionBy(*series.by, *parts).orderBy(*newest_first))
 
     def contenders(long: DataFrame) -> DataFrame:
+        long, longest = _newest_periods(long, series, count) if series.period else (long, long.count())
+        if longest <= settings.block_rows(long.sparkSession):
+            return long
         # The newest rows overall are among the newest of their salt. This many salts make the
         # groups of both passes equally small.
-        salts = max(math.isqrt(long.count() // count), 2)
-        salt = F.pmod(F.xxhash64(*series.order), F.lit(salts))
+        salt = F.pmod(F.xxhash64(*series.order), F.lit(max(math.isqrt(longest // count), 2)))
         return long.withColumn("_rank", recency(salt)).where(F.col("_rank") <= count).drop("_rank")
 
     rows = split_by_length(rows, series).union(lambda short: short, contenders)
@@ -175,7 +186,7 @@ class SeriesFacts:
     is shuffled, and salted for the long series. Without series keys it must be a single row.
     """
 
-    def __init__(self, facts: DataFrame, by: Sequence[str], row_bytes: int = 128):
+    def __init__(self, facts: DataFrame, by: Sequence[str], row_bytes: int = FACT_BYTES):
         self.facts = materialize(facts)
         self.by = tuple(by)
         limit = settings.broadcast_bytes(facts.sparkSession)
@@ -197,15 +208,50 @@ class SeriesFacts:
         return join_on(salted, copies, [*self.by, "_salt"]).drop("_salt")
 
 
-def _slices(rows: DataFrame, series: Series) -> DataFrame:
-    """Sort into range partitions. They are pinned, since Spark picks their borders by sampling."""
-    key = (*series.by, *series.order)
-    ranged = rows.repartitionByRange(*key).sortWithinPartitions(*key)
-    return materialize(
-        ranged.withColumns(
-            {_SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+@dataclass(frozen=True)
+class _Slices:
+    """Long series in consecutive slices: their rows, and a summary with each slice's `_rows`."""
+
+    rows: DataFrame
+    summary: DataFrame
+    keys: tuple[str, ...]
+    few: bool
+
+    def join(self, facts: DataFrame) -> DataFrame:
+        """Give each row what `facts`, a table made from the summary, says about its slice."""
+        return join_on(self.rows, F.broadcast(facts) if self.few else facts, self.keys)
+
+
+def _periods(rows: DataFrame, series: Series, *totals: Column) -> _Slices | None:
+    """Slice by period, which needs no sorting. None if a period would be too much for a task."""
+    if series.period is None:
+        return None
+    keys = (*series.by, _SLICE)
+    sliced = rows.withColumn(_SLICE, _period_no(series))
+    summary = materialize(sliced.groupBy(*keys).agg(F.count("*").alias("_rows"), *totals))
+    slices, fullest = summary.selectExpr("count(*)", "nvl(max(_rows), 0)").first()
+    if fullest > settings.block_rows(rows.sparkSession):
+        return None
+    few = slices * FACT_BYTES <= settings.broadcast_bytes(rows.sparkSession)
+    return _Slices(sliced, summary, keys, few)
+
+
+def _ranges(rows: DataFrame, series: Series, few_series: bool, *totals: Column) -> _Slices:
+    """Sort into range partitions. They are pinned, since Spark picks their borders by sampling.
+
+    The summary has at most one row per partition plus one per series.
+    """
+    sort_key, keys = (*series.by, *series.order), (*series.by, _SLICE)
+    ranged = rows.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
+    places = {_SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    sliced = materialize(ranged.withColumns(places))
+    summary = sliced.groupBy(*keys).agg(F.count("*").alias("_rows"), *totals)
+    return _Slices(sliced, summary, keys, few_series)
+
+
+def _period_no(series: Series) -> Column:
+    """A number that never falls along a series. Nulls sort first, so they get the lowest."""
+    return F.expr(f"nvl(bigint({quoted(series.order[:1])}) div {series.period}, {-(2**63)}L)")
 
 
 def _earlier_slices(series: Series) -> WindowSpec:
@@ -213,17 +259,47 @@ def _earlier_slices(series: Series) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _join_slices(sliced: DataFrame, summary: DataFrame, series: Series, few: bool) -> DataFrame:
-    # A summary has at most one row per range partition plus one per series.
-    return join_on(sliced, F.broadcast(summary) if few else summary, [*series.by, _SLICE])
+def _earlier_rows(series: Series) -> Column:
+    return F.coalesce(F.sum("_rows").over(_earlier_slices(series)), F.lit(0))
 
 
-def _number_long(rows: DataFrame, series: Series, few: bool) -> DataFrame:
-    sliced = _slices(rows, series)
-    sizes = sliced.groupBy(*series.by, _SLICE).agg(
-        F.count("*").alias("_rows"), F.min("_serial").alias("_first")
-    )
-    rows_before = F.coalesce(F.sum("_rows").over(_earlier_slices(series)), F.lit(0))
-    shifts = sizes.select(*series.by, _SLICE, (rows_before + 1 - F.col("_first")).alias("_shift"))
-    numbered = _join_slices(sliced, shifts, series, few)
+def _number_long(rows: DataFrame, series: Series, few_series: bool) -> DataFrame:
+    slices = _ranges(rows, series, few_series, F.min("_serial").alias("_first"))
+    shift = _earlier_rows(series) + 1 - F.col("_first")
+    numbered = slices.join(slices.summary.select(*slices.keys, shift.alias("_shift")))
     return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(ROW_NO))
+
+
+def _in_pieces(rows: DataFrame, series: Series, few_series: bool, back: int) -> DataFrame:
+    """Describe the piece that each row moves with, which is its period or else the row alone.
+
+    `_rows` counts the piece's rows, `_earlier` the rows before it, and `_reached` the rows before
+    the piece that lies `back` pieces earlier.
+    """
+    periods = _periods(rows, series)
+    if periods is None:
+        return _number_long(rows, series, few_series).selectExpr(
+            "*", "1 AS _rows", f"{ROW_NO} - 1 AS _earlier", f"{ROW_NO} - 1 - {back} AS _reached"
+        )
+    reached = F.lag("_earlier", back, 0).over(Window.partitionBy(*series.by).orderBy(_SLICE))
+    placed = periods.summary.withColumn("_earlier", _earlier_rows(series))
+    return periods.join(placed.withColumn("_reached", reached if back else F.col("_earlier")))
+
+
+def _newest_periods(rows: DataFrame, series: Series, count: int) -> tuple[DataFrame, int]:
+    """The periods that hold each series' last `count` rows, and the most rows left of any series.
+
+    Only counts per period are shuffled to find them, so older history is dropped as it is read.
+    """
+    newer = Window.partitionBy(*series.by).orderBy(F.desc(_SLICE))
+    starts = SeriesFacts(
+        rows.groupBy(*series.by, _period_no(series).alias(_SLICE))
+        .count()
+        .withColumn("_kept", F.sum("count").over(newer))
+        .where(F.col("_kept") - F.col("count") < count)
+        .groupBy(*series.by)
+        .agg(F.min(_SLICE).alias("_since"), F.max("_kept").alias("_kept")),
+        series.by,
+    )
+    newest = starts.attach(rows).where(_period_no(series) >= F.col("_since"))
+    return newest.select(*rows.columns), starts.facts.agg(F.max("_kept")).first()[0] or 0

@@ -89,7 +89,7 @@ class LiveFeatures(StreamJob):
         seen = self.tails.of(batch).withColumn("is_new", F.lit(False))
         rows = seen.unionByName(batch.withColumn("is_new", F.lit(True)))
         in_time = CANDLE_SERIES.sized_by(rows)
-        arrival = replace(in_time, order=("is_new", "candle_id"))
+        arrival = replace(in_time, order=("is_new", "candle_id"), period=None)
         time, newest = F.col("time"), F.col("newest")
         reason = (
             F.when(time.isNull(), "no_time")

@@ -1,19 +1,30 @@
 """Ordered operators give the same rows whether or not a series is split over tasks."""
 
 import random
+from dataclasses import replace
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricecast import settings
 from pricecast.operators import series as ops
-from pricecast.operators.series import BLOCK, Series, SeriesFacts
-from tests.support import assert_rows, frame
+from pricecast.operators.series import BLOCK, OWN, Series, SeriesFacts
+from tests.support import assert_rows, frame, spark_settings
 
 SCHEMA = "key string, time bigint, id bigint, value double"
 KEYED = Series(by=("key",), order=("time", "id"))
 SINGLE = Series(by=(), order=("time", "id"))
 
+# Ids are spread evenly, so their periods are used. One period of time holds too many rows for that.
+CUTS = {
+    "keyed": KEYED,
+    "single": SINGLE,
+    "keyed-periods": Series(by=("key",), order=("id",), period=9),
+    "single-periods": Series(by=(), order=("id",), period=40),
+    "crowded-period": replace(KEYED, period=10),
+}
+
 
 def make_rows() -> list[tuple]:
     """Two long series, one of them with a null key and one mostly at one time, and short ones."""
@@ -33,7 +44,7 @@ def in_order(series: Series) -> list[list[tuple]]:
     def key(row: tuple) -> str:
         return repr(row[0]) if series.by else ""
 
-    ordered = sorted(ROWS, key=lambda row: (key(row), row[1], row[2]))
+    ordered = sorted(ROWS, key=lambda row: (key(row), *row[-1 - len(series.order) : -1]))
     return [list(rows) for _, rows in groupby(ordered, key)]
 
 
@@ -42,7 +53,7 @@ def rows(spark):
     return frame(spark, SCHEMA, ROWS)
 
 
-@pytest.fixture(params=[KEYED, SINGLE], ids=["keyed", "single"])
+@pytest.fixture(params=CUTS.values(), ids=CUTS.keys())
 def series(request, either_limits) -> Series:
     return request.param
 
@@ -83,6 +94,31 @@ def test_no_block_outgrows_the_limit_even_at_one_time(rows, tiny_limits):
     assert sizes.agg(F.max("count")).first()[0] == 100 + 30 + 1
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000_000])
+def test_blocks_of_periods_hold_every_row_in_reach(spark, broadcast_bytes):
+    """Null and negative times, a dense stretch, a pause, and periods of a single row."""
+    times = [None] * 7 + [at // 3 for at in range(-90, 90)] + list(range(1_000, 3_000, 25))
+    rows = frame(spark, SCHEMA, [("key", time, at, None) for at, time in enumerate(times)])
+    limits = {settings.BLOCK_ROWS: 40, settings.BROADCAST_BYTES: broadcast_bytes}
+    with spark_settings(spark, limits):
+        blocks = ops.overlapping_blocks(rows, replace(KEYED, period=5), before=55, after=3).toPandas()
+        newest = ops.newest_rows(rows, replace(KEYED, period=5), len(times) - 2)
+        assert sorted(row.id for row in newest.collect()) == list(range(2, len(times)))
+    assert (blocks.row_no == blocks.id + 1).all()
+    assert sorted(blocks[blocks[OWN]].id) == list(range(len(times)))
+    for _, block in blocks.groupby(BLOCK):
+        needed = {near for at in block[block[OWN]].id for near in range(at - 55, at + 4)}
+        assert set(block.id) >= needed & set(range(len(times)))
+        assert len(block) < 150
+
+
+def test_rows_in_periods_are_shuffled_once(spark, rows, capsys):
+    with spark_settings(spark, {settings.BLOCK_ROWS: 100}):
+        ops.with_previous(rows, CUTS["keyed-periods"], {"before": "value"}).explain()
+    plan = capsys.readouterr().out
+    assert plan.count(f"{BLOCK}#") and "_serial" not in plan and "SortMergeJoin" not in plan
+
+
 def test_too_many_long_series_to_list(rows, tiny_limits, monkeypatch):
     monkeypatch.setattr(ops, "MAX_LISTED", 1)
     split = ops.split_by_length(rows, KEYED)
