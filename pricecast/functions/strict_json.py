@@ -40,7 +40,7 @@ def object_fields(text: Column, names: Sequence[str], prefix: str) -> Column:
 
 
 def object_map(text: Column) -> Column:
-    """All top-level fields as a map of tokens, repeats included; null unless `text` is one object."""
+    """The top-level fields, repeats included, as a map of tokens; null if not one object."""
     return F.get(_objects(text, "map<string, string>"), 0)
 
 

@@ -94,7 +94,8 @@ class FeatureStore:
     """The feature series by symbol and row number, refreshed as files add minutes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"symbol string, {ROW_NO} bigint, time bigint, {typed(('price', *MEANS), 'double')}"
+        prices = typed(("price", *MEANS), "double")
+        schema = f"symbol string, {ROW_NO} bigint, time bigint, {prices}"
         self.features = KeyedTable(spark, path, schema, ["symbol", ROW_NO])
 
     def rebuild(self, candles: DataFrame) -> None:

@@ -29,7 +29,7 @@ from pricecast.operators.means import with_trailing_means
 from pricecast.operators.messages import COMPACT_PAYLOAD, with_message
 from pricecast.operators.series import ROW_NO, Series
 from pricecast.schemas import MEANS
-from pricecast.sources.candle_csv import BAD_KINDS, parse_lines
+from pricecast.sources.candle_csv import is_bad, parse_lines
 from pricecast.sources.scratch import materialize
 from pricecast.sources.topics import PREDICTION_TOPIC, Topics
 from pricecast.streaming.predictions import PredictionIndex
@@ -114,9 +114,9 @@ def landed_prices(lines: DataFrame) -> DataFrame:
     """The times and mid prices in CSV lines. Bad lines are skipped, and their number is logged."""
     columns = ("kind", "line_id", "symbol", "open_time", "high_price", "low_price")
     parsed = materialize(parse_lines(lines).select(*columns))
-    skipped = dict(parsed.where(F.col("kind").isin(*BAD_KINDS)).groupBy("kind").count().collect())
+    skipped = dict(sorted(parsed.where(is_bad()).groupBy("kind").count().collect()))
     if skipped:
-        log.warning("Skipped %d bad lines: %s", sum(skipped.values()), dict(sorted(skipped.items())))
+        log.warning("Skipped %d bad lines: %s", sum(skipped.values()), skipped)
     return candle_prices(parsed.where(F.col("kind") == "good"), "line_id")
 
 

@@ -92,7 +92,6 @@ def error_by_tree(rows: DataFrame, models: Mapping[str, Ensemble]) -> DataFrame:
 
     Each task reduces its rows to one sum per tree, so no per-row prediction is ever shuffled.
     """
-
     layout = pa.schema(
         {"model_name": pa.string(), "tree_no": pa.int32(), "rows": pa.int64(), "sum": pa.float64()}
     )
@@ -107,7 +106,8 @@ def error_by_tree(rows: DataFrame, models: Mapping[str, Ensemble]) -> DataFrame:
                 errors[name] += model.squared_errors(values[:, :-1], values[:, -1])
         for name, model in models.items():
             trees = len(model.tree_nos)
-            yield pa.record_batch([[name] * trees, model.tree_nos, [count] * trees, errors[name]], layout)
+            columns = [[name] * trees, model.tree_nos, [count] * trees, errors[name]]
+            yield pa.record_batch(columns, layout)
 
     # The sums over no rows keep every tree in the report when there is nothing to score.
     zeros = rows.sparkSession.createDataFrame(pa.Table.from_batches(partial_sums([]), layout))

@@ -109,7 +109,8 @@ def _train_on_cells(rows: DataFrame, by: Sequence[str], models: Models) -> DataF
     bins = SeriesFacts(_bins(rows, by), by, row_bytes=3 * _STEPS * len(FEATURES))
     lots = _LOTS if any(model.row_share < 1 for model in models.values()) else 1
     bin_numbers = (
-        F.expr(f"_bin_of_step[{no}][{_step(name, no)}] AS {name}") for no, name in enumerate(FEATURES)
+        F.expr(f"_bin_of_step[{no}][{_step(name, no)}] AS {name}")
+        for no, name in enumerate(FEATURES)
     )
     lot = F.pmod(F.xxhash64(*FEATURES, LABEL), F.lit(lots)).alias("lot")
     cells = materialize(
@@ -124,7 +125,7 @@ def _train_on_cells(rows: DataFrame, by: Sequence[str], models: Models) -> DataF
 
 
 def _bins(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per series, arrays by feature: its range, the bin of each step, and the edges between bins."""
+    """Per series, arrays by feature: its range, each step's bin, and the edges between bins."""
     ranges = SeriesFacts(
         rows.groupBy(*by).agg(
             F.expr(f"{_per_feature('double(min({name}))')} AS _low"),
@@ -181,7 +182,9 @@ def _fit_cells(cells: DataFrame, by: Sequence[str], models: Models) -> DataFrame
     labelled = cells.withColumn(LABEL, F.col("sum") / F.col("rows"))
     crowded = (
         labelled.groupBy(*by)
-        .agg(F.count("*").alias("cells"), F.min(LABEL).alias("lowest"), F.max(LABEL).alias("highest"))
+        .agg(
+            F.count("*").alias("cells"), F.min(LABEL).alias("lowest"), F.max(LABEL).alias("highest")
+        )
         .where(F.col("cells") > limits.fit_cells(cells.sparkSession))
         .drop("cells")
     )

@@ -24,9 +24,7 @@ from pricecast.sources.scratch import materialize
 CANDLE_SERIES = Series(by=("symbol",), order=("time", "candle_id"), period=DAY)
 LINE_SERIES = Series(by=("symbol",), order=("time", "line_id"), period=DAY)
 TICK_SERIES = Series(by=(), order=("tick_time", "tick_id"), period=MINUTE)
-
-# Minutes come out of an aggregation. Without a period it runs once, and not again to count them.
-MINUTE_SERIES = Series(by=("symbol",), order=("time",))
+MINUTE_SERIES = Series(by=("symbol",), order=("time",), period=DAY)
 
 
 def candle_prices(candles: DataFrame, id_column: str = "candle_id") -> DataFrame:
@@ -125,7 +123,8 @@ def refreshed_features(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     The result holds each symbol's rows from its earliest new time on, renumbered and flagged
     `added`. Of the older rows only those that their frames reach are read again.
     """
-    added = materialize(arrivals.join(stored, ["symbol", "time"], "left_anti"))
+    known = stored.select("symbol", "time").distinct()
+    added = materialize(arrivals.join(known, ["symbol", "time"], "left_anti"))
     changes = SeriesFacts(added.groupBy("symbol").agg(F.min("time").alias("_since")), ["symbol"])
     untouched = (
         changes.attach(stored)

@@ -127,7 +127,8 @@ def mean_forecast(
 
 def future_times(prices: DataFrame, series: Series, horizon: Horizon) -> DataFrame:
     """The step and time of each row that a forecast of the series would have."""
-    anchors = prices.groupBy(*series.by).agg(F.max("time").alias("anchor")).dropna(subset=["anchor"])
+    newest = prices.groupBy(*series.by).agg(F.max("time").alias("anchor"))
+    anchors = newest.dropna(subset=["anchor"])
     steps = anchors.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon.steps))))
     time = horizon.time(F.col("anchor"), F.col("step").cast("long"))
     return steps.select(*series.by, "step", time.alias("time"))

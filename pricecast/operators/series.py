@@ -99,16 +99,6 @@ def split_by_length(rows: DataFrame, series: Series) -> LengthSplit:
     return LengthSplit(rows.where(~is_long), rows.where(is_long))
 
 
-def with_row_numbers(rows: DataFrame, series: Series) -> DataFrame:
-    """Add `row_no`, which counts each series' rows from 1."""
-    split = split_by_length(rows, series)
-    row_no = F.row_number().over(series.window()).cast("long")
-    return split.union(
-        short=lambda short: short.withColumn(ROW_NO, row_no),
-        long=lambda long: _number_long(long, series, split.few_long),
-    )
-
-
 def overlapping_blocks(rows: DataFrame, series: Series, before: int, after: int = 0) -> DataFrame:
     """Cut series into blocks that also hold copies of the `before` and `after` rows around them.
 
@@ -167,7 +157,10 @@ def newest_rows(rows: DataFrame, series: Series, count: int) -> DataFrame:
         return F.row_number().over(Window.partitionBy(*series.by, *parts).orderBy(*newest_first))
 
     def contenders(long: DataFrame) -> DataFrame:
-        long, longest = _newest_periods(long, series, count) if series.period else (long, long.count())
+        if series.period is None:
+            longest = long.count()
+        else:
+            long, longest = _newest_periods(long, series, count)
         if longest <= settings.block_rows(long.sparkSession):
             return long
         # The newest rows overall are among the newest of their salt. This many salts make the
@@ -183,7 +176,7 @@ class SeriesFacts:
     """A table with at most one row per series, of about `row_bytes`, to join onto series' rows.
 
     It is computed once and counted. If it fits the broadcast limit it is broadcast. Otherwise it
-    is shuffled, and salted for the long series. Without series keys it must be a single row.
+    is shuffled, and salted for the longest series. Without series keys it must be a single row.
     """
 
     def __init__(self, facts: DataFrame, by: Sequence[str], row_bytes: int = FACT_BYTES):
@@ -198,14 +191,25 @@ class SeriesFacts:
             return rows.withColumns({n: self.facts.select(n).scalar() for n in self.facts.columns})
         if self.is_small:
             return join_on(rows, F.broadcast(self.facts), self.by)
-        split = split_by_length(rows, Series(self.by))
-        return split.union(lambda short: join_on(short, self.facts, self.by), self._attach_salted)
+        return self._attach_salted(rows)
 
     def _attach_salted(self, rows: DataFrame) -> DataFrame:
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
-        salted = rows.withColumn("_salt", salt)
-        copies = join_on(salted.select(*self.by, "_salt").distinct(), self.facts, self.by)
-        return join_on(salted, copies, [*self.by, "_salt"]).drop("_salt")
+        """Split each series into as many salts as it would fill shuffle partitions.
+
+        So fewer series than partitions are salted, and their facts are copied no more than needed.
+        """
+        lengths = materialize(rows.groupBy(*self.by).count())
+        shares = F.col("count") * shuffle_partitions(rows) / lengths.select(F.sum("count")).scalar()
+        hot = lengths.select(*self.by, F.ceil(shares).alias("_salts")).where("_salts > 1")
+        salts = F.coalesce("_salts", F.lit(1))
+
+        def salted(table: DataFrame, salt: Column) -> DataFrame:
+            counted = join_on(table, F.broadcast(hot), self.by, "left")
+            return counted.select(*table.columns, salt.alias("_salt"))
+
+        dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+        copies = salted(self.facts, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return join_on(dealt, copies, [*self.by, "_salt"]).drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -263,13 +267,6 @@ def _earlier_rows(series: Series) -> Column:
     return F.coalesce(F.sum("_rows").over(_earlier_slices(series)), F.lit(0))
 
 
-def _number_long(rows: DataFrame, series: Series, few_series: bool) -> DataFrame:
-    slices = _ranges(rows, series, few_series, F.min("_serial").alias("_first"))
-    shift = _earlier_rows(series) + 1 - F.col("_first")
-    numbered = slices.join(slices.summary.select(*slices.keys, shift.alias("_shift")))
-    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(ROW_NO))
-
-
 def _in_pieces(rows: DataFrame, series: Series, few_series: bool, back: int) -> DataFrame:
     """Describe the piece that each row moves with, which is its period or else the row alone.
 
@@ -277,13 +274,16 @@ def _in_pieces(rows: DataFrame, series: Series, few_series: bool, back: int) ->
     the piece that lies `back` pieces earlier.
     """
     periods = _periods(rows, series)
-    if periods is None:
-        return _number_long(rows, series, few_series).selectExpr(
-            "*", "1 AS _rows", f"{ROW_NO} - 1 AS _earlier", f"{ROW_NO} - 1 - {back} AS _reached"
-        )
-    reached = F.lag("_earlier", back, 0).over(Window.partitionBy(*series.by).orderBy(_SLICE))
-    placed = periods.summary.withColumn("_earlier", _earlier_rows(series))
-    return periods.join(placed.withColumn("_reached", reached if back else F.col("_earlier")))
+    if periods is not None:
+        reached = F.lag("_earlier", back, 0).over(Window.partitionBy(*series.by).orderBy(_SLICE))
+        placed = periods.summary.withColumn("_earlier", _earlier_rows(series))
+        return periods.join(placed.withColumn("_reached", reached if back else F.col("_earlier")))
+
+    ranges = _ranges(rows, series, few_series, F.min("_serial").alias("_first"))
+    shift = _earlier_rows(series) - F.col("_first")
+    return ranges.join(ranges.summary.select(*ranges.keys, shift.alias("_shift"))).selectExpr(
+        "*", "1 AS _rows", "_serial + _shift AS _earlier", f"_serial + _shift - {back} AS _reached"
+    )
 
 
 def _newest_periods(rows: DataFrame, series: Series, count: int) -> tuple[DataFrame, int]:

@@ -79,7 +79,7 @@ def trade_candle_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def price_spike_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mid prices more than 10% off the mean of the 100 before, which distort a squared-error fit."""
+    """Mid prices more than 10% off the mean of the 100 before, which distort a model's fit."""
     return audits.spikes(candle_prices(read_table(spark, data_dir, "candles")), CANDLE_SERIES)
 
 

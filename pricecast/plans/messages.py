@@ -23,7 +23,8 @@ def forecast_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature series, published as JSON messages with the price and the three means."""
-    rows = candle_features(read_table(spark, data_dir, "candles")).select("candle_id", *FULL_PAYLOAD)
+    features = candle_features(read_table(spark, data_dir, "candles"))
+    rows = features.select("candle_id", *FULL_PAYLOAD)
     sent = publish(rows, FULL_PAYLOAD, _new_topics(spark), PREDICTION_TOPIC)
     return sent.select("candle_id", "msg_key", "msg_value", *FULL_PAYLOAD)
 
@@ -91,7 +92,7 @@ def index_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Skipped offsets and out-of-order records in each topic partition, to check before a replay."""
+    """Skipped offsets and out-of-order records per topic partition, to check before a replay."""
     return topic_reports.offset_audit(read_table(spark, data_dir, "topic_records"))
 
 

@@ -24,7 +24,8 @@ _POSITION = ("partition_no", "msg_offset")
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instant in the first field of each landed line; null where that is no real time."""
     field = F.btrim(F.substring_index("line_text", ",", 1), F.lit(" \r"))
-    return landed_lines(spark, data_dir).select("line_id", times.parse_time(field).alias("open_time"))
+    open_time = times.parse_time(field).alias("open_time")
+    return landed_lines(spark, data_dir).select("line_id", open_time)
 
 
 def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +151,8 @@ def attach_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact JSON payload of each row in the forecast log."""
     log = read_table(spark, data_dir, "past_forecasts").withColumnRenamed("target_time", "time")
-    return messages.with_message(log, messages.COMPACT_PAYLOAD).select("run_id", "step", "msg_value")
+    encoded = messages.with_message(log, messages.COMPACT_PAYLOAD)
+    return encoded.select("run_id", "step", "msg_value")
 
 
 def message_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +167,8 @@ def topic_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload on the prediction topic as text, by its position."""
-    return _records(spark, data_dir).select(*_POSITION, messages.as_text("msg_value").alias("value"))
+    value = messages.as_text("msg_value").alias("value")
+    return _records(spark, data_dir).select(*_POSITION, value)
 
 
 def json_topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,19 +190,17 @@ def coerce_floats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each date partition of the index holds after the topic was consumed."""
-    return _indexed(spark, data_dir).result().groupBy("date").agg(F.count("*").alias("record_count"))
+    index = _indexed(spark, data_dir).result()
+    return index.groupBy("date").agg(F.count("*").alias("record_count"))
 
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each record is in the index and in the debug output, which is once in both."""
     job = _indexed(spark, data_dir)
-    copies = [job.index.read().withColumn("is_debug", F.lit(False))]
-    copies.append(job.debug.read().withColumn("is_debug", F.lit(True)))
-    return (
-        frames.union_all(copies)
-        .groupBy(*_POSITION)
-        .agg(F.count_if(~F.col("is_debug")).alias("in_index"), F.count_if("is_debug").alias("in_debug"))
-    )
+    in_index = job.index.read().selectExpr(*_POSITION, "1 AS in_index", "0 AS in_debug")
+    in_debug = job.debug.read().selectExpr(*_POSITION, "0 AS in_index", "1 AS in_debug")
+    copies = (F.sum(name).alias(name) for name in ("in_index", "in_debug"))
+    return in_index.unionByName(in_debug).groupBy(*_POSITION).agg(*copies)
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +222,8 @@ def _index_mean(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
 
 def _scored_index(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_model(read_table(spark, data_dir, "tree_nodes"), "shallow")
-    return with_prediction(features.tick_features(read_table(spark, data_dir, "index_ticks")), model)
+    ticks = read_table(spark, data_dir, "index_ticks")
+    return with_prediction(features.tick_features(ticks), model)
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

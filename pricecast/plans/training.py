@@ -113,7 +113,8 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new deep model against the stored ones on the newest index rows, and which should serve."""
     incumbents = load_models(read_table(spark, data_dir, "tree_nodes"))
     store = ModelStore(spark, new_folder(spark, "models"))
-    return evaluation.challenge(_index_prices(spark, data_dir), TICK_SERIES, incumbents, store, DEEP)
+    prices = _index_prices(spark, data_dir)
+    return evaluation.challenge(prices, TICK_SERIES, incumbents, store, DEEP)
 
 
 def _archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:

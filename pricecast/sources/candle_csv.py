@@ -7,14 +7,14 @@ which line of which file was bad.
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricecast.functions.numbers import DECIMAL_PATTERN, is_decimal
 from pricecast.functions.times import epoch_seconds, format_time, parse_time
 from pricecast.operators.frames import with_costly_columns
-from pricecast.operators.series import ROW_NO, Series, with_row_numbers
+from pricecast.operators.series import SeriesFacts
 from pricecast.schemas import CANDLE_CSV, CANDLE_FIELDS, CANDLE_TIME_FIELDS
 from pricecast.sources.scratch import materialize
 from pricecast.sources.tables import Table
@@ -29,6 +29,7 @@ QUARANTINE = (
 
 _HEADER_START = f"{CANDLE_FIELDS[0]},"
 _PADDING = " \r"
+_PATH_BYTES = 1_024
 _NUMBER_FIELD = rf"[{_PADDING}]*+(?:{DECIMAL_PATTERN})?+[{_PADDING}]*+"
 _NUMBERS_FIT = ",".join(
     "[^,]*+" if name in CANDLE_TIME_FIELDS else _NUMBER_FIELD for name in CANDLE_FIELDS
@@ -49,7 +50,8 @@ def read_candle_csv(spark: SparkSession, path: str, infer_schema: bool = False)
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files under `path`, where each file lies in a folder named for its symbol.
 
-    `line_id` follows the files' modification times. Large files are read and numbered in parallel.
+    `line_id` follows the files' modification times. Lines are numbered from a count per file split,
+    so large files are read in parallel and no text is sorted.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = materialize(
@@ -61,15 +63,27 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    in_file = with_row_numbers(lines, Series(("file_name",), ("split", "serial")))
-    in_file = in_file.withColumnRenamed(ROW_NO, "line_no")
-    numbered = with_row_numbers(in_file, Series((), ("landed", "file_name", "line_no")))
-    folder = F.regexp_extract("file_name", r"([^/]*)/[^/]*\z", 1)
+
+    def shift(window: WindowSpec) -> Column:
+        return F.sum("lines").over(window) - F.col("last_serial")
+
+    # One row per split is no more than the file listing that the session already holds.
+    splits = lines.groupBy("landed", "file_name", "split").agg(
+        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
+    )
+    shifts = splits.select(
+        "file_name",
+        "split",
+        shift(Window.orderBy("landed", "file_name", "split")).alias("overall"),
+        shift(Window.partitionBy("file_name").orderBy("split")).alias("in_file"),
+        _symbol_of_folder(F.regexp_extract("file_name", r"([^/]*)/[^/]*\z", 1)).alias("symbol"),
+    )
+    numbered = SeriesFacts(shifts, ["file_name", "split"], _PATH_BYTES).attach(lines)
     return numbered.select(
-        F.col(ROW_NO).alias("line_id"),
+        (F.col("serial") + F.col("overall")).alias("line_id"),
         "file_name",
-        _symbol_of_folder(folder).alias("symbol"),
-        F.col("line_no").cast("int"),
+        "symbol",
+        (F.col("serial") + F.col("in_file")).cast("int").alias("line_no"),
         "line_text",
     )
 
@@ -77,7 +91,8 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `kind` and its 15 typed fields, which mean something only in good lines."""
     values, kind = _line_expressions()
-    return with_costly_columns(with_costly_columns(_with_fields(lines), *values), kind).drop("_fields")
+    typed = with_costly_columns(_with_fields(lines), *values)
+    return with_costly_columns(typed, kind).drop("_fields")
 
 
 def good_candles(parsed: DataFrame) -> DataFrame:

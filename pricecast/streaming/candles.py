@@ -89,5 +89,8 @@ class TradeCandles(StreamJob):
         self.candles.upsert(batch.withColumns(candle_of_one_trade), batch_id)
 
     def result(self) -> DataFrame:
-        prices = {"open_price": F.col("first_trade.price"), "close_price": F.col("last_trade.price")}
+        prices = {
+            "open_price": F.col("first_trade.price"),
+            "close_price": F.col("last_trade.price"),
+        }
         return self.candles.read().withColumns(prices).select(*MINUTE_KEY, *OHLCV, "trade_count")

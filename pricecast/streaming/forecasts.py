@@ -20,7 +20,7 @@ from pricecast.operators.forecasts import HISTORY_ROWS, Horizon, forecast, forec
 from pricecast.operators.frames import cached, packed
 from pricecast.operators.means import with_trailing_means
 from pricecast.operators.messages import COMPACT_PAYLOAD, with_message
-from pricecast.operators.series import Series, newest_rows, with_earlier_max
+from pricecast.operators.series import Series, SeriesFacts, newest_rows, with_earlier_max
 from pricecast.schemas import MEANS, typed
 from pricecast.sources.tables import KeyedTable, Table
 from pricecast.sources.topics import PREDICTION_TOPIC, Topics
@@ -75,7 +75,8 @@ class LiveFeatures(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.features = Table(spark, f"{self.folder}/features", f"{PRICES}, {typed(MEANS, 'double')}")
+        schema = f"{PRICES}, {typed(MEANS, 'double')}"
+        self.features = Table(spark, f"{self.folder}/features", schema)
         self.set_aside = Table(spark, f"{self.folder}/set_aside", f"{PRICES}, reason string")
         self.tails = PriceTails(spark, f"{self.folder}/tails")
 
@@ -127,7 +128,7 @@ class LiveForecasts(StreamJob):
             return
         with cached(self.tails.after(batch)) as tails:
             steps = forecast(tails, TAIL_SERIES, {"live": self.model}, self.horizon)
-            fresh = packed(steps.select("symbol", "step", "time", "prediction"), ["symbol"], "steps")
+            fresh = packed(steps.drop("model_name", *MEANS), ["symbol"], "steps")
             # A symbol that has no usable price any more loses its old forecast too.
             symbols = batch.select("symbol").distinct()
             self.forecasts.upsert(symbols.join(fresh, "symbol", "left"), batch_id)
@@ -218,7 +219,7 @@ class OnlineForecaster(StreamJob):
         with cached(progress):
             symbols = progress.where(F.col("model_version") == batch_id).select("symbol")
             if not symbols.isEmpty():
-                prices = self.history.read().join(symbols, "symbol", "left_semi")
+                prices = SeriesFacts(symbols, ["symbol"]).attach(self.history.read())
                 series = CANDLE_SERIES.sized_by(prices)
                 with cached(trainable(with_trailing_means(prices, series))) as rows:
                     self.models.save(train(rows, series, {"online": self.settings}), batch_id)

@@ -136,7 +136,9 @@ class PredictionErrors(StreamJob):
         self.predictions = Table(
             spark, f"{self.folder}/predictions", f"{POSITION}, {point}, prediction double"
         )
-        self.prices = Table(spark, f"{self.folder}/prices", f"candle_id bigint, {point}, price double")
+        self.prices = Table(
+            spark, f"{self.folder}/prices", f"candle_id bigint, {point}, price double"
+        )
         self.errors = Table(
             spark,
             f"{self.folder}/errors",
@@ -160,8 +162,8 @@ class PredictionErrors(StreamJob):
         point = ["symbol", "time"]
         for_new = predictions.join(prices.unionByName(earlier(self.prices, predictions)), point)
         for_waiting = earlier(self.predictions, prices).join(prices, point)
-        pairs = for_new.unionByName(for_waiting)
-        self.errors.append(pairs.withColumn("error", F.col("prediction") - F.col("price")), batch_id)
+        error = F.col("prediction") - F.col("price")
+        self.errors.append(for_new.unionByName(for_waiting).withColumn("error", error), batch_id)
         self.predictions.append(predictions.sortWithinPartitions("time"), batch_id)
         self.prices.append(prices.sortWithinPartitions("time"), batch_id)
 

@@ -12,6 +12,7 @@ from pricecast.operators import series as ops
 from pricecast.operators.series import BLOCK, OWN, Series, SeriesFacts
 from tests.support import assert_rows, frame, spark_settings
 
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SCHEMA = "key string, time bigint, id bigint, value double"
 KEYED = Series(by=("key",), order=("time", "id"))
 SINGLE = Series(by=(), order=("time", "id"))
@@ -48,6 +49,11 @@ def in_order(series: Series) -> list[list[tuple]]:
     return [list(rows) for _, rows in groupby(ordered, key)]
 
 
+def numbered(rows, series: Series):
+    blocks = ops.overlapping_blocks(rows, series, before=30)
+    return blocks.where(OWN).drop(BLOCK, OWN)
+
+
 @pytest.fixture
 def rows(spark):
     return frame(spark, SCHEMA, ROWS)
@@ -60,7 +66,7 @@ def series(request, either_limits) -> Series:
 
 def test_row_numbers(rows, series):
     expected = [(*row, no) for group in in_order(series) for no, row in enumerate(group, 1)]
-    assert_rows(ops.with_row_numbers(rows, series), expected)
+    assert_rows(numbered(rows, series), expected)
 
 
 def test_previous_row(rows, series):
@@ -124,7 +130,7 @@ def test_too_many_long_series_to_list(rows, tiny_limits, monkeypatch):
     split = ops.split_by_length(rows, KEYED)
     assert split.short is None and not split.few_long
     expected = [(*row, no) for group in in_order(KEYED) for no, row in enumerate(group, 1)]
-    assert_rows(ops.with_row_numbers(rows, KEYED), expected)
+    assert_rows(numbered(rows, KEYED), expected)
 
 
 def test_facts_reach_every_row_of_their_series(spark, rows, either_limits):
@@ -133,5 +139,13 @@ def test_facts_reach_every_row_of_their_series(spark, rows, either_limits):
     assert_rows(attached.attach(rows), [(*row, facts[row[0]]) for row in ROWS if row[0] in facts])
 
 
+def test_salting_spreads_a_hot_series_and_copies_few_facts(rows, tiny_limits):
+    facts = SeriesFacts(rows.groupBy("key").count(), ["key"])
+    with spark_settings(rows.sparkSession, NO_AUTOMATIC_BROADCAST):
+        tasks = facts.attach(rows).select("key", F.spark_partition_id()).distinct()
+        tasks_of = dict(tasks.groupBy("key").count().collect())
+    assert tasks_of["hot"] > 2 and tasks_of["few"] == 1
+
+
 def test_large_facts_are_not_broadcast(rows, tiny_limits):
     assert not SeriesFacts(rows.groupBy("key").count(), ["key"]).is_small
