@@ -6,10 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricecast.functions.numbers import mid_price
+from pricecast.functions.times import HOUR
 from pricecast.models.boosting import DEEP, SHALLOW, BoostSettings
 from pricecast.models.scoring import load_model, load_models
 from pricecast.models.training import WHOLE_TABLE, require_rows, train
 from pricecast.models.trees import Ensemble
+from pricecast.operators.candles import latest_per_minute, roll_up
 from pricecast.operators.features import (
     LINE_SERIES,
     TICK_SERIES,
@@ -46,7 +49,7 @@ def publish_symbol_forecasts(
     settings: BoostSettings = SHALLOW,
 ) -> DataFrame:
     """Train a model per symbol on CSV lines, forecast, and publish every step as a JSON message."""
-    features, series = _landed_features(lines)
+    features, series = _features(landed_prices(lines), LINE_SERIES)
     forecasts = _forecast_per_symbol(features, series, settings, Horizon(steps, interval))
     return publish(forecasts, COMPACT_PAYLOAD, topics, topic)
 
@@ -59,7 +62,7 @@ def extend_history(
     Prints the first 4 feature rows and the last 10 result rows of the first symbol.
     """
     columns = ("symbol", ROW_NO, "step", "time", "price", *MEANS)
-    features, series = _landed_features(lines)
+    features, series = _features(landed_prices(lines), LINE_SERIES)
     preview(features, 4, "symbol", ROW_NO)
     lengths = features.groupBy("symbol").agg(F.max(ROW_NO).alias("length"))
     forecasts = _forecast_per_symbol(features, series, settings, Horizon(steps, interval))
@@ -69,6 +72,16 @@ def extend_history(
     return extended
 
 
+def forecast_rolled_up(
+    candles: DataFrame, interval: int = HOUR, steps: int = 24, settings: BoostSettings = SHALLOW
+) -> DataFrame:
+    """Roll candles up to `interval` seconds, train a model per symbol on those, and forecast."""
+    rolled = roll_up(latest_per_minute(candles), {"interval": interval})
+    prices = materialize(rolled.select("symbol", "time", mid_price().alias("price")))
+    features, series = _features(prices, Series(("symbol",), ("time",), period=1_000 * interval))
+    return _forecast_per_symbol(features, series, settings, Horizon(steps, interval))
+
+
 def publish_index_forecast(
     ticks: DataFrame,
     topics: Topics,
@@ -128,9 +141,8 @@ def publish(rows: DataFrame, fields: Sequence[str], topics: Topics, topic: str)
     return messages
 
 
-def _landed_features(lines: DataFrame) -> tuple[DataFrame, Series]:
-    prices = landed_prices(lines)
-    series = LINE_SERIES.sized_by(prices)
+def _features(prices: DataFrame, series: Series) -> tuple[DataFrame, Series]:
+    series = series.sized_by(prices)
     return materialize(with_trailing_means(prices, series)), series
 
 

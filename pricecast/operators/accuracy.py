@@ -4,13 +4,14 @@
 repeated candles never multiply forecasts.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions.numbers import root_mean_square
 from pricecast.functions.times import DAY, MINUTE, step_time, utc_date
+from pricecast.operators.frames import join_on
 from pricecast.operators.series import Series, with_earlier_max, with_previous
 from pricecast.sources.scratch import materialize
 
@@ -23,11 +24,19 @@ def distinct_predictions(log: DataFrame) -> DataFrame:
     return _predicted(log).distinct()
 
 
+def with_actual(forecasts: DataFrame, actuals: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the `actual` price at each forecast's time, however many runs aimed at that one time.
+
+    Spark splits a skewed join only if it shuffles both sides for it, which null-safe keys make it
+    do. With plain keys it would leave `actuals` in the partitions of their aggregation.
+    """
+    return join_on(forecasts, actuals, ["symbol", "time"], how)
+
+
 def error_by_symbol(log: DataFrame, actuals: DataFrame) -> DataFrame:
     """Root mean squared and mean absolute error per symbol and model."""
     return (
-        distinct_predictions(log)
-        .join(actuals, ["symbol", "time"], "left")
+        with_actual(distinct_predictions(log), actuals, "left")
         .groupBy("symbol", "model_name")
         .agg(
             F.count("*").alias("forecast_count"),
@@ -111,13 +120,37 @@ def error_quantiles(log: DataFrame, actuals: DataFrame, accuracy: int = 10_000)
     )
 
 
+def with_intervals(
+    forecasts: DataFrame,
+    outcomes: DataFrame,
+    by: Sequence[str],
+    coverage: float = 0.9,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Add the band from `lower` to `upper` that would have held `coverage` of earlier outcomes.
+
+    `outcomes` are past predictions beside their `actual`. Each series and step gets its own band,
+    from the `outcome_count` misses relative to the prediction. Without any the band is null.
+    """
+    if not 0 < coverage < 1:
+        raise ValueError(f"Coverage must lie between 0 and 1, not {coverage}.")
+    keys, size = [*by, "step"], F.abs("prediction")
+    miss = F.try_divide(-_error(), size)
+    ends = F.percentile_approx(miss, [(1 - coverage) / 2, (1 + coverage) / 2], accuracy)
+    bands = outcomes.groupBy(*keys).agg(F.count(miss).alias("_misses"), ends.alias("_ends"))
+    return join_on(forecasts, bands, keys, "left").select(
+        *forecasts.columns,
+        (F.col("prediction") + size * F.get("_ends", 0)).alias("lower"),
+        (F.col("prediction") + size * F.get("_ends", 1)).alias("upper"),
+        F.coalesce("_misses", F.lit(0)).alias("outcome_count"),
+    )
+
+
 def published_error(documents: DataFrame, actuals: DataFrame) -> DataFrame:
     """Error of the distinct predictions in decoded messages, per symbol and day forecast."""
+    predictions = documents.select("symbol", "time", "prediction").dropna().distinct()
     return (
-        documents.select("symbol", "time", "prediction")
-        .dropna()
-        .distinct()
-        .join(actuals, ["symbol", "time"], "left")
+        with_actual(predictions, actuals, "left")
         .groupBy("symbol", utc_date(F.col("time")).alias("date"))
         .agg(
             F.count("*").alias("published_count"),
@@ -163,7 +196,7 @@ def _error(value: str = "prediction") -> Column:
 
 
 def _with_positive_actual(log: DataFrame, actuals: DataFrame) -> DataFrame:
-    return distinct_predictions(log).join(actuals.where(F.col("actual") > 0), ["symbol", "time"])
+    return with_actual(distinct_predictions(log), actuals.where(F.col("actual") > 0))
 
 
 def _with_naive(log: DataFrame, actuals: DataFrame) -> DataFrame:

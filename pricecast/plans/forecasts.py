@@ -7,6 +7,7 @@ from pricecast.jobs.archive import CurrentForecasts
 from pricecast.jobs.forecasting import forecast_into_index
 from pricecast.models.scoring import error_by_tree, load_model, load_models, score
 from pricecast.operators import forecasts
+from pricecast.operators.accuracy import with_intervals
 from pricecast.operators.candles import actual_prices
 from pricecast.operators.features import (
     CANDLE_SERIES,
@@ -66,6 +67,15 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's forecast, with the band that held 90% of the outcomes in its backtest."""
+    model = load_model(read_table(spark, data_dir, "tree_nodes"), "shallow")
+    prices = candle_prices(read_table(spark, data_dir, "candles"))
+    upcoming = forecasts.forecast(prices, CANDLE_SERIES, {"shallow": model}, Horizon())
+    steps = upcoming.select("symbol", "step", "time", "prediction")
+    return with_intervals(steps, forecast_backtest(spark, data_dir), CANDLE_SERIES.by)
+
+
 def append_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history and the logged forecasts as one series, told apart by `step`."""
     history = candle_prices(read_table(spark, data_dir, "candles")).drop("candle_id")

@@ -41,6 +41,11 @@ def single_series_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.publish_index_forecast(ticks, FolderTopics(new_folder(spark, "topics")))
 
 
+def hourly_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive rolled up to hours, to a shallow model per symbol and its 24-hour forecast."""
+    return forecasting.forecast_rolled_up(read_table(spark, data_dir, "candles"))
+
+
 def online_retrain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts published while models are retrained on candles read as a stream."""
     folder = new_folder(spark, "online")

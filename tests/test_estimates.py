@@ -5,12 +5,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from pricecast.operators.accuracy import with_intervals
 from pricecast.operators.topic_reports import daily_distinct_counts
-from pricecast.plans import accuracy, candles, features, features_sql, messages
+from pricecast.plans import accuracy, candles, features, features_sql, forecasts, messages
 from pricecast.plans.shared_sql import ACTUALS
 from pricecast.schemas import FEATURES
 from tests import brute_force
-from tests.support import data_dir, rows_of, run_sql, stored_rows
+from tests.support import assert_rows, data_dir, frame, rows_of, run_sql, stored_rows
 
 
 @pytest.fixture(params=["provided", "odd", "empty"])
@@ -66,6 +67,33 @@ def test_forecast_error_quantiles(spark, folder):
         assert_ranks(errors[group], estimates, [0.5, 0.9, 0.99], 0.005)
 
 
+def test_intervals_come_from_the_backtest(spark, folder):
+    misses = defaultdict(list)
+    for symbol, _, step, _, prediction, actual in rows_of(forecasts.forecast_backtest(spark, folder)):
+        if actual is not None and prediction != 0:
+            misses[symbol, step].append((actual - prediction) / abs(prediction))
+    report = rows_of(forecasts.forecast_intervals(spark, folder))
+    plain = forecasts.recursive_forecast(spark, folder).where("model_name = 'shallow'")
+    assert_rows(plain.select("symbol", "step", "time", "prediction"), [row[:4] for row in report])
+    for symbol, step, _, prediction, lower, upper, count in report:
+        own = misses[symbol, step]
+        assert count == len(own) and (lower is None) == (upper is None) == (not own)
+        if own:
+            prices = [prediction + abs(prediction) * miss for miss in own]
+            assert_ranks(prices, [lower, upper], [0.05, 0.95], 0.001)
+
+
+def test_intervals_hold_their_share_of_new_outcomes(spark):
+    random = np.random.default_rng(0)
+    old, new = (-50 + random.normal(5, 2, 5_000) for _ in range(2))
+    schema = "step int, prediction double, actual double"
+    outcomes = frame(spark, schema, [(1, -50.0, actual) for actual in old] + [(1, 0.0, 1.0)])
+    upcoming = frame(spark, "step int, prediction double", [(1, -50.0), (2, 7.0)])
+    known, unknown = sorted(rows_of(with_intervals(upcoming, outcomes, (), coverage=0.8)))
+    assert np.mean((known[2] <= new) & (new <= known[3])) == pytest.approx(0.8, abs=0.03)
+    assert unknown == (2, 7.0, None, None, 0)
+
+
 def test_distinct_counts(spark, folder):
     points = defaultdict(list)
     for record in stored_rows(folder, "topic_records"):

@@ -14,7 +14,7 @@ from pricecast.models.store import ModelStore
 from pricecast.models.training import NothingToTrainOn
 from pricecast.models.trees import Ensemble
 from pricecast.operators.features import TICK_SERIES, tick_prices
-from pricecast.plans import features_sql, shared_sql, training
+from pricecast.plans import candles_sql, features_sql, shared_sql, training
 from pricecast.schemas import FEATURES, MEANS
 from pricecast.sources.datasets import read_table
 from tests import brute_force
@@ -59,10 +59,12 @@ def nullable(prices: pd.Series) -> list:
     return [None if np.isnan(price) else price for price in prices]
 
 
-def assert_continues(history: pd.DataFrame, steps: pd.DataFrame, value: str, count: int) -> None:
+def assert_continues(
+    history: pd.DataFrame, steps: pd.DataFrame, value: str, count: int, interval: int = 60
+) -> None:
     """The steps follow the history, feed their values back, and stay within its price range."""
     steps = steps.sort_values("step")
-    times = [history.time.max() + 60 * step for step in range(1, count + 1)]
+    times = [history.time.max() + interval * step for step in range(1, count + 1)]
     values = iter(steps[value])
     expected = brute_force.roll_forward(nullable(history.price), times, lambda _: next(values))
     assert_rows(list(steps[["step", "time", *MEANS, value]].itertuples(False, None)), expected)
@@ -109,6 +111,20 @@ def test_extend_job(spark, folder, capsys):
     assert_symbol_forecasts(folder, rows[rows.step > 0], "price", 4)
 
 
+def test_hourly_job(spark, folder):
+    hours = f"""SELECT symbol, time, (high_price + low_price) / 2 AS price
+        FROM ({candles_sql.CANDLE_ROLLUP}) WHERE period = 'hour' ORDER BY time"""
+    histories = {
+        symbol: rows
+        for symbol, rows in table(hours, folder).groupby("symbol")
+        if rows.price.tail(100).notna().any()
+    }
+    forecasts = pandas(training.hourly_forecast_job(spark, folder))
+    assert set(forecasts.symbol) == set(histories)
+    for symbol, steps in forecasts.groupby("symbol"):
+        assert_continues(histories[symbol], steps, "prediction", 24, interval=3_600)
+
+
 def test_single_series_job(spark, folder):
     forecasts = pandas(training.single_series_forecast_job(spark, folder))
     history = table(TICKS, folder)
