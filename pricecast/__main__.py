@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--interval", type=int, default=60, help="seconds between steps")
     for command in (index, watch):
         command.add_argument("folder", help="where the job keeps its checkpoint and tables")
-        command.add_argument("--every", help="keep running at this interval, such as '10 seconds'")
+        command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     for command in (publish, index, watch):
         place = command.add_mutually_exclusive_group(required=True)
         place.add_argument("--kafka", help="bootstrap servers of a Kafka cluster")

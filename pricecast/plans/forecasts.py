@@ -107,7 +107,8 @@ def forecast_to_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of each candle as it arrives, with late and repeated candles set aside."""
     job = LiveFeatures(spark, new_folder(spark, "live-features"))
-    return job.catch_up(stream_table(spark, data_dir, "candles"))
+    # The job needs candles in id order, which stored files do not promise from one to the next.
+    return job.catch_up(stream_table(spark, data_dir, "candles", at_once=True))
 
 
 def forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:

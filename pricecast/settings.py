@@ -1,10 +1,14 @@
-"""Size limits that decide how work is split. They are Spark settings and never change a result."""
+"""Size limits that decide how work is split, as Spark settings.
+
+They never change an exact result. A trained model may differ a little with the way it was fitted.
+"""
 
 from pyspark.sql import SparkSession
 
 BLOCK_ROWS = "spark.pricecast.blockRows"
 BROADCAST_BYTES = "spark.pricecast.broadcastBytes"
 FIT_CELLS = "spark.pricecast.fitCells"
+BATCH_BYTES = "spark.pricecast.batchBytes"
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -20,3 +24,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def fit_cells(spark: SparkSession) -> int:
     """Most histogram cells that one task fits a model on. Beyond it MLlib fits across tasks."""
     return int(spark.conf.get(FIT_CELLS, "2000000"))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """Most bytes of files that a stream takes per micro-batch, and so has to redo after a crash."""
+    return int(spark.conf.get(BATCH_BYTES, str(128 * 1024**3)))

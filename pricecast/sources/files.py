@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricecast import settings
+
 # A scan cannot split a Parquet row group, and this is how large one usually gets.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 _LEAST_TASK_BYTES = 64 * 1024
@@ -44,8 +46,9 @@ def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
-    """Parquet data as a stream. `options` go to the file source, such as `maxBytesPerTrigger`."""
+def stream_files(spark: SparkSession, path: str, schema: str, at_once: bool = False) -> DataFrame:
+    """Parquet data as a stream. A backlog comes in batches of bounded size, unless `at_once`."""
+    options = {} if at_once else {"maxBytesPerTrigger": settings.batch_bytes(spark)}
     # The file source wants a folder or a pattern; a one-choice pattern also matches a lone file.
     parent, separator, name = path.rstrip("/").rpartition("/")
     pattern = f"{parent}{separator}{{{name}}}"

@@ -86,7 +86,6 @@ class FolderTopics:
     """
 
     path: str
-    options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame, topic: str) -> None:
         partition = F.spark_partition_id()
@@ -106,7 +105,7 @@ class FolderTopics:
         return self._of_topic(spark.read.schema(TOPIC_RECORDS).parquet(self.path), topic)
 
     def subscribe(self, spark: SparkSession, topic: str | None) -> DataFrame:
-        return self._of_topic(stream_files(spark, self.path, TOPIC_RECORDS, **self.options), topic)
+        return self._of_topic(stream_files(spark, self.path, TOPIC_RECORDS), topic)
 
     def _of_topic(self, records: DataFrame, topic: str | None) -> DataFrame:
         if topic is not None:

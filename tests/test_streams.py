@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pricecast import settings
 from pricecast.models.boosting import BoostSettings
 from pricecast.models.scoring import load_model
 from pricecast.models.training import train
@@ -15,6 +16,7 @@ from pricecast.operators.features import CANDLE_SERIES, candle_features, candle_
 from pricecast.operators.forecasts import Horizon, forecast_with_own_models
 from pricecast.operators.messages import decode
 from pricecast.plans import accuracy_sql, candles_sql, forecasts_sql, landing_sql, messages_sql
+from pricecast.plans.forecasts import feature_stream
 from pricecast.plans.messages import prediction_ingest_stream
 from pricecast.sources import tables
 from pricecast.sources.candle_csv import BAD_KINDS
@@ -24,7 +26,7 @@ from pricecast.streaming import predictions
 from pricecast.streaming.candles import LandedCandles, TradeCandles
 from pricecast.streaming.forecasts import LiveFeatures, LiveForecasts, OnlineForecaster
 from tests import brute_force, odd_data
-from tests.support import assert_rows, assert_same_table, rows_of, run_sql
+from tests.support import assert_rows, assert_same_table, rows_of, run_sql, spark_settings
 
 DELIVERIES = 3
 
@@ -214,3 +216,17 @@ def test_monitor_goes_to_the_console_by_default(spark, tmp_path):
     query.awaitTermination()
     assert query.lastProgress.sink.numOutputRows == 1
     assert "Console" in query.lastProgress.sink.description
+
+
+def test_a_backlog_comes_in_bounded_batches_unless_order_matters(spark, tmp_path):
+    for name in ("trades", "candles"):
+        rows = odd_data.tables()[name]
+        for part in reversed(range(DELIVERIES)):
+            deliver(tmp_path, name, rows[part::DELIVERIES])
+    job = TradeCandles(spark, str(tmp_path / "job"))
+    with spark_settings(spark, {settings.BATCH_BYTES: 1}):
+        candles = job.catch_up(stream_table(spark, str(tmp_path), "trades"))
+        features = feature_stream(spark, str(tmp_path))
+    assert job.candles.next_version() == DELIVERIES
+    assert_same_table(candles, run_sql(candles_sql.OHLCV_STREAM, str(tmp_path)))
+    assert_same_table(features, run_sql(forecasts_sql.FEATURE_STREAM, str(tmp_path)))
