@@ -118,8 +118,11 @@ def _train_on_cells(rows: DataFrame, by: Sequence[str], models: Models) -> DataF
         .groupBy(*by, *bin_numbers, lot)
         .agg(F.count("*").alias("rows"), F.sum(LABEL).alias("sum"))
     )
-    # The trees split on bin numbers, which now become the feature values between those bins.
     nodes = _fit_cells(cells, by, models)
+    if not bins.is_small:
+        # A salted join reads its rows twice, which here would mean fitting every model twice.
+        nodes = materialize(nodes)
+    # The trees split on bin numbers, which now become the feature values between those bins.
     threshold = F.expr("if(feature_no < 0, 0, _edges[feature_no][int(threshold)])")
     return bins.attach(nodes).withColumn("threshold", threshold).select(*nodes.columns)
 

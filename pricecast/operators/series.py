@@ -197,6 +197,7 @@ class SeriesFacts:
         """Split each series into as many salts as it would fill shuffle partitions.
 
         So fewer series than partitions are salted, and their facts are copied no more than needed.
+        `rows` is read once more to count them.
         """
         lengths = materialize(rows.groupBy(*self.by).count())
         shares = F.col("count") * shuffle_partitions(rows) / lengths.select(F.sum("count")).scalar()

@@ -1,6 +1,7 @@
 """Ordered operators give the same rows whether or not a series is split over tasks."""
 
 import random
+import re
 from dataclasses import replace
 from itertools import groupby
 
@@ -118,11 +119,14 @@ def test_blocks_of_periods_hold_every_row_in_reach(spark, broadcast_bytes):
         assert len(block) < 150
 
 
-def test_rows_in_periods_are_shuffled_once(spark, rows, capsys):
+@pytest.mark.parametrize(("cut", "is_sorted"), [("keyed-periods", False), ("crowded-period", True)])
+def test_only_a_crowded_period_makes_rows_get_sorted_first(spark, rows, capsys, cut, is_sorted):
     with spark_settings(spark, {settings.BLOCK_ROWS: 100}):
-        ops.with_previous(rows, CUTS["keyed-periods"], {"before": "value"}).explain()
+        ops.with_previous(rows, CUTS[cut], {"before": "value"}).explain()
     plan = capsys.readouterr().out
-    assert plan.count(f"{BLOCK}#") and "_serial" not in plan and "SortMergeJoin" not in plan
+    assert ("_serial" in plan) == is_sorted
+    assert len(re.findall(rf"Exchange hashpartitioning\(key#\d+, {BLOCK}#", plan)) == 1
+    assert "SortMergeJoin" not in plan
 
 
 def test_too_many_long_series_to_list(rows, tiny_limits, monkeypatch):
