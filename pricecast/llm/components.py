@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(_undirected(_renamed(_renamed(edges, "a", names), "b", names)))
         labels = names if labels is None else _renamed(labels, "label", names)
         passes += 1
-    return labels
+    return labels.select("node", "label")
 
 
 def _undirected(links: DataFrame) -> DataFrame:

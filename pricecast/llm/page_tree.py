@@ -87,17 +87,22 @@ class _PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes, self.blocks = [root], []
         self._open, self._open_tags, self._text = [_Open("", root)], Counter(), []
+        self._context = self._open[0]
 
     def updatepos(self, i: int, j: int) -> int:
         """Skip the counting of lines, which nothing here reads."""
         return j
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read `<![...>` as a comment, like a browser. The base class raises on unknown ones."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
             self._text.append(" ")
         elif tag in BLOCKS or tag in CONTAINERS:
             self.end_block()
-            self.handle_endtag("p")
+            self._close_paragraph()
             if tag == "li" and self._open[-1].tag == "li":
                 self.handle_endtag("li")
         if tag in VOID:
@@ -129,8 +134,6 @@ class _PageParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if not self._open_tags[tag]:
             return
-        if tag in BLOCKS or tag in CONTAINERS:
-            self.end_block()
         while True:
             if self._open[-1].tag in BLOCKS or self._open[-1].tag in CONTAINERS:
                 self.end_block()
@@ -139,6 +142,10 @@ class _PageParser(HTMLParser):
             if closed == tag:
                 return
 
+    def _close_paragraph(self) -> None:
+        if self._open_tags["p"] and not self._open[-1].unseen:
+            self.handle_endtag("p")
+
     def handle_data(self, data: str) -> None:
         inner = self._open[-1]
         if inner.unseen:
@@ -151,8 +158,6 @@ class _PageParser(HTMLParser):
         self._text.append(data)
         self._context = inner
 
-    _context = _Open("", None)
-
     def end_block(self) -> None:
         """Close the run of text that is being read."""
         if not self._text:

@@ -3,10 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast import settings
+from pricecast.operators.frames import shuffle_partitions
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -42,11 +43,6 @@ def repeated(docs: DataFrame, counts: DataFrame, *more: str) -> DataFrame:
     return chosen.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies, copy)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session deals a shuffle to."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_offsets(
     rows: DataFrame,
     census: DataFrame,
@@ -64,9 +60,8 @@ def with_offsets(
     comes from `census` (a narrow copy of `rows`), and a window runs inside each cell only. The
     number of cells follows from `group_rows`, the groups' row counts, and never changes the result.
     """
-    spark = rows.sparkSession
-    task_rows = sum(group_rows) / (4 * shuffle_partitions(spark))
-    cell_rows = max(min(task_rows, settings.block_rows(spark)), 1)
+    task_rows = sum(group_rows) / (4 * shuffle_partitions(rows))
+    cell_rows = max(min(task_rows, settings.block_rows(rows.sparkSession)), 1)
     bits = math.ceil(max(group_rows, default=0) / cell_rows).bit_length() or 1
     cell, before = spare_name(rows, "cell"), spare_name(rows, "before")
     cell_of = F.shiftright(draw, 64 - bits)

@@ -7,7 +7,7 @@ fingerprint bounded on any corpus, and loses no link.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import islice, repeat
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pricecast.llm.components import connected_components
 from pricecast.llm.rows import identity, repeated
 from pricecast.llm.words import counted_out, text_bytes
+from pricecast.operators.frames import union_all
 from pricecast.sources.scratch import materialize
 
 SEED = 42
@@ -89,7 +90,7 @@ def spanning_links(prints: DataFrame, max_distance: int, bucket_size: int) -> Da
         parents = members.join(crowded, ["mask", "key"])
         members = materialize(_bucketed(parents, _finer_masks(F.col("varying"), blocks)).distinct())
 
-    buckets = reduce(DataFrame.union, settled).groupBy("mask", "key")
+    buckets = union_all(settled).groupBy("mask", "key")
     buckets = buckets.agg(F.collect_set("fingerprint").alias("members"))
     shared = buckets.where(F.size("members") > 1).select("members")
     return shared.mapInArrow(partial(_verify, max_distance), "a long, b long")
@@ -152,7 +153,7 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             close = left[np.bitwise_count(bits[left] ^ bits[left + gap]) <= max_distance]
             _unite(roots, close, close + gap)
             left, gap = left[following[left] > gap], gap + 1
-        roots = _roots_of(roots, roots)
+        roots = _roots_of(roots, roots.copy())
         linked = np.flatnonzero(prints != prints[roots])
         yield pa.record_batch([prints[linked], prints[roots[linked]]], ["a", "b"])
 

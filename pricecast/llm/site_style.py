@@ -51,13 +51,9 @@ def style_tree(pages: DataFrame) -> DataFrame:
     )
     presentation = 1 - F.try_divide("style_sum", count * F.log(count))
     own = F.struct("pages", "styles", F.coalesce(presentation, F.lit(1.0)).alias("presentation"))
-    upward = nodes.select(
-        F.explode("path").alias("branch"),
-        "node",
-        own.alias("own"),
-        "blocks",
-        F.coalesce(F.try_divide("block_sum", F.log(count)), F.lit(0.0)).alias("entropy"),
-    )
+    entropy = F.coalesce(F.try_divide("block_sum", F.log(count)), F.lit(0.0))
+    upward = nodes.withColumns({"own": own, "entropy": entropy})
+    upward = upward.select(F.explode("path").alias("branch"), "node", "own", "blocks", "entropy")
     content = F.coalesce(1 - F.try_divide(F.sum("entropy"), F.sum("blocks")), F.lit(0.0))
     branches = upward.groupBy("branch").agg(
         F.max(F.when(F.col("node") == F.col("branch"), F.col("own"))).alias("own"), content.alias("content")

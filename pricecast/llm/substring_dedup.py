@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from pricecast.llm.fm_index import FMIndex
-from pricecast.llm.rows import shuffle_partitions, spare_name
+from pricecast.llm.rows import spare_name
 from pricecast.llm.words import Words, code_points_before, counted_out, merged, pieces, text_bytes
+from pricecast.operators.frames import shuffle_partitions
 from pricecast.sources.scratch import materialize
 
 # The most anchors whose windows are dealt out one by one. Their hashes are broadcast.
@@ -92,7 +93,7 @@ def remove_repeated_passages(
     An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    tasks = 4 * shuffle_partitions(spark)
+    tasks = 4 * shuffle_partitions(docs)
     texts = docs.select("doc_id", "text")
     shared = materialize(_shared_anchors(texts, window_words, tasks))
 
