@@ -1,11 +1,13 @@
-"""The step of training that runs inside a task: growing trees from a bounded set of points.
+"""The arithmetic of training, which is the same wherever the rows are.
 
 This is least-squares gradient boosting (Friedman, "Stochastic Gradient Boosting", 2002) with
-splits found on histograms. A point is one row, or several rows with the same binned features.
+splits found on histograms. A `Booster` holds the model and never sees a row. `Cells` hold some
+rows and answer its questions with histograms, which add up over any division of the rows.
 """
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,6 +17,11 @@ MAX_BINS = 256
 # stretches and sparse tails are resolved.
 RANK_SHARE = 0.75
 
+# Bin edges are placed on the rows with this many lowest hashes. All rows are then binned by them.
+EDGE_ROWS = 65_536
+
+NODE_FIELDS = "tree_no node_no weight feature_no threshold left_no right_no leaf_value gain".split()
+
 # Differences below this share of a value are rounding noise, and no reason to split.
 _NOISE = 1e-12
 _TIE = 1e-9
@@ -45,58 +52,193 @@ SHALLOW = BoostSettings(max_depth=2)
 DEEP = BoostSettings(max_depth=6, row_share=0.8, feature_share=0.8)
 
 
-def fit_trees(
-    features: np.ndarray, rows: np.ndarray, label_sums: np.ndarray, settings: BoostSettings
-) -> dict[str, np.ndarray]:
-    """Fit points that each stand for `rows` rows, and return the columns of the node table.
+class Rows(NamedTuple):
+    """Training rows. `draws` are hashes of their values, from which all sampling follows."""
+
+    features: np.ndarray
+    labels: np.ndarray
+    draws: np.ndarray
+
+
+@dataclass(frozen=True)
+class Outline:
+    """What must be known of all rows before the first tree. Outlines of parts add up."""
+
+    count: int
+    total: float
+    largest: float
+    features: np.ndarray
+    draws: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Rows) -> "Outline":
+        """The outline of some rows."""
+        lowest = np.argsort(rows.draws)[:EDGE_ROWS]
+        totals = len(rows.labels), rows.labels.sum(), np.abs(rows.labels).max()
+        return cls(*totals, rows.features[lowest], rows.draws[lowest])
+
+    def __add__(self, other: "Outline") -> "Outline":
+        draws = np.concatenate([self.draws, other.draws])
+        lowest = np.argsort(draws)[:EDGE_ROWS]
+        largest = max(self.largest, other.largest)
+        totals = self.count + other.count, self.total + other.total, largest
+        features = np.concatenate([self.features, other.features])
+        return Outline(*totals, features[lowest], draws[lowest])
+
+
+class Level(NamedTuple):
+    """One level of a tree. Per leaf so far: its split, and the number of its first child."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    first: np.ndarray
+
+
+class Question(NamedTuple):
+    """The histogram that a booster needs next, and the finished trees from `since` on."""
+
+    since: int
+    finished: list[tuple[list[Level], np.ndarray]]
+    levels: list[Level]
+    n_leaves: int
+    usable: np.ndarray
+    row_share: float
+    salt: np.uint64
+
+
+class Cells:
+    """Some rows, merged into cells of equal bins. All rows of a cell share every prediction."""
+
+    def __init__(self, rows: Rows, cuts: list[np.ndarray], start: float):
+        shape = [MAX_BINS] * len(cuts)
+        binned = [np.searchsorted(at, values) for at, values in zip(cuts, rows.features.T)]
+        cells, self._cell_of = np.unique(np.ravel_multi_index(binned, shape), return_inverse=True)
+        self._bins = np.stack(np.unravel_index(cells, shape))
+        self._width = max(map(len, cuts)) + 1
+        self._excess, self._draws = rows.labels - start, rows.draws.view(np.uint64)
+        self._fitted, self._trees = np.zeros(len(cells)), 0
+        self._leaf_of, self._depth, self._amounts = np.zeros(len(cells), np.intp), 0, None
+
+    def catch_up(self, question: Question) -> "Cells":
+        """Add the trees that these cells have not met yet to their predictions."""
+        for levels, steps in question.finished[self._trees - question.since :]:
+            self._fitted += steps[self._descend(levels)]
+            self._trees += 1
+            self._leaf_of, self._depth = np.zeros_like(self._leaf_of), 0
+            if question.row_share < 1:
+                self._amounts = None
+        return self
+
+    def histogram(self, question: Question) -> np.ndarray:
+        """The row counts and residual sums of the growing tree, by leaf, usable feature and bin."""
+        self.catch_up(question)
+        if self._amounts is None:
+            drawn = (self._draws * question.salt >> np.uint64(11)) < question.row_share * 2**53
+            self._amounts = [np.bincount(self._cell_of, v) for v in (drawn, drawn * self._excess)]
+        weights, targets = self._amounts
+        shape = (question.n_leaves, len(question.usable), self._width)
+        slots = self._bins[question.usable] + self._width * np.arange(shape[1])[:, None]
+        slots = (slots + self._descend(question.levels) * (shape[1] * self._width)).ravel()
+        amounts = (np.tile(a, shape[1]) for a in (weights, targets - weights * self._fitted))
+        return np.stack([np.bincount(slots, a, math.prod(shape)).reshape(shape) for a in amounts])
+
+    def _descend(self, levels: list[Level]) -> np.ndarray:
+        for feature, cut, first in levels[self._depth :]:
+            leaf = self._leaf_of
+            goes_right = self._bins[feature[leaf], np.arange(len(leaf))] > cut[leaf]
+            self._leaf_of = first[leaf] + goes_right
+        self._depth = len(levels)
+        return self._leaf_of
+
+
+class Booster:
+    """Grows one model level by level, from histograms alone.
 
     The starting constant is folded into the first tree. `gain` is a split's drop in squared error.
     """
-    cuts = [_cuts(values, rows) for values in features.T]
-    binned = np.stack([np.searchsorted(at, values) for at, values in zip(cuts, features.T)])
-    cells, cell_of = np.unique(
-        np.ravel_multi_index(binned, [MAX_BINS] * len(cuts)), return_inverse=True
-    )
-    bins = np.stack(np.unravel_index(cells, [MAX_BINS] * len(cuts)))
-    start = label_sums.sum() / rows.sum()
-    excess = label_sums - rows * start
-    noise = np.square(_NOISE * np.abs(label_sums / rows).max())
-
-    random = np.random.default_rng(settings.seed)
-    fitted = np.zeros(len(cells))
-    weights, targets = np.bincount(cell_of, rows), np.bincount(cell_of, excess)
-    nodes = []
-    for tree_no in range(settings.trees):
-        if settings.row_share < 1:
-            drawn = random.random(len(rows)) < settings.row_share
-            weights, targets = (np.bincount(cell_of, v * drawn) for v in (rows, excess))
-        usable = np.sort(random.permutation(len(cuts))[: settings.features_per_tree(len(cuts))])
-        residuals = targets - weights * fitted
-        splits, leaf_nos, leaf_of = _grow(bins[usable], weights, residuals, settings, noise)
-        steps = np.bincount(leaf_of, residuals) / np.maximum(np.bincount(leaf_of, weights), 1)
-        fitted += settings.learning_rate * steps[leaf_of]
-
-        weight = settings.learning_rate if tree_no else 1.0
-        values = steps if tree_no else start + settings.learning_rate * steps
-        for node_no, column, cut, left_no, gain in splits:
-            feature_no = usable[column]
-            threshold = cuts[feature_no][cut]
-            nodes.append(
-                (tree_no, node_no, weight, feature_no, threshold, left_no, left_no + 1, 0, gain)
-            )
-        nodes += [(tree_no, no, weight, -1, 0, -1, -1, v, 0) for no, v in zip(leaf_nos, values)]
-
-    names = "tree_no node_no weight feature_no threshold left_no right_no leaf_value gain".split()
-    return dict(zip(names, np.array(nodes, dtype=np.float64).T))
-
-
-def _cuts(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+
+    def __init__(self, outline: Outline, settings: BoostSettings):
+        self.settings = settings
+        self.cuts = [_cuts(values) for values in outline.features.T]
+        self.start = outline.total / outline.count
+        self.finished: list[tuple[list[Level], np.ndarray]] = []
+        self._noise = np.square(_NOISE * outline.largest)
+        self._random = np.random.default_rng(settings.seed)
+        self._nodes: list[tuple] = []
+        self._begin_tree()
+
+    @property
+    def is_done(self) -> bool:
+        """Whether all trees are grown."""
+        return len(self.finished) == self.settings.trees
+
+    def question(self, since: int = 0) -> Question:
+        """What to ask of cells that know the first `since` trees."""
+        growing = self._levels, len(self._leaf_nos), self._usable
+        return Question(since, self.finished[since:], *growing, self.settings.row_share, self._salt)
+
+    def learn(self, histogram: np.ndarray) -> None:
+        """Take the answer to `question`, summed over all rows, and grow one level."""
+        column, cut, gain, sizes = _best_splits(*histogram)
+        divides = (gain > self._noise * sizes) & (self.settings.max_depth > 0)
+        leaves = np.arange(len(column))
+        running = histogram[:, leaves, column].cumsum(axis=2)
+        totals = running[:, :, -1]
+        if divides.any():
+            feature, left = self._usable[column], running[:, leaves, cut]
+            first = leaves + divides.cumsum() - divides
+            left_nos = 2 * (len(leaves) - 1 + divides.cumsum()) - 1
+            splits = (v[divides].tolist() for v in (self._leaf_nos, feature, cut, left_nos, gain))
+            for node_no, feature_no, at, left_no, drop in zip(*splits):
+                threshold = self.cuts[feature_no][at]
+                self._add_node(node_no, feature_no, threshold, left_no, left_no + 1, 0, drop)
+            self._levels.append(Level(feature, np.where(divides, cut, MAX_BINS), first))
+            self._leaf_nos = np.where(divides, left_nos, self._leaf_nos).repeat(1 + divides)
+            self._leaf_nos[first[divides] + 1] += 1
+            totals = totals.repeat(1 + divides, axis=1)
+            totals[:, first[divides]] = left[:, divides]
+            totals[:, first[divides] + 1] -= left[:, divides]
+        if not divides.any() or len(self._levels) == self.settings.max_depth:
+            self._end_tree(totals[1] / np.maximum(totals[0], 1))
+
+    def nodes(self) -> dict[str, np.ndarray]:
+        """The columns of the node table."""
+        return dict(zip(NODE_FIELDS, np.array(self._nodes, dtype=np.float64).T))
+
+    def _begin_tree(self) -> None:
+        usable = self.settings.features_per_tree(len(self.cuts))
+        self._usable = np.sort(self._random.permutation(len(self.cuts))[:usable])
+        self._salt = self._random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+        self._levels, self._leaf_nos = [], np.zeros(1, dtype=np.intp)
+
+    def _end_tree(self, means: np.ndarray) -> None:
+        steps = self.settings.learning_rate * means
+        values = means if self.finished else self.start + steps
+        for node_no, value in zip(self._leaf_nos.tolist(), values.tolist()):
+            self._add_node(node_no, -1, 0, -1, -1, value, 0)
+        self.finished.append((self._levels, steps))
+        self._begin_tree()
+
+    def _add_node(self, node_no: int, *fields: float) -> None:
+        weight = self.settings.learning_rate if self.finished else 1.0
+        self._nodes.append((len(self.finished), node_no, weight, *fields))
+
+
+def fit_trees(rows: Rows, settings: BoostSettings) -> dict[str, np.ndarray]:
+    """Fit rows that are all at hand, and return the columns of the node table."""
+    booster = Booster(Outline.of(rows), settings)
+    cells = Cells(rows, booster.cuts, booster.start)
+    while not booster.is_done:
+        booster.learn(cells.histogram(booster.question()))
+    return booster.nodes()
+
+
+def _cuts(values: np.ndarray) -> np.ndarray:
     """At most MAX_BINS - 1 candidate thresholds, each halfway between two neighbouring values."""
-    distinct, position = np.unique(values, return_inverse=True)
+    distinct, counts = np.unique(values, return_counts=True)
     lower, upper = distinct[:-1], distinct[1:]
     separates = upper - lower > _NOISE * np.abs(upper)
     if len(distinct) > MAX_BINS:
-        counts = np.bincount(position, rows)
         rank = (counts.cumsum() - counts) / counts.sum()
         size = (distinct - distinct[0]) / (distinct[-1] - distinct[0])
         bin_no = np.floor(MAX_BINS * (RANK_SHARE * rank + (1 - RANK_SHARE) * size))
@@ -104,39 +246,6 @@ def _cuts(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return ((lower + upper) / 2)[separates]
 
 
-def _grow(
-    bins: np.ndarray,
-    weights: np.ndarray,
-    residuals: np.ndarray,
-    settings: BoostSettings,
-    noise: float,
-) -> tuple[list[tuple], np.ndarray, np.ndarray]:
-    """One tree, level by level: its splits, its leaves' numbers, and the leaf of each cell."""
-    cell_nos = np.arange(bins.shape[1])
-    leaf_nos, leaf_of = np.zeros(1, dtype=np.intp), np.zeros_like(cell_nos)
-    width = bins.max() + 1
-    slots = bins + width * np.arange(len(bins))[:, None]
-    amounts = np.tile(weights, len(bins)), np.tile(residuals, len(bins))
-    splits = []
-    for _ in range(settings.max_depth):
-        shape = (len(leaf_nos), len(bins), width)
-        in_leaf = (slots + leaf_of * (len(bins) * width)).ravel()
-        histograms = (np.bincount(in_leaf, a, math.prod(shape)).reshape(shape) for a in amounts)
-        column, cut, gain, sizes = _best_splits(*histograms)
-        divides = gain > noise * sizes
-        if not divides.any():
-            break
-        left_nos = 2 * (len(splits) + divides.cumsum()) - 1
-        splits += zip(*(v[divides].tolist() for v in (leaf_nos, column, cut, left_nos, gain)))
-
-        first = np.arange(len(leaf_nos)) + divides.cumsum() - divides
-        goes_right = bins[column[leaf_of], cell_nos] > np.where(divides, cut, MAX_BINS)[leaf_of]
-        leaf_of = first[leaf_of] + goes_right
-        leaf_nos = np.where(divides, left_nos, leaf_nos).repeat(1 + divides)
-        leaf_nos[first[divides] + 1] += 1
-    return splits, leaf_nos, leaf_of
-
-
 def _best_splits(counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
     """From histograms by leaf, column and bin: each leaf's best column, cut and gain, and size."""
     left_rows, left_sum = counts.cumsum(axis=2), sums.cumsum(axis=2)

@@ -129,7 +129,7 @@ def search_settings(
 ) -> DataFrame:
     """Held-out error for every combination of settings, with the best one flagged.
 
-    All models are grown from one aggregation of the rows. A model with fewer trees is the start of
+    All models are grown side by side. A model with fewer trees is the start of
     the one with more, so it needs no training of its own.
     """
     older, newest = holdout(prices, series)

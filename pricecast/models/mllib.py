@@ -1,4 +1,7 @@
-"""Training with MLlib, which spreads each tree level over the cluster."""
+"""Training with MLlib, for users who want one of its pipelines.
+
+Its first tree has weight 1, so its models differ from those of `train`. Nothing falls back to it.
+"""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -16,9 +19,7 @@ def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
 
-def fit_pipeline(
-    rows: DataFrame, settings: BoostSettings, weight_column: str | None = None
-) -> PipelineModel:
+def fit_pipeline(rows: DataFrame, settings: BoostSettings) -> PipelineModel:
     """Fit an assembler and boosted trees on rows that have every feature and a price."""
     # MLlib cuts the lineage of its residuals in the checkpoint folder.
     shared_folder(rows.sparkSession)
@@ -34,8 +35,6 @@ def fit_pipeline(
         featureSubsetStrategy=str(settings.features_per_tree(len(FEATURES))),
         seed=settings.seed,
     )
-    if weight_column:
-        trees.setWeightCol(weight_column)
     return Pipeline(stages=[assembler(), trees]).fit(rows)
 
 

@@ -32,6 +32,12 @@ class ModelStore:
         models = packed(nodes.select(*self.keys, *columns), self.keys, "nodes")
         self._models.upsert(models.withColumn("feature_names", F.lit(list(FEATURES))), version)
 
+    def drop(self, keys: DataFrame) -> None:
+        """Retire the models that `keys` names, by saving them without any nodes."""
+        nothing = F.array().cast(self._models.schema["nodes"].dataType)
+        empty = {"nodes": nothing, "feature_names": F.lit(list(FEATURES))}
+        self._models.upsert(keys.withColumns(empty))
+
     def nodes(self, keys: DataFrame | None = None) -> DataFrame:
         """The stored models, or those of `keys`, as a node table.
 

@@ -1,39 +1,32 @@
-"""Training one boosted-tree model per series, or one for a whole table, in a few passes.
+"""Training one boosted-tree model per series, or one for a whole table.
 
-Boosting on binned features sees the rows only through the count and the price sum of each *cell*,
-a combination of one bin per feature: all rows of a cell share every prediction. So a long series
-is not scanned once per tree level. Spark bins it and aggregates it into cells, and the trees grown
-on those cells are exactly the trees of all its rows.
-
-* A series that fits a block goes to one task as it is, and many of them train side by side.
-* A longer one takes three scans: feature ranges, bin edges and cells.
-* If even its cells are too many for one task, MLlib grows the trees on them across the cluster.
+There is one learner, with one rule for bins and one for sampling rows. The size of a series only
+decides where it runs: many short ones train side by side, one per task, and the histograms of a
+long one are summed across tasks. The trees are the same either way.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricecast import settings as limits
-from pricecast.models.boosting import MAX_BINS, RANK_SHARE, BoostSettings, fit_trees
-from pricecast.models.mllib import fit_pipeline, pipeline_nodes
-from pricecast.operators.frames import join_on, quoted, spread, union_all
-from pricecast.operators.groups import Part, map_groups, matrix
-from pricecast.operators.series import Series, SeriesFacts, split_by_length
+from pricecast.models.boosting import BoostSettings, Rows, fit_trees
+from pricecast.models.distributed import fit_across_tasks, training_rows
+from pricecast.operators.frames import join_on, spread, union_all
+from pricecast.operators.groups import Part, map_groups
+from pricecast.operators.series import Series, split_by_length
 from pricecast.schemas import FEATURES, LABEL, NODE
 from pricecast.sources.scratch import materialize
 
-TRAINED_NODE = f"{NODE}, gain double, lowest double, highest double"
-
-# Bin edges are picked from an exact histogram with this many equal steps per feature. Unlike a
-# quantile sketch it does not depend on partitioning, so the same rows always give the same model.
-_STEPS = 16_384
+TRAINED_NODE = f"{NODE}, gain double"
 
-# When rows are sampled, a cell's rows are dealt into this many lots, which are drawn separately.
-_LOTS = 5
+# Long series that share their passes. Each takes a few megabytes where the sums are collected.
+_SERIES_AT_ONCE = 32
 
 # To train one model on all rows of a table, whatever series they come from.
 WHOLE_TABLE = Series(by=())
@@ -62,15 +55,20 @@ def train(rows: DataFrame, series: Series, models: Models) -> DataFrame:
     materialized. The result is a node table: the series keys, `model_name` and TRAINED_NODE.
     """
     by = series.by
-
-    def from_rows(short: DataFrame) -> DataFrame:
-        points = short.select(
-            *by, *FEATURES, F.lit(0).alias("lot"), F.lit(1).alias("rows"), F.col(LABEL).alias("sum")
-        )
+    points = rows.select(*by, *FEATURES, LABEL, F.xxhash64(*FEATURES, LABEL).alias("draw"))
+    long = split_by_length(points, series).long
+    if long is None:
         return _fit_in_tasks(points, by, models)
-
-    split = split_by_length(rows, series)
-    return split.union(from_rows, lambda long: _train_on_cells(long, by, models))
+    too_many = F.col("count") > limits.fit_rows(rows.sparkSession)
+    large = long.groupBy(*by).count().where(too_many).drop("count")
+    # Every series listed has more rows than a task can hold, so there are few of them.
+    listed = large.collect()
+    if not listed:
+        return _fit_in_tasks(points, by, models)
+    parts = [_fit_large(long, by, some, models) for some in batched(listed, _SERIES_AT_ONCE)]
+    if by:
+        parts.append(_fit_in_tasks(join_on(points, large, by, "left_anti"), by, models))
+    return union_all(parts)
 
 
 def feature_importance(nodes: DataFrame) -> DataFrame:
@@ -93,115 +91,32 @@ def feature_importance(nodes: DataFrame) -> DataFrame:
 
 def _fit_in_tasks(points: DataFrame, by: Sequence[str], models: Models) -> DataFrame:
     def fit(group: pa.Table) -> Iterator[Part]:
-        values = matrix(group[name] for name in (*FEATURES, "lot", "rows", "sum"))
-        # Sorted points make the random draws independent of the order of arrival.
-        values = values[np.lexsort(values.T[::-1])]
-        features, rows, sums = values[:, : len(FEATURES)], values[:, -2], values[:, -1]
-        nodes = fit_trees(features, rows, sums, models[group["model_name"][0].as_py()])
-        yield {**nodes, "lowest": (sums / rows).min(), "highest": (sums / rows).max()}
+        rows = training_rows(group)
+        # A fixed order of summing makes reruns agree to the last bit.
+        order = np.argsort(rows.draws)
+        yield fit_trees(Rows(*(v[order] for v in rows)), models[group["model_name"][0].as_py()])
 
     keys = [*by, "model_name"]
     named = points.withColumn("model_name", F.explode(F.lit(list(models))))
     return map_groups(spread(named, keys), keys, fit, TRAINED_NODE)
 
 
-def _train_on_cells(rows: DataFrame, by: Sequence[str], models: Models) -> DataFrame:
-    bins = SeriesFacts(_bins(rows, by), by, row_bytes=3 * _STEPS * len(FEATURES))
-    lots = _LOTS if any(model.row_share < 1 for model in models.values()) else 1
-    bin_numbers = (
-        F.expr(f"_bin_of_step[{no}][{_step(name, no)}] AS {name}")
-        for no, name in enumerate(FEATURES)
-    )
-    lot = F.pmod(F.xxhash64(*FEATURES, LABEL), F.lit(lots)).alias("lot")
-    cells = materialize(
-        bins.attach(rows.select(*by, *FEATURES, LABEL))
-        .groupBy(*by, *bin_numbers, lot)
-        .agg(F.count("*").alias("rows"), F.sum(LABEL).alias("sum"))
-    )
-    nodes = _fit_cells(cells, by, models)
-    if not bins.is_small:
-        # A salted join reads its rows twice, which here would mean fitting every model twice.
-        nodes = materialize(nodes)
-    # The trees split on bin numbers, which now become the feature values between those bins.
-    threshold = F.expr("if(feature_no < 0, 0, _edges[feature_no][int(threshold)])")
-    return bins.attach(nodes).withColumn("threshold", threshold).select(*nodes.columns)
-
-
-def _bins(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per series, arrays by feature: its range, each step's bin, and the edges between bins."""
-    ranges = SeriesFacts(
-        rows.groupBy(*by).agg(
-            F.expr(f"{_per_feature('double(min({name}))')} AS _low"),
-            F.expr(f"{_per_feature('double(max({name}))')} AS _high"),
-        ),
-        by,
-    )
-    histogram = (
-        ranges.attach(rows.select(*by, *FEATURES))
-        .selectExpr("*", f"posexplode({_per_feature('double({name})')}) AS (feature_no, value)")
-        .groupBy(*by, "feature_no", F.expr(f"{_step('value', 'feature_no')} AS step"))
-        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
-    )
-
-    feature = f"PARTITION BY {quoted([*by, 'feature_no'])} ORDER BY step ROWS BETWEEN"
-    before = f"sum(size) OVER ({feature} UNBOUNDED PRECEDING AND CURRENT ROW) - size"
-    total = f"sum(size) OVER ({feature} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    place = f"{RANK_SHARE}D * ({before}) / {total} + {1 - RANK_SHARE}D * step / {_STEPS + 1}"
-    in_order = "sort_array(collect_list(bin) FILTER (WHERE feature_no = {no}))"
-    steps = f"nvl(get(bins, at + 1).step, {_STEPS + 1}) - bin.step"
-    return ranges.attach(
-        histogram.selectExpr("*", f"floor({MAX_BINS} * ({place})) AS bin_no")
-        .groupBy(*by, "feature_no", "bin_no")
-        .agg(F.expr("struct(min(step) AS step, min(low) AS low, max(high) AS high) AS bin"))
-        .groupBy(*by)
-        .agg(F.expr(_per_feature(in_order)).alias("features"))
-        .select(
-            *by,
-            F.expr(
-                "transform(features, bins -> flatten(transform(bins, (bin, at) -> "
-                f"array_repeat(smallint(at), {steps})))) AS _bin_of_step"
-            ),
-            F.expr(
-                "transform(features, bins -> transform(bins, (bin, at) -> "
-                "(bin.high + get(bins, at + 1).low) / 2)) AS _edges"
-            ),
-        )
-    )
-
-
-def _step(value: str, feature_no: int | str) -> str:
-    """SQL for the step, from 0 to _STEPS, that a feature's value has within its range."""
-    low, high = f"_low[{feature_no}]", f"_high[{feature_no}]"
-    return f"int(nvl(try_divide({value} - {low}, {high} - {low}), 0) * {_STEPS})"
-
-
-def _per_feature(template: str) -> str:
-    """SQL for an array with `template` filled in for the `no` and `name` of each feature."""
-    return f"array({', '.join(template.format(no=no, name=n) for no, n in enumerate(FEATURES))})"
-
-
-def _fit_cells(cells: DataFrame, by: Sequence[str], models: Models) -> DataFrame:
-    """Fit each series in a task, or with MLlib if it has more cells than a task should hold."""
-    labelled = cells.withColumn(LABEL, F.col("sum") / F.col("rows"))
-    crowded = (
-        labelled.groupBy(*by)
-        .agg(
-            F.count("*").alias("cells"), F.min(LABEL).alias("lowest"), F.max(LABEL).alias("highest")
-        )
-        .where(F.col("cells") > limits.fit_cells(cells.sparkSession))
-        .drop("cells")
-    )
-    parts = []
-    for series in crowded.collect():
-        facts = {f.name: F.lit(series[f.name]).cast(f.dataType) for f in crowded.schema}
-        own = labelled
-        for key in by:
-            own = own.where(F.col(key).eqNullSafe(facts[key]))
-        for name, model in models.items():
-            nodes = pipeline_nodes(cells.sparkSession, fit_pipeline(own, model, "rows"))
-            parts.append(nodes.withColumns({**facts, "model_name": F.lit(name)}))
-    if not parts:
-        return _fit_in_tasks(cells, by, models)
+def _fit_large(
+    points: DataFrame, by: Sequence[str], keys: Sequence[Row], models: Models
+) -> DataFrame:
+    spark, names = points.sparkSession, list(models)
+    schema = StructType([points.schema[key] for key in by]).add("series_no", "integer")
+    numbers = spark.createDataFrame([(*key, no) for no, key in enumerate(keys)], schema)
+    numbered = points.withColumn("series_no", F.lit(0))
     if by:
-        parts.append(_fit_in_tasks(join_on(cells, crowded, by, "left_anti"), by, models))
-    return union_all(parts)
+        numbered = join_on(points, F.broadcast(numbers), by).drop(*by)
+    tables = [
+        pa.table(nodes).append_column("fit", pa.repeat(list(fit), len(nodes["gain"])))
+        for fit, nodes in fit_across_tasks(numbered, list(models.values())).items()
+    ]
+    nodes = spark.createDataFrame(pa.concat_tables(tables)).select(
+        F.col("fit")[0].alias("series_no"),
+        F.lit(names)[F.col("fit")[1].cast("int")].alias("model_name"),
+        *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(TRAINED_NODE)),
+    )
+    return materialize(numbers.join(nodes, "series_no").drop("series_no"))

@@ -27,16 +27,10 @@ class Ensemble:
     children: np.ndarray
     value: np.ndarray
     depth: int
-    lowest: float = -np.inf
-    highest: float = np.inf
 
     @classmethod
     def from_nodes(cls, nodes: pa.Table) -> "Ensemble":
-        """Check one model's nodes and lay them out.
-
-        A trained model also has the columns `lowest` and `highest`, the range of the prices that
-        it learned from. Its predictions are held within that range.
-        """
+        """Check one model's nodes and lay them out."""
         nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
         columns = [nodes[name].to_numpy() for name in NODE_COLUMNS]
         _require(all(np.isfinite(column).all() for column in columns), "a value is not finite")
@@ -63,20 +57,17 @@ class Ensemble:
             level = np.unique(children[level])
             level = level[~is_leaf[level]]
 
-        bounds = [nodes[n][0].as_py() for n in ("lowest", "highest") if n in nodes.column_names]
-        values = weight * leaf_value
-        return cls(tree[roots], roots, feature, threshold, children, values, depth, *bounds)
+        return cls(tree[roots], roots, feature, threshold, children, weight * leaf_value, depth)
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The model's output for each row of `features`."""
         starts, run = self._runs(features)
-        totals = self._tree_values(features[starts]).sum(axis=1)
-        return totals.clip(self.lowest, self.highest)[run]
+        return self._tree_values(features[starts]).sum(axis=1)[run]
 
     def squared_errors(self, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Per tree, the summed squared error of the model cut off after that tree."""
         starts, run = self._runs(features)
-        staged = self._tree_values(features[starts]).cumsum(axis=1).clip(self.lowest, self.highest)
+        staged = self._tree_values(features[starts]).cumsum(axis=1)
         sizes = np.bincount(run)
         centres = np.bincount(run, labels) / sizes
         scatter = np.square(labels - centres[run]).sum()

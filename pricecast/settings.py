@@ -1,13 +1,13 @@
 """Size limits that decide how work is split, as Spark settings.
 
-They never change an exact result. A trained model may differ a little with the way it was fitted.
+They never change a result or a trained model, beyond the rounding of sums.
 """
 
 from pyspark.sql import SparkSession
 
 BLOCK_ROWS = "spark.pricecast.blockRows"
 BROADCAST_BYTES = "spark.pricecast.broadcastBytes"
-FIT_CELLS = "spark.pricecast.fitCells"
+FIT_ROWS = "spark.pricecast.fitRows"
 BATCH_BYTES = "spark.pricecast.batchBytes"
 
 
@@ -21,9 +21,9 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
-def fit_cells(spark: SparkSession) -> int:
-    """Most histogram cells that one task fits a model on. Beyond it MLlib fits across tasks."""
-    return int(spark.conf.get(FIT_CELLS, "2000000"))
+def fit_rows(spark: SparkSession) -> int:
+    """Most rows that one task fits a model on, at least a block. More are fitted across tasks."""
+    return max(int(spark.conf.get(FIT_ROWS, "2000000")), block_rows(spark))
 
 
 def batch_bytes(spark: SparkSession) -> int:

@@ -7,8 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pricecast import settings
-from pricecast.models import mllib, scoring, store
-from pricecast.models.boosting import DEEP, SHALLOW, BoostSettings, fit_trees
+from pricecast.models import boosting, distributed, mllib, scoring, store
+from pricecast.models.boosting import DEEP, SHALLOW, BoostSettings, Rows, fit_trees
 from pricecast.models.scoring import load_model, load_models, score_with_own_models, with_prediction
 from pricecast.models.store import ModelStore
 from pricecast.models.training import WHOLE_TABLE, train
@@ -41,7 +41,8 @@ def sample_rows(spark, sizes: dict[str, int], levels: int = 1_000_000):
 
 
 def fit(features: np.ndarray, labels: np.ndarray, boost: BoostSettings) -> pa.Table:
-    nodes = pa.table(fit_trees(features, np.ones(len(labels)), labels, boost))
+    draws = np.random.default_rng(0).integers(-(2**63), 2**63, len(labels))
+    nodes = pa.table(fit_trees(Rows(features, labels, draws), boost))
     return nodes.select(NODE_COLUMNS).cast(arrow_table(TREE_NODES, []).schema.remove(0))
 
 
@@ -119,11 +120,42 @@ def fitted(rows, boost: BoostSettings = FEW_TREES) -> pa.Table:
     return scored.select("symbol", "row_no", "prediction").toArrow()
 
 
-def test_cells_give_the_trees_of_the_rows(spark, request):
-    rows = sample_rows(spark, {"long": 900, "longer": 1_500, "short": 30}, levels=5)
-    from_rows = fitted(rows)
+def test_size_limits_do_not_change_the_models(spark, request, monkeypatch):
+    def models() -> pa.Table:
+        nodes = train(rows, BY_SYMBOL, {"shallow": SHALLOW, "deep": DEEP})
+        scored = score_with_own_models(rows, nodes, ["symbol"])
+        return scored.select("symbol", "row_no", "model_name", "prediction").toArrow()
+
+    def spied(blocks, measure):
+        tasks.add(blocks.getNumPartitions())
+        return sum_by_key(blocks, measure)
+
+    rows = sample_rows(spark, {"long": 900, "longer": 1_500, "short": 30}).repartition(3)
+    tasks, sum_by_key = set(), distributed._sum_by_key
+    monkeypatch.setattr(distributed, "_sum_by_key", spied)
+    monkeypatch.setattr(boosting, "EDGE_ROWS", 1_000)
+    in_one_task = models()
+    assert not tasks
     request.getfixturevalue("tiny_limits")
-    assert_same_table(fitted(rows), from_rows)
+    with spark_settings(spark, {settings.FIT_ROWS: 100}):
+        assert_same_table(models(), in_one_task)
+    assert tasks == {3}
+
+
+def test_a_whole_table_is_fitted_across_tasks_too(spark, tiny_limits):
+    rows = sample_rows(spark, {"A": 400}).repartition(2)
+    in_one_task = train(rows, WHOLE_TABLE, {"m": FEW_TREES}).toArrow()
+    with spark_settings(spark, {settings.FIT_ROWS: 100}):
+        assert_same_table(train(rows, WHOLE_TABLE, {"m": FEW_TREES}), in_one_task)
+
+
+def test_a_prediction_is_the_plain_sum_of_the_leaves(spark):
+    rows = sample_rows(spark, {"A": 300})
+    nodes = train(rows, WHOLE_TABLE, {"m": SHALLOW})
+    exported = rows_of(nodes.select(*NODE_COLUMNS))
+    corners = np.array(np.meshgrid(*[[-1e7, 1e7]] * 4)).reshape(4, -1).T
+    expected = [brute_force.model_output(exported, row) for row in corners]
+    assert load_model(nodes, "m").predict(corners) == pytest.approx(expected)
 
 
 def test_a_model_does_not_depend_on_partitioning(spark, either_limits):
@@ -132,13 +164,6 @@ def test_a_model_does_not_depend_on_partitioning(spark, either_limits):
     assert_same_table(fitted(rows.repartition(3), boost), fitted(rows.orderBy(F.desc("time")), boost))
 
 
-def test_crowded_cells_are_fitted_by_mllib(spark, tiny_limits):
-    rows = sample_rows(spark, {"crowded": 1_500, "sparse": 150}, levels=5)
-    in_tasks = fitted(rows, BoostSettings(max_depth=2, trees=1, learning_rate=1))
-    with spark_settings(spark, {settings.FIT_CELLS: 200}):
-        assert_same_table(fitted(rows, BoostSettings(max_depth=2, trees=1, learning_rate=1)), in_tasks)
-
-
 def test_exported_mllib_trees_predict_as_mllib_does(spark):
     rows = sample_rows(spark, {"A": 300})
     pipeline = mllib.fit_pipeline(rows, BoostSettings(3, 4, row_share=0.8, feature_share=0.8))
