@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pricecast.jobs.forecasting import extend_history, publish_symbol_forecasts
 from pricecast.plans.catalog import named_queries
 from pricecast.sources.candle_csv import read_landed_lines
+from pricecast.sources.outputs import Output
 from pricecast.sources.topics import PREDICTION_TOPIC, FolderTopics, KafkaTopics, Topics
-from pricecast.streaming.predictions import PredictionIndex, monitor
+from pricecast.streaming.predictions import DocumentIndex, PredictionIndex, monitor
 
 SESSION_SETTINGS = {
     # Lets Spark delete the checkpoints of intermediate results once they are no longer used.
@@ -37,14 +38,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         _deliver(named_queries()[args.name](spark, args.data_dir), args.output)
     elif args.command == "publish":
         lines = read_landed_lines(spark, args.input)
-        publish_symbol_forecasts(lines, _topics(args), args.topic, args.steps, args.interval)
+        publish_symbol_forecasts(lines, _topics(args), args.topic, **_forecast_options(args))
     elif args.command == "extend":
-        extended = extend_history(read_landed_lines(spark, args.input), args.steps, args.interval)
+        extended = extend_history(read_landed_lines(spark, args.input), **_forecast_options(args))
         if args.output:
             _deliver(extended, args.output)
     elif args.command == "index":
         records = _topics(args).subscribe(spark, args.topic)
-        PredictionIndex(spark, args.folder).start(records, every=args.every).awaitTermination()
+        job = DocumentIndex if args.whole_documents else PredictionIndex
+        outputs = _output(args.index), _output(args.debug)
+        job(spark, args.folder, *outputs).start(records, every=args.every).awaitTermination()
     else:
         records = _topics(args).subscribe(spark, args.topic)
         monitor(records, args.folder, every=args.every).awaitTermination()
@@ -68,6 +71,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("input", help="CSV file or folder; a file's folder names its symbol")
         command.add_argument("--steps", type=int, default=steps, help="how many steps to forecast")
         command.add_argument("--interval", type=int, default=60, help="seconds between steps")
+        command.add_argument("--stride", type=int, help="seconds between steps after the first")
+        command.add_argument("--by-header", action="store_true", help="read columns by their names")
+    index.add_argument("--whole-documents", action="store_true", help="keep undeclared fields")
+    for name, default in (("--index", "parquet"), ("--debug", "json")):
+        index.add_argument(name, nargs="+", default=[default], help="a format, then key=value options")
     for command in (index, watch):
         command.add_argument("folder", help="where the job keeps its checkpoint and tables")
         command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
@@ -79,6 +87,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _forecast_options(args: argparse.Namespace) -> dict:
+    return {name: getattr(args, name) for name in ("steps", "interval", "stride", "by_header")}
+
+
+def _output(words: Sequence[str]) -> Output:
+    return Output(words[0], dict(option.split("=", 1) for option in words[1:]))
+
+
 def _topics(args: argparse.Namespace) -> Topics:
     return KafkaTopics(args.kafka) if args.kafka else FolderTopics(args.topic_folder)
 

@@ -65,6 +65,24 @@ def digits_value(value: Column) -> Column:
     return _matched(value, "([0-9]++)").try_cast("long")
 
 
+def last_entries(entries: Column) -> Column:
+    """Of (key, value) tokens with a repeated key, only the last."""
+    keys = entries["key"]
+
+    def is_last(entry: Column, at: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"])
+
+    unique = F.size(F.array_distinct(keys)) == F.size(keys)
+    return F.when(unique, entries).otherwise(F.filter(entries, is_last))
+
+
+def json_text(value: Column) -> Column:
+    """A token written as JSON again."""
+    quoted = F.regexp_replace(F.to_json(F.array(string_value(value))), r"\A\[|\]\z", "")
+    untagged = F.regexp_replace(value, f'"{_TAG}{_STRING_LITERAL[1:]}', '"$1')
+    return F.coalesce(F.when(value.startswith(_TAG), quoted), untagged, F.lit("null"))
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a token, as it was written."""
     return (

@@ -69,7 +69,8 @@ class CandleStore:
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"symbol string, time bigint, {typed(OHLCV, 'double')}"
         self.candles = KeyedTable(spark, f"{folder}/candles", schema, candle_ops.MINUTE_KEY)
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", QUARANTINE, ["line_id"])
+        line = ["file_name", "line_no"]
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", QUARANTINE, line)
 
     def rebuild(self, archive: DataFrame) -> None:
         """Start over from an archive that may hold a minute more than once."""

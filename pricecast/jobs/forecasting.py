@@ -33,6 +33,7 @@ from pricecast.operators.messages import COMPACT_PAYLOAD, with_message
 from pricecast.operators.series import ROW_NO, Series
 from pricecast.schemas import MEANS
 from pricecast.sources.candle_csv import is_bad, parse_lines
+from pricecast.sources.headered_csv import candles_by_header
 from pricecast.sources.scratch import materialize
 from pricecast.sources.topics import PREDICTION_TOPIC, Topics
 from pricecast.streaming.predictions import PredictionIndex
@@ -47,25 +48,32 @@ def publish_symbol_forecasts(
     steps: int = 20,
     interval: int = 60,
     settings: BoostSettings = SHALLOW,
+    stride: int | None = None,
+    by_header: bool = False,
 ) -> DataFrame:
     """Train a model per symbol on CSV lines, forecast, and publish every step as a JSON message."""
-    features, series = _features(landed_prices(lines), LINE_SERIES)
-    forecasts = _forecast_per_symbol(features, series, settings, Horizon(steps, interval))
+    features, series = _features(landed_prices(lines, by_header), LINE_SERIES)
+    forecasts = _forecast_per_symbol(features, series, settings, Horizon(steps, interval, stride))
     return publish(forecasts, COMPACT_PAYLOAD, topics, topic)
 
 
 def extend_history(
-    lines: DataFrame, steps: int = 4, interval: int = 60, settings: BoostSettings = DEEP
+    lines: DataFrame,
+    steps: int = 4,
+    interval: int = 60,
+    settings: BoostSettings = DEEP,
+    stride: int | None = None,
+    by_header: bool = False,
 ) -> DataFrame:
     """Train a model per symbol on CSV lines, and return each feature series with its forecast.
 
     Prints the first 4 feature rows and the last 10 result rows of the first symbol.
     """
     columns = ("symbol", ROW_NO, "step", "time", "price", *MEANS)
-    features, series = _features(landed_prices(lines), LINE_SERIES)
+    features, series = _features(landed_prices(lines, by_header), LINE_SERIES)
     preview(features, 4, "symbol", ROW_NO)
     lengths = features.groupBy("symbol").agg(F.max(ROW_NO).alias("length"))
-    forecasts = _forecast_per_symbol(features, series, settings, Horizon(steps, interval))
+    forecasts = _forecast_per_symbol(features, series, settings, Horizon(steps, interval, stride))
     numbered = forecasts.join(lengths, "symbol").withColumn(ROW_NO, F.col("length") + F.col("step"))
     extended = extend_series(features, materialize(numbered)).select(*columns)
     preview(extended, 10, "symbol", F.desc(ROW_NO))
@@ -123,8 +131,13 @@ def train_model(rows: DataFrame, settings: BoostSettings) -> Ensemble:
     return model
 
 
-def landed_prices(lines: DataFrame) -> DataFrame:
-    """The times and mid prices in CSV lines. Bad lines are skipped, and their number is logged."""
+def landed_prices(lines: DataFrame, by_header: bool = False) -> DataFrame:
+    """The times and mid prices in CSV lines. Bad lines are skipped, and their number is logged.
+
+    Lines must have the export's 15 fields, unless each file is to be read `by_header`.
+    """
+    if by_header:
+        return candle_prices(candles_by_header(lines), "line_id")
     columns = ("kind", "line_id", "symbol", "open_time", "high_price", "low_price")
     parsed = materialize(parse_lines(lines).select(*columns))
     skipped = dict(sorted(parsed.where(is_bad()).groupBy("kind").count().collect()))

@@ -17,6 +17,7 @@ from pricecast.functions.times import (
 )
 from pricecast.operators.series import Series, with_previous
 from pricecast.schemas import OHLC, OHLCV
+from pricecast.sources.scratch import materialize
 
 MINUTE_KEY = ("symbol", "time")
 TRADE_TOTALS = (
@@ -206,7 +207,8 @@ def latest_prices(prices: DataFrame, series: Series) -> DataFrame:
     """Each series' last row, and how many seconds it lags the newest row of any series."""
     values = [name for name in prices.columns if name not in (*series.by, *series.order)]
     last = prices.groupBy(*series.by).agg(F.max(F.struct(*series.order, *values)).alias("last"))
-    newest = prices.select(F.max("time")).scalar()
+    last = materialize(last)
+    newest = last.select(F.max("last.time")).scalar()
     return (
         last.where(F.col("last").isNotNull())
         .select(*series.by, "last.*")

@@ -77,11 +77,7 @@ def payload_fields(records: DataFrame) -> DataFrame:
 
     Layer 'inner' lists the fields of a wrapped object. Of a repeated name the last counts.
     """
-    wrapper = strict_json.string_value(strict_json.last_value(F.col("outer"), WRAPPER_FIELD))
-    rows = with_costly_columns(records, strict_json.object_map(_payload_text()).alias("outer"))
-    rows = with_costly_columns(rows, wrapper.alias("_wrapper"))
-    rows = with_costly_columns(rows, strict_json.object_map(F.col("_wrapper")).alias("inner"))
-
+    rows = _with_objects(records)
     names = F.map_keys("fields")
     is_last = F.array_position(F.reverse(names), F.col("key")) + F.col("pos") == F.size(names)
     return (
@@ -97,6 +93,48 @@ def payload_fields(records: DataFrame) -> DataFrame:
     )
 
 
+def whole_documents(records: DataFrame) -> DataFrame:
+    """Add each payload as one JSON `document`, and its `malformed`, `field_count` and `price`.
+
+    All fields stay as they came, but that a wrapped object's non-null fields join or replace the
+    outer ones, and the price and means become numbers or null. A malformed payload becomes the
+    text of the only field, WRAPPER_FIELD.
+    """
+
+    def number(entry: Column) -> Column:
+        return finite(strict_json.number_value(entry["value"]))
+
+    def written(entry: Column) -> Column:
+        coerced = strict_json.string_value(entry["key"]).isin("price", *MEANS)
+        value = F.when(coerced, F.coalesce(number(entry).cast("string"), F.lit("null")))
+        value = value.otherwise(strict_json.json_text(entry["value"]))
+        return F.concat_ws(":", strict_json.json_text(entry["key"]), value)
+
+    inner = strict_json.last_entries(F.map_entries("inner"))
+    inner = F.filter(inner, lambda entry: entry["value"].isNotNull())
+    listed = F.concat(F.map_entries("outer"), F.coalesce(inner, F.array())).alias("_listed")
+    rows = with_costly_columns(_with_objects(records), listed)
+    rows = with_costly_columns(rows, strict_json.last_entries(F.col("_listed")).alias("_fields"))
+    members = F.array_join(F.transform("_fields", written), ",")
+    as_message = F.to_json(F.create_map(F.lit(WRAPPER_FIELD), as_text("msg_value")))
+    prices = F.filter("_fields", lambda entry: strict_json.string_value(entry["key"]) == "price")
+    return rows.select(
+        *records.columns,
+        F.isnull("outer").alias("malformed"),
+        F.coalesce(F.concat(F.lit("{"), members, F.lit("}")), as_message).alias("document"),
+        F.coalesce(F.array_size("_fields"), F.lit(1)).alias("field_count"),
+        F.get(F.transform(prices, number), 0).alias("price"),
+    )
+
+
+def _with_objects(records: DataFrame) -> DataFrame:
+    """Add the payload's fields as the map `outer`, and those of a wrapped object as `inner`."""
+    wrapper = strict_json.string_value(strict_json.last_value(F.col("outer"), WRAPPER_FIELD))
+    rows = with_costly_columns(records, strict_json.object_map(_payload_text()).alias("outer"))
+    rows = with_costly_columns(rows, wrapper.alias("_wrapper"))
+    return with_costly_columns(rows, strict_json.object_map(F.col("_wrapper")).alias("inner"))
+
+
 def _payload_text() -> Column:
     """A record's payload as text, or null if it is not valid UTF-8."""
     return F.try_validate_utf8(F.col("msg_value").cast("string"))

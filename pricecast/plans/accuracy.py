@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricecast.operators import accuracy
+from pricecast.operators import accuracy, trading
 from pricecast.operators.candles import actual_prices
 from pricecast.operators.messages import decode
 from pricecast.sources.datasets import read_table, stream_table, topic_log
@@ -31,6 +31,12 @@ def forecast_direction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
     return accuracy.direction_by_step(_log(spark, data_dir), _actuals(spark, data_dir))
 
 
+def forecast_trading_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's daily return, running total and drawdown, had every run been traded on."""
+    trades = trading.forecast_trades(_log(spark, data_dir), _actuals(spark, data_dir))
+    return trading.daily_returns(trades)
+
+
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much successive runs change their minds about the same minute, per symbol and model."""
     return accuracy.revisions(_log(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of `plans.accuracy` in DuckDB SQL."""
 
-from pricecast.plans.shared_sql import ACTUALS, DOCUMENTS, PRICES, utc_date
+from pricecast.plans.shared_sql import ACTUALS, DOCUMENTS, PRICES, seconds, utc_date
 
 _MATCHED = f"""{ACTUALS}, matched AS (
     SELECT * FROM (
@@ -69,3 +69,25 @@ SELECT partition_no, msg_offset, candle_id, symbol, time, prediction, prices.pri
     prediction - prices.price AS error
 FROM indexed JOIN prices USING (symbol, time)
 WHERE prediction IS NOT NULL AND prices.price IS NOT NULL"""
+
+FORECAST_TRADING_BACKTEST = f"""
+WITH {ACTUALS}, runs AS (
+    SELECT DISTINCT symbol, run_id, model_name, target_time, prediction,
+        {seconds("issued_at")} AS issued
+    FROM past_forecasts WHERE prediction IS NOT NULL
+    QUALIFY step = max(step) OVER (PARTITION BY run_id)
+), days AS (
+    SELECT model_name, {utc_date("target_time")} AS date, count(*) AS trade_count,
+        sum(sign(prediction - bought.actual) * (sold.actual - bought.actual) / bought.actual)
+            AS day_return
+    FROM runs ASOF JOIN actuals bought ON bought.symbol = runs.symbol AND bought.time >= issued
+    JOIN actuals sold ON sold.symbol = runs.symbol AND sold.time = target_time
+    WHERE bought.time < target_time AND bought.actual > 0 AND sold.actual > 0
+        AND prediction <> bought.actual
+    GROUP BY ALL
+), totals AS (
+    SELECT *, sum(day_return) OVER (PARTITION BY model_name ORDER BY date) AS total_return FROM days
+)
+SELECT *, greatest(max(total_return) OVER (PARTITION BY model_name ORDER BY date), 0)
+    - total_return AS drawdown
+FROM totals"""

@@ -18,7 +18,7 @@ from pricecast.operators.features import (
 )
 from pricecast.operators.forecasts import Horizon
 from pricecast.schemas import MEANS
-from pricecast.sources.datasets import landed_lines, read_table, stream_table
+from pricecast.sources.datasets import landed_lines, read_table, stream_table, table_path
 from pricecast.sources.scratch import new_folder
 from pricecast.sources.topics import FolderTopics
 from pricecast.streaming.forecasts import LiveFeatures, LiveForecasts
@@ -107,8 +107,7 @@ def forecast_to_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of each candle as it arrives, with late and repeated candles set aside."""
     job = LiveFeatures(spark, new_folder(spark, "live-features"))
-    # The job needs candles in id order, which stored files do not promise from one to the next.
-    return job.catch_up(stream_table(spark, data_dir, "candles", at_once=True))
+    return job.replay(table_path(data_dir, "candles"))
 
 
 def forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:

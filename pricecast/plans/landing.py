@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricecast.functions.numbers import mid_price
+from pricecast.functions.times import epoch_seconds
 from pricecast.jobs.archive import CandleStore, load_candles
 from pricecast.sources import candle_csv
 from pricecast.sources.datasets import landed_lines, read_table
+from pricecast.sources.headered_csv import candles_by_header
 from pricecast.sources.scratch import new_folder
 from pricecast.streaming.candles import LandedCandles
 
@@ -14,6 +17,13 @@ def candle_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_candles(landed_lines(spark, data_dir), new_folder(spark, "load"))
 
 
+def candle_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times and prices in landed files of any layout, each read by its own header."""
+    candles = candles_by_header(landed_lines(spark, data_dir))
+    time, price = epoch_seconds("open_time").alias("time"), mid_price().alias("price")
+    return candles.select("line_id", "symbol", time, "high_price", "low_price", price)
+
+
 def candle_csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's lines by kind, and the times that it covers."""
     lines = landed_lines(spark, data_dir)

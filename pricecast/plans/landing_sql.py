@@ -56,3 +56,27 @@ SELECT symbol, time,
             THEN 'unchanged'
         ELSE 'updated' END AS action
 FROM kept FULL JOIN landed USING (symbol, time)"""
+
+_NEEDED = ("open_time", "high_price", "low_price")
+_NAMED_ONCE = " AND ".join(f"len(list_filter(names, lambda n: n = '{n}')) = 1" for n in _NEEDED)
+_NAMED_FIELDS = ", ".join(f"fields[list_position(names, '{n}')] AS {n}_text" for n in _NEEDED)
+
+CANDLE_CSV_BY_HEADER = f"""
+WITH filled AS (
+    SELECT *, list_transform(string_split(line_text, ','), lambda f: trim(f, ' ' || chr(13))) AS fields
+    FROM candle_lines WHERE trim(line_text, ' ' || chr(13)) <> ''
+), headers AS (
+    SELECT file_name, min(line_no) AS header_no,
+        list_transform(arg_min(fields, line_no), lambda f: lower(f)) AS names
+    FROM filled GROUP BY ALL
+), named AS (
+    SELECT line_id, symbol, {_NAMED_FIELDS}
+    FROM filled JOIN headers USING (file_name) WHERE line_no > header_no AND {_NAMED_ONCE}
+), typed AS (
+    SELECT line_id, symbol, {instant("open_time_text")} AS open_time,
+        {decimal("high_price_text")} AS high_price, {decimal("low_price_text")} AS low_price
+    FROM named
+)
+SELECT line_id, symbol, {seconds("open_time")} AS time, high_price, low_price,
+    (high_price + low_price) / 2 AS price
+FROM typed WHERE open_time IS NOT NULL"""

@@ -53,6 +53,12 @@ def prediction_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(_subscribe(spark, data_dir))
 
 
+def search_document_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index after each event was delivered to it as a whole JSON document."""
+    job = predictions.DocumentIndex(spark, new_folder(spark, "documents"))
+    return job.catch_up(_subscribe(spark, data_dir))
+
+
 def prediction_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct document once, although the topic delivers some of them again."""
     job = predictions.DistinctDocuments(spark, new_folder(spark, "documents"))

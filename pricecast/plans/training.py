@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.jobs import forecasting
+from pricecast.jobs.refresh import ModelRefresh
 from pricecast.models import evaluation, mllib, training
 from pricecast.models.boosting import DEEP, SHALLOW, BoostSettings
 from pricecast.models.scoring import load_model, load_models, with_prediction
@@ -46,6 +47,13 @@ def hourly_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_rolled_up(read_table(spark, data_dir, "candles"))
 
 
+def nightly_model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files merged into the stored archive, with new models only where prices changed."""
+    job = ModelRefresh(spark, new_folder(spark, "refresh"))
+    job.rebuild(read_table(spark, data_dir, "candles"))
+    return job.refresh(landed_lines(spark, data_dir))
+
+
 def online_retrain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts published while models are retrained on candles read as a stream."""
     folder = new_folder(spark, "online")

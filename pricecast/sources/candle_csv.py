@@ -5,6 +5,7 @@ loaded or accounted for. Spark's CSV reader alone would accept 'NaN' as a price,
 which line of which file was bad.
 """
 
+import uuid
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -16,8 +17,8 @@ from pricecast.functions.times import epoch_seconds, format_time, parse_time
 from pricecast.operators.frames import with_costly_columns
 from pricecast.operators.series import SeriesFacts
 from pricecast.schemas import CANDLE_CSV, CANDLE_FIELDS, CANDLE_TIME_FIELDS
+from pricecast.sources.files import file_names, move
 from pricecast.sources.scratch import materialize
-from pricecast.sources.tables import Table
 
 # A line's kind is the first of these that applies.
 KINDS = ("blank", "header", "field_count", "bad_time", "bad_number", "good")
@@ -149,27 +150,37 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 
 class CandleExport:
-    """A set of export files with one folder per symbol, replaced as a whole by each write."""
+    """Export files in one folder per symbol, and nothing else that a reader would see.
+
+    A write stages its files in a hidden folder and then swaps them in. The files that it replaces
+    are kept under `_replaced`, for a retention job to remove.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = StructType(list(CANDLE_CSV)).add("symbol", "string")
-        self._files = Table(spark, path, schema, ["symbol"], "csv", _READ_OPTIONS)
+        self.spark = spark
+        self.path = path.rstrip("/")
 
     def write(self, candles: DataFrame) -> None:
         """Replace the files. Each is in time order; a long series gets several."""
         # Percent-encoding gives every symbol a folder name that any file system accepts.
         encoded = candles.withColumn("symbol", F.url_encode("symbol"))
         ordered = encoded.sortWithinPartitions("symbol", "open_time")
-        self._files.replace(ordered.withColumns({n: format_time(n) for n in CANDLE_TIME_FIELDS}))
+        written = ordered.withColumns({name: format_time(name) for name in CANDLE_TIME_FIELDS})
+        token = uuid.uuid4().hex
+        staged, retired = (f"{self.path}/{name}/{token}" for name in ("_staging", "_replaced"))
+        writer = written.select(*CANDLE_FIELDS, "symbol").write.options(**_READ_OPTIONS)
+        writer.partitionBy("symbol").csv(staged)
+        for source, target in ((self.path, retired), (staged, self.path)):
+            for name in file_names(self.spark, source):
+                if name.startswith("symbol="):
+                    move(self.spark, f"{source}/{name}", f"{target}/{name}")
 
     def read(self) -> DataFrame:
         """The candles in the current files."""
+        schema = StructType(list(CANDLE_CSV)).add("symbol", "string")
+        rows = self.spark.read.options(**_READ_OPTIONS).csv(self.path, schema)
         symbol = F.url_decode(F.coalesce("symbol", F.lit("")))
-        return self._files.read().select(symbol.alias("symbol"), *CANDLE_FIELDS)
-
-    def folders(self) -> list[str]:
-        """Where the current files are, for `read_landed_lines` or another program."""
-        return self._files.folders()
+        return rows.select(symbol.alias("symbol"), *CANDLE_FIELDS)
 
 
 @cache

@@ -27,9 +27,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, oldest first."""
-    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], at_once)
+    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def landed_lines(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:

@@ -33,22 +33,35 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path where there is none yet."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Cannot move {source} to {target}.")
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under `path`; 0 if there is no such path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if exists(spark, path) else 0
+
+
 def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
     """Deal the rows read from `path` over the cores, if its files are too small to keep them busy.
 
     Worth a shuffle only ahead of costly work per row, such as parsing text.
     """
     spark = rows.sparkSession
-    file_system, location = _locate(spark, path)
-    size = file_system.getContentSummary(location).getLength()
+    size = total_bytes(spark, path)
     cores = spark.sparkContext.defaultParallelism
     tasks = min(size // _LEAST_TASK_BYTES, cores)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, at_once: bool = False) -> DataFrame:
-    """Parquet data as a stream. A backlog comes in batches of bounded size, unless `at_once`."""
-    options = {} if at_once else {"maxBytesPerTrigger": settings.batch_bytes(spark)}
+def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet data as a stream, which may start before the data. Batches have a bounded size."""
+    options = {"maxBytesPerTrigger": settings.batch_bytes(spark)}
     # The file source wants a folder or a pattern; a one-choice pattern also matches a lone file.
     parent, separator, name = path.rstrip("/").rpartition("/")
     pattern = f"{parent}{separator}{{{name}}}"

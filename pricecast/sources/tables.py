@@ -56,6 +56,12 @@ class Table:
         """The table's rows, or what they were before version `before` was written."""
         return self._scan(self._live(before)).select(*self.columns)
 
+    def read_matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """`read`, but only of the partitions that `rows` fall into. Needs one partition column."""
+        (column,) = self.partition_by
+        wanted = [row[0] for row in rows.select(column).distinct().collect()]
+        return self.read(before).where(F.col(column).isin(wanted))
+
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows. Streams pass their batch id as `version`, which makes a replay a no-op."""
         upcoming = self.next_version()

@@ -16,6 +16,9 @@ from pricecast.sources.files import exists, spread_small_input, stream_files
 
 PREDICTION_TOPIC = "prediction"
 
+# The most records that a stream takes from Kafka in one micro-batch, unless its options say more.
+KAFKA_BATCH_RECORDS = 50_000_000
+
 # Kafka's record columns and their names here.
 KAFKA_COLUMNS = {
     "topic": "topic",
@@ -58,6 +61,7 @@ class KafkaTopics:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": topic,
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(KAFKA_BATCH_RECORDS),
             **self.options,
         }
 

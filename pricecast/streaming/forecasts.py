@@ -4,11 +4,14 @@ Each job remembers a symbol's newest prices in a table, not in per-key stream st
 then runs through the batch operators, which split a symbol that floods it over many tasks.
 """
 
+import math
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricecast import settings as limits
 from pricecast.functions.numbers import mid_price
 from pricecast.functions.times import epoch_seconds
 from pricecast.models.boosting import SHALLOW, BoostSettings
@@ -21,7 +24,8 @@ from pricecast.operators.frames import cached, packed
 from pricecast.operators.means import with_trailing_means
 from pricecast.operators.messages import COMPACT_PAYLOAD, with_message
 from pricecast.operators.series import Series, SeriesFacts, newest_rows, with_earlier_max
-from pricecast.schemas import MEANS, typed
+from pricecast.schemas import CANDLES, MEANS, typed
+from pricecast.sources.files import exists, file_names, move, stream_files, total_bytes
 from pricecast.sources.tables import KeyedTable, Table
 from pricecast.sources.topics import PREDICTION_TOPIC, Topics
 from pricecast.streaming.job import StreamJob
@@ -108,6 +112,33 @@ class LiveFeatures(StreamJob):
     def result(self) -> DataFrame:
         return self.features.read()
 
+    def replay(self, path: str) -> DataFrame:
+        """Work off stored candles whose files are in no order, and return the `result`.
+
+        More than one batch of them is first dealt into ranges of ids, which are then fed in turn.
+        """
+        spark, backlog, inbox = self.spark, f"{self.folder}/backlog", f"{self.folder}/inbox"
+        candles = spark.read.schema(CANDLES).parquet(path)
+        batches = math.ceil(total_bytes(spark, path) / limits.batch_bytes(spark))
+        # As in any stream of files, a batch is never smaller than one file.
+        batches = min(batches, len(candles.inputFiles()))
+        if batches <= 1:
+            return self.catch_up(stream_files(spark, path, CANDLES))
+        if not exists(spark, backlog):
+            shares = [no / batches for no in range(1, batches)]
+            borders = candles.approxQuantile("candle_id", shares, 0.1 / batches)
+            passed = F.filter(F.lit(borders).cast("array<double>"), lambda b: b < F.col("candle_id"))
+            ranged = candles.withColumn("range", F.size(passed)).hint("rebalance", "range")
+            staged = f"{backlog}-{uuid.uuid4().hex}"
+            ranged.write.partitionBy("range").parquet(staged)
+            move(spark, staged, backlog)
+        stream = spark.readStream.schema(CANDLES).parquet(f"{inbox}/*")
+        ranges = [name for name in file_names(spark, backlog) if name.startswith("range=")]
+        for number in sorted(int(name.removeprefix("range=")) for name in ranges):
+            move(spark, f"{backlog}/range={number}", f"{inbox}/{number}")
+            self.catch_up(stream)
+        return self.catch_up(stream)
+
 
 class LiveForecasts(StreamJob):
     """Each symbol's current forecast by a fixed model, replaced whenever candles for it arrive."""
@@ -145,6 +176,8 @@ class OnlineForecaster(StreamJob):
     `growth`, which keeps the total cost of training proportional to the data. Every batch publishes
     fresh forecasts for its symbols, at least once, and logs them exactly once. `model_version` is
     the batch in which the model that made a forecast was trained.
+
+    The history is kept in `buckets` by symbol, and training reads only those of the symbols due.
     """
 
     def __init__(
@@ -156,6 +189,7 @@ class OnlineForecaster(StreamJob):
         settings: BoostSettings = SHALLOW,
         horizon: Horizon = Horizon(),
         growth: float = 0.1,
+        buckets: int = 32,
     ):
         super().__init__(spark, folder)
         self.topics = topics
@@ -163,7 +197,8 @@ class OnlineForecaster(StreamJob):
         self.settings = settings
         self.horizon = horizon
         self.growth = growth
-        self.history = Table(spark, f"{self.folder}/history", PRICES)
+        self.bucket = F.pmod(F.xxhash64("symbol"), F.lit(buckets))
+        self.history = Table(spark, f"{self.folder}/history", f"{PRICES}, bucket bigint", ["bucket"])
         self.models = ModelStore(spark, self.folder, ["symbol"])
         self.progress = KeyedTable(
             spark,
@@ -185,7 +220,8 @@ class OnlineForecaster(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         if self.tails.include(batch_id):
             return
-        self.history.append(batch, batch_id)
+        bucketed = batch.withColumn("bucket", self.bucket)
+        self.history.append(bucketed.hint("rebalance", "bucket"), batch_id)
         if not self.progress.has_version(batch_id):
             self._retrain(batch, batch_id)
 
@@ -219,7 +255,8 @@ class OnlineForecaster(StreamJob):
         with cached(progress):
             symbols = progress.where(F.col("model_version") == batch_id).select("symbol")
             if not symbols.isEmpty():
-                prices = SeriesFacts(symbols, ["symbol"]).attach(self.history.read())
+                history = self.history.read_matching(symbols.withColumn("bucket", self.bucket))
+                prices = SeriesFacts(symbols, ["symbol"]).attach(history.drop("bucket"))
                 series = CANDLE_SERIES.sized_by(prices)
                 with cached(trainable(with_trailing_means(prices, series))) as rows:
                     self.models.save(train(rows, series, {"online": self.settings}), batch_id)

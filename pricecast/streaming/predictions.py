@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricecast.functions.times import epoch_seconds, utc_date
+from pricecast.functions.times import DAY, epoch_seconds, utc_date
 from pricecast.operators.features import candle_prices
 from pricecast.operators.messages import (
     COMPACT_PAYLOAD,
@@ -14,10 +14,12 @@ from pricecast.operators.messages import (
     NUMBER_FIELDS,
     as_text,
     decode,
+    whole_documents,
     with_malformed_flag,
 )
 from pricecast.operators.topic_reports import payload_bytes
 from pricecast.schemas import typed
+from pricecast.sources.outputs import Output, Sink, print_lines
 from pricecast.sources.tables import KeyedTable, Table
 from pricecast.streaming.job import StreamJob, start_query, thin_copies
 
@@ -34,21 +36,34 @@ def monitor(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each payload, as whole text, to the console or another of Spark's stream sinks."""
-    writer = records.select(as_text("msg_value").alias("value")).writeStream.format(output)
-    writer = writer.options(truncate="false", numRows=str(2**31 - 2)).options(**(options or {}))
+    writer = records.select(as_text("msg_value").alias("value")).writeStream
+    if output == "console":
+        # Spark's own console sink would collect a whole micro-batch, or else drop rows.
+        writer = writer.foreachBatch(lambda batch, _: print_lines(batch))
+    else:
+        writer = writer.format(output).options(**(options or {}))
     return start_query(records.sparkSession, writer, folder, every)
 
 
 class PredictionIndex(StreamJob):
-    """Every record, decoded once, in the table `price_data` and as JSON lines in `debug`.
+    """Every record, decoded once, in an index and in a debug output.
 
+    By default these are the Parquet table `price_data`, laid out by date, and JSON lines in `debug`.
     Malformed and resent records are kept, so the index accounts for the whole topic.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    schema, partition_by = INDEX_ROW, ("date",)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        index: Output = Output("parquet"),
+        debug: Output = Output("json"),
+    ):
         super().__init__(spark, folder)
-        self.index = Table(spark, f"{self.folder}/price_data", INDEX_ROW, partition_by=["date"])
-        self.debug = Table(spark, f"{self.folder}/debug", INDEX_ROW, file_format="json")
+        self.index = Sink(spark, index, f"{self.folder}/price_data", self.schema, self.partition_by)
+        self.debug = Sink(spark, debug, f"{self.folder}/debug", self.schema)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         events = decode(records).withColumns(
@@ -57,14 +72,23 @@ class PredictionIndex(StreamJob):
         return events.select(*self.index.columns)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        # Rebalancing gives a quiet date one file and splits a busy one over many tasks.
-        self.index.append(batch.hint("rebalance", "date"), batch_id)
+        self.index.append(batch, batch_id)
         self.debug.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.index.read()
 
 
+class DocumentIndex(PredictionIndex):
+    """Every record as a whole JSON document, undeclared fields included, for a search index."""
+
+    schema = f"{POSITION}, malformed boolean, document string, field_count int, price double"
+    partition_by = ()
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return whole_documents(records).select(*self.index.columns)
+
+
 class DistinctDocuments(StreamJob):
     """Each distinct decoded document once, however much later and wherever it is sent again."""
 
@@ -126,18 +150,20 @@ class PredictionErrors(StreamJob):
     """The error of every published prediction against every candle for its symbol and time.
 
     Either side may come first by any delay, so nothing can ever be evicted. Both histories are
-    therefore Parquet tables, not join state. Each batch is joined with the part of the other side's
-    history in its own range of times, and these batch joins get Spark's handling of skewed keys.
+    therefore Parquet tables, not join state, partitioned into periods of `period_days`. A batch
+    reads only the periods that it has rows in, and its joins get Spark's handling of skewed keys.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, period_days: int = 30):
         super().__init__(spark, folder)
+        self.period = F.floor(F.col("time") / (period_days * DAY))
         point = "symbol string, time bigint"
-        self.predictions = Table(
-            spark, f"{self.folder}/predictions", f"{POSITION}, {point}, prediction double"
-        )
-        self.prices = Table(
-            spark, f"{self.folder}/prices", f"candle_id bigint, {point}, price double"
+        self.predictions, self.prices = (
+            Table(spark, f"{self.folder}/{name}", f"{fields}, period bigint", ["period"])
+            for name, fields in (
+                ("predictions", f"{POSITION}, {point}, prediction double"),
+                ("prices", f"candle_id bigint, {point}, price double"),
+            )
         )
         self.errors = Table(
             spark,
@@ -146,26 +172,23 @@ class PredictionErrors(StreamJob):
         )
 
     def prepare(self, records: DataFrame, candles: DataFrame) -> DataFrame:
-        predictions = _predictions(records).select(*self.predictions.columns)
         prices = candle_prices(candles).where(F.col("price").isNotNull())
-        return predictions.unionByName(prices, allowMissingColumns=True)
+        fields = [name for name in self.predictions.columns if name != "period"]
+        rows = _predictions(records).select(*fields).unionByName(prices, allowMissingColumns=True)
+        return rows.withColumn("period", self.period)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         is_price = F.col("candle_id").isNotNull()
         predictions = batch.where(~is_price).select(*self.predictions.columns)
         prices = batch.where(is_price).select(*self.prices.columns)
-
-        def earlier(history: Table, arrivals: DataFrame) -> DataFrame:
-            first, last = arrivals.agg(F.min("time"), F.max("time")).first()
-            return history.read(before=batch_id).where(F.col("time").between(first, last))
-
-        point = ["symbol", "time"]
-        for_new = predictions.join(prices.unionByName(earlier(self.prices, predictions)), point)
-        for_waiting = earlier(self.predictions, prices).join(prices, point)
+        point = ["symbol", "time", "period"]
+        known = prices.unionByName(self.prices.read_matching(predictions, before=batch_id))
+        waiting = self.predictions.read_matching(prices, before=batch_id)
+        pairs = predictions.join(known, point).unionByName(waiting.join(prices, point))
         error = F.col("prediction") - F.col("price")
-        self.errors.append(for_new.unionByName(for_waiting).withColumn("error", error), batch_id)
-        self.predictions.append(predictions.sortWithinPartitions("time"), batch_id)
-        self.prices.append(prices.sortWithinPartitions("time"), batch_id)
+        self.errors.append(pairs.withColumn("error", error), batch_id)
+        for history, arrivals in ((self.predictions, predictions), (self.prices, prices)):
+            history.append(arrivals.hint("rebalance", "period"), batch_id)
 
     def result(self) -> DataFrame:
         return self.errors.read()

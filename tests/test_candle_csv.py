@@ -69,8 +69,7 @@ def test_export_writes_the_file_format_and_a_rerun_replaces_it(spark, tmp_path):
     def export(*trades: tuple) -> list[str]:
         rows = [(no, "A", instant(time), *rest) for no, (time, *rest) in enumerate(trades)]
         export_candles(frame(spark, TRADES, rows), str(tmp_path))
-        (folder,) = candle_csv.CandleExport(spark, str(tmp_path)).folders()
-        (file,) = Path(folder, "symbol=A").glob("*.csv")
+        (file,) = Path(tmp_path, "symbol=A").glob("*.csv")
         return file.read_text().splitlines()
 
     assert export((10, 5.0, 2.0, True), (130, 7.0, 1.0, None)) == [
@@ -84,7 +83,9 @@ def test_export_writes_the_file_format_and_a_rerun_replaces_it(spark, tmp_path):
 
 def test_exported_files_can_be_landed_again(spark, tmp_path, odd_dir):
     trades = read_table(spark, odd_dir, "trades").where(F.col("symbol") != "")
+    export_candles(trades.withColumn("symbol", F.lit("GONE")).limit(1), str(tmp_path))
+    export_candles(trades, str(tmp_path))
     exported = export_candles(trades, str(tmp_path))
-    (folder,) = candle_csv.CandleExport(spark, str(tmp_path)).folders()
-    parsed = candle_csv.parse_lines(candle_csv.read_landed_lines(spark, folder))
+    assert spark.read.csv(str(tmp_path), header=True).count() == exported.count()
+    parsed = candle_csv.parse_lines(candle_csv.read_landed_lines(spark, str(tmp_path)))
     assert_same_table(candle_csv.good_candles(parsed).drop("line_id"), exported)

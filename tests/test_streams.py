@@ -16,9 +16,8 @@ from pricecast.operators.features import CANDLE_SERIES, candle_features, candle_
 from pricecast.operators.forecasts import Horizon, forecast_with_own_models
 from pricecast.operators.messages import decode
 from pricecast.plans import accuracy_sql, candles_sql, forecasts_sql, landing_sql, messages_sql
-from pricecast.plans.forecasts import feature_stream
 from pricecast.plans.messages import prediction_ingest_stream
-from pricecast.sources import tables
+from pricecast.sources import outputs, tables
 from pricecast.sources.candle_csv import BAD_KINDS
 from pricecast.sources.datasets import SCHEMAS, read_table, stream_table, table_path
 from pricecast.sources.topics import FolderTopics
@@ -73,7 +72,8 @@ def run(spark, tmp_path, monkeypatch):
                 deliver(source, name, rows[start:end])
             if part == 1:
                 with monkeypatch.context() as patch:
-                    patch.setattr(tables, "create_marker", crash_after_commit)
+                    for module in (tables, outputs):
+                        patch.setattr(module, "create_marker", crash_after_commit)
                     assert count_crashes(catch_up) > 0
             catch_up()
         return catch_up()
@@ -182,7 +182,8 @@ def test_prediction_index_and_its_debug_output(spark, run, odd_dir):
     job = run(predictions.PredictionIndex, "topic_records")
     assert_same_table(job.result(), prediction_ingest_stream(spark, odd_dir))
     assert_same_table(job.debug.read(), job.result())
-    assert all(any(Path(folder).glob("date=2025-03-09")) for folder in job.index.folders())
+    assert Path(job.index.path, "date=2025-03-09").is_dir()
+    assert_same_table(job.spark.read.parquet(job.index.path), job.result())
 
 
 def test_distinct_documents(run, odd_dir):
@@ -208,17 +209,15 @@ def test_topic_throughput(run, odd_dir):
     assert_same_table(job.result(), run_sql(messages_sql.TOPIC_THROUGHPUT_STREAM, odd_dir))
 
 
-def test_monitor_goes_to_the_console_by_default(spark, tmp_path):
+def test_monitor_goes_to_the_console_by_default(spark, tmp_path, capsys):
     payload = "tick " * 30
     deliver(tmp_path, "topic_records", [("t", 0, 0, odd_data.instant(0), 0, None, payload.encode())])
     records = stream_table(spark, str(tmp_path), "topic_records")
-    query = predictions.monitor(records, str(tmp_path / "job"))
-    query.awaitTermination()
-    assert query.lastProgress.sink.numOutputRows == 1
-    assert "Console" in query.lastProgress.sink.description
+    predictions.monitor(records, str(tmp_path / "job")).awaitTermination()
+    assert capsys.readouterr().out == f"{payload}\n"
 
 
-def test_a_backlog_comes_in_bounded_batches_unless_order_matters(spark, tmp_path):
+def test_a_backlog_comes_in_bounded_batches_also_where_order_matters(spark, tmp_path):
     for name in ("trades", "candles"):
         rows = odd_data.tables()[name]
         for part in reversed(range(DELIVERIES)):
@@ -226,7 +225,8 @@ def test_a_backlog_comes_in_bounded_batches_unless_order_matters(spark, tmp_path
     job = TradeCandles(spark, str(tmp_path / "job"))
     with spark_settings(spark, {settings.BATCH_BYTES: 1}):
         candles = job.catch_up(stream_table(spark, str(tmp_path), "trades"))
-        features = feature_stream(spark, str(tmp_path))
-    assert job.candles.next_version() == DELIVERIES
+        live = LiveFeatures(spark, str(tmp_path / "live"))
+        features = live.replay(table_path(str(tmp_path), "candles"))
+    assert job.candles.next_version() == live.features.next_version() == DELIVERIES
     assert_same_table(candles, run_sql(candles_sql.OHLCV_STREAM, str(tmp_path)))
     assert_same_table(features, run_sql(forecasts_sql.FEATURE_STREAM, str(tmp_path)))
