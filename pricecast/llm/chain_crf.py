@@ -51,7 +51,7 @@ class ChainCrf:
     def scores_and_slopes(
         self, features: np.ndarray, chains: Chains, shares: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each chain's mean marginal under `shares`, and its slope in the weights and the coupling."""
+        """Each chain's mean marginal under `shares`, and its slope in weights and coupling."""
         emission, forward, backward = self._messages(features, chains)
         marginals = _sigmoid(emission + forward + backward)
         direct = shares * marginals * (1 - marginals)
@@ -75,7 +75,9 @@ class ChainCrf:
             message = np.zeros(len(emission))
             for at in chains.steps(direction):
                 sent = emission[at - direction] + message[at - direction]
-                message[at] = np.logaddexp(sent + self.coupling, 0) - np.logaddexp(sent, self.coupling)
+                message[at] = np.logaddexp(
+                    sent + self.coupling, 0
+                ) - np.logaddexp(sent, self.coupling)
             messages.append(message)
         return messages
 

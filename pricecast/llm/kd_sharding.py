@@ -30,7 +30,7 @@ _ALL_LEFT = 1 << (_GRID_BITS + _TIE_BITS)
 
 @dataclass
 class _Tree:
-    """Splits in level order. Node n sends keys above its cut to child 2n + 2, and others to 2n + 1."""
+    """Splits in level order. Node n sends keys above its cut to 2n + 2, and others to 2n + 1."""
 
     dimensions: list[int] = field(default_factory=list)
     cuts: list[int] = field(default_factory=list)
@@ -140,7 +140,7 @@ def _lookup(values: list[int], index: Column) -> Column:
 
 
 def _split_level(tree: _Tree, points: DataFrame, leaves: list[int], n_dimensions: int) -> None:
-    """Add a level. A node that is to become several `leaves` is cut in proportion to their numbers."""
+    """Add a level. A node is cut in proportion to the `leaves` that each side is to become."""
     axes = [F.col("keys")[axis] for axis in range(n_dimensions)]
     bounds = F.array(*(F.array(F.min(key), F.max(key)) for key in axes))
     first, searches = len(tree.cuts), {}
@@ -163,7 +163,9 @@ def _weighted_cuts(points: DataFrame, searches: dict[int, _Search], n_nodes: int
         ranges = [searches.get(node, closed) for node in range(n_nodes)]
         low = _lookup([search.low for search in ranges], F.col("node"))
         high = _lookup([search.high for search in ranges], F.col("node"))
-        bin_no = F.call_function("div", key - low, F.call_function("div", high - low, F.lit(bins)) + 1)
+        bin_no = F.call_function(
+            "div", key - low, F.call_function("div", high - low, F.lit(bins)) + 1
+        )
         counted = points.where(key.between(low, high)).groupBy("node", bin_no.alias("bin"))
         histograms = defaultdict(list)
         for node, _, *entry in counted.agg(F.min(key), F.max(key), F.sum("size")).collect():

@@ -38,14 +38,20 @@ def license_matches(
     known = known.select("template", "license", F.col("bigrams").alias("expected"), "size")
     ratio = threshold / (2 - threshold)
     least, most = F.ceil(F.col("size") * ratio - 1e-9), F.floor(F.col("size") / ratio + 1e-9)
-    by_size = known.where(F.col("size") > 0).select("template", F.explode(F.sequence(least, most)).alias("size"))
+    by_size = known.where(F.col("size") > 0).select(
+        "template", F.explode(F.sequence(least, most)).alias("size")
+    )
 
     passages = _with_bigrams(_passages(docs))
-    pairs = passages.join(F.broadcast(by_size), "size").join(F.broadcast(known.drop("size")), "template")
+    pairs = passages.join(F.broadcast(by_size), "size").join(
+        F.broadcast(known.drop("size")), "template"
+    )
     common = F.size(F.array_intersect("bigrams", "expected"))
     scored = pairs.withColumn("dice", 2 * common / (F.col("size") + F.size("expected")))
     best = F.min(F.struct(-F.col("dice"), "license", "dice")).alias("best")
-    matches = scored.where(F.col("dice") >= threshold).groupBy("identity", "unit", "number").agg(best)
+    matches = scored.where(F.col("dice") >= threshold).groupBy(
+        "identity", "unit", "number"
+    ).agg(best)
     return matches.select("identity", "unit", "number", "best.license", "best.dice")
 
 
@@ -62,7 +68,9 @@ def scan_licenses(docs: DataFrame, **options) -> DataFrame:
         F.array_sort(F.collect_set("license")).alias("licenses"),
         F.count("*").alias("n_matches"),
     )
-    return docs.select(identity().alias("identity")).join(materialize(found), "identity", "left").select(
+    return docs.select(identity().alias("identity")).join(
+        materialize(found), "identity", "left"
+    ).select(
         "identity.doc_id",
         "best.license",
         "best.dice",
@@ -73,7 +81,9 @@ def scan_licenses(docs: DataFrame, **options) -> DataFrame:
 
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     rows = [
-        F.struct(F.lit(number).alias("template"), F.lit(name).alias("license"), F.lit(text).alias("text"))
+        F.struct(
+            F.lit(number).alias("template"), F.lit(name).alias("license"), F.lit(text).alias("text")
+        )
         for number, (name, text) in enumerate(templates)
     ]
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
@@ -99,12 +109,16 @@ def _passages(docs: DataFrame) -> DataFrame:
 def _with_bigrams(passages: DataFrame) -> DataFrame:
     """Replace `text` by its distinct `bigrams` and their number, `size`."""
     normal = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    tokens = F.regexp_extract_all(F.regexp_replace(normal, _COPYRIGHT, " "), F.lit(r"[\p{L}\p{N}]+"), 0)
+    tokens = F.regexp_extract_all(
+        F.regexp_replace(normal, _COPYRIGHT, " "), F.lit(r"[\p{L}\p{N}]+"), 0
+    )
     # A generator is a border that the optimizer copies no expression across, so each runs once.
     rows = passages.withColumn("words", _once(tokens)).drop("text")
     count = F.greatest(F.size("words") - 1, F.lit(0))
     pairs = F.zip_with(
-        F.slice("words", 1, count), F.slice("words", 2, count), lambda a, b: F.concat(a, F.lit(" "), b)
+        F.slice(
+            "words", 1, count
+        ), F.slice("words", 2, count), lambda a, b: F.concat(a, F.lit(" "), b)
     )
     rows = rows.withColumn("bigrams", _once(F.array_distinct(pairs))).drop("words")
     return rows.withColumn("size", F.size("bigrams").cast("long"))

@@ -22,7 +22,10 @@ CHARACTER_KINDS = (string.ascii_uppercase, string.digits, "#*$%&<>=@^_~{}\\", "|
 SENTENCE_ENDS = b".!?\"')"
 
 _KIND_OF_BYTE = np.array(
-    [sum(no for no, kind in enumerate(CHARACTER_KINDS, 1) if chr(byte) in kind) for byte in range(256)],
+    [
+        sum(no for no, kind in enumerate(CHARACTER_KINDS, 1) if chr(byte) in kind)
+        for byte in range(256)
+    ],
     np.uint8,
 )
 N_LINE_FEATURES = len(CHARACTER_KINDS) + 9
@@ -67,7 +70,9 @@ def train_line_quality(
     drawn = drawn.where(F.col("n_lines") <= max_lines)
     first = drawn.select("draw", "n_lines").orderBy("draw").limit(max_documents)
     within = F.sum("n_lines").over(Window.orderBy("draw")) <= max_lines
-    last_draw = first.select(F.when(within, F.col("draw")).alias("draw")).agg(F.max("draw")).first()[0]
+    last_draw = first.select(
+        F.when(within, F.col("draw")).alias("draw")
+    ).agg(F.max("draw")).first()[0]
     sample = drawn.where(F.col("draw") <= F.lit(last_draw)).select("draw", "good", "text")
     described = sample.mapInArrow(_describe, "draw long, good boolean, lines array<float>")
     sample = described.orderBy("draw", "good").limit(max_documents).toArrow()
@@ -129,7 +134,9 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
     kinds = _KIND_OF_BYTE[data]
     marked = np.flatnonzero(kinds)
-    slots = (np.searchsorted(starts, marked, side="right") - 1) * len(CHARACTER_KINDS) + kinds[marked] - 1
+    slots = (
+        np.searchsorted(starts, marked, side="right") - 1
+    ) * len(CHARACTER_KINDS) + kinds[marked] - 1
     kind_counts = np.bincount(slots, minlength=n_lines * len(CHARACTER_KINDS)).reshape(n_lines, -1)
 
     codes = words.codes()[0]
@@ -151,7 +158,9 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
         1 / np.sqrt(np.diff(words.first_words)[text]),
         kind_counts / sizes[:, None],
     ]
-    return np.bincount(text, minlength=len(texts)), sizes.astype(np.float64), np.column_stack(features)
+    return np.bincount(
+        text, minlength=len(texts)
+    ), sizes.astype(np.float64), np.column_stack(features)
 
 
 def _in_context(features: np.ndarray, chains: Chains) -> np.ndarray:

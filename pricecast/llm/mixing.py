@@ -34,7 +34,7 @@ def mix_sources(
     n_shards: int = 16,
     seed: int = 0,
 ) -> DataFrame:
-    """For each row: `doc_id`, `identity`, `source`, `size`, `source_size`, `target`, `taken`, `pieces`.
+    """Each row's id, source and `size`, its source's size and `target`, `taken` and `pieces`.
 
     `weights` maps sources to weights, 0 for any that it lacks, or is a function that weighs the
     sources in code point order, null last. They divide `share` of all words among them. No source

@@ -8,17 +8,23 @@ from html.parser import HTMLParser
 import xxhash
 
 # Elements by their part in the layout, as the HTML standard describes them.
-CONTAINERS = frozenset("article aside dialog div footer form header main menu nav section table td".split())
+CONTAINERS = frozenset(
+    "article aside dialog div footer form header main menu nav section table td".split()
+)
 BLOCKS = frozenset(
     "address blockquote body caption center dd details dl dt fieldset figcaption figure "
     "h1 h2 h3 h4 h5 h6 hr legend li ol p pre summary th tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio button iframe noscript script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button iframe noscript script select style svg template textarea title video".split()
+)
 
 # Tags, roles, and words in a class or id, by which a page says that something is not its article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
+FURNITURE_ROLES = frozenset(
+    "alert banner complementary contentinfo dialog navigation search".split()
+)
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies footer masthead menu nav navbar navigation newsletter notice popup promo related share "
@@ -108,13 +114,23 @@ class _PageParser(HTMLParser):
         if tag in VOID:
             return
         above = self._open[-1]
-        this = _Open(tag, above.node, above.unseen or tag in UNSEEN, above.furniture, above.article, above.in_main)
+        this = _Open(
+            tag,
+            above.node,
+            above.unseen or tag in UNSEEN,
+            above.furniture,
+            above.article,
+            above.in_main,
+        )
         values = {name: value or "" for name, value in attrs}
-        names = re.findall("[a-z]+", f"{values.get('id', '')} {values.get('class', '')}".lower()) if values else []
+        label = f"{values.get('id', '')} {values.get('class', '')}"
+        names = re.findall("[a-z]+", label.lower()) if values else []
         this.unseen |= "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         this.in_main |= tag == "main" or values.get("role") == "main"
         if tag not in ("html", "body", "main"):
-            header = not above.article and not this.in_main and (tag == "header" or "header" in names)
+            header = not above.article and not this.in_main and (
+                tag == "header" or "header" in names
+            )
             declared = tag in FURNITURE_TAGS or values.get("role") in FURNITURE_ROLES or header
             this.furniture |= declared or not FURNITURE_NAMES.isdisjoint(names)
 

@@ -29,11 +29,13 @@ def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("quality").isNotNull())
-    # The labels are sampled before the join, which bounds the broadcast and spares the texts a shuffle.
+    # Sampling before the join bounds the broadcast, and spares the texts a shuffle.
     sample = labels.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(8000)
     model = train_line_quality(docs.join(F.broadcast(sample), "doc_id"), max_documents=8000)
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
-    return score_line_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    return score_line_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted
+    )
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

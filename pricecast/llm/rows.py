@@ -31,7 +31,9 @@ def identity(*more: str) -> Column:
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `identity` is not in `unwanted`."""
     key = spare_name(docs, "identity")
-    return docs.join(unwanted.select(F.col("identity").alias(key)), identity() == F.col(key), "anti")
+    return docs.join(
+        unwanted.select(F.col("identity").alias(key)), identity() == F.col(key), "anti"
+    )
 
 
 def repeated(docs: DataFrame, counts: DataFrame, *more: str) -> DataFrame:

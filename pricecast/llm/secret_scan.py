@@ -60,7 +60,9 @@ def secret_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     Offsets count code points. `before` and `after` stay on the candidate's line.
     """
 
-    @F.arrow_udf("array<struct<start: long, end: long, value: string, before: string, after: string>>")
+    @F.arrow_udf(
+        "array<struct<start: long, end: long, value: string, before: string, after: string>>"
+    )
     def find(texts: pa.Array) -> pa.Array:
         fields = [("start", pa.int64()), ("end", pa.int64())]
         fields += [(name, pa.string()) for name in ("value", "before", "after")]
@@ -93,12 +95,16 @@ def train_secret_model(
     reviewed = findings.where(F.col("is_secret").isNotNull()).select(columns).distinct()
     sample = reviewed.orderBy(F.xxhash64(F.lit(seed), *columns), *columns).limit(max_findings)
     sample = sample.select(
-        _features(sample, dictionary).alias("features"), F.col("is_secret").cast("double").alias("label")
+        _features(
+            sample, dictionary
+        ).alias("features"), F.col("is_secret").cast("double").alias("label")
     )
     sample = sample.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}}).cache()
     try:
         if not sample.count():
-            blank = findings.sparkSession.range(1).select(*(F.lit("").alias(name) for name in columns))
+            blank = findings.sparkSession.range(1).select(
+                *(F.lit("").alias(name) for name in columns)
+            )
             return train_secret_model(blank.withColumn("is_secret", F.lit(True)), dictionary)
         learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)
         return SecretModel(learner.fit(sample), dictionary)
@@ -106,10 +112,14 @@ def train_secret_model(
         sample.unpersist()
 
 
-def judge_candidates(candidates: DataFrame, model: SecretModel, threshold: float = 0.5) -> DataFrame:
+def judge_candidates(
+    candidates: DataFrame, model: SecretModel, threshold: float = 0.5
+) -> DataFrame:
     """Add the forest's `probability` that each candidate is a secret, and `is_secret`."""
     kept = [name for name in candidates.columns if name not in ("probability", "is_secret")]
-    rows = candidates.select(F.struct(*kept).alias("row"), _features(candidates, model.dictionary).alias("features"))
+    rows = candidates.select(
+        F.struct(*kept).alias("row"), _features(candidates, model.dictionary).alias("features")
+    )
     probability = vector_to_array("probability")[1].alias("probability")
     judged = model.forest.transform(rows).select("row.*", probability)
     return judged.withColumn("is_secret", F.col("probability") >= threshold)
@@ -127,14 +137,18 @@ def scan_secrets(
     """
     judged = judge_candidates(secret_candidates(docs, path), model, threshold)
     hint = F.substring("value", 1, 2).alias("hint")
-    return judged.select("identity.doc_id", "identity", "start", "end", hint, "probability", "is_secret")
+    return judged.select(
+        "identity.doc_id", "identity", "start", "end", hint, "probability", "is_secret"
+    )
 
 
 def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "<SECRET>") -> DataFrame:
     """The documents with `mask` in place of each secret that `scan_secrets` found in them."""
     key, spans = spare_name(docs, "identity"), spare_name(docs, "spans")
     secrets = findings.where("is_secret").groupBy(F.col("identity").alias(key))
-    secrets = secrets.agg(F.sort_array(F.collect_set(F.struct("start", "end")), asc=False).alias(spans))
+    secrets = secrets.agg(
+        F.sort_array(F.collect_set(F.struct("start", "end")), asc=False).alias(spans)
+    )
 
     def masked(text: Column, span: Column) -> Column:
         return F.overlay(text, F.lit(mask), span["start"] + 1, span["end"] - span["start"])
@@ -144,7 +158,9 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "<SECRET>")
     return marked.withColumn("text", text).drop(key, spans)
 
 
-def candidate_features(value: str, before: str, after: str, path: str, dictionary: frozenset[str]) -> list[float]:
+def candidate_features(
+    value: str, before: str, after: str, path: str, dictionary: frozenset[str]
+) -> list[float]:
     """What the forest sees of a candidate."""
     length = max(len(value), 1)
     kinds = [_kind(character) for character in value]
@@ -188,7 +204,9 @@ def _candidates(text: str):
             united.append([start, end])
     for start, end in united:
         before = text[max(start - _CONTEXT_CHARS, 0) : start].rpartition("\n")[2]
-        yield start, end, text[start:end], before, text[end : end + _CONTEXT_CHARS].partition("\n")[0]
+        yield start, end, text[start:end], before, text[
+            end : end + _CONTEXT_CHARS
+        ].partition("\n")[0]
 
 
 def _features(rows: DataFrame, dictionary: frozenset[str]) -> Column:
@@ -197,7 +215,9 @@ def _features(rows: DataFrame, dictionary: frozenset[str]) -> Column:
     @F.arrow_udf("array<double>")
     def measure(value: pa.Array, before: pa.Array, after: pa.Array, path: pa.Array) -> pa.Array:
         fields = zip(*(column.to_pylist() for column in (value, before, after, path)))
-        return pa.array([candidate_features(*row, shared.value) for row in fields], pa.list_(pa.float64()))
+        return pa.array(
+            [candidate_features(*row, shared.value) for row in fields], pa.list_(pa.float64())
+        )
 
     return array_to_vector(measure(*map(whole_text, ("value", "before", "after", "path"))))
 
@@ -219,7 +239,9 @@ def _dictionary_coverage(value: str, dictionary: frozenset[str]) -> float:
     """The share of the characters that lie inside some dictionary word."""
     covered = reach = 0
     for start in range(len(value)):
-        for end in range(min(start + _LONGEST_WORD, len(value)), max(start + _SHORTEST_WORD - 1, reach), -1):
+        for end in range(
+            min(start + _LONGEST_WORD, len(value)), max(start + _SHORTEST_WORD - 1, reach), -1
+        ):
             if value[start:end] in dictionary:
                 covered, reach = covered + end - max(start, reach), end
                 break

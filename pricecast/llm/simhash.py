@@ -63,7 +63,9 @@ def near_duplicate_classes(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """One row of each class of `near_duplicate_classes`, with all its columns: the smallest id."""
     classes = near_duplicate_classes(docs, shingle_words, max_distance)
     keepers = classes.where(F.col("identity") == F.col("keeper")).select("identity").distinct()

@@ -56,12 +56,16 @@ def style_tree(pages: DataFrame) -> DataFrame:
     upward = upward.select(F.explode("path").alias("branch"), "node", "own", "blocks", "entropy")
     content = F.coalesce(1 - F.try_divide(F.sum("entropy"), F.sum("blocks")), F.lit(0.0))
     branches = upward.groupBy("branch").agg(
-        F.max(F.when(F.col("node") == F.col("branch"), F.col("own"))).alias("own"), content.alias("content")
+        F.max(
+            F.when(F.col("node") == F.col("branch"), F.col("own"))
+        ).alias("own"), content.alias("content")
     )
     weight = F.pow(F.lit(ATTENUATION), "own.styles")
     importance = (1 - weight) * F.col("own.presentation") + weight * F.col("content")
     return branches.select(
-        F.col("branch").alias("node"), "own.pages", "own.presentation", "content", importance.alias("importance")
+        F.col("branch").alias("node"), "own.pages", "own.presentation", "content", importance.alias(
+            "importance"
+        )
     )
 
 
@@ -90,8 +94,12 @@ def extract_main_text(
     else:
         # Too many to broadcast: each page fetches its own, so that a large host is no hot key.
         common, page = frozenset(), F.xxhash64(_site(), _html())
-        nodes = pages.select(page.alias(key), F.explode(_node_lister()(_site(), _html())).alias("node"))
-        found = nodes.join(noisy, "node", "semi").groupBy(key).agg(F.collect_set("node").alias(own_noise))
+        nodes = pages.select(
+            page.alias(key), F.explode(_node_lister()(_site(), _html())).alias("node")
+        )
+        found = nodes.join(noisy, "node", "semi").groupBy(key).agg(
+            F.collect_set("node").alias(own_noise)
+        )
         pages = pages.join(materialize(found), page == F.col(key), "left").drop(key)
     shared = spark.sparkContext.broadcast(common)
 
@@ -107,7 +115,9 @@ def extract_main_text(
 
 
 def _site() -> Column:
-    host = F.regexp_extract(whole_text("url"), r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
+    host = F.regexp_extract(
+        whole_text("url"), r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1
+    )
     return F.lower(F.make_valid_utf8(host))
 
 
@@ -125,7 +135,9 @@ def _styled_nodes(site: str, html: str) -> Iterator[tuple[tuple[int, ...], list[
 
 def _observations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """On how many of a batch's pages each node has each style and each block of text."""
-    schema = pa.schema({"node": pa.int64(), "value": pa.int64(), "path": pa.list_(pa.int64()), "pages": pa.int64()})
+    schema = pa.schema(
+        {"node": pa.int64(), "value": pa.int64(), "path": pa.list_(pa.int64()), "pages": pa.int64()}
+    )
     for batch in batches:
         counts: dict[tuple, int] = {}
         for site, html in zip(batch[0].to_pylist(), batch[1]):
@@ -141,7 +153,9 @@ def _node_lister():
     @F.arrow_udf("array<long>")
     def node_ids(sites: pa.Array, htmls: pa.Array) -> pa.Array:
         pages = zip(sites.to_pylist(), htmls)
-        ids = [[path[-1] for path, _, _ in _styled_nodes(site, html.as_py())] for site, html in pages]
+        ids = [
+            [path[-1] for path, _, _ in _styled_nodes(site, html.as_py())] for site, html in pages
+        ]
         return pa.array(ids, pa.list_(pa.int64()))
 
     return node_ids.asNondeterministic()

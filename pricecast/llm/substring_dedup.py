@@ -277,7 +277,9 @@ def _search(length: int, shard: pa.Table) -> pa.Table:
     opens[1:] = (row[1:] != row[:-1]) | (place[1:] > place[:-1] + length)
     found = shard.select(_INTERVAL[:3]).take(row[opens])
     offset = found["first_word"].to_numpy()
-    columns = [*found.columns[:2], offset + place[opens], offset + place[np.roll(opens, -1)] + length]
+    columns = [
+        *found.columns[:2], offset + place[opens], offset + place[np.roll(opens, -1)] + length
+    ]
     return pa.concat_tables([pa.table(columns, _INTERVAL), settled], promote_options="default")
 
 
@@ -288,7 +290,9 @@ def _cut_out(text: Column, text_hash: Column, intervals: Column) -> Column:
         rows = pc.list_parent_indices(found).to_numpy()
         holders, first, end = (field.to_numpy() for field in found.flatten().flatten())
         own = holders == hashes.to_numpy()[rows]
-        first, end, borders = first[own], end[own], np.searchsorted(rows[own], range(len(texts) + 1))
+        first, end, borders = first[own], end[own], np.searchsorted(
+            rows[own], range(len(texts) + 1)
+        )
         results = []
         for piece in pieces(texts):
             raw = texts[piece].to_pylist()

@@ -23,7 +23,9 @@ CLASHING = (
 
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout)
+    )
 
 
 def words_of(text: str | None) -> list[str]:
@@ -43,7 +45,9 @@ def prose(seed: int, n_words: int = 120) -> str:
 def junk(seed: int, n_words: int = 120) -> str:
     """Deliberately corrupted prose, of one of three kinds."""
     text = prose(seed, n_words)
-    return (text.replace(" ", "### "), text.upper().replace(" ", "!! "), text.replace(" ", " | "))[seed % 3]
+    return (
+        text.replace(" ", "### "), text.upper().replace(" ", "!! "), text.replace(" ", " | ")
+    )[seed % 3]
 
 
 def odd_texts() -> list[tuple[int | None, str | None]]:
@@ -66,10 +70,18 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
     ]
 
 
-def documents(spark: SparkSession, texts: list[tuple], sources: tuple = ("web", "books", None)) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: list[tuple], sources: tuple = ("web", "books", None)
+) -> DataFrame:
     """A table like `documents`, in three partitions, with nulls among its other columns."""
     rows = [
-        (doc_id, text, ("en", None, "de")[(doc_id or 0) % 3], sources[(doc_id or 0) % len(sources)], text and len(text) or None)
+        (
+            doc_id,
+            text,
+            ("en", None, "de")[(doc_id or 0) % 3],
+            sources[(doc_id or 0) % len(sources)],
+            text and len(text) or None,
+        )
         for doc_id, text in texts
     ]
     return frame(spark, SCHEMAS["documents"], rows).repartition(3)

@@ -4,18 +4,30 @@ from collections import Counter
 
 import corpus_pipeline
 from pricecast.llm.tables import SCHEMAS
-from tests.llm.corpus import assert_clashes_kept, documents, frame, junk, odd_texts, prose, with_clashes
+from tests.llm.corpus import (
+    assert_clashes_kept,
+    documents,
+    frame,
+    junk,
+    odd_texts,
+    prose,
+    with_clashes,
+)
 
 
 def data_folder(spark, folder, docs) -> str:
     docs.write.parquet(str(folder / "documents.parquet"))
-    frame(spark, SCHEMAS["benchmark"], [(1, prose(5000, 20))]).write.parquet(str(folder / "benchmark.parquet"))
+    frame(
+        spark, SCHEMAS["benchmark"], [(1, prose(5000, 20))]
+    ).write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
     clean = [(n, prose(n)) for n in range(60)]
-    planted = [(100 + n, junk(n)) for n in range(9)] + [(200, prose(3)), (201, f"{prose(70)} {prose(5000, 20)}")]
+    planted = [(100 + n, junk(n)) for n in range(9)] + [
+        (200, prose(3)), (201, f"{prose(70)} {prose(5000, 20)}")
+    ]
     docs = with_clashes(documents(spark, clean + planted + odd_texts()))
     folder, columns, ids = data_folder(spark, tmp_path, docs), docs.columns, []
     for name, stage in corpus_pipeline.STAGES:
@@ -31,4 +43,6 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 
 def test_empty_table(spark, tmp_path):
-    assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, documents(spark, []))).count() == 0
+    assert corpus_pipeline.run(
+        spark, data_folder(spark, tmp_path, documents(spark, []))
+    ).count() == 0

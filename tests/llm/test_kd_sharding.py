@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricecast.llm.kd_sharding import shard_documents, write_shards
-from tests.llm.corpus import assert_clashes_kept, assert_no_python, documents, in_order, odd_texts, with_clashes
+from tests.llm.corpus import (
+    assert_clashes_kept,
+    assert_no_python,
+    documents,
+    in_order,
+    odd_texts,
+    with_clashes,
+)
 
 
 def by_shard(rows) -> dict[int, list]:
@@ -28,13 +35,20 @@ def test_a_hot_source_and_a_hot_text_are_split_evenly(spark):
 
 
 def test_the_widest_dimension_is_cut_at_its_weighted_median(spark, tmp_path):
-    docs = documents(spark, [(n, "x" * (29 if n < 100 else 9)) for n in range(400)]).withColumn("flat", F.lit(1))
+    docs = documents(
+        spark, [(n, "x" * (29 if n < 100 else 9)) for n in range(400)]
+    ).withColumn("flat", F.lit(1))
     sharded = shard_documents(docs, ["flat", "doc_id"], target_bytes=1500).cache()
-    ranges = {shard: (min(r.doc_id for r in rows), len(rows)) for shard, rows in by_shard(sharded.collect()).items()}
+    ranges = {
+        shard: (min(r.doc_id for r in rows), len(rows))
+        for shard, rows in by_shard(sharded.collect()).items()
+    }
     assert ranges == {0: (0, 50), 1: (50, 50), 2: (100, 150), 3: (250, 150)}
     write_shards(sharded, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "shard", "slot")
-    assert in_order(written.collect()) == in_order(sharded.select("doc_id", "shard", "slot").collect())
+    assert in_order(written.collect()) == in_order(
+        sharded.select("doc_id", "shard", "slot").collect()
+    )
 
 
 def test_odd_rows_and_reruns(spark):
@@ -44,7 +58,9 @@ def test_odd_rows_and_reruns(spark):
     assert in_order(first.select("doc_id", "size").collect()) == in_order(expected)
     assert set(by_shard(first.collect())) <= {0, 1, 2}
     assert_clashes_kept(first)
-    assert in_order(shard_documents(docs.repartition(5), ["lang", "n_chars"], 3).collect()) == in_order(first.collect())
+    assert in_order(
+        shard_documents(docs.repartition(5), ["lang", "n_chars"], 3).collect()
+    ) == in_order(first.collect())
 
 
 def test_empty_table_and_bad_settings(spark):

@@ -20,28 +20,41 @@ def test_size_bounds_lose_no_match(spark, threshold):
     rng, texts, expected = random.Random(0), [], []
     for doc_id in range(300):
         words = rng.choice(TEMPLATES)[1].split()
-        line = " ".join(words[rng.randint(0, len(words) // 2) :] + prose(doc_id, rng.randint(0, 6)).split())
+        line = " ".join(
+            words[rng.randint(0, len(words) // 2) :] + prose(doc_id, rng.randint(0, 6)).split()
+        )
         texts.append((doc_id, line))
         own = bigrams(line)
-        dice, name = min((-2 * len(own & bigrams(t)) / (len(own) + len(bigrams(t))), n) for n, t in TEMPLATES)
+        dice, name = min(
+            (-2 * len(own & bigrams(t)) / (len(own) + len(bigrams(t))), n) for n, t in TEMPLATES
+        )
         expected += [(doc_id, name, -dice)] if -dice >= threshold else []
     matches = license_matches(documents(spark, texts), threshold=threshold)
     assert_no_python(matches)
-    assert in_order(matches.select("identity.doc_id", "license", "dice").collect()) == in_order(expected)
+    assert in_order(
+        matches.select("identity.doc_id", "license", "dice").collect()
+    ) == in_order(expected)
 
 
 def test_notices_in_lines_and_wrapped_paragraphs(spark):
     wrapped = "# " + TEMPLATES[4][1].replace(", ", ",\n# ")
     texts = [
         (1, f"{prose(1)}\n\n{wrapped}\n\n{prose(2)}"),
-        (2, f"{prose(1)}\nCopyright (c) 2021 Nobody Inc. ALL RIGHTS RESERVED\nlicensed under CC BY-NC 4.0"),
+        (
+            2,
+            f"{prose(1)}\nCopyright (c) 2021 Nobody Inc. ALL RIGHTS RESERVED\nlicensed under CC BY-NC 4.0",
+        ),
         (None, "Released under the MIT licence"),
         (None, "Released under the MIT licence"),
     ]
     rows = scan_licenses(with_clashes(documents(spark, texts + odd_texts()))).collect()
     found = [(row.doc_id, row.licenses) for row in rows if row.license]
-    assert in_order(found) == in_order([(1, ["MIT"]), (2, ["CC-BY-NC-4.0", "LicenseRef-Proprietary"]), *[(None, ["MIT"])] * 2])
-    assert [(r.dice, r.licenses, r.n_matches) for r in rows if not r.license] == [(None, [], 0)] * len(odd_texts())
+    assert in_order(found) == in_order(
+        [(1, ["MIT"]), (2, ["CC-BY-NC-4.0", "LicenseRef-Proprietary"]), *[(None, ["MIT"])] * 2]
+    )
+    assert [
+        (r.dice, r.licenses, r.n_matches) for r in rows if not r.license
+    ] == [(None, [], 0)] * len(odd_texts())
 
 
 def test_empty_table(spark):

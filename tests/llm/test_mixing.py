@@ -7,7 +7,15 @@ import pytest
 
 from pricecast.llm.mixing import apportion, capped_targets, mix_sources, mixed_documents
 from pricecast.llm.queries import cycling_weights
-from tests.llm.corpus import assert_clashes_kept, documents, in_order, odd_texts, prose, with_clashes, words_of
+from tests.llm.corpus import (
+    assert_clashes_kept,
+    documents,
+    in_order,
+    odd_texts,
+    prose,
+    with_clashes,
+    words_of,
+)
 
 
 def test_apportionment_equals_giving_out_seats_one_by_one():
@@ -17,7 +25,9 @@ def test_apportionment_equals_giving_out_seats_one_by_one():
         most, seats = [rng.choice([2, 1000]) for _ in votes], rng.randint(0, 80)
         held = [0] * len(votes)
         for _ in range(seats):
-            if able := [party for party, vote in enumerate(votes) if vote and held[party] < most[party]]:
+            if able := [
+                party for party, vote in enumerate(votes) if vote and held[party] < most[party]
+            ]:
                 held[max(able, key=lambda party: votes[party] / (2 * held[party] + 1))] += 1
         assert apportion(votes, seats, most) == held
 
@@ -48,15 +58,23 @@ def test_odd_rows_reruns_and_seeds(spark):
     texts = odd_texts() + [(n, prose(n, 900)) for n in range(30)]
     docs = with_clashes(documents(spark, texts))
     first = mix_sources(docs, cycling_weights).collect()
-    assert in_order((r.doc_id, r.size) for r in first) == in_order((n, len(words_of(t))) for n, t in texts)
+    assert in_order((r.doc_id, r.size) for r in first) == in_order(
+        (n, len(words_of(t))) for n, t in texts
+    )
     assert in_order(mix_sources(docs.repartition(5), cycling_weights).collect()) == in_order(first)
     assert in_order(mix_sources(docs, cycling_weights, seed=1).collect()) != in_order(first)
 
 
 def test_whole_documents_are_repeated_or_left_out(spark):
-    texts = [(n, prose(n, 10)) for n in range(20)] + [(0, prose(0, 10)), (1, prose(50, 10)), (2, None)]
-    mixed = mixed_documents(with_clashes(documents(spark, texts, ("even", "odd"))), {"even": 1}, block_words=1).cache()
-    assert Counter(row.doc_id for row in mixed.collect()) == {0: 4} | dict.fromkeys(range(2, 20, 2), 2)
+    texts = [(n, prose(n, 10)) for n in range(20)] + [
+        (0, prose(0, 10)), (1, prose(50, 10)), (2, None)
+    ]
+    mixed = mixed_documents(
+        with_clashes(documents(spark, texts, ("even", "odd"))), {"even": 1}, block_words=1
+    ).cache()
+    assert Counter(
+        row.doc_id for row in mixed.collect()
+    ) == {0: 4} | dict.fromkeys(range(2, 20, 2), 2)
     assert_clashes_kept(mixed)
 
 

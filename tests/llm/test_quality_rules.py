@@ -37,7 +37,9 @@ def plain_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    covered = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -47,7 +49,14 @@ def mixed_corpus() -> list[tuple]:
 
 
 def test_counts_match_plain_python(spark):
-    texts = [*odd_texts(), (1, "a b c a b c d"), (2, "x\n \nx\n \nx \n<x> #"), (3, "a a a a"), (4, "a b c"), (5, junk(5))]
+    texts = [
+        *odd_texts(),
+        (1, "a b c a b c d"),
+        (2, "x\n \nx\n \nx \n<x> #"),
+        (3, "a a a a"),
+        (4, "a b c"),
+        (5, junk(5)),
+    ]
     counts = text_statistics(with_clashes(documents(spark, texts)))
     assert_no_python(counts)
     expected = [(doc_id, *plain_counts(text)) for doc_id, text in texts]
@@ -64,7 +73,10 @@ def test_expectation_maximisation_recovers_accuracies():
     accuracies, patterns = [0.95, 0.85, 0.75, 0.6], Counter()
     for votes in itertools.product((BAD, ABSTAIN, GOOD), repeat=4):
         for truth, share in ((GOOD, 0.7), (BAD, 0.3)):
-            chances = [0.2 if v == ABSTAIN else 0.8 * (a if v == truth else 1 - a) for v, a in zip(votes, accuracies)]
+            chances = [
+                0.2 if v == ABSTAIN else 0.8 * (a if v == truth else 1 - a)
+                for v, a in zip(votes, accuracies)
+            ]
             patterns[votes] += 1e6 * share * math.prod(chances)
     model = fit_label_model(patterns, 4)
     assert [model.accuracy(rule) for rule in range(4)] == pytest.approx(accuracies, abs=0.01)
@@ -72,7 +84,9 @@ def test_expectation_maximisation_recovers_accuracies():
 
 
 def test_a_clean_corpus_is_kept_whole(spark):
-    assert judge_quality(documents(spark, [(n, prose(n)) for n in range(40)])).where("kept").count() == 40
+    assert judge_quality(
+        documents(spark, [(n, prose(n)) for n in range(40)])
+    ).where("kept").count() == 40
 
 
 def test_filter_on_odd_rows(spark):

@@ -24,24 +24,42 @@ def test_matches_sql(spark, query, sql):
     folder = data_dir("sf0.01")
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(folder, name)}')")
+            connection.execute(
+                f"CREATE VIEW {name} AS FROM read_parquet('{table_path(folder, name)}')"
+            )
         assert_same_table(query(spark, folder), pa.table(connection.sql(sql)))
 
 
 def test_quality_scores_and_rules_agree_with_the_labels(spark):
     folder = data_dir("sf0.01")
     labels = {row["doc_id"]: row["quality"] for row in stored_rows(folder, "labels")}
-    scored = [r for r in queries.line_quality_scores(spark, folder).collect() if r.held_out and r.doc_id in labels]
+    scored = [
+        r
+        for r in queries.line_quality_scores(
+            spark, folder
+        ).collect() if r.held_out and r.doc_id in labels
+    ]
     assert sum(row.predicted == labels[row.doc_id] for row in scored) >= 0.97 * len(scored) > 0
-    judged = [r for r in queries.rule_verdicts(spark, folder).collect() if not r.base_failed and r.doc_id in labels]
+    judged = [
+        r
+        for r in queries.rule_verdicts(
+            spark, folder
+        ).collect() if not r.base_failed and r.doc_id in labels
+    ]
     assert sum(row.kept == labels[row.doc_id] for row in judged) >= 0.97 * len(judged) > 0
 
 
 def test_main_text_is_each_pages_article(spark):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        blocks = (" ".join(html.unescape(re.sub("<[^>]*>", " ", block)).split()) for block in blocks)
+        blocks = (
+            " ".join(html.unescape(re.sub("<[^>]*>", " ", block)).split()) for block in blocks
+        )
         return "\n\n".join(filter(None, blocks))
 
-    expected = {row["page_id"]: article(row["html"]) for row in stored_rows(data_dir("sf0.01"), "pages")}
-    assert {row.page_id: row.text for row in queries.page_main_text(spark, data_dir("sf0.01")).collect()} == expected
+    expected = {
+        row["page_id"]: article(row["html"]) for row in stored_rows(data_dir("sf0.01"), "pages")
+    }
+    assert {
+        row.page_id: row.text for row in queries.page_main_text(spark, data_dir("sf0.01")).collect()
+    } == expected

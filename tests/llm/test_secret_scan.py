@@ -5,8 +5,21 @@ import hashlib
 
 import pytest
 
-from pricecast.llm.secret_scan import corpus_dictionary, redact_secrets, scan_secrets, train_secret_model
-from tests.llm.corpus import SYLLABLES, assert_clashes_kept, documents, frame, odd_texts, prose, with_clashes
+from pricecast.llm.secret_scan import (
+    corpus_dictionary,
+    redact_secrets,
+    scan_secrets,
+    train_secret_model,
+)
+from tests.llm.corpus import (
+    SYLLABLES,
+    assert_clashes_kept,
+    documents,
+    frame,
+    odd_texts,
+    prose,
+    with_clashes,
+)
 
 FINDINGS = "value string, before string, after string, path string, is_secret boolean"
 
@@ -26,23 +39,34 @@ def finding(n: int) -> tuple:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [finding(n) for n in range(400)] + [(None, None, None, None, False), ("x", "", "", "", None)]
+    rows = [finding(n) for n in range(400)] + [
+        (None, None, None, None, False), ("x", "", "", "", None)
+    ]
     dictionary = corpus_dictionary(documents(spark, [(n, prose(n)) for n in range(20)]))
     return train_secret_model(frame(spark, FINDINGS, rows), dictionary, n_trees=15)
 
 
 def test_held_out_findings(spark, model):
     unseen = {n: finding(n) for n in range(1000, 1100)}
-    rows = [(n, f"é\n{before}{value}{after}\n", path) for n, (value, before, after, path, _) in unseen.items()]
-    found = scan_secrets(frame(spark, "doc_id long, text string, file string", rows), model, path="file").collect()
+    rows = [
+        (n, f"é\n{before}{value}{after}\n", path)
+        for n, (value, before, after, path, _) in unseen.items()
+    ]
+    found = scan_secrets(
+        frame(spark, "doc_id long, text string, file string", rows), model, path="file"
+    ).collect()
     texts = {n: text for n, text, _ in rows}
-    assert {r.doc_id: texts[r.doc_id][r.start : r.end] for r in found} == {n: f[0] for n, f in unseen.items()}
+    assert {
+        r.doc_id: texts[r.doc_id][r.start : r.end] for r in found
+    } == {n: f[0] for n, f in unseen.items()}
     assert sum(row.is_secret == unseen[row.doc_id][4] for row in found) >= 97
 
 
 def test_redaction_of_odd_rows(spark, model):
     leak = f'😀 token = "{finding(2000)[0]}"\nsee commit {finding(2001)[0]} for more\ntoken = "{finding(2005)[0]}"'
-    docs = with_clashes(documents(spark, [(None, leak), (None, leak), (1, "a" * 100_000), *odd_texts()]))
+    docs = with_clashes(
+        documents(spark, [(None, leak), (None, leak), (1, "a" * 100_000), *odd_texts()])
+    )
     clean = redact_secrets(docs, scan_secrets(docs, model), "***").cache()
     masked = leak.replace(finding(2000)[0], "***").replace(finding(2005)[0], "***")
     expected = [masked, masked, "a" * 100_000, *(text for _, text in odd_texts())]

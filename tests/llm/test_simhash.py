@@ -7,14 +7,25 @@ import xxhash
 
 from pricecast.llm.components import connected_components
 from pricecast.llm.simhash import drop_near_duplicates, near_duplicate_classes, spanning_links
-from tests.llm.corpus import assert_clashes_kept, documents, frame, in_order, odd_texts, prose, with_clashes, words_of
+from tests.llm.corpus import (
+    assert_clashes_kept,
+    documents,
+    frame,
+    in_order,
+    odd_texts,
+    prose,
+    with_clashes,
+    words_of,
+)
 
 ALL_BITS = 2**64 - 1
 
 
 def plain_fingerprint(text: str | None) -> int:
     words = words_of("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
-    shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, 1))] if words else []
+    shingles = [
+        " ".join(words[at : at + 3]) for at in range(max(len(words) - 2, 1))
+    ] if words else []
     hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
@@ -33,7 +44,13 @@ def close_pairs(prints: set[int]) -> list[tuple[int, int]]:
 
 def corpus() -> list[tuple]:
     near = [(10 + edit, prose(1, 900) + f" tail{edit}" * (edit % 4)) for edit in range(30)]
-    return [(1, prose(2)), (2, prose(2).upper().replace("Ç", "ç")), (None, prose(2)), *near, *odd_texts()]
+    return [
+        (1, prose(2)),
+        (2, prose(2).upper().replace("Ç", "ç")),
+        (None, prose(2)),
+        *near,
+        *odd_texts(),
+    ]
 
 
 def test_classes_match_all_pairs(spark):
@@ -42,33 +59,54 @@ def test_classes_match_all_pairs(spark):
     classes = classes_of(set(prints), close_pairs(set(prints)))
     named = [(doc_id, bits) for (doc_id, _), bits in zip(texts, prints) if doc_id is not None]
     expected = [
-        (doc_id, bits, min((other for other, theirs in named if theirs in classes[bits]), default=None))
+        (
+            doc_id,
+            bits,
+            min((other for other, theirs in named if theirs in classes[bits]), default=None),
+        )
         for (doc_id, _), bits in zip(texts, prints)
     ]
     found = near_duplicate_classes(with_clashes(documents(spark, texts))).collect()
-    assert in_order((r.doc_id, r.fingerprint & ALL_BITS, r.component_id) for r in found) == in_order(expected)
+    assert in_order(
+        (r.doc_id, r.fingerprint & ALL_BITS, r.component_id) for r in found
+    ) == in_order(expected)
     assert len(classes[prints[3]]) > 1
 
 
 def test_crowded_buckets_are_split_without_losing_links(spark):
     rng = random.Random(0)
-    prints = {sum(1 << bit for bit in rng.sample(range(0, 63, 2), rng.randint(2, 6))) - 2**63 for _ in range(250)}
+    prints = {
+        sum(1 << bit for bit in rng.sample(range(0, 63, 2), rng.randint(2, 6))) - 2**63
+        for _ in range(250)
+    }
     table = frame(spark, "fingerprint long", [(bits,) for bits in prints])
     links = spanning_links(table, 3, bucket_size=40).collect()
     assert classes_of(prints, links) == classes_of(prints, close_pairs(prints))
 
 
 def test_components_of_a_long_path_and_a_star(spark):
-    links = [(node, node + 1) for node in range(40)] + [(100, node) for node in range(101, 140)] + [(200, 200)]
+    links = [(node, node + 1) for node in range(40)] + [
+        (100, node) for node in range(101, 140)
+    ] + [(200, 200)]
     labels = dict(connected_components(frame(spark, "a long, b long", links)).collect())
     assert {labels[node] for node in range(41)} == {labels[0]} and labels[0] <= 40
     assert {labels[node] for node in range(100, 140)} == {labels[100]} and len(labels) == 81
 
 
 def test_one_row_of_each_class_stays(spark):
-    texts = [(3, prose(1)), (2, prose(1)), (2, prose(1)), (None, prose(1)), (None, prose(2)), (7, None), (8, "")]
+    texts = [
+        (3, prose(1)),
+        (2, prose(1)),
+        (2, prose(1)),
+        (None, prose(1)),
+        (None, prose(2)),
+        (7, None),
+        (8, ""),
+    ]
     kept = drop_near_duplicates(with_clashes(documents(spark, texts))).cache()
-    assert in_order(kept.select("doc_id", "text").collect()) == in_order([texts[1], texts[4], texts[5]])
+    assert in_order(
+        kept.select("doc_id", "text").collect()
+    ) == in_order([texts[1], texts[4], texts[5]])
     assert_clashes_kept(kept)
 
 

@@ -29,7 +29,10 @@ def texts_of(spark, rows: list[tuple], **options) -> dict:
 
 
 def test_the_tree_alone_removes_an_undeclared_template(spark, either_limits):
-    rows = [(n, f"https://user@{'AaB'[n % 3]}.test:80/{n}", undeclared_page(n, "aab"[n % 3])) for n in range(24)]
+    rows = [
+        (n, f"https://user@{'AaB'[n % 3]}.test:80/{n}", undeclared_page(n, "aab"[n % 3]))
+        for n in range(24)
+    ]
     alone = (99, "http://c.test/", undeclared_page(0, "a"))
     texts = texts_of(spark, [*rows, alone], use_markup=False)
     assert "Made by a" in texts.pop(99)
@@ -38,7 +41,9 @@ def test_the_tree_alone_removes_an_undeclared_template(spark, either_limits):
 
 def test_entropies(spark):
     bodies = ["<p>same<p>one", "<p>same<p>two", "<h1>same</h1>", "<h1>three</h1>"]
-    tree = style_tree(frame(spark, SCHEMAS["pages"], [(n, "//a.test", body) for n, body in enumerate(bodies)]))
+    tree = style_tree(
+        frame(spark, SCHEMAS["pages"], [(n, "//a.test", body) for n, body in enumerate(bodies)])
+    )
     root, text = tree.orderBy("presentation").collect()
     content = 1 - math.log(3, 4) / 4
     assert (root.pages, root.presentation, root.content) == pytest.approx((4, 0, content))
@@ -70,7 +75,9 @@ def test_odd_pages(spark):
         (5, "http://d.test", "<![x]><![if x]><p>a<script>never closed", "a"),
         *[(6, "http://e.test", "<div>All pages alike</div>", "All pages alike")] * 4,
     ]
-    extracted = extract_main_text(with_clashes(frame(spark, SCHEMAS["pages"], [case[:3] for case in cases]))).cache()
+    extracted = extract_main_text(
+        with_clashes(frame(spark, SCHEMAS["pages"], [case[:3] for case in cases]))
+    ).cache()
     assert in_order(extracted.select("page_id", "url", "html", "text").collect()) == in_order(cases)
     assert_clashes_kept(extracted)
 

@@ -7,7 +7,15 @@ import pytest
 
 from pricecast.llm.fm_index import FMIndex, WaveletTree
 from pricecast.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpus import assert_clashes_kept, documents, in_order, odd_texts, prose, with_clashes, words_of
+from tests.llm.corpus import (
+    assert_clashes_kept,
+    documents,
+    in_order,
+    odd_texts,
+    prose,
+    with_clashes,
+    words_of,
+)
 from tests.support import spark_settings
 
 
@@ -19,8 +27,19 @@ def plain_removal(texts: list[tuple], length: int) -> list[tuple]:
             earliest.setdefault(tuple(words[at : at + length]), doc_id)
     for doc_id, words in split:
         starts = range(len(words) - length + 1) if doc_id is not None else ()
-        gone = {at + step for at in starts if earliest[tuple(words[at : at + length])] < doc_id for step in range(length)}
-        results.append((doc_id, len(words), len(gone), [word for at, word in enumerate(words) if at not in gone]))
+        gone = {
+            at + step
+            for at in starts if earliest[tuple(words[at : at + length])] < doc_id
+            for step in range(length)
+        }
+        results.append(
+            (
+                doc_id,
+                len(words),
+                len(gone),
+                [word for at, word in enumerate(words) if at not in gone],
+            )
+        )
     return results
 
 
@@ -28,8 +47,12 @@ def corpus() -> list[tuple]:
     rng, common = random.Random(0), prose(7, 40)
     quoting = [(n, f"{prose(n, n % 9)} {common}\t{prose(n + 1, n % 20)}") for n in range(100, 160)]
     two_letters = [(n, " ".join(rng.choices("ab", k=150))) for n in range(200, 230)]
-    edges = [(1, prose(1, 13)), (2, prose(1, 13).replace(" ", "\n ")), (3, prose(1, 12)), (None, common)]
-    return quoting + two_letters + edges + [(950, prose(907)), (951, "echo " * 20), (907, common), *odd_texts()]
+    edges = [
+        (1, prose(1, 13)), (2, prose(1, 13).replace(" ", "\n ")), (3, prose(1, 12)), (None, common)
+    ]
+    return quoting + two_letters + edges + [
+        (950, prose(907)), (951, "echo " * 20), (907, common), *odd_texts()
+    ]
 
 
 def test_wavelet_rank():
@@ -41,19 +64,31 @@ def test_wavelet_rank():
 
 def test_matching_statistics():
     rng = np.random.default_rng(1)
-    passages, query = [rng.integers(0, 3, 25) for _ in range(8)], rng.choice(5, 200, p=[0.31] * 3 + [0.035] * 2)
+    passages, query = [
+        rng.integers(0, 3, 25) for _ in range(8)
+    ], rng.choice(5, 200, p=[0.31] * 3 + [0.035] * 2)
     index = FMIndex(np.concatenate(passages), np.full(8, 25), np.arange(8), 6)
     ends, before = np.arange(6, 201), rng.integers(0, 9, 195)
-    for end, limit, length, owner in zip(ends, before, *index.matching_statistics(query, ends, before)):
+    for end, limit, length, owner in zip(
+        ends, before, *index.matching_statistics(query, ends, before)
+    ):
         holders = [
-            [no for no in range(limit) if bytes(query[end - n : end].tolist()) in bytes(passages[no].tolist())]
+            [
+                no
+                for no in range(limit) if bytes(
+                    query[end - n : end].tolist()
+                ) in bytes(passages[no].tolist())
+            ]
             for n in range(1, 7)
         ]
         assert length == sum(map(bool, holders))
         assert not length or owner == holders[length - 1][0]
 
 
-@pytest.mark.parametrize("length, options", [(13, {}), (13, {"shard_words": 200, "hot_documents": 3}), (4, {"hot_documents": 10})])
+@pytest.mark.parametrize(
+    "length, options",
+    [(13, {}), (13, {"shard_words": 200, "hot_documents": 3}), (4, {"hot_documents": 10})],
+)
 def test_matches_plain_python(spark, length, options):
     with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 17}):
         rows = remove_repeated_passages(documents(spark, corpus()), length, **options).collect()
