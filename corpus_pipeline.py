@@ -43,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's `size`, `shard` and `slot`. Null texts have size 1, and repeats get a slot each."""
+    """Add `size`, `shard` and `slot`. Null texts have size 1, and repeats get a slot each."""
     return shard_documents(docs, SHARD_DIMENSIONS, SHARDS)
 
 
