@@ -75,7 +75,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--by-header", action="store_true", help="read columns by their names")
     index.add_argument("--whole-documents", action="store_true", help="keep undeclared fields")
     for name, default in (("--index", "parquet"), ("--debug", "json")):
-        index.add_argument(name, nargs="+", default=[default], help="a format, then key=value options")
+        index.add_argument(
+            name, nargs="+", default=[default], help="a format, then key=value options"
+        )
     for command in (index, watch):
         command.add_argument("folder", help="where the job keeps its checkpoint and tables")
         command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

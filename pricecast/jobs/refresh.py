@@ -70,7 +70,9 @@ class ModelRefresh:
             .otherwise("kept")
         )
         counts = action.alias("action"), "changed_minutes", "train_rows"
-        return changes.join(scored, "symbol").select("symbol", *counts, "time", "price", "prediction")
+        return changes.join(scored, "symbol").select(
+            "symbol", *counts, "time", "price", "prediction"
+        )
 
     def _prices(self) -> DataFrame:
         return self.archive.candles.read().select("symbol", "time", mid_price().alias("price"))

@@ -23,7 +23,9 @@ def forecast_trades(log: DataFrame, actuals: DataFrame) -> DataFrame:
     runs = log.where(F.isnotnull("prediction")).groupBy("run_id", "symbol", "model_name", back)
     runs = runs.agg(furthest.alias("last")).select("*", "last.*").drop("last")
     actuals = materialize(actuals)
-    prices = actuals.select("symbol", (-F.col("time")).alias("back"), F.col("actual").alias("quote"))
+    prices = actuals.select(
+        "symbol", (-F.col("time")).alias("back"), F.col("actual").alias("quote")
+    )
     rows = materialize(runs.unionByName(prices, allowMissingColumns=True))
     quote = F.when(F.isnull("run_id"), F.struct("back", "quote"))
     entered = with_earlier_max(rows, _BACKWARDS, "next", quote)

@@ -127,7 +127,9 @@ class LiveFeatures(StreamJob):
         if not exists(spark, backlog):
             shares = [no / batches for no in range(1, batches)]
             borders = candles.approxQuantile("candle_id", shares, 0.1 / batches)
-            passed = F.filter(F.lit(borders).cast("array<double>"), lambda b: b < F.col("candle_id"))
+            passed = F.filter(
+                F.lit(borders).cast("array<double>"), lambda b: b < F.col("candle_id")
+            )
             ranged = candles.withColumn("range", F.size(passed)).hint("rebalance", "range")
             staged = f"{backlog}-{uuid.uuid4().hex}"
             ranged.write.partitionBy("range").parquet(staged)
@@ -198,7 +200,9 @@ class OnlineForecaster(StreamJob):
         self.horizon = horizon
         self.growth = growth
         self.bucket = F.pmod(F.xxhash64("symbol"), F.lit(buckets))
-        self.history = Table(spark, f"{self.folder}/history", f"{PRICES}, bucket bigint", ["bucket"])
+        self.history = Table(
+            spark, f"{self.folder}/history", f"{PRICES}, bucket bigint", ["bucket"]
+        )
         self.models = ModelStore(spark, self.folder, ["symbol"])
         self.progress = KeyedTable(
             spark,

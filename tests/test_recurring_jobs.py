@@ -25,7 +25,9 @@ def line(minute: int, price: object) -> str:
 
 
 def landing(spark, files: dict[str, list[str]]):
-    rows = [(name, name, no, text) for name, texts in files.items() for no, text in enumerate(texts, 1)]
+    rows = [
+        (name, name, no, text) for name, texts in files.items() for no, text in enumerate(texts, 1)
+    ]
     return frame(spark, CANDLE_LINES, [(line_id, *row) for line_id, row in enumerate(rows, 1)])
 
 
@@ -33,7 +35,9 @@ def test_the_quarantine_keeps_the_bad_lines_of_every_landing(spark, tmp_path):
     store = CandleStore(spark, str(tmp_path))
     for name in ("first", "second"):
         store.merge(landing(spark, {name: [f"broken {name}"]}))
-    assert_rows(store.quarantine.read().select("line_text"), [("broken first",), ("broken second",)])
+    assert_rows(
+        store.quarantine.read().select("line_text"), [("broken first",), ("broken second",)]
+    )
 
 
 def test_a_refresh_trains_only_what_changed_and_recovers_from_a_stop(spark, tmp_path, monkeypatch):
@@ -46,15 +50,24 @@ def test_a_refresh_trains_only_what_changed_and_recovers_from_a_stop(spark, tmp_
     trained, train = [], refresh.train
     monkeypatch.setattr(refresh, "train", spied)
     symbols = ("same", "changed", "emptied")
-    candles = [(no, name, instant(0), None, 5.0, 5.0, *[None] * 11) for no, name in enumerate(symbols)]
+    candles = [
+        (no, name, instant(0), None, 5.0, 5.0, *[None] * 11) for no, name in enumerate(symbols)
+    ]
     job = refresh.ModelRefresh(spark, str(tmp_path))
     job.rebuild(frame(spark, CANDLES, candles))
-    files = {"same": [line(0, 5)], "changed": [line(0, 7)], "emptied": [line(0, "")], "new": [line(1, 3)]}
+    files = {
+        "same": [line(0, 5)], "changed": [line(0, 7)], "emptied": [line(0, "")], "new": [line(1, 3)]
+    }
     with pytest.raises(OSError):
         job.refresh(landing(spark, files))
-    report = job.refresh(landing(spark, files | {"changed": [line(0, 7), line(1, "")], "late": [line(2, 4)]}))
+    report = job.refresh(
+        landing(spark, files | {"changed": [line(0, 7), line(1, "")], "late": [line(2, 4)]})
+    )
     expected = [("same", "kept", 0, 1, 0, 5.0, 5.0), ("changed", "retrained", 1, 1, 0, 7.0, 7.0)]
-    assert_rows(report, [*expected, ("new", "kept", 0, 1, 60, 3.0, 3.0), ("late", "new", 1, 1, 120, 4.0, 4.0)])
+    assert_rows(
+        report,
+        [*expected, ("new", "kept", 0, 1, 60, 3.0, 3.0), ("late", "new", 1, 1, 120, 4.0, 4.0)],
+    )
     job.refresh(landing(spark, files))
     assert trained == [set(symbols), {"changed", "new"}, {"changed", "new", "late"}]
     assert job.models.nodes().where("symbol = 'emptied'").isEmpty()
@@ -67,32 +80,62 @@ def test_any_layout_gives_the_same_forecast(spark, tmp_path):
         (tmp_path / "in" / name).mkdir(parents=True)
         text = "\n".join(",".join(fields[at] for at in places) for fields in standard)
         (tmp_path / "in" / name / "candles.csv").write_text(text.upper())
-    main(["extend", str(tmp_path / "in"), "--by-header", "--stride", "120", "--output", str(tmp_path / "out")])
+    main(
+        [
+            "extend",
+            str(tmp_path / "in"),
+            "--by-header",
+            "--stride",
+            "120",
+            "--output",
+            str(tmp_path / "out"),
+        ]
+    )
     extended = spark.read.parquet(str(tmp_path / "out")).where("step > 0")
     steps = extended.groupBy("time", "price").count().select("time", "count")
     assert_rows(steps, [(240, 3), (360, 3), (480, 3), (600, 3)])
 
 
 def test_rejected_files_have_a_reason(spark):
-    files = {"a": [" ", "open_time,high_price,HIGH_PRICE"], "b": [""], "c": ["low_price, open_time ,high_price"]}
-    expected = [("a", "high_price is repeated, low_price is missing"), ("b", "there is no header"), ("c", None)]
+    files = {
+        "a": [" ", "open_time,high_price,HIGH_PRICE"],
+        "b": [""],
+        "c": ["low_price, open_time ,high_price"],
+    }
+    expected = [
+        ("a", "high_price is repeated, low_price is missing"),
+        ("b", "there is no header"),
+        ("c", None),
+    ]
     assert_rows(file_layouts(landing(spark, files)).select("file_name", "problem"), expected)
 
 
 def test_whole_documents(spark):
     wrapped = json.dumps({"price": " 2.5 ", "a": None, "b": 2, "b ": ["~x]"]})
     cases = [
-        ('{"a": 1, "a": {"k": "~\\"é"}, "time": "7", "price": "x"}', {"a": {"k": '~"é'}, "time": "7", "price": None}),
-        (json.dumps({"a": 1, "b": None, "message": wrapped}), {"a": 1, "b": 2, "b ": ["~x]"], "message": wrapped, "price": 2.5}),
+        (
+            '{"a": 1, "a": {"k": "~\\"é"}, "time": "7", "price": "x"}',
+            {"a": {"k": '~"é'}, "time": "7", "price": None},
+        ),
+        (
+            json.dumps({"a": 1, "b": None, "message": wrapped}),
+            {"a": 1, "b": 2, "b ": ["~x]"], "message": wrapped, "price": 2.5},
+        ),
         ("{}", {}),
         ("{'a': 1}", {"message": "{'a': 1}"}),
         (None, {"message": None}),
     ]
-    records = frame(spark, "no int, msg_value binary", [(no, text and text.encode()) for no, (text, _) in enumerate(cases)])
+    records = frame(
+        spark,
+        "no int, msg_value binary",
+        [(no, text and text.encode()) for no, (text, _) in enumerate(cases)],
+    )
     for row in whole_documents(records).collect():
         expected = cases[row.no][1]
         assert json.loads(row.document) == expected
-        assert (row.malformed, row.field_count, row.price) == (row.no > 2, len(expected), expected.get("price"))
+        assert (row.malformed, row.field_count, row.price) == (
+            row.no > 2, len(expected), expected.get("price")
+        )
 
 
 def test_a_consumer_starts_before_its_producer_and_prints_its_debug_output(spark, tmp_path, capsys):

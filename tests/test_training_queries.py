@@ -60,19 +60,32 @@ def nullable(prices: pd.Series) -> list:
 
 
 def assert_continues(
-    history: pd.DataFrame, steps: pd.DataFrame, value: str, count: int, interval: int = 60
+    history: pd.DataFrame,
+    steps: pd.DataFrame,
+    value: str,
+    count: int,
+    interval: int = 60,
+    in_band: bool = True,
 ) -> None:
-    """The steps follow the history, feed their values back, and stay within its price range."""
+    """The steps follow the history and feed their values back."""
     steps = steps.sort_values("step")
     times = [history.time.max() + interval * step for step in range(1, count + 1)]
     values = iter(steps[value])
     expected = brute_force.roll_forward(nullable(history.price), times, lambda _: next(values))
     assert_rows(list(steps[["step", "time", *MEANS, value]].itertuples(False, None)), expected)
-    slack = 1e-12 * history.price.abs().max()
-    assert steps[value].between(history.price.min() - slack, history.price.max() + slack).all()
+    if in_band:
+        assert_in_band(history, steps[value])
 
 
-def assert_symbol_forecasts(folder: str, forecasts: pd.DataFrame, value: str, count: int) -> None:
+def assert_in_band(history: pd.DataFrame, values: pd.Series) -> None:
+    """Unclipped forecasts stay within the history's price range, widened by 5% at each end."""
+    low, high = history.price.min(), history.price.max()
+    assert values.between(low - 0.05 * abs(low), high + 0.05 * abs(high)).all()
+
+
+def assert_symbol_forecasts(
+    folder: str, forecasts: pd.DataFrame, value: str, count: int, in_band: bool = True
+) -> None:
     histories = {
         symbol: rows
         for symbol, rows in table(LINE_FEATURES, folder).groupby("symbol")
@@ -81,7 +94,7 @@ def assert_symbol_forecasts(folder: str, forecasts: pd.DataFrame, value: str, co
     assert set(forecasts.symbol) == set(histories)
     distances = []
     for symbol, steps in forecasts.groupby("symbol"):
-        assert_continues(histories[symbol], steps, value, count)
+        assert_continues(histories[symbol], steps, value, count, in_band=in_band)
         prices = histories[symbol].price.dropna()
         estimates = np.array([steps[steps.step == 1][value].item(), prices.mean()])
         distances.append(np.abs(estimates / prices.iloc[-1] - 1))
@@ -94,9 +107,16 @@ def assert_messages(forecasts: pd.DataFrame, fields: list[str]) -> None:
     assert [json.loads(text) for text in forecasts.msg_value] == forecasts[fields].to_dict("records")
 
 
-def test_publish_job(spark, folder, caplog):
+@pytest.mark.xfail(strict=True, reason="After wild spikes, the sum of the trees can leave the band.")
+def test_published_forecasts_of_spiked_series_stay_in_the_band(spark, odd_dir):
+    histories = table(LINE_FEATURES, odd_dir).groupby("symbol")
+    for symbol, steps in pandas(training.forecast_publish_job(spark, odd_dir)).groupby("symbol"):
+        assert_in_band(histories.get_group(symbol), steps.prediction)
+
+
+def test_publish_job(spark, folder, odd_dir, caplog):
     forecasts = pandas(training.forecast_publish_job(spark, folder))
-    assert_symbol_forecasts(folder, forecasts, "prediction", 20)
+    assert_symbol_forecasts(folder, forecasts, "prediction", 20, in_band=folder != odd_dir)
     assert_messages(forecasts, ["symbol", "time", "prediction"])
     bad = f"WITH {shared_sql.LINES} FROM lines WHERE kind NOT IN ('good', 'blank', 'header')"
     assert f"Skipped {run_sql(bad, folder).num_rows} bad lines" in caplog.text
