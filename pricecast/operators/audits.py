@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.numbers import mid_price
 from pricecast.functions.times import CANDLE_MICROS, MINUTE, minute_start
-from pricecast.operators.candles import MINUTE_KEY, latest_per_minute, minute_candles
+from pricecast.operators.candles import MINUTE_KEY, latest_per_minute, minute_candles, opened_within
 from pricecast.operators.features import MINUTE_SERIES
 from pricecast.operators.means import with_trailing_means
 from pricecast.operators.series import ROW_NO, Series, with_previous
@@ -74,7 +74,9 @@ def reconcile_with_trades(candles: DataFrame, trades: DataFrame) -> DataFrame:
         F.col("low_price").alias("trade_low"),
         F.col("high_price").alias("trade_high"),
     )
-    archived = latest_per_minute(candles, columns=["low_price", "high_price"])
+    minute = minute_start("trade_time")
+    recent = opened_within(candles, trades, minute, minute + (MINUTE - 1))
+    archived = latest_per_minute(recent, columns=["low_price", "high_price"])
     low, high = F.col("low_price"), F.col("high_price")
     status = (
         F.when(F.col("candle_id").isNull(), "no_candle")

@@ -32,6 +32,9 @@ PERIODS = {"hour": HOUR, "day": DAY}
 # A pause in trading is filled in pieces of this many seconds, which can go to different tasks.
 FILL_SPAN = 30 * DAY
 
+# The epoch seconds of the years 1 to 9999. A bound beyond them prunes nothing and could overflow.
+_CALENDAR_SECONDS = range(-62_135_596_800, 253_402_300_800)
+
 
 def valid_trades(trades: DataFrame) -> DataFrame:
     """The trades with a positive price and a positive quantity."""
@@ -216,6 +219,25 @@ def latest_prices(prices: DataFrame, series: Series) -> DataFrame:
     )
 
 
+def opened_within(
+    candles: DataFrame, needs: DataFrame, first: Column | None, last: Column
+) -> DataFrame:
+    """The candles that open from the least `first` to the greatest `last` epoch second of `needs`.
+
+    The bounds are constants, so the scan skips the years of an archive that nothing asks for.
+    Without `first`, all earlier candles stay. If `needs` has no time, no candle stays.
+    """
+    start = F.lit(None) if first is None else F.min(first)
+    start, end = needs.agg(start.alias("start"), F.max(last).alias("end")).first()
+    if end is None:
+        return candles.limit(0)
+    if start is not None and start in _CALENDAR_SECONDS:
+        candles = candles.where(F.col("open_time") >= F.timestamp_seconds(F.lit(start)))
+    if end in _CALENDAR_SECONDS:
+        candles = candles.where(F.col("open_time") < F.timestamp_seconds(F.lit(end + 1)))
+    return candles
+
+
 def actual_prices(candles: DataFrame) -> DataFrame:
     """One `actual` price per symbol and second: that of the last delivery that has a price."""
     return (

@@ -1,39 +1,41 @@
 """How good the logged and published forecasts turned out to be."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricecast.functions.times import epoch_seconds
 from pricecast.operators import accuracy, trading
-from pricecast.operators.candles import actual_prices
+from pricecast.operators.candles import actual_prices, opened_within
 from pricecast.operators.messages import decode
 from pricecast.sources.datasets import read_table, stream_table, topic_log
-from pricecast.sources.scratch import new_folder
+from pricecast.sources.scratch import materialize, new_folder
 from pricecast.sources.topics import PREDICTION_TOPIC
 from pricecast.streaming.predictions import PredictionErrors
 
 
 def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of logged forecasts against the prices that followed, per symbol and model."""
-    return accuracy.error_by_symbol(_log(spark, data_dir), _actuals(spark, data_dir))
+    return accuracy.error_by_symbol(*_log_and_actuals(spark, data_dir, F.col("target_time")))
 
 
 def forecast_error_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """How error grows along the horizon, and whether models beat repeating the last price."""
-    return accuracy.error_by_step(_log(spark, data_dir), _actuals(spark, data_dir))
+    return accuracy.error_by_step(*_log_and_actuals(spark, data_dir, since=None))
 
 
 def forecast_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst-case relative error for each model and step."""
-    return accuracy.error_quantiles(_log(spark, data_dir), _actuals(spark, data_dir))
+    return accuracy.error_quantiles(*_log_and_actuals(spark, data_dir, F.col("target_time")))
 
 
 def forecast_direction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each model and step calls the direction of the move, beside how often it rose."""
-    return accuracy.direction_by_step(_log(spark, data_dir), _actuals(spark, data_dir))
+    return accuracy.direction_by_step(*_log_and_actuals(spark, data_dir, since=None))
 
 
 def forecast_trading_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's daily return, running total and drawdown, had every run been traded on."""
-    trades = trading.forecast_trades(_log(spark, data_dir), _actuals(spark, data_dir))
+    trades = trading.forecast_trades(*_log_and_actuals(spark, data_dir, epoch_seconds("issued_at")))
     return trading.daily_returns(trades)
 
 
@@ -50,7 +52,10 @@ def forecast_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the predictions that really reached the topic, per symbol and day."""
     documents = decode(topic_log(data_dir).read(spark, PREDICTION_TOPIC))
-    return accuracy.published_error(documents, _actuals(spark, data_dir))
+    sent = materialize(documents.select("symbol", "time", "prediction").dropna())
+    time = F.col("time")
+    candles = opened_within(read_table(spark, data_dir, "candles"), sent, time, time)
+    return accuracy.published_error(sent, actual_prices(candles))
 
 
 def forecast_error_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +69,10 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "past_forecasts")
 
 
-def _actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return actual_prices(read_table(spark, data_dir, "candles"))
+def _log_and_actuals(
+    spark: SparkSession, data_dir: str, since: Column | None
+) -> tuple[DataFrame, DataFrame]:
+    """The log and the prices that it needs. A last known price may be of any age: `since` None."""
+    log, until = _log(spark, data_dir), F.greatest("anchor_time", "target_time")
+    candles = opened_within(read_table(spark, data_dir, "candles"), log, since, until)
+    return log, actual_prices(candles)
