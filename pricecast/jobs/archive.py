@@ -29,17 +29,6 @@ from pricecast.sources.scratch import materialize
 from pricecast.sources.tables import KeyedTable, Table
 
 
-def load_candles(lines: DataFrame, folder: str) -> DataFrame:
-    """Load CSV lines into the table `candles`, and the bad ones into `quarantine`."""
-    spark = lines.sparkSession
-    schema = StructType([*StructType.fromDDL("line_id bigint, symbol string"), *CANDLE_CSV])
-    candles = Table(spark, f"{folder}/candles", schema)
-    parsed = _parse_once(lines)
-    Table(spark, f"{folder}/quarantine", QUARANTINE).replace(bad_lines(parsed))
-    candles.replace(good_candles(parsed))
-    return candles.read()
-
-
 def export_candles(trades: DataFrame, folder: str) -> DataFrame:
     """Write an unbroken minute series per symbol as CSV files, and read them back."""
     minutes = candle_ops.minute_candles(trades)
@@ -63,6 +52,32 @@ def store_training_set(candles: DataFrame, path: str, files: int) -> DataFrame:
     return _stored(rows.select("candle_id", "symbol", "features", "price"), path)
 
 
+class CandleLoad:
+    """CSV lines as typed candles and a quarantine: the partitions of one table, by kind of line.
+
+    Lines are parsed once and written once, and both outputs change in the same commit.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = StructType([*StructType.fromDDL(QUARANTINE), *CANDLE_CSV])
+        self._lines = Table(spark, path, schema, partition_by=["kind"])
+
+    def replace(self, lines: DataFrame) -> DataFrame:
+        """Load `lines` in place of the earlier ones, and return the `candles`."""
+        parsed, good = parse_lines(lines), F.col("kind") == "good"
+        only_if_bad = {name: F.when(is_bad(), F.col(name)) for name in ("file_name", "line_text")}
+        self._lines.replace(parsed.where(good | is_bad()).withColumns(only_if_bad))
+        return self.candles()
+
+    def candles(self) -> DataFrame:
+        """The good lines, typed."""
+        return good_candles(self._lines.read())
+
+    def quarantine(self) -> DataFrame:
+        """The bad lines, with their file, number, text and kind."""
+        return bad_lines(self._lines.read())
+
+
 class CandleStore:
     """One candle per symbol and minute, into which landed files are merged."""
 

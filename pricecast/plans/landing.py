@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.functions.numbers import mid_price
 from pricecast.functions.times import epoch_seconds
-from pricecast.jobs.archive import CandleStore, load_candles
+from pricecast.jobs.archive import CandleLoad, CandleStore
 from pricecast.sources import candle_csv
 from pricecast.sources.datasets import landed_lines, read_table
 from pricecast.sources.headered_csv import candles_by_header
@@ -14,7 +14,7 @@ from pricecast.streaming.candles import LandedCandles
 
 def candle_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines as a typed table. Those that do not fit the schema are quarantined."""
-    return load_candles(landed_lines(spark, data_dir), new_folder(spark, "load"))
+    return CandleLoad(spark, new_folder(spark, "load")).replace(landed_lines(spark, data_dir))
 
 
 def candle_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,10 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from pricecast.jobs.archive import export_candles, load_candles
+from pricecast.jobs.archive import CandleLoad, export_candles
 from pricecast.schemas import CANDLE_CSV, CANDLE_FIELDS, CANDLE_LINES, TRADES
 from pricecast.sources import candle_csv
 from pricecast.sources.datasets import read_table
-from pricecast.sources.tables import Table
 from tests.odd_data import GOOD_LINE, LINES_BY_KIND, instant
 from tests.support import assert_rows, assert_same_table, frame, spark_settings
 
@@ -35,10 +34,13 @@ def test_load_accounts_for_every_line_and_can_be_rerun(spark, tmp_path):
         for no, (text, kind) in enumerate(LABELLED)
         if kind in candle_csv.BAD_KINDS
     ]
-    for _ in range(2):
-        loaded = load_candles(labelled_lines(spark), str(tmp_path))
-        assert loaded.count() == len(LINES_BY_KIND["good"])
-        assert_rows(Table(spark, f"{tmp_path}/quarantine", candle_csv.QUARANTINE).read(), bad)
+    load = CandleLoad(spark, str(tmp_path))
+    for writes in (1, 2):
+        assert load.replace(labelled_lines(spark)).count() == len(LINES_BY_KIND["good"])
+        assert_rows(load.quarantine(), bad)
+        assert len(list(tmp_path.glob("version=*/write=*"))) == writes
+    assert load.replace(labelled_lines(spark).limit(0)).isEmpty()
+    assert load.quarantine().isEmpty()
 
 
 def test_trusted_files_are_read_with_the_declared_or_an_inferred_schema(spark, tmp_path):
