@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pricecast.llm.rows import identity, spare_name
 from pricecast.llm.words import whole_text
+from pricecast.sources.scratch import materialize
 
 # The dictionary is broadcast, so its size is limited.
 MAX_DICTIONARY_WORDS = 1_000_000
@@ -51,7 +52,8 @@ def corpus_dictionary(docs: DataFrame, size: int = 20_000) -> frozenset[str]:
     found = docs.select(F.explode(runs).alias("word")).where(F.length("word") <= _LONGEST_WORD)
     counts = found.groupBy(F.lower("word").alias("word")).count()
     frequent = counts.orderBy(F.desc("count"), "word").limit(min(size, MAX_DICTIONARY_WORDS))
-    return frozenset(row["word"] for row in frequent.collect())
+    # Collected directly, every partition would send its own most frequent words.
+    return frozenset(row["word"] for row in materialize(frequent.select("word")).collect())
 
 
 def secret_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -93,23 +95,17 @@ def train_secret_model(
         raise ValueError(f"The dictionary may have {MAX_DICTIONARY_WORDS} words at most.")
     columns = ["value", "before", "after", "path", "is_secret"]
     reviewed = findings.where(F.col("is_secret").isNotNull()).select(columns).distinct()
-    sample = reviewed.orderBy(F.xxhash64(F.lit(seed), *columns), *columns).limit(max_findings)
-    sample = sample.select(
-        _features(
-            sample, dictionary
-        ).alias("features"), F.col("is_secret").cast("double").alias("label")
-    )
-    sample = sample.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}}).cache()
-    try:
-        if not sample.count():
-            blank = findings.sparkSession.range(1).select(
-                *(F.lit("").alias(name) for name in columns)
-            )
-            return train_secret_model(blank.withColumn("is_secret", F.lit(True)), dictionary)
-        learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)
-        return SecretModel(learner.fit(sample), dictionary)
-    finally:
-        sample.unpersist()
+    drawn = reviewed.orderBy(F.xxhash64(F.lit(seed), *columns), *columns).limit(max_findings)
+    # Unless the sample is stored, Spark measures all findings first and applies the limit after.
+    sample = materialize(drawn)
+    if sample.isEmpty():
+        blank = [F.lit(True if name == "is_secret" else "").alias(name) for name in columns]
+        sample = findings.sparkSession.range(1).select(blank)
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    label = F.col("is_secret").cast("double").alias("label", metadata=two_classes)
+    measured = materialize(sample.select(_features(sample, dictionary).alias("features"), label))
+    learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)
+    return SecretModel(learner.fit(measured), dictionary)
 
 
 def judge_candidates(

@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+from unittest.mock import patch
 
 import pytest
 
+from pricecast.llm import secret_scan
 from pricecast.llm.secret_scan import (
     corpus_dictionary,
     redact_secrets,
@@ -74,6 +76,19 @@ def test_redaction_of_odd_rows(spark, model):
     assert_clashes_kept(clean)
 
 
+def test_only_the_sample_of_the_findings_is_measured(spark):
+    findings = frame(spark, FINDINGS, [finding(n) for n in range(400)])
+    measured = spark.sparkContext.accumulator(0)
+
+    def counting(*arguments) -> list[float]:
+        measured.add(1)
+        return [0.0]
+
+    with patch.object(secret_scan, "candidate_features", counting):
+        train_secret_model(findings, [], max_findings=50, n_trees=1)
+    assert measured.value == 50
+
+
 def test_empty_tables(spark, model):
     assert scan_secrets(documents(spark, []), model).collect() == []
     untrained = train_secret_model(frame(spark, FINDINGS, []), [])
