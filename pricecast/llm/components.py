@@ -39,6 +39,5 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     names = names.select(F.col("node").alias(column), F.col("label").alias("new"))
-    return rows.join(names, column, "left").withColumn(
-        column, F.coalesce("new", column)
-    ).drop("new")
+    named = rows.join(names, column, "left")
+    return named.withColumn(column, F.coalesce("new", column)).drop("new")

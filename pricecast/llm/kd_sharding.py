@@ -163,9 +163,8 @@ def _weighted_cuts(points: DataFrame, searches: dict[int, _Search], n_nodes: int
         ranges = [searches.get(node, closed) for node in range(n_nodes)]
         low = _lookup([search.low for search in ranges], F.col("node"))
         high = _lookup([search.high for search in ranges], F.col("node"))
-        bin_no = F.call_function(
-            "div", key - low, F.call_function("div", high - low, F.lit(bins)) + 1
-        )
+        bin_width = F.call_function("div", high - low, F.lit(bins)) + 1
+        bin_no = F.call_function("div", key - low, bin_width)
         counted = points.where(key.between(low, high)).groupBy("node", bin_no.alias("bin"))
         histograms = defaultdict(list)
         for node, _, *entry in counted.agg(F.min(key), F.max(key), F.sum("size")).collect():

@@ -43,15 +43,13 @@ def license_matches(
     )
 
     passages = _with_bigrams(_passages(docs))
-    pairs = passages.join(F.broadcast(by_size), "size").join(
-        F.broadcast(known.drop("size")), "template"
-    )
+    candidates = passages.join(F.broadcast(by_size), "size")
+    pairs = candidates.join(F.broadcast(known.drop("size")), "template")
     common = F.size(F.array_intersect("bigrams", "expected"))
     scored = pairs.withColumn("dice", 2 * common / (F.col("size") + F.size("expected")))
     best = F.min(F.struct(-F.col("dice"), "license", "dice")).alias("best")
-    matches = scored.where(F.col("dice") >= threshold).groupBy(
-        "identity", "unit", "number"
-    ).agg(best)
+    close = scored.where(F.col("dice") >= threshold)
+    matches = close.groupBy("identity", "unit", "number").agg(best)
     return matches.select("identity", "unit", "number", "best.license", "best.dice")
 
 
@@ -68,9 +66,8 @@ def scan_licenses(docs: DataFrame, **options) -> DataFrame:
         F.array_sort(F.collect_set("license")).alias("licenses"),
         F.count("*").alias("n_matches"),
     )
-    return docs.select(identity().alias("identity")).join(
-        materialize(found), "identity", "left"
-    ).select(
+    every_row = docs.select(identity().alias("identity"))
+    return every_row.join(materialize(found), "identity", "left").select(
         "identity.doc_id",
         "best.license",
         "best.dice",
@@ -115,11 +112,8 @@ def _with_bigrams(passages: DataFrame) -> DataFrame:
     # A generator is a border that the optimizer copies no expression across, so each runs once.
     rows = passages.withColumn("words", _once(tokens)).drop("text")
     count = F.greatest(F.size("words") - 1, F.lit(0))
-    pairs = F.zip_with(
-        F.slice(
-            "words", 1, count
-        ), F.slice("words", 2, count), lambda a, b: F.concat(a, F.lit(" "), b)
-    )
+    firsts, seconds = F.slice("words", 1, count), F.slice("words", 2, count)
+    pairs = F.zip_with(firsts, seconds, lambda a, b: F.concat(a, F.lit(" "), b))
     rows = rows.withColumn("bigrams", _once(F.array_distinct(pairs))).drop("words")
     return rows.withColumn("size", F.size("bigrams").cast("long"))
 

@@ -70,9 +70,8 @@ def train_line_quality(
     drawn = drawn.where(F.col("n_lines") <= max_lines)
     first = drawn.select("draw", "n_lines").orderBy("draw").limit(max_documents)
     within = F.sum("n_lines").over(Window.orderBy("draw")) <= max_lines
-    last_draw = first.select(
-        F.when(within, F.col("draw")).alias("draw")
-    ).agg(F.max("draw")).first()[0]
+    fitting = first.select(F.when(within, F.col("draw")).alias("draw"))
+    last_draw = fitting.agg(F.max("draw")).first()[0]
     sample = drawn.where(F.col("draw") <= F.lit(last_draw)).select("draw", "good", "text")
     described = sample.mapInArrow(_describe, "draw long, good boolean, lines array<float>")
     sample = described.orderBy("draw", "good").limit(max_documents).toArrow()
@@ -158,9 +157,8 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
         1 / np.sqrt(np.diff(words.first_words)[text]),
         kind_counts / sizes[:, None],
     ]
-    return np.bincount(
-        text, minlength=len(texts)
-    ), sizes.astype(np.float64), np.column_stack(features)
+    lines_per_text = np.bincount(text, minlength=len(texts))
+    return lines_per_text, sizes.astype(np.float64), np.column_stack(features)
 
 
 def _in_context(features: np.ndarray, chains: Chains) -> np.ndarray:

@@ -200,9 +200,8 @@ def _candidates(text: str):
             united.append([start, end])
     for start, end in united:
         before = text[max(start - _CONTEXT_CHARS, 0) : start].rpartition("\n")[2]
-        yield start, end, text[start:end], before, text[
-            end : end + _CONTEXT_CHARS
-        ].partition("\n")[0]
+        after = text[end : end + _CONTEXT_CHARS].partition("\n")[0]
+        yield start, end, text[start:end], before, after
 
 
 def _features(rows: DataFrame, dictionary: frozenset[str]) -> Column:
@@ -219,7 +218,12 @@ def _features(rows: DataFrame, dictionary: frozenset[str]) -> Column:
 
 
 def _kind(character: str) -> int:
-    return 0 if character.islower() else 1 if character.isupper() else 2 if character.isdigit() else 3
+    """0 for a lower-case letter, 1 for a capital, 2 for a digit and 3 for anything else."""
+    if character.islower():
+        return 0
+    if character.isupper():
+        return 1
+    return 2 if character.isdigit() else 3
 
 
 def _plain_words(text: str) -> list[str]:
@@ -235,9 +239,8 @@ def _dictionary_coverage(value: str, dictionary: frozenset[str]) -> float:
     """The share of the characters that lie inside some dictionary word."""
     covered = reach = 0
     for start in range(len(value)):
-        for end in range(
-            min(start + _LONGEST_WORD, len(value)), max(start + _SHORTEST_WORD - 1, reach), -1
-        ):
+        furthest = min(start + _LONGEST_WORD, len(value))
+        for end in range(furthest, max(start + _SHORTEST_WORD - 1, reach), -1):
             if value[start:end] in dictionary:
                 covered, reach = covered + end - max(start, reach), end
                 break

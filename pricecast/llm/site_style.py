@@ -55,17 +55,16 @@ def style_tree(pages: DataFrame) -> DataFrame:
     upward = nodes.withColumns({"own": own, "entropy": entropy})
     upward = upward.select(F.explode("path").alias("branch"), "node", "own", "blocks", "entropy")
     content = F.coalesce(1 - F.try_divide(F.sum("entropy"), F.sum("blocks")), F.lit(0.0))
-    branches = upward.groupBy("branch").agg(
-        F.max(
-            F.when(F.col("node") == F.col("branch"), F.col("own"))
-        ).alias("own"), content.alias("content")
-    )
+    of_top = F.max(F.when(F.col("node") == F.col("branch"), F.col("own")))
+    branches = upward.groupBy("branch").agg(of_top.alias("own"), content.alias("content"))
     weight = F.pow(F.lit(ATTENUATION), "own.styles")
     importance = (1 - weight) * F.col("own.presentation") + weight * F.col("content")
     return branches.select(
-        F.col("branch").alias("node"), "own.pages", "own.presentation", "content", importance.alias(
-            "importance"
-        )
+        F.col("branch").alias("node"),
+        "own.pages",
+        "own.presentation",
+        "content",
+        importance.alias("importance"),
     )
 
 
@@ -94,12 +93,9 @@ def extract_main_text(
     else:
         # Too many to broadcast: each page fetches its own, so that a large host is no hot key.
         common, page = frozenset(), F.xxhash64(_site(), _html())
-        nodes = pages.select(
-            page.alias(key), F.explode(_node_lister()(_site(), _html())).alias("node")
-        )
-        found = nodes.join(noisy, "node", "semi").groupBy(key).agg(
-            F.collect_set("node").alias(own_noise)
-        )
+        node = F.explode(_node_lister()(_site(), _html())).alias("node")
+        nodes = pages.select(page.alias(key), node).join(noisy, "node", "semi")
+        found = nodes.groupBy(key).agg(F.collect_set("node").alias(own_noise))
         pages = pages.join(materialize(found), page == F.col(key), "left").drop(key)
     shared = spark.sparkContext.broadcast(common)
 

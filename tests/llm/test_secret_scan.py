@@ -41,9 +41,8 @@ def finding(n: int) -> tuple:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [finding(n) for n in range(400)] + [
-        (None, None, None, None, False), ("x", "", "", "", None)
-    ]
+    odd_rows = [(None, None, None, None, False), ("x", "", "", "", None)]
+    rows = [finding(n) for n in range(400)] + odd_rows
     dictionary = corpus_dictionary(documents(spark, [(n, prose(n)) for n in range(20)]))
     return train_secret_model(frame(spark, FINDINGS, rows), dictionary, n_trees=15)
 
@@ -54,23 +53,22 @@ def test_held_out_findings(spark, model):
         (n, f"é\n{before}{value}{after}\n", path)
         for n, (value, before, after, path, _) in unseen.items()
     ]
-    found = scan_secrets(
-        frame(spark, "doc_id long, text string, file string", rows), model, path="file"
-    ).collect()
+    docs = frame(spark, "doc_id long, text string, file string", rows)
+    found = scan_secrets(docs, model, path="file").collect()
     texts = {n: text for n, text, _ in rows}
-    assert {
-        r.doc_id: texts[r.doc_id][r.start : r.end] for r in found
-    } == {n: f[0] for n, f in unseen.items()}
+    values = {row.doc_id: texts[row.doc_id][row.start : row.end] for row in found}
+    assert values == {n: value for n, (value, *_) in unseen.items()}
     assert sum(row.is_secret == unseen[row.doc_id][4] for row in found) >= 97
 
 
 def test_redaction_of_odd_rows(spark, model):
-    leak = f'😀 token = "{finding(2000)[0]}"\nsee commit {finding(2001)[0]} for more\ntoken = "{finding(2005)[0]}"'
+    first, commit, second = (finding(n)[0] for n in (2000, 2001, 2005))
+    leak = f'😀 token = "{first}"\nsee commit {commit} for more\ntoken = "{second}"'
     docs = with_clashes(
         documents(spark, [(None, leak), (None, leak), (1, "a" * 100_000), *odd_texts()])
     )
     clean = redact_secrets(docs, scan_secrets(docs, model), "***").cache()
-    masked = leak.replace(finding(2000)[0], "***").replace(finding(2005)[0], "***")
+    masked = leak.replace(first, "***").replace(second, "***")
     expected = [masked, masked, "a" * 100_000, *(text for _, text in odd_texts())]
     assert sorted((row.text for row in clean.collect()), key=repr) == sorted(expected, key=repr)
     assert_clashes_kept(clean)
