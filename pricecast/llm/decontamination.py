@@ -1,15 +1,14 @@
 """Finding benchmark passages in documents with an Aho-Corasick automaton.
 
-Texts are normalised to lower-case words between single spaces. All windows of the benchmark's
-questions and answers go into one automaton, which reads each document once. Matches are mapped back
-to offsets in the original text.
+Texts are normalised to lower-case words. All windows of the benchmark's questions and answers go
+into one automaton over words, which reads each document once. Matches are mapped back to offsets in
+the original text.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from pricecast.llm.rows import identity, spare_name
-from pricecast.llm.words import Words, code_points_before, merged, text_bytes
+from pricecast.llm.word_automaton import UNKNOWN, WordAutomaton
+from pricecast.llm.words import Words, code_points_before, counted_out, merged, pieces, text_bytes
 from pricecast.sources.scratch import materialize
 
 # Words are made of digits, letters and all non-ASCII characters. Other bytes become spaces.
@@ -29,12 +29,56 @@ _SPAN = "struct<first_word: long, end_word: long, start: long, end: long>"
 _FINDINGS = f"struct<n_words: long, n_hit: long, item_ids: array<string>, spans: array<{_SPAN}>>"
 
 
+@dataclass(frozen=True)
+class WindowIndex:
+    """The automaton of a benchmark's windows. The window of state `states[k]` is in `owners[k]`."""
+
+    vocabulary: dict[bytes, int]
+    automaton: WordAutomaton
+    states: np.ndarray
+    owners: np.ndarray
+    item_ids: list[str]
+
+    @classmethod
+    def of(cls, items: Sequence[tuple[str, bytes]], window_words: int) -> "WindowIndex":
+        """Index every window of the given ids and texts."""
+        words = _normal_words([bytes(text) for _, text in items])
+        codes, vocabulary = words.codes()
+        counts = np.diff(words.first_words)
+        lengths = np.minimum(counts, window_words)
+        owners, place = counted_out(np.where(counts > 0, counts - lengths + 1, 0))
+        starts = words.first_words[owners] + place
+        automaton, states = WordAutomaton.of(codes, starts, lengths[owners])
+        states, owners = np.unique(np.stack([states, owners]).astype(np.int32), axis=1)
+        numbers = {word: number for number, word in enumerate(vocabulary.to_pylist())}
+        return cls(numbers, automaton, states, owners, [item for item, _ in items])
+
+    def search(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, set[str]]]:
+        """Per text: the first and end words of all occurrences of windows, and those windows' items."""
+        codes, distinct = words.codes()
+        known = np.array([self.vocabulary.get(word, UNKNOWN) for word in distinct.to_pylist()], int)
+        apart = np.insert(known[codes], words.first_words[:-1], UNKNOWN)
+        starts, ends, states = self.automaton.matches(apart)
+        openings = words.first_words + np.arange(len(words.first_words)) + 1
+        borders = np.searchsorted(ends, openings).tolist()
+        for opening, own in zip(openings.tolist(), map(slice, borders, borders[1:])):
+            yield starts[own] - opening, ends[own] - opening, self._items(states[own])
+
+    def _items(self, states: np.ndarray) -> set[str]:
+        if not len(states):
+            return set()
+        states = np.unique(states).astype(self.states.dtype)
+        first, end = (np.searchsorted(self.states, states, side) for side in ("left", "right"))
+        window, place = counted_out(end - first)
+        return {self.item_ids[owner] for owner in np.unique(self.owners[first[window] + place])}
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = 10,
     text_columns: Sequence[str] = ("text",),
-    automaton_bytes: int = 512 * 1024,
+    automaton_bytes: int = 8 * 1024 * 1024,
 ) -> DataFrame:
     """Add `n_words`, `n_hit`, `item_ids` and `spans` to each document.
 
@@ -43,13 +87,16 @@ def find_contamination(
     the document's words inside any occurrence of a window, and `item_ids` are those windows' items
     as sorted strings. `spans` are the stretches hit, in words and in code points of the original.
 
-    An automaton takes some 400 times its text in memory, and is broadcast. A benchmark of more than
-    `automaton_bytes` is therefore taken in parts, at one more scan of the documents for each.
+    The automaton is broadcast. It has at most `window_words` states per word, which for prose is
+    some 25 times the text in memory. A benchmark of more than `automaton_bytes` is therefore taken
+    in parts, at one more scan of the documents for each.
 
     Texts are read whole. A null or empty text has no words, so as an item it matches nothing.
     Repeated items count once, a null item id reads "null", and repeated documents each get their
     result. Other columns are kept, but for those named like the new ones. Either table may be empty.
     """
+    if window_words < 1 or automaton_bytes < 1:
+        raise ValueError("window_words and automaton_bytes must be positive.")
     item = F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item")
     texts = F.explode(F.array(*map(text_bytes, text_columns))).alias("text")
     items = benchmark.select(item, texts)
@@ -58,8 +105,8 @@ def find_contamination(
 
     def scan(part: int, earlier: Column) -> Column:
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_parts)) == part).collect()
-        automaton = docs.sparkSession.sparkContext.broadcast(build_automaton(rows, window_words))
-        return _scanner(automaton)(text_bytes(), earlier)
+        index = docs.sparkSession.sparkContext.broadcast(WindowIndex.of(rows, window_words))
+        return _scanner(index)(text_bytes(), earlier)
 
     found, key = spare_name(docs, "found"), spare_name(docs, "identity")
     earlier = F.lit(None).cast(f"array<{_FINDINGS}>")
@@ -83,31 +130,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return clean.select(f"{row}.*")
 
 
-def build_automaton(items: Sequence[tuple[str, bytes]], window_words: int) -> ahocorasick.Automaton:
-    """An automaton whose matches give a window's number, its length in words and its items."""
-    windows = defaultdict(set)
-    for item, text in items:
-        words = bytes(text).translate(_NORMAL).split()
-        length = min(window_words, len(words))
-        for start in range(len(words) - length + 1 if words else 0):
-            windows[_spaced(words[start : start + length]), length].add(item)
-    automaton = ahocorasick.Automaton()
-    for number, ((window, length), ids) in enumerate(windows.items()):
-        automaton.add_word(window, (number, length, tuple(ids)))
-    automaton.make_automaton()
-    return automaton
-
-
-def _spaced(words: list[bytes]) -> str:
-    """Words with a space on either side of each, so that only whole words can match."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+def _normal_words(texts: list[bytes]) -> Words:
+    return Words.of([text.translate(_NORMAL) for text in texts])
 
 
-def _scanner(automaton):
+def _scanner(index):
     @F.arrow_udf(_FINDINGS)
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        pairs = zip(texts, earlier.to_pylist())
-        found = [_findings(automaton.value, text.as_py(), known or []) for text, known in pairs]
+        found = []
+        for piece in pieces(texts):
+            found += _findings(index.value, texts[piece].to_pylist(), earlier[piece].to_pylist())
         return pa.array(found, arrow_type)
 
     arrow_type = to_arrow_type(scan.returnType)
@@ -115,27 +147,28 @@ def _scanner(automaton):
     return scan.asNondeterministic()
 
 
-def _findings(automaton: ahocorasick.Automaton, text: bytes, earlier: list[dict]) -> dict:
-    normal = text.translate(_NORMAL)
-    words = normal.split()
-    spaced = _spaced(words)
-    hits = [(s["first_word"], s["end_word"]) for found in earlier for s in found["spans"]]
-    items_of = {-1: [item for found in earlier for item in found["item_ids"]]}
-    read, end_word = 0, 0
-    for last, (window, length, items) in automaton.iter(spaced) if len(automaton) else ():
-        read, end_word = last, end_word + spaced.count(" ", read + 1, last + 1)
-        hits.append((end_word - length, end_word))
-        items_of[window] = items
-    if not hits:
-        return {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
-
-    first, end = merged(*np.array(hits).T)
-    places = Words.of([normal])
-    start_at = code_points_before(text, places.starts[first] - places.text_starts[0])
-    end_at = code_points_before(text, places.ends[end - 1] - places.text_starts[0])
-    return {
-        "n_words": len(words),
-        "n_hit": int((end - first).sum()),
-        "item_ids": sorted(set().union(*items_of.values())),
-        "spans": list(zip(first.tolist(), end.tolist(), start_at.tolist(), end_at.tolist())),
-    }
+def _findings(
+    index: WindowIndex, texts: list[bytes], earlier: list[list[dict] | None]
+) -> Iterator[dict]:
+    """Each text's findings, united with those that other parts of the benchmark gave `earlier`."""
+    words = _normal_words(texts)
+    counts = np.diff(words.first_words).tolist()
+    for number, (first, end, items) in enumerate(index.search(words)):
+        for found in earlier[number] or ():
+            first = np.append(first, [span["first_word"] for span in found["spans"]])
+            end = np.append(end, [span["end_word"] for span in found["spans"]])
+            items.update(found["item_ids"])
+        if not items:
+            yield {"n_words": counts[number], "n_hit": 0, "item_ids": [], "spans": []}
+            continue
+
+        first, end = merged(first, end)
+        before, origin = words.first_words[number], words.text_starts[number]
+        start_at = code_points_before(texts[number], words.starts[before + first] - origin)
+        end_at = code_points_before(texts[number], words.ends[before + end - 1] - origin)
+        yield {
+            "n_words": counts[number],
+            "n_hit": int((end - first).sum()),
+            "item_ids": sorted(items),
+            "spans": list(zip(first.tolist(), end.tolist(), start_at.tolist(), end_at.tolist())),
+        }
