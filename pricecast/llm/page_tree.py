@@ -21,7 +21,7 @@ UNSEEN = frozenset(
 )
 
 # Tags, roles, and words in a class or id, by which a page says that something is not its article.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert banner complementary contentinfo dialog navigation search".split()
 )
@@ -31,6 +31,9 @@ FURNITURE_NAMES = frozenset(
     "sidebar social sponsor sponsored subscribe".split()
 )
 
+# Classes such as "has-sidebar" or "tag-cookies" name a neighbour or a topic, not the element.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+
 # Containers below this depth count as part of their parent. Their text is read all the same.
 MAX_DEPTH = 24
 
@@ -67,10 +70,32 @@ class _Open:
     tag: str
     node: Node
     unseen: bool = False
-    furniture: bool = False
+    declared: bool = False
+    in_form: bool = False
     article: Node | None = None
     in_main: bool = False
 
+    @property
+    def furniture(self) -> bool:
+        return self.declared or self.in_form
+
+    def inner(self, tag: str, values: dict[str, str], names: list[str]) -> "_Open":
+        """An element inside this one, with what it inherits and what it says of itself."""
+        is_main = tag == "main" or values.get("role") == "main"
+        hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+        # Some sites wrap whole pages in a form, or in a container that is named after its sidebar.
+        declared = not is_main and (self.declared or self._holds_furniture(tag, values, names))
+        in_form = tag == "form" or self.in_form and not is_main and tag != "article"
+        unseen = self.unseen or tag in UNSEEN or hidden
+        return _Open(tag, self.node, unseen, declared, in_form, self.article, self.in_main or is_main)
+
+    def _holds_furniture(self, tag: str, values: dict[str, str], names: list[str]) -> bool:
+        if tag in ("html", "body"):
+            return False
+        site_header = "header" in (tag, *names) and not self.article and not self.in_main
+        by_role = tag in FURNITURE_TAGS or values.get("role") in FURNITURE_ROLES
+        return site_header or by_role or not FURNITURE_NAMES.isdisjoint(names)
+
 
 def stable_hash(text: str) -> int:
     """A 63-bit hash that is the same in every process."""
@@ -114,25 +139,10 @@ class _PageParser(HTMLParser):
         if tag in VOID:
             return
         above = self._open[-1]
-        this = _Open(
-            tag,
-            above.node,
-            above.unseen or tag in UNSEEN,
-            above.furniture,
-            above.article,
-            above.in_main,
-        )
         values = {name: value or "" for name, value in attrs}
-        label = f"{values.get('id', '')} {values.get('class', '')}"
-        names = re.findall("[a-z]+", label.lower()) if values else []
-        this.unseen |= "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        this.in_main |= tag == "main" or values.get("role") == "main"
-        if tag not in ("html", "body", "main"):
-            header = not above.article and not this.in_main and (
-                tag == "header" or "header" in names
-            )
-            declared = tag in FURNITURE_TAGS or values.get("role") in FURNITURE_ROLES or header
-            this.furniture |= declared or not FURNITURE_NAMES.isdisjoint(names)
+        label = f"{values.get('id', '')} {values.get('class', '')}".lower()
+        names = re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", label)) if values else []
+        this = above.inner(tag, values, names)
 
         if tag in CONTAINERS and len(above.node.path) < MAX_DEPTH and not this.unseen:
             name = " ".join([tag, *names])

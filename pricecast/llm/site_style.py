@@ -75,8 +75,9 @@ def extract_main_text(
 
     A branch goes if it is on `min_pages` pages of its host and its importance is below `threshold`.
     With `use_markup`, so does what tags, roles and class names declare to be no part of the
-    article, while the prose directly inside an `<article>` always stays. Character references are
-    decoded, and white space inside a block becomes one space.
+    article, while the prose directly inside an `<article>` always stays. No wrapper takes a `<main>`
+    with it, and no form an `<article>`. Character references are decoded, and white space inside a
+    block becomes one space.
 
     Pages are read whole, however broken. A null or empty page gives the empty text. Pages without a
     host form a site of their own. Repeated rows each count as a page, and a site whose pages are all

@@ -64,6 +64,20 @@ def test_declared_furniture_goes_and_the_article_stays_whole(spark):
     assert texts == {n: f"Title {n}\n\nA & B c d\n\nSaid on every page\n\nxy z" for n in range(6)}
 
 
+def test_wrappers_and_topic_classes_do_not_take_the_article_with_them(spark):
+    story = "<article><p>Story</p><form><p>Join</p></form></article>"
+    replies = '<div id="comments"><form><article><p>Reply</p></article></form></div>'
+    pages = [
+        f"<form><p>Log in</p>{story}{replies}</form>",
+        '<form><p>Log in</p><div role="main"><p>Story</p></div></form>',
+        f'<div class="content-sidebar-wrap"><main>{story}</main><p>Links</p></div>',
+        '<div class="has-sidebar"><p>Story</p><div class="no-print sidebar">Links</div></div>',
+        '<article class="post tag-cookies category-social"><p>Story</p></article>',
+    ]
+    rows = [(n, f"http://site{n}.test/", html) for n, html in enumerate(pages)]
+    assert texts_of(spark, rows) == dict.fromkeys(range(len(pages)), "Story")
+
+
 def test_odd_pages(spark):
     long_text = " ".join(prose(1, 30_000).split())
     cases = [
