@@ -2,7 +2,9 @@
 
 Sets of a and b bigrams can reach a coefficient t only if t / (2 - t) <= a / b <= (2 - t) / t. Each
 template is therefore listed under the sizes that it could match, and a passage is compared only
-with the templates listed under its own size.
+with the templates listed under its own size. It must also have t / (2 - t) of its bigrams in common
+with a template, so ordinary prose is dismissed by one look at a table of all their bigrams. Its cost
+therefore does not grow with the number of templates.
 """
 
 from collections.abc import Sequence
@@ -18,6 +20,8 @@ from pricecast.sources.scratch import materialize
 # Templates are broadcast, so their text is limited.
 MAX_TEMPLATE_CHARS = 4_000_000
 
+_SLOTS_PER_BIGRAM = 8
+
 # A notice names its year and holder before the wording that counts.
 _COPYRIGHT = r"(?:copyright|©)[ (c)©]*\d{4}[^.\n]{0,120}+"
 
@@ -43,7 +47,8 @@ def license_matches(
     )
 
     passages = _with_bigrams(_passages(docs))
-    candidates = passages.join(F.broadcast(by_size), "size")
+    promising = passages.where(_familiar_bigrams(known) >= F.col("size") * ratio - 1e-9)
+    candidates = promising.join(F.broadcast(by_size), "size")
     pairs = candidates.join(F.broadcast(known.drop("size")), "template")
     common = F.size(F.array_intersect("bigrams", "expected"))
     scored = pairs.withColumn("dice", 2 * common / (F.col("size") + F.size("expected")))
@@ -86,6 +91,21 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
 
 
+def _familiar_bigrams(known: DataFrame) -> Column:
+    """At least the number of a passage's `bigrams` that any template has, by a table of hashes."""
+    hashed = known.select(F.explode("expected").alias("bigram")).select(F.hash("bigram"))
+    hashes = {value for (value,) in hashed.collect()}
+    table = bytearray(_SLOTS_PER_BIGRAM * len(hashes) + 1)
+    for value in hashes:
+        table[value % len(table)] = 1
+
+    def is_familiar(bigram: Column) -> Column:
+        slot = F.pmod(F.hash(bigram), F.lit(len(table)))
+        return F.substring(F.lit(bytes(table)), slot + 1, F.lit(1)) == F.lit(b"\x01")
+
+    return F.size(F.filter("bigrams", is_familiar))
+
+
 def _passages(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     split = docs.select(identity().alias("identity"), whole_text().alias("text"))

@@ -57,5 +57,20 @@ def test_notices_in_lines_and_wrapped_paragraphs(spark):
     ] == [(None, [], 0)] * len(odd_texts())
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = "This work is licensed under the GNU {}General Public License, version 3."
+    commons = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License"
+    notices = {
+        "GPL-3.0": gnu.format(""),
+        "LGPL-3.0": gnu.format("Lesser "),
+        "AGPL-3.0": gnu.format("Affero "),
+        "CC-BY-SA-4.0": commons.format("ShareAlike"),
+        "CC-BY-NC-SA-4.0": commons.format("NonCommercial-ShareAlike"),
+        "CC-BY-ND-4.0": commons.format("NoDerivatives"),
+    }
+    rows = scan_licenses(documents(spark, list(enumerate(notices.values())))).collect()
+    assert {row.doc_id: row.license for row in rows} == dict(enumerate(notices))
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
