@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -33,7 +34,7 @@ _FINDINGS = f"struct<n_words: long, n_hit: long, item_ids: array<string>, spans:
 class WindowIndex:
     """The automaton of a benchmark's windows. The window of state `states[k]` is in `owners[k]`."""
 
-    vocabulary: dict[bytes, int]
+    vocabulary: pa.Array
     automaton: WordAutomaton
     states: np.ndarray
     owners: np.ndarray
@@ -50,14 +51,12 @@ class WindowIndex:
         starts = words.first_words[owners] + place
         automaton, states = WordAutomaton.of(codes, starts, lengths[owners])
         states, owners = np.unique(np.stack([states, owners]).astype(np.int32), axis=1)
-        numbers = {word: number for number, word in enumerate(vocabulary.to_pylist())}
-        return cls(numbers, automaton, states, owners, [item for item, _ in items])
+        return cls(vocabulary, automaton, states, owners, [item for item, _ in items])
 
     def search(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, set[str]]]:
-        """Per text: the first and end words of all occurrences of windows, and those windows' items."""
-        codes, distinct = words.codes()
-        known = np.array([self.vocabulary.get(word, UNKNOWN) for word in distinct.to_pylist()], int)
-        apart = np.insert(known[codes], words.first_words[:-1], UNKNOWN)
+        """Per text: the first and end words of the windows that occur in it, and their items."""
+        codes = pc.index_in(words.array(), self.vocabulary).fill_null(UNKNOWN).to_numpy()
+        apart = np.insert(codes, words.first_words[:-1], UNKNOWN)
         starts, ends, states = self.automaton.matches(apart)
         openings = words.first_words + np.arange(len(words.first_words)) + 1
         borders = np.searchsorted(ends, openings).tolist()

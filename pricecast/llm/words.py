@@ -86,13 +86,16 @@ class Words:
         text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
         return cls(buffer, inside, starts, ends, text_starts, np.searchsorted(starts, text_starts))
 
-    def codes(self) -> tuple[np.ndarray, pa.Array]:
-        """A number for each word, equal for equal words, and the words that the numbers mean."""
+    def array(self) -> pa.Array:
+        """All words in order, as binary values."""
         letters = np.frombuffer(self.buffer, np.uint8)[self.inside]
         offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)])
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
-        encoded = pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
-        encoded = encoded.dictionary_encode()
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
+
+    def codes(self) -> tuple[np.ndarray, pa.Array]:
+        """A number for each word, equal for equal words, and the words that the numbers mean."""
+        encoded = self.array().dictionary_encode()
         return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
