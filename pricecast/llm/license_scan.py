@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.llm.license_templates import TEMPLATES
+from pricecast.llm.license_templates import RESERVED, TEMPLATES
 from pricecast.llm.rows import identity
 from pricecast.llm.words import whole_text
 from pricecast.sources.scratch import materialize
@@ -46,7 +46,7 @@ def license_matches(
         "template", F.explode(F.sequence(least, most)).alias("size")
     )
 
-    passages = _with_bigrams(_passages(docs))
+    passages = _with_bigrams(_passages(docs).withColumn("text", _without_copyright()))
     promising = passages.where(_familiar_bigrams(known) >= F.col("size") * ratio - 1e-9)
     candidates = promising.join(F.broadcast(by_size), "size")
     pairs = candidates.join(F.broadcast(known.drop("size")), "template")
@@ -63,11 +63,13 @@ def scan_licenses(docs: DataFrame, **options) -> DataFrame:
 
     See `license_matches`. Texts are read whole. One that is null, empty or without a match has no
     license and empty lists. Repeated rows each get a row, and a null id is passed on. Other columns
-    are ignored, and an empty table gives an empty result.
+    are ignored, and an empty table gives an empty result. "All rights reserved" is the best
+    `license` only where there is no other.
     """
     found = license_matches(docs, **options).groupBy("identity")
+    rank = F.struct(F.col("license") == RESERVED, -F.col("dice"), "license", "dice")
     found = found.agg(
-        F.min(F.struct(-F.col("dice"), "license", "dice")).alias("best"),
+        F.min(rank).alias("best"),
         F.array_sort(F.collect_set("license")).alias("licenses"),
         F.count("*").alias("n_matches"),
     )
@@ -123,12 +125,14 @@ def _passages(docs: DataFrame) -> DataFrame:
     return passages.where((F.col("unit") == "line") | text.contains("\n"))
 
 
+def _without_copyright() -> Column:
+    return F.regexp_replace(F.lower("text"), _COPYRIGHT, " ")
+
+
 def _with_bigrams(passages: DataFrame) -> DataFrame:
     """Replace `text` by its distinct `bigrams` and their number, `size`."""
     normal = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    tokens = F.regexp_extract_all(
-        F.regexp_replace(normal, _COPYRIGHT, " "), F.lit(r"[\p{L}\p{N}]+"), 0
-    )
+    tokens = F.regexp_extract_all(normal, F.lit(r"[\p{L}\p{N}]+"), 0)
     # A generator is a border that the optimizer copies no expression across, so each runs once.
     rows = passages.withColumn("words", _once(tokens)).drop("text")
     count = F.greatest(F.size("words") - 1, F.lit(0))

@@ -1,7 +1,14 @@
 """The usual wordings of common licences, by SPDX identifier."""
 
-# Short notices, standard headers and the opening grants of the permissive licences.
-TEMPLATES = (
+from collections.abc import Iterator
+from importlib.resources import files
+from itertools import product
+
+# A bare reservation of rights, which also heads many open licences.
+RESERVED = "LicenseRef-Proprietary"
+
+# Short notices, and the paragraphs of licences and headers that are often quoted alone.
+_NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT License."),
@@ -112,5 +119,87 @@ TEMPLATES = (
         "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
         "International License.",
     ),
-    ("LicenseRef-Proprietary", "All rights reserved."),
+    (RESERVED, "All rights reserved."),
+)
+
+_HEADERS = (
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+        "except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to "
+        'in writing, software distributed under the License is distributed on an "AS IS" BASIS, '
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License "
+        "for the specific language governing permissions and limitations under the License.",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
+        "copy of the MPL was not distributed with this file, You can obtain one at "
+        "https://mozilla.org/MPL/2.0/.",
+    ),
+)
+
+_GNU_TITLES = {
+    "GPL-1.0": ("GNU General Public License", "1"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+_GNU_ENDINGS = (
+    "see <https://www.gnu.org/licenses/>.",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA "
+    "02110-1301 USA.",
 )
+_COMMONS_TITLES = {
+    "CC-BY-4.0": "Attribution",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives",
+    "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike",
+    "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _gnu_headers() -> Iterator[tuple[str, str]]:
+    """Every header in every usual form, so that only title and version tell them apart."""
+    for (name, (title, version)), work in product(_GNU_TITLES.items(), ("program", "library")):
+        grant = (
+            f"This {work} is free software: you can redistribute it and/or modify it under the "
+            f"terms of the {title} as published by the Free Software Foundation, either version "
+            f"{version} of the License, or (at your option) any later version."
+        )
+        yield name, grant
+        for ending in _GNU_ENDINGS:
+            yield name, (
+                f"{grant} This {work} is distributed in the hope that it will be useful, but "
+                "WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or "
+                f"FITNESS FOR A PARTICULAR PURPOSE. See the {title} for more details. You should "
+                f"have received a copy of the {title} along with this {work}. If not, {ending}"
+            )
+
+
+def _openings() -> Iterator[tuple[str, str]]:
+    """How the licences name themselves whose whole text is not in `license_texts`."""
+    yield "AGPL-3.0", (
+        "The GNU Affero General Public License is a free, copyleft license for software and other "
+        "kinds of works, specifically designed to ensure cooperation with the community in the "
+        "case of network server software."
+    )
+    for name, title in _COMMONS_TITLES.items():
+        yield name, (
+            "By exercising the Licensed Rights (defined below), You accept and agree to be bound by "
+            f"the terms and conditions of this Creative Commons {title} 4.0 International Public "
+            'License ("Public License").'
+        )
+
+
+def _whole_texts() -> Iterator[tuple[str, str]]:
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=lambda f: f.name):
+        yield file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+
+
+TEMPLATES = (*_NOTICES, *_HEADERS, *_gnu_headers(), *_openings(), *_whole_texts())

@@ -2,6 +2,7 @@
 
 import random
 import re
+from importlib.resources import files
 
 import pytest
 
@@ -15,6 +16,14 @@ def bigrams(text: str) -> set:
     return set(zip(words, words[1:]))
 
 
+def whole(name: str) -> str:
+    return (files("pricecast.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
+def scanned(spark, texts: list[str]) -> list:
+    return sorted(scan_licenses(documents(spark, list(enumerate(texts)))).collect())
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_size_bounds_lose_no_match(spark, threshold):
     rng, texts, expected = random.Random(0), [], []
@@ -72,5 +81,21 @@ def test_related_licences_are_told_apart(spark):
     assert {row.doc_id: row.license for row in rows} == dict(enumerate(notices))
 
 
+def test_whole_licences_as_files_and_as_one_paragraph(spark):
+    names = "MIT BSD-2-Clause BSD-3-Clause ISC Unlicense CC0-1.0 Apache-2.0 MPL-2.0".split()
+    names += "GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0".split()
+    texts = [whole(name) for name in names]
+    texts += [" ".join(text.split()) for text in texts]
+    rows = scanned(spark, texts)
+    assert [(row.license, row.licenses) for row in rows] == [(name, [name]) for name in names * 2]
+
+
+def test_reserved_rights_do_not_hide_the_licence_below(spark):
+    # The holder is made up for the test.
+    body = re.sub(r"(?i)copyright\s+holders?", "Nobody Institute", whole("BSD-3-Clause"))
+    (row,) = scanned(spark, [f"Copyright (c) Nobody Institute.\nAll rights reserved.\n\n{body}"])
+    assert (row.license, row.licenses) == ("BSD-3-Clause", ["BSD-3-Clause", "LicenseRef-Proprietary"])
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
