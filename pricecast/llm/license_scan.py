@@ -5,11 +5,17 @@ template is therefore listed under the sizes that it could match, and a passage
 with the templates listed under its own size. It must also have t / (2 - t) of its bigrams in common
 with a template, so ordinary prose is dismissed by one look at a table of all their bigrams. Its cost
 therefore does not grow with the number of templates.
+
+Wording that shares its line or paragraph with other words is found by sliding a window of each
+template's length over the text. Any match holds t / (2 - t) of its template's bigrams, so a text
+that has none from the rarest of the rest is read only once.
 """
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricecast.llm.license_templates import RESERVED, TEMPLATES
@@ -22,6 +28,12 @@ MAX_TEMPLATE_CHARS = 4_000_000
 
 _SLOTS_PER_BIGRAM = 8
 
+# Windows of a text meet their rivals in stretches of so many words.
+_CELL_WORDS = 64
+
+# A line that is blank, or has comment marks only.
+_PARAGRAPH_BREAK = r"\n[ \t\r*#/;%!<>-]*\n"
+
 # A notice names its year and holder before the wording that counts.
 _COPYRIGHT = r"(?:copyright|©)[ (c)©]*\d{4}[^.\n]{0,120}+"
 
@@ -36,11 +48,9 @@ def license_matches(
     without punctuation and copyright statements. The best template counts, and of equally good
     ones the first by name. Repeated rows give their matches once.
     """
-    if not 0 < threshold <= 1 or sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"Needs 0 < threshold <= 1 and at most {MAX_TEMPLATE_CHARS} characters.")
+    ratio = _least_share(templates, threshold)
     known = _with_bigrams(_template_table(docs.sparkSession, templates))
     known = known.select("template", "license", F.col("bigrams").alias("expected"), "size")
-    ratio = threshold / (2 - threshold)
     least, most = F.ceil(F.col("size") * ratio - 1e-9), F.floor(F.col("size") / ratio + 1e-9)
     by_size = known.where(F.col("size") > 0).select(
         "template", F.explode(F.sequence(least, most)).alias("size")
@@ -58,20 +68,66 @@ def license_matches(
     return matches.select("identity", "unit", "number", "best.license", "best.dice")
 
 
-def scan_licenses(docs: DataFrame, **options) -> DataFrame:
+def license_windows(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
+) -> DataFrame:
+    """A row per run of words that matches a template: `identity`, `start`, `license`, `dice`.
+
+    Runs are as long as their template and may begin at any word; `start` counts words from 0. A
+    bigram that the template lacks counts against a run each time it occurs, as does each place
+    past the end of the text. A run is left out if a better one covers most of it, so that one
+    wording gives one licence. Repeated rows give their matches once.
+    """
+    ratio = _least_share(templates, threshold)
+    known = _with_sequence(_template_table(docs.sparkSession, templates))
+    distinct = F.array_distinct("sequence")
+    sizes = known.select(
+        "template", "license", F.size("sequence").alias("span"), F.size(distinct).alias("size")
+    )
+    index = F.broadcast(known.select("template", F.explode(distinct).alias("bigram")))
+    texts = docs.select(identity().alias("identity"), whole_text().alias("text"))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        rows = _with_sequence(rows.withColumn("text", _without_copyright()))
+        return rows.select("*", F.posexplode("sequence").alias("start", "bigram")).drop("sequence")
+
+    shared = placed(texts).join(index, "bigram").groupBy("identity", "template").count()
+    enough = shared.join(F.broadcast(sizes), "template")
+    enough = enough.where(F.col("count") >= F.col("size") * ratio - 1e-9)
+    possible = enough.groupBy("identity").agg(F.collect_list("template").alias("possible"))
+    hits = placed(texts.join(possible, "identity").dropDuplicates(["identity"]))
+    hits = hits.join(index, "bigram").where(F.array_contains("possible", F.col("template")))
+    scored = _window_scores(hits.drop("possible").join(F.broadcast(sizes), "template"))
+    return _without_covered(scored.where(F.col("dice") >= threshold))
+
+
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
+) -> DataFrame:
     """For each row: `doc_id`, its best `license` and `dice`, all `licenses`, and `n_matches`.
 
-    See `license_matches`. Texts are read whole. One that is null, empty or without a match has no
-    license and empty lists. Repeated rows each get a row, and a null id is passed on. Other columns
-    are ignored, and an empty table gives an empty result. "All rights reserved" is the best
-    `license` only where there is no other.
+    See `license_matches` and `license_windows`. Most wordings are found by both, so `n_matches`
+    takes the larger of their counts for each licence. "All rights reserved" is the best `license`
+    only where there is no other.
+
+    Texts are read whole. One that is null, empty or without a match has no license and empty
+    lists. Repeated rows each get a row, and a null id is passed on. Other columns are ignored, and
+    an empty table gives an empty result.
     """
-    found = license_matches(docs, **options).groupBy("identity")
+    texts = materialize(_possible_texts(docs, templates, threshold))
+    passages, windows = (
+        find(texts, templates, threshold)
+        .groupBy("identity", "license")
+        .agg(F.max("dice").alias("dice"), F.count("*").alias("count"))
+        for find in (license_matches, license_windows)
+    )
+    found = passages.unionByName(windows).groupBy("identity", "license")
+    found = found.agg(F.max("dice").alias("dice"), F.max("count").alias("count"))
     rank = F.struct(F.col("license") == RESERVED, -F.col("dice"), "license", "dice")
-    found = found.agg(
+    found = found.groupBy("identity").agg(
         F.min(rank).alias("best"),
         F.array_sort(F.collect_set("license")).alias("licenses"),
-        F.count("*").alias("n_matches"),
+        F.sum("count").alias("n_matches"),
     )
     every_row = docs.select(identity().alias("identity"))
     return every_row.join(materialize(found), "identity", "left").select(
@@ -83,6 +139,86 @@ def scan_licenses(docs: DataFrame, **options) -> DataFrame:
     )
 
 
+def _least_share(templates: Sequence[tuple[str, str]], threshold: float) -> float:
+    """The share of its bigrams that either side of a match must have in common with the other."""
+    if not 0 < threshold <= 1 or sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
+        raise ValueError(f"Needs 0 < threshold <= 1 and at most {MAX_TEMPLATE_CHARS} characters.")
+    return threshold / (2 - threshold)
+
+
+def _possible_texts(
+    docs: DataFrame, templates: Sequence[tuple[str, str]], threshold: float
+) -> DataFrame:
+    """`doc_id` and `text` of the documents in which a match cannot be ruled out."""
+    ratio = _least_share(templates, threshold)
+    known = _with_bigrams(_template_table(docs.sparkSession, templates))
+    sets = [row["bigrams"] for row in known.collect()]
+    uses = Counter(word for bigrams in sets for bigram in bigrams for word in bigram.split())
+    anchors = {""}
+    for bigrams in sets:
+        ranked = sorted(bigrams, key=lambda pair: math.prod(uses[word] for word in pair.split()))
+        anchors.update(ranked[: len(ranked) - math.ceil(len(ranked) * ratio - 1e-9) + 1])
+    # Bigrams have only letters, digits and a space, so they need no escaping.
+    listed = ", ".join(f"'{anchor}'" for anchor in sorted(anchors))
+    anchored = F.expr(f"exists(sequence, bigram -> bigram IN ({listed}))")
+    rows = _with_sequence(docs.select("doc_id", F.col("text").alias("original"), "text"))
+    # Taking out a copyright statement joins the words around it to a new bigram.
+    possible = rows.where(anchored | F.lower("original").rlike(_COPYRIGHT))
+    return possible.select("doc_id", F.col("original").alias("text"))
+
+
+def _window_scores(hits: DataFrame) -> DataFrame:
+    """The `dice` of the window at each of the `hits`, the places of a template's bigrams in a text.
+
+    A window that starts elsewhere loses nothing by moving on to the next hit. Each hit is counted
+    in as windows reach it and out as they pass it, so a long template costs no more for each word.
+    """
+    start, keys = F.col("start"), ["identity", "template"]
+    earlier = F.lag("start").over(Window.partitionBy(*keys, "bigram").orderBy("start"))
+    hits = hits.repartition(*keys).withColumn("earlier", earlier)
+    reached = start - F.col("span") + 1
+
+    def step(at: Column, held: int, common: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(held).alias("held"), F.lit(common).alias("common"))
+
+    # A repeated bigram adds to those in common only once its earlier place has been passed.
+    fresh = F.greatest(reached, F.col("earlier") + 1)
+    steps = F.array(step(reached, 1, 0), step(fresh, 0, 1), step(start, -1, -1))
+    events = hits.select(*keys, "license", "span", "size", F.inline(steps))
+    in_order = Window.partitionBy(*keys).orderBy("at", F.desc("held"))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    held, common = F.sum("held").over(before), F.sum("common").over(before)
+    counted = events.select("*", held.alias("n_held"), common.alias("n_common"))
+    own_size = F.col("n_common") + F.col("span") - F.col("n_held")
+    dice = 2 * F.col("n_common") / (own_size + F.col("size"))
+    return counted.where(F.col("held") < 0).select(
+        *keys, "license", "span", F.col("at").alias("start"), dice.alias("dice")
+    )
+
+
+def _without_covered(windows: DataFrame) -> DataFrame:
+    """The windows of which no better one covers more than half. Of equals, the longer is better."""
+    start, span = F.col("start"), F.col("span")
+    rank = F.struct(
+        (-F.col("dice")).alias("miss"), (-span).alias("brevity"), "license", "start", "template"
+    )
+    # Two copies of a template start at least its length apart.
+    places = windows.groupBy("identity", "template", "span", F.floor(start / span))
+    best = places.agg(F.min(rank).alias("rank")).select("identity", "span", "rank", "rank.start")
+    cells = F.sequence(F.floor(start / _CELL_WORDS), F.floor((start + span) / _CELL_WORDS))
+    rivals = best.select(
+        "identity", F.explode(cells).alias("cell"), F.struct("rank", "start", "span").alias("rival")
+    )
+    own = best.withColumn("cell", F.floor((start + span / 2) / _CELL_WORDS))
+    rival = F.col("rival")
+    end = F.least(start + span, rival["start"] + rival["span"])
+    covers = (rival["rank"] < F.col("rank")) & (2 * (end - F.greatest(start, rival["start"])) > span)
+    # Each window meets itself, so none is lost in the join.
+    met = own.join(rivals, ["identity", "cell"]).groupBy("identity", "rank")
+    kept = met.agg(F.bool_or(covers).alias("covered")).where(~F.col("covered"))
+    return kept.select("identity", "rank.start", "rank.license", (-F.col("rank.miss")).alias("dice"))
+
+
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     rows = [
         F.struct(
@@ -111,7 +247,7 @@ def _familiar_bigrams(known: DataFrame) -> Column:
 def _passages(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     split = docs.select(identity().alias("identity"), whole_text().alias("text"))
-    split = split.withColumn("paragraphs", F.split(text, r"\n[ \t\r]*\n"))
+    split = split.withColumn("paragraphs", F.split(text, _PARAGRAPH_BREAK))
     units = F.create_map(
         F.lit("line"),
         F.split(text, "\n"),
@@ -131,6 +267,12 @@ def _without_copyright() -> Column:
 
 def _with_bigrams(passages: DataFrame) -> DataFrame:
     """Replace `text` by its distinct `bigrams` and their number, `size`."""
+    rows = _with_sequence(passages).withColumn("bigrams", _once(F.array_distinct("sequence")))
+    return rows.drop("sequence").withColumn("size", F.size("bigrams").cast("long"))
+
+
+def _with_sequence(passages: DataFrame) -> DataFrame:
+    """Replace `text` by the `sequence` of all its bigrams."""
     normal = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
     tokens = F.regexp_extract_all(normal, F.lit(r"[\p{L}\p{N}]+"), 0)
     # A generator is a border that the optimizer copies no expression across, so each runs once.
@@ -138,8 +280,7 @@ def _with_bigrams(passages: DataFrame) -> DataFrame:
     count = F.greatest(F.size("words") - 1, F.lit(0))
     firsts, seconds = F.slice("words", 1, count), F.slice("words", 2, count)
     pairs = F.zip_with(firsts, seconds, lambda a, b: F.concat(a, F.lit(" "), b))
-    rows = rows.withColumn("bigrams", _once(F.array_distinct(pairs))).drop("words")
-    return rows.withColumn("size", F.size("bigrams").cast("long"))
+    return rows.withColumn("sequence", _once(pairs)).drop("words")
 
 
 def _once(value: Column) -> Column:

@@ -6,7 +6,7 @@ from importlib.resources import files
 
 import pytest
 
-from pricecast.llm.license_scan import license_matches, scan_licenses
+from pricecast.llm.license_scan import license_matches, license_windows, scan_licenses
 from pricecast.llm.license_templates import TEMPLATES
 from tests.llm.corpus import assert_no_python, documents, in_order, odd_texts, prose, with_clashes
 
@@ -97,5 +97,49 @@ def test_reserved_rights_do_not_hide_the_licence_below(spark):
     assert (row.license, row.licenses) == ("BSD-3-Clause", ["BSD-3-Clause", "LicenseRef-Proprietary"])
 
 
+def test_wording_among_other_words(spark):
+    header = re.search(r"(?s)This program is free software: .*?licenses/>\.", whole("GPL-3.0"))[0]
+
+    def commented(text: str) -> str:
+        return "/*\n" + "".join(f" * {line}\n" for line in text.splitlines()) + f" */\n{prose(1)}"
+
+    gnu = "This work is licensed under the GNU General Public License, version"
+    cases = {
+        "Thanks for reading this post. Released under the MIT License.": ["MIT"],
+        f"{prose(2, 9)} released under the MIT license {prose(3, 9)}": ["MIT"],
+        commented(header): ["GPL-3.0"],
+        commented(header.replace("version 3", "version 2")): ["GPL-2.0"],
+        commented(whole("MIT")): ["MIT"],
+        " ".join(f"{prose(4, 3000)} {whole('LGPL-3.0')} {prose(5)}".split()): ["LGPL-3.0"],
+        f"{prose(6, 20)} {gnu} 2. {gnu} 3. {prose(7, 20)}": ["GPL-2.0", "GPL-3.0"],
+        "She was released under the terms of a deal, and the MIT license office agreed.": [],
+    }
+    assert [row.licenses for row in scanned(spark, list(cases))] == list(cases.values())
+
+
+def test_comment_marks_end_a_paragraph(spark):
+    text = f" * {prose(1)}\n *\n * Released under\n * the MIT License.\n *\n * {prose(2)}"
+    matches = license_matches(documents(spark, [(1, text)]))
+    assert [tuple(row)[1:] for row in matches.collect()] == [("paragraph", 1, "MIT", 1.0)]
+
+
+def test_best_window_equals_that_of_trying_every_start(spark):
+    rng, template = random.Random(0), "a b c a b d e a b c f".split()
+    wanted, span = set(zip(template, template[1:])), len(template) - 1
+    texts, expected = [], {}
+    for doc_id in range(100):
+        words = [rng.choice("abcx") if rng.random() < 0.2 else word for word in template * 2]
+        words = rng.choices("abcdefx", k=5) + words[rng.randint(0, 9) : rng.randint(10, 22)]
+        pairs = [*zip(words, words[1:]), *[None] * span]
+        runs = [pairs[start : start + span] for start in range(len(words))]
+        counts = [(len(wanted & set(run)), sum(p not in wanted for p in run)) for run in runs]
+        dice = max(2 * common / (common + other + len(wanted)) for common, other in counts)
+        texts.append((doc_id, " ".join(words)))
+        expected |= {doc_id: dice} if dice >= 0.6 else {}
+    found = license_windows(documents(spark, texts * 2), [("X", " ".join(template))], 0.6)
+    assert_no_python(found)
+    assert dict(found.groupBy("identity.doc_id").max("dice").collect()) == expected
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
