@@ -45,8 +45,8 @@ def license_matches(
 
     Passages are every line, every paragraph of several lines, and every text of several
     paragraphs; `number` counts a text's lines or paragraphs from 0. They are compared in lower case,
-    without punctuation and copyright statements. The best template counts, and of equally good
-    ones the first by name. Repeated rows give their matches once.
+    without punctuation, and both with and without copyright statements. The best match counts, and
+    of equally good ones the first by name. Repeated rows give their matches once.
     """
     ratio = _least_share(templates, threshold)
     known = _with_bigrams(_template_table(docs.sparkSession, templates))
@@ -56,7 +56,7 @@ def license_matches(
         "template", F.explode(F.sequence(least, most)).alias("size")
     )
 
-    passages = _with_bigrams(_passages(docs).withColumn("text", _without_copyright()))
+    passages = _with_bigrams(_passages(docs).withColumn("text", F.explode(_readings())))
     promising = passages.where(_familiar_bigrams(known) >= F.col("size") * ratio - 1e-9)
     candidates = promising.join(F.broadcast(by_size), "size")
     pairs = candidates.join(F.broadcast(known.drop("size")), "template")
@@ -88,8 +88,8 @@ def license_windows(
     texts = docs.select(identity().alias("identity"), whole_text().alias("text"))
 
     def placed(rows: DataFrame) -> DataFrame:
-        rows = _with_sequence(rows.withColumn("text", _without_copyright()))
-        return rows.select("*", F.posexplode("sequence").alias("start", "bigram")).drop("sequence")
+        places = F.posexplode("sequence").alias("start", "bigram")
+        return _with_sequence(rows).select("*", places).drop("sequence")
 
     shared = placed(texts).join(index, "bigram").groupBy("identity", "template").count()
     enough = shared.join(F.broadcast(sizes), "template")
@@ -261,8 +261,10 @@ def _passages(docs: DataFrame) -> DataFrame:
     return passages.where((F.col("unit") == "line") | text.contains("\n"))
 
 
-def _without_copyright() -> Column:
-    return F.regexp_replace(F.lower("text"), _COPYRIGHT, " ")
+def _readings() -> Column:
+    """A text with and without its copyright statements, which may run on into licence wording."""
+    lower = F.lower("text")
+    return F.array_distinct(F.array(lower, F.regexp_replace(lower, _COPYRIGHT, " ")))
 
 
 def _with_bigrams(passages: DataFrame) -> DataFrame:

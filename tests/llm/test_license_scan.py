@@ -141,5 +141,16 @@ def test_best_window_equals_that_of_trying_every_start(spark):
     assert dict(found.groupBy("identity.doc_id").max("dice").collect()) == expected
 
 
+def test_wording_in_the_sentence_of_a_copyright_statement(spark):
+    # The holders are made up for the test.
+    cases = {
+        "Copyright 2021 Acme, released under the MIT License.": "MIT",
+        "© 2021 Acme Corp - All rights reserved.": "LicenseRef-Proprietary",
+        "Copyright (c) 2021 Acme and Sons licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+    }
+    rows = scanned(spark, list(cases))
+    assert [(row.licenses, row.dice) for row in rows] == [([name], 1.0) for name in cases.values()]
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
