@@ -1,8 +1,8 @@
 """Finding credentials in text, with a random forest that removes the false positives.
 
-Patterns are generous: any long unbroken token and any value assigned to a telling name is a
-candidate. Most are long words, digests and placeholders. The forest tells those from secrets by
-length, character transitions, dictionary coverage, path and neighbouring words.
+Patterns are generous: any long unbroken token, any value assigned to a telling name and any password
+in a URL is a candidate. Most are long words, digests and placeholders. The forest tells those from
+secrets by length, character transitions, dictionary coverage, path and neighbouring words.
 """
 
 import math
@@ -33,7 +33,10 @@ PLACEHOLDER_CUES = "example sample dummy fake test your changeme xxxx placeholde
 PATH_CUES = "test example fixture doc lock vendor env config secret".split()
 
 _LONG_TOKEN = r"[A-Za-z0-9+/_-]{16,}+={0,2}"
-_ASSIGNED = rf"""(?i)(?:{"|".join(SECRET_CUES)})\w{{0,20}}["']? ?[:=] ?["']?([^\s"',;]{{6,}})"""
+_TELLING_NAME = rf"(?i)(?:{'|'.join(SECRET_CUES)})\w{{0,20}}"
+_ASSIGNED = _TELLING_NAME + r"""["']?[ \t]*+[:=][ \t]*+["']?([^\s"',;]{6,})"""
+# What stands between "user:" and the "@" of the host, unless it is a port and a path.
+_URL_PASSWORD = r'://[^\s:/"]*+:(?!\d+/)((?:(?!://)[^\s"@])++(?:@[^\s"@/]++(?=@))*)@'
 _CONTEXT_CHARS, _HASHED_WORDS = 60, 16
 _SHORTEST_WORD, _LONGEST_WORD = 3, 10
 
@@ -177,7 +180,7 @@ def candidate_features(
         _dictionary_coverage(lower, dictionary),
         float(any(cue in lower for cue in PLACEHOLDER_CUES)),
         *(float(cue in path) for cue in PATH_CUES),
-        float(before.rstrip(" \"'").endswith(("=", ":"))),
+        float(before.rstrip(" \t\"'").endswith(("=", ":"))),
         *(
             cued(words, cues)
             for words in (near_before[-1:], near_before, near_after)
@@ -190,8 +193,12 @@ def candidate_features(
 
 def _candidates(text: str):
     spans = [match.span() for match in re.finditer(_LONG_TOKEN, text)]
+    names: dict[int, int] = {}
     if "=" in text or ":" in text:
-        spans += [match.span(1) for match in re.finditer(_ASSIGNED, text)]
+        for match in re.finditer(_ASSIGNED, text):
+            spans.append(match.span(1))
+            names[match.start(1)] = match.start()
+        spans += [match.span(1) for match in re.finditer(_URL_PASSWORD, text)]
     united: list[list[int]] = []
     for start, end in sorted(spans):
         if united and start < united[-1][1]:
@@ -199,7 +206,9 @@ def _candidates(text: str):
         else:
             united.append([start, end])
     for start, end in united:
-        before = text[max(start - _CONTEXT_CHARS, 0) : start].rpartition("\n")[2]
+        # However wide a setting is aligned, the forest still sees its name.
+        first = min(max(start - _CONTEXT_CHARS, 0), names.get(start, start))
+        before = text[first:start].rpartition("\n")[2]
         after = text[end : end + _CONTEXT_CHARS].partition("\n")[0]
         yield start, end, text[start:end], before, after
 

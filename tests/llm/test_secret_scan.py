@@ -11,6 +11,7 @@ from pricecast.llm.secret_scan import (
     corpus_dictionary,
     redact_secrets,
     scan_secrets,
+    secret_candidates,
     train_secret_model,
 )
 from tests.llm.corpus import (
@@ -74,6 +75,23 @@ def test_redaction_of_odd_rows(spark, model):
     assert_clashes_kept(clean)
 
 
+def test_aligned_settings_and_passwords_in_urls(spark):
+    # All passwords and hosts are made up for the test.
+    cases = {
+        'password    = "Tr0ub4dor&3x"': ["Tr0ub4dor&3x"],
+        "password\t:\t\tTr0ub4dor&3x": ["Tr0ub4dor&3x"],
+        f"password{' ' * 80}=  Tr0ub4dor&3x": ["Tr0ub4dor&3x"],
+        "postgres://app:S3cr3t!pw9@db.example.com/x": ["S3cr3t!pw9"],
+        "redis://:p@s:s@example.com:6379/a@b ftp://me:a/b@example.com": ["p@s:s", "a/b"],
+        "https://example.com:8080/a@b ssh://git@example.com/x": [],
+        "password =\nTr0ub4dor&3x": [],
+    }
+    rows = secret_candidates(documents(spark, list(enumerate(cases)))).orderBy("start").collect()
+    found = [[row.value for row in rows if row.identity.doc_id == n] for n in range(len(cases))]
+    assert found == list(cases.values())
+    assert all(row.before.startswith("password") for row in rows if row.identity.doc_id < 3)
+
+
 def test_only_the_sample_of_the_findings_is_measured(spark):
     findings = frame(spark, FINDINGS, [finding(n) for n in range(400)])
     measured = spark.sparkContext.accumulator(0)
