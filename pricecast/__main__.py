@@ -11,7 +11,7 @@ from pricecast.plans.catalog import named_queries
 from pricecast.sources.candle_csv import read_landed_lines
 from pricecast.sources.outputs import Output
 from pricecast.sources.topics import PREDICTION_TOPIC, FolderTopics, KafkaTopics, Topics
-from pricecast.streaming.predictions import DocumentIndex, PredictionIndex, monitor
+from pricecast.streaming.predictions import DocumentIndex, PredictionIndex, monitor, partition_share
 
 SESSION_SETTINGS = {
     # Lets Spark delete the checkpoints of intermediate results once they are no longer used.
@@ -45,6 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             _deliver(extended, args.output)
     elif args.command == "index":
         records = _topics(args).subscribe(spark, args.topic)
+        if args.partitions:
+            records = partition_share(records, *args.partitions)
         job = DocumentIndex if args.whole_documents else PredictionIndex
         outputs = _output(args.index), _output(args.debug)
         job(spark, args.folder, *outputs).start(records, every=args.every).awaitTermination()
@@ -74,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--stride", type=int, help="seconds between steps after the first")
         command.add_argument("--by-header", action="store_true", help="read columns by their names")
     index.add_argument("--whole-documents", action="store_true", help="keep undeclared fields")
+    index.add_argument("--partitions", type=_share, help="a share of the topic, such as 0,2/3")
     for name, default in (("--index", "parquet"), ("--debug", "json")):
         index.add_argument(
             name, nargs="+", default=[default], help="a format, then key=value options"
@@ -93,6 +96,11 @@ def _forecast_options(args: argparse.Namespace) -> dict:
     return {name: getattr(args, name) for name in ("steps", "interval", "stride", "by_header")}
 
 
+def _share(text: str) -> tuple[list[int], int]:
+    remainders, modulus = text.split("/")
+    return [int(remainder) for remainder in remainders.split(",")], int(modulus)
+
+
 def _output(words: Sequence[str]) -> Output:
     return Output(words[0], dict(option.split("=", 1) for option in words[1:]))
 

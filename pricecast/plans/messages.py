@@ -8,6 +8,7 @@ from pricecast.operators.accuracy import distinct_predictions
 from pricecast.operators.features import candle_features
 from pricecast.operators.messages import COMPACT_PAYLOAD, FULL_PAYLOAD
 from pricecast.sources.datasets import read_table, topic_log
+from pricecast.sources.outputs import IDENTITY_COLUMNS, Output
 from pricecast.sources.scratch import new_folder
 from pricecast.sources.topics import PREDICTION_TOPIC, FolderTopics, Topics
 from pricecast.streaming import predictions
@@ -50,13 +51,29 @@ def topic_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after the prediction topic was decoded into it and into a debug output."""
     job = predictions.PredictionIndex(spark, new_folder(spark, "index"))
-    return job.catch_up(_subscribe(spark, data_dir))
+    return job.catch_up(_subscribe(spark, data_dir)).drop(*IDENTITY_COLUMNS)
+
+
+def shared_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One index filled by two consumers at once, and by a third that takes over without a state."""
+    folder = new_folder(spark, "shared-index")
+    index = Output("parquet", {"path": f"{folder}/price_data"})
+    first, second, successor = (
+        predictions.PredictionIndex(spark, f"{folder}/{name}", index)
+        for name in ("first", "second", "successor")
+    )
+
+    def share(*remainders: int) -> DataFrame:
+        return predictions.partition_share(_subscribe(spark, data_dir), remainders, 3)
+
+    predictions.catch_up_together({first: share(0), second: share(1)})
+    return successor.catch_up(share(0, 2)).drop("checksum", "raw", "date")
 
 
 def search_document_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after each event was delivered to it as a whole JSON document."""
     job = predictions.DocumentIndex(spark, new_folder(spark, "documents"))
-    return job.catch_up(_subscribe(spark, data_dir))
+    return job.catch_up(_subscribe(spark, data_dir)).drop(*IDENTITY_COLUMNS)
 
 
 def prediction_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Access to files on any file system that Hadoop supports."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricecast import settings
@@ -33,6 +36,22 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file where there is none yet. Readers find it whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path where there is none yet."""
     file_system, location = _locate(spark, target)

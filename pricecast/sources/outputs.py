@@ -1,5 +1,11 @@
-"""Stream outputs that other programs read: plain folders, connectors and the console."""
+"""Outputs for topic records that other programs read: plain folders, connectors and the console.
 
+Nothing here depends on batch numbers or checkpoints, which are private to one consumer and start
+anew when it is redeployed. A record is known by its place in the topic instead, so delivering it
+again is harmless whoever does it.
+"""
+
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -8,10 +14,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricecast.sources.files import create_marker, exists, file_names, move
+from pricecast.sources.files import exists, file_names, read_text, write_text
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
+# The checksum tells a replay from a new record at an old offset, as in a topic that was recreated.
+IDENTITY = "document_id string, checksum bigint"
+IDENTITY_COLUMNS = ("document_id", "checksum")
+
+# The option by which each search connector takes a document's id from a column.
+ID_OPTIONS = {
+    "es": "es.mapping.id",
+    "org.elasticsearch.spark.sql": "es.mapping.id",
+    "opensearch": "opensearch.mapping.id",
+    "org.opensearch.spark.sql": "opensearch.mapping.id",
+}
+
+# Each task puts its own finished files in place, and no job clears the folder of unfinished ones,
+# which other writers may be using.
+_COMMIT_IN_TASKS = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.task.cleanup.enabled": "true",
+    "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
+# Without these a payload with line breaks, quotes or padding would not be read back as one value.
+_FORMAT_DEFAULTS = {
+    "csv": {
+        "multiLine": "true",
+        "escape": '"',
+        "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
+}
+
 
 @dataclass(frozen=True)
 class Output:
@@ -21,40 +59,50 @@ class Output:
     options: Mapping[str, str] = field(default_factory=dict)
 
 
+def with_identity(records: DataFrame) -> DataFrame:
+    """Add IDENTITY to topic records. The id reads `topic+partition+offset`."""
+    place = F.concat_ws("+", "topic", "partition_no", "msg_offset")
+    return records.withColumns({"document_id": place, "checksum": F.xxhash64("msg_value")})
+
+
 class Sink:
-    """An `Output` that takes micro-batches.
+    """An `Output` that takes micro-batches of records, each with its `topic`, place and IDENTITY.
 
-    A file format gives an ordinary folder in which any reader finds each row once. A batch is
-    written to a hidden folder and marked, and only then are its files moved into place. A replay
-    moves what is left. Connectors and the console get a replayed batch again.
+    A file format gives an ordinary folder in which any reader finds each record once. Any number of
+    consumers may fill it, also at the same time, as long as no two read one topic partition at
+    once. Connectors get a replayed record again, under the same `document_id`.
+
+    `own_path` belongs to this consumer alone. It names the consumer, and is the folder unless the
+    output has a `path`.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         output: Output,
-        default_path: str,
+        own_path: str,
         schema: str,
         partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.format = output.format
-        self.options = dict(output.options)
+        self.options = {**_default_options(output.format), **output.options}
         self.is_folder = output.format in FILE_FORMATS
-        self.path = self.options.pop("path", default_path) if self.is_folder else None
+        self.path = self.options.pop("path", own_path) if self.is_folder else None
+        self.writer = uuid.uuid5(uuid.NAMESPACE_URL, own_path).hex
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.fieldNames()
         self.partition_by = list(partition_by)
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Deliver one micro-batch."""
-        rows = batch.select(*self.columns)
+    def append(self, batch: DataFrame) -> None:
+        """Deliver one micro-batch. It is read more than once, so it is best cached."""
         if self.format == "console":
-            print_lines(rows.select(F.to_json(F.struct("*"))))
+            print_lines(batch.select(F.to_json(F.struct(*self.columns))))
         elif self.is_folder:
-            self._move_in(self._staged(rows, batch_id), self.path, len(self.partition_by))
+            self._write_files(self._not_yet_held(batch).select(*self.columns))
         else:
-            rows.write.format(self.format).options(**self.options).mode("append").save()
+            writer = batch.select(*self.columns).write.format(self.format).options(**self.options)
+            writer.mode("append").save()
 
     def read(self) -> DataFrame:
         """The rows delivered so far, for outputs that can be read back."""
@@ -65,29 +113,76 @@ class Sink:
             return self.spark.createDataFrame([], self.schema)
         return reader.schema(self.schema).load(self.path).select(*self.columns)
 
-    def _staged(self, rows: DataFrame, batch_id: int) -> str:
-        """The hidden folder of the one complete write of this batch."""
-        markers = f"{self.path}/_batches/{batch_id}"
-        if not file_names(self.spark, markers):
-            token = uuid.uuid4().hex
-            # Rebalancing gives a quiet partition one file and splits a busy one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-            writer = rows.write.format(self.format).options(**self.options)
-            writer.partitionBy(*self.partition_by).save(f"{self.path}/_staging/{token}")
-            create_marker(self.spark, f"{markers}/{token}")
-        return f"{self.path}/_staging/{file_names(self.spark, markers)[0]}"
-
-    def _move_in(self, source: str, target: str, levels: int) -> None:
-        for name in file_names(self.spark, source):
-            if name.startswith(("_", ".")):
-                continue
-            if levels and exists(self.spark, f"{target}/{name}"):
-                self._move_in(f"{source}/{name}", f"{target}/{name}", levels - 1)
-            else:
-                move(self.spark, f"{source}/{name}", f"{target}/{name}")
+    def _not_yet_held(self, batch: DataFrame) -> DataFrame:
+        """Claim the batch's offsets, and leave out the records that the folder already has.
+
+        Only offsets that were claimed before can be there. A consumer that moves forward therefore
+        never reads the folder, and a replay reads just the row groups of its own offsets.
+        """
+        ends = F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")
+        # One row per topic partition, as in the stream's own log of offsets.
+        rows = batch.groupBy("topic", "partition_no").agg(*ends).collect()
+        spans = {f"{span.topic}+{span.partition_no}": span for span in rows}
+        claims = OffsetClaims(self.spark, f"{self.path}/_writers")
+        claimed = claims.highest()
+        claims.extend(self.writer, {name: span.last for name, span in spans.items()})
+
+        again = [name for name in spans.keys() & claimed if spans[name].first <= claimed[name]]
+        if not again:
+            return batch
+        first = min(spans[name].first for name in again)
+        last = max(min(spans[name].last, claimed[name]) for name in again)
+        held = self.read().where(
+            F.col("partition_no").isin([spans[name].partition_no for name in again])
+            & F.col("msg_offset").between(first, last)
+        )
+        return batch.join(held, list(IDENTITY_COLUMNS), "left_anti")
+
+    def _write_files(self, rows: DataFrame) -> None:
+        # Rebalancing gives a quiet partition one file and splits a busy one over many tasks.
+        rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        writer = rows.write.format(self.format).options(**{**_COMMIT_IN_TASKS, **self.options})
+        writer.partitionBy(*self.partition_by).mode("append").save(self.path)
+
+
+class OffsetClaims:
+    """How far each writer may have got in each topic partition. A claim precedes the write.
+
+    Every writer has a folder of its own, whose newest numbered file holds all its claims. Writers
+    therefore need no lock. A claim whose write never happened costs one look into the output.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def highest(self) -> dict[str, int]:
+        """The highest offset that any writer has claimed, by topic partition."""
+        return _highest(*(self._newest(name)[1] for name in file_names(self.spark, self.path)))
+
+    def extend(self, writer: str, offsets: Mapping[str, int]) -> None:
+        """Add to one writer's claims."""
+        number, earlier = self._newest(writer)
+        if (claims := _highest(earlier, offsets)) != earlier:
+            write_text(self.spark, f"{self.path}/{writer}/{number + 1}", json.dumps(claims))
+
+    def _newest(self, writer: str) -> tuple[int, dict[str, int]]:
+        folder = f"{self.path}/{writer}"
+        number = max(map(int, filter(str.isdigit, file_names(self.spark, folder))), default=0)
+        return number, json.loads(read_text(self.spark, f"{folder}/{number}")) if number else {}
 
 
 def print_lines(lines: DataFrame) -> None:
     """Print every value of a one-column table, fetching one evenly sized partition at a time."""
     for (line,) in lines.hint("rebalance").toLocalIterator():
         print("NULL" if line is None else line)
+
+
+def _default_options(output_format: str) -> dict[str, str]:
+    if output_format in ID_OPTIONS:
+        return {ID_OPTIONS[output_format]: "document_id"}
+    return _FORMAT_DEFAULTS.get(output_format, {})
+
+
+def _highest(*claims: Mapping[str, int]) -> dict[str, int]:
+    return dict(sorted(claim for some in claims for claim in some.items()))

@@ -1,6 +1,7 @@
 """Consumers of the prediction topic."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,13 @@ from pricecast.operators.messages import (
 )
 from pricecast.operators.topic_reports import payload_bytes
 from pricecast.schemas import typed
-from pricecast.sources.outputs import Output, Sink, print_lines
+from pricecast.sources.outputs import IDENTITY, Output, Sink, print_lines, with_identity
 from pricecast.sources.tables import KeyedTable, Table
 from pricecast.streaming.job import StreamJob, start_query, thin_copies
 
 DOCUMENT = f"symbol string, time bigint, {typed(NUMBER_FIELDS, 'double')}"
 POSITION = "partition_no int, msg_offset bigint"
-INDEX_ROW = f"{POSITION}, {DOCUMENT}, raw string, malformed boolean, date date"
+INDEX_ROW = f"{POSITION}, {IDENTITY}, {DOCUMENT}, raw string, malformed boolean, date date"
 
 
 def monitor(
@@ -50,6 +51,9 @@ class PredictionIndex(StreamJob):
 
     By default these are the Parquet table `price_data`, laid out by date, and JSON lines in `debug`.
     Malformed and resent records are kept, so the index accounts for the whole topic.
+
+    Several consumers, each with a `folder` of its own, can share an output by naming its `path`. One
+    that has lost its checkpoint reads the topic again and adds only what is missing.
     """
 
     schema, partition_by = INDEX_ROW, ("date",)
@@ -65,15 +69,17 @@ class PredictionIndex(StreamJob):
         self.index = Sink(spark, index, f"{self.folder}/price_data", self.schema, self.partition_by)
         self.debug = Sink(spark, debug, f"{self.folder}/debug", self.schema)
 
+    def documents(self, records: DataFrame) -> DataFrame:
+        """Add the columns of `schema` that are taken from the payload."""
+        described = {"raw": as_text("msg_value"), "date": utc_date(F.col("time"))}
+        return decode(records).withColumns(described)
+
     def prepare(self, records: DataFrame) -> DataFrame:
-        events = decode(records).withColumns(
-            {"raw": as_text("msg_value"), "date": utc_date(F.col("time"))}
-        )
-        return events.select(*self.index.columns)
+        return self.documents(with_identity(records)).select("topic", *self.index.columns)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.index.append(batch, batch_id)
-        self.debug.append(batch, batch_id)
+        self.index.append(batch)
+        self.debug.append(batch)
 
     def result(self) -> DataFrame:
         return self.index.read()
@@ -82,11 +88,31 @@ class PredictionIndex(StreamJob):
 class DocumentIndex(PredictionIndex):
     """Every record as a whole JSON document, undeclared fields included, for a search index."""
 
-    schema = f"{POSITION}, malformed boolean, document string, field_count int, price double"
+    schema = (
+        f"{POSITION}, {IDENTITY}, malformed boolean, document string, field_count int, price double"
+    )
     partition_by = ()
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        return whole_documents(records).select(*self.index.columns)
+    def documents(self, records: DataFrame) -> DataFrame:
+        return whole_documents(records)
+
+
+def partition_share(records: DataFrame, remainders: Collection[int], modulus: int) -> DataFrame:
+    """The records of the topic partitions whose number leaves one of the `remainders`."""
+    if not remainders or not set(remainders) <= set(range(modulus)):
+        raise ValueError(f"{list(remainders)} are not remainders of a division by {modulus}.")
+    return records.where(F.pmod("partition_no", F.lit(modulus)).isin(*remainders))
+
+
+def catch_up_together(consumers: Mapping[StreamJob, DataFrame]) -> None:
+    """Run jobs side by side, each on its stream, until all have caught up or one has failed."""
+    with ExitStack() as running:
+        queries = []
+        for job, stream in consumers.items():
+            queries.append(job.start(stream))
+            running.callback(queries[-1].stop)
+        for query in queries:
+            query.awaitTermination()
 
 
 class DistinctDocuments(StreamJob):

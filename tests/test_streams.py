@@ -45,11 +45,13 @@ def run(spark, tmp_path, monkeypatch):
     During the second delivery the job crashes after every single write that it commits.
     """
 
-    def crash_after_commit(*arguments):
-        create_marker(*arguments)
-        raise OSError("The job is lost.")
+    def crashing(commit):
+        def crash_after_commit(*arguments):
+            commit(*arguments)
+            raise OSError("The job is lost.")
+
+        return crash_after_commit
 
-    create_marker = tables.create_marker
     source = tmp_path / "input"
 
     def run(make_job, *names: str, shuffled: bool = True):
@@ -72,8 +74,8 @@ def run(spark, tmp_path, monkeypatch):
                 deliver(source, name, rows[start:end])
             if part == 1:
                 with monkeypatch.context() as patch:
-                    for module in (tables, outputs):
-                        patch.setattr(module, "create_marker", crash_after_commit)
+                    patch.setattr(tables, "create_marker", crashing(tables.create_marker))
+                    patch.setattr(outputs, "write_text", crashing(outputs.write_text))
                     assert count_crashes(catch_up) > 0
             catch_up()
         return catch_up()
@@ -180,7 +182,8 @@ def test_a_model_serves_until_its_symbol_has_grown_enough(spark, tmp_path):
 
 def test_prediction_index_and_its_debug_output(spark, run, odd_dir):
     job = run(predictions.PredictionIndex, "topic_records")
-    assert_same_table(job.result(), prediction_ingest_stream(spark, odd_dir))
+    in_one_batch = prediction_ingest_stream(spark, odd_dir)
+    assert_same_table(job.result().drop(*outputs.IDENTITY_COLUMNS), in_one_batch)
     assert_same_table(job.debug.read(), job.result())
     assert Path(job.index.path, "date=2025-03-09").is_dir()
     assert_same_table(job.spark.read.parquet(job.index.path), job.result())
