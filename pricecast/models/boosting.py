@@ -1,8 +1,8 @@
 """The arithmetic of training, which is the same wherever the rows are.
 
 This is least-squares gradient boosting (Friedman, "Stochastic Gradient Boosting", 2002) with
-splits found on histograms. A `Booster` holds the model and never sees a row. `Cells` hold some
-rows and answer its questions with histograms, which add up over any division of the rows.
+splits found on histograms. Rows whose features fall into the same bins share every prediction, so
+trees need only the count and the price sum of each such cell, and never see a row.
 """
 
 import math
@@ -17,15 +17,21 @@ MAX_BINS = 256
 # stretches and sparse tails are resolved.
 RANK_SHARE = 0.75
 
-# Bin edges are placed on the rows with this many lowest hashes. All rows are then binned by them.
+# Bin edges are placed on this many distinct rows of lowest hash. All rows are then binned by them.
 EDGE_ROWS = 65_536
 
+# For row sampling, each row joins one of this many lots of its cell at random, and a tree draws
+# lots. Every row is then drawn with the wanted chance, and rows can still be merged.
+LOTS = 5
+
 NODE_FIELDS = "tree_no node_no weight feature_no threshold left_no right_no leaf_value gain".split()
 
 # Differences below this share of a value are rounding noise, and no reason to split.
 _NOISE = 1e-12
 _TIE = 1e-9
 
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class BoostSettings:
@@ -43,6 +49,11 @@ class BoostSettings:
         if self.max_depth < 0 or self.trees < 1 or not all(0 < share <= 1 for share in shares):
             raise ValueError(f"Cannot train with {self}.")
 
+    @property
+    def lots(self) -> int:
+        """Into how many lots the rows of a cell must be dealt."""
+        return LOTS if self.row_share < 1 else 1
+
     def features_per_tree(self, features: int) -> int:
         """How many of the features each tree may split on."""
         return max(int(features * self.feature_share), 1)
@@ -60,179 +71,161 @@ class Rows(NamedTuple):
     draws: np.ndarray
 
 
-@dataclass(frozen=True)
-class Outline:
-    """What must be known of all rows before the first tree. Outlines of parts add up."""
+class Outline(NamedTuple):
+    """What must be known of all rows beforehand: the mean label, the largest, and `bin_edges`."""
 
-    count: int
-    total: float
+    start: float
     largest: float
-    features: np.ndarray
-    draws: np.ndarray
+    edges: np.ndarray
 
-    @classmethod
-    def of(cls, rows: Rows) -> "Outline":
-        """The outline of some rows."""
-        lowest = np.argsort(rows.draws)[:EDGE_ROWS]
-        totals = len(rows.labels), rows.labels.sum(), np.abs(rows.labels).max()
-        return cls(*totals, rows.features[lowest], rows.draws[lowest])
-
-    def __add__(self, other: "Outline") -> "Outline":
-        draws = np.concatenate([self.draws, other.draws])
-        lowest = np.argsort(draws)[:EDGE_ROWS]
-        largest = max(self.largest, other.largest)
-        totals = self.count + other.count, self.total + other.total, largest
-        features = np.concatenate([self.features, other.features])
-        return Outline(*totals, features[lowest], draws[lowest])
-
-
-class Level(NamedTuple):
-    """One level of a tree. Per leaf so far: its split, and the number of its first child."""
-
-    feature: np.ndarray
-    cut: np.ndarray
-    first: np.ndarray
-
-
-class Question(NamedTuple):
-    """The histogram that a booster needs next, and the finished trees from `since` on."""
-
-    since: int
-    finished: list[tuple[list[Level], np.ndarray]]
-    levels: list[Level]
-    n_leaves: int
-    usable: np.ndarray
-    row_share: float
-    salt: np.uint64
-
-
-class Cells:
-    """Some rows, merged into cells of equal bins. All rows of a cell share every prediction."""
-
-    def __init__(self, rows: Rows, cuts: list[np.ndarray], start: float):
-        shape = [MAX_BINS] * len(cuts)
-        binned = [np.searchsorted(at, values) for at, values in zip(cuts, rows.features.T)]
-        cells, self._cell_of = np.unique(np.ravel_multi_index(binned, shape), return_inverse=True)
-        self._bins = np.stack(np.unravel_index(cells, shape))
-        self._width = max(map(len, cuts)) + 1
-        self._excess, self._draws = rows.labels - start, rows.draws.view(np.uint64)
-        self._fitted, self._trees = np.zeros(len(cells)), 0
-        self._leaf_of, self._depth, self._amounts = np.zeros(len(cells), np.intp), 0, None
-
-    def catch_up(self, question: Question) -> "Cells":
-        """Add the trees that these cells have not met yet to their predictions."""
-        for levels, steps in question.finished[self._trees - question.since :]:
-            self._fitted += steps[self._descend(levels)]
-            self._trees += 1
-            self._leaf_of, self._depth = np.zeros_like(self._leaf_of), 0
-            if question.row_share < 1:
-                self._amounts = None
-        return self
-
-    def histogram(self, question: Question) -> np.ndarray:
-        """The row counts and residual sums of the growing tree, by leaf, usable feature and bin."""
-        self.catch_up(question)
-        if self._amounts is None:
-            drawn = (self._draws * question.salt >> np.uint64(11)) < question.row_share * 2**53
-            self._amounts = [np.bincount(self._cell_of, v) for v in (drawn, drawn * self._excess)]
-        weights, targets = self._amounts
-        shape = (question.n_leaves, len(question.usable), self._width)
-        slots = self._bins[question.usable] + self._width * np.arange(shape[1])[:, None]
-        slots = (slots + self._descend(question.levels) * (shape[1] * self._width)).ravel()
-        amounts = (np.tile(a, shape[1]) for a in (weights, targets - weights * self._fitted))
-        return np.stack([np.bincount(slots, a, math.prod(shape)).reshape(shape) for a in amounts])
-
-    def _descend(self, levels: list[Level]) -> np.ndarray:
-        for feature, cut, first in levels[self._depth :]:
-            leaf = self._leaf_of
-            goes_right = self._bins[feature[leaf], np.arange(len(leaf))] > cut[leaf]
-            self._leaf_of = first[leaf] + goes_right
-        self._depth = len(levels)
-        return self._leaf_of
+
+class Cells(NamedTuple):
+    """Merged rows: how many there are, and how far their labels exceed the start in all.
+
+    A key has the bins as digits to the base MAX_BINS, and then the lot as a digit to the base LOTS.
+    """
+
+    keys: np.ndarray
+    counts: np.ndarray
+    excess: np.ndarray
+
+
+def bin_edges(features: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """Per feature, MAX_BINS ascending upper edges. The last, and any that are spare, are infinite."""
+    lowest = np.unique(draws, return_index=True)[1][:EDGE_ROWS]
+    edges = np.full((features.shape[1], MAX_BINS), np.inf)
+    for row, cuts in zip(edges, map(_cuts, features[lowest].T)):
+        row[: len(cuts)] = cuts
+    return edges
+
+
+def best_splits(histogram: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each leaf's best column, cut and gain, then its count and sum left of the cut and in all."""
+    running = histogram.cumsum(axis=3)
+    left_rows, left_sum = running
+    rows = left_rows[:, :1, -1:]
+    surplus = left_sum * rows - left_rows * left_sum[:, :, -1:]
+    scores = surplus * surplus / np.maximum(left_rows * (rows - left_rows), 1)
+    scores = scores.reshape(len(rows), -1)
+    top = scores.max(axis=1)
+    # Splits that tie up to rounding go to the first, so the order of summing cannot pick another.
+    best = (scores >= top[:, None] * (1 - _TIE)).argmax(axis=1)
+    column, cut = np.divmod(best, histogram.shape[3])
+    sides = (running[:, np.arange(len(rows)), column, at] for at in (cut, -1))
+    return column, cut, top / np.maximum(rows.ravel(), 1), *sides
 
 
 class Booster:
-    """Grows one model level by level, from histograms alone.
+    """A model that grows level by level, with the residuals and leaves of some of its cells.
+
+    Histograms add up over any division of the cells. Boosters that each hold a part, and are all
+    given the `best_splits` of the summed histograms, therefore grow the same trees in step.
 
     The starting constant is folded into the first tree. `gain` is a split's drop in squared error.
     """
 
-    def __init__(self, outline: Outline, settings: BoostSettings):
-        self.settings = settings
-        self.cuts = [_cuts(values) for values in outline.features.T]
-        self.start = outline.total / outline.count
-        self.finished: list[tuple[list[Level], np.ndarray]] = []
+    def __init__(self, cells: Cells, outline: Outline, settings: BoostSettings):
+        self.settings, self._start, self._edges = settings, outline.start, outline.edges
         self._noise = np.square(_NOISE * outline.largest)
+        self._width = np.isfinite(outline.edges).sum(axis=1).max() + 1
+        codes, lots = np.divmod(cells.keys, LOTS)
+        self._bins = np.array(np.unravel_index(codes, [MAX_BINS] * len(self._edges)), np.uint8)
+        self._hashes, self._lots = _scrambled(codes), lots.astype(np.uint8)
+        self._counts, self._residuals = cells.counts.astype(float), cells.excess.copy()
         self._random = np.random.default_rng(settings.seed)
-        self._nodes: list[tuple] = []
+        self._trees: list[np.ndarray] = []
         self._begin_tree()
 
     @property
     def is_done(self) -> bool:
         """Whether all trees are grown."""
-        return len(self.finished) == self.settings.trees
-
-    def question(self, since: int = 0) -> Question:
-        """What to ask of cells that know the first `since` trees."""
-        growing = self._levels, len(self._leaf_nos), self._usable
-        return Question(since, self.finished[since:], *growing, self.settings.row_share, self._salt)
-
-    def learn(self, histogram: np.ndarray) -> None:
-        """Take the answer to `question`, summed over all rows, and grow one level."""
-        column, cut, gain, sizes = _best_splits(*histogram)
-        divides = (gain > self._noise * sizes) & (self.settings.max_depth > 0)
-        leaves = np.arange(len(column))
-        running = histogram[:, leaves, column].cumsum(axis=2)
-        totals = running[:, :, -1]
+        return len(self._trees) == self.settings.trees
+
+    def histogram(self) -> np.ndarray:
+        """The row counts and residual sums of the growing tree, by leaf, usable feature and bin."""
+        shape = (len(self._leaf_nos), self._width)
+        amounts = self._counts * self._drawn, self._residuals * self._drawn
+        starts = self._leaf_of * self._width
+        histogram = np.empty((2, shape[0], len(self._usable), self._width))
+        for column, feature in enumerate(self._usable):
+            slots = starts + self._bins[feature]
+            for totals, values in zip(histogram, amounts):
+                totals[:, column] = np.bincount(slots, values, math.prod(shape)).reshape(shape)
+        return histogram
+
+    def grow(self, splits: tuple[np.ndarray, ...]) -> None:
+        """Add one level, given the `best_splits` of the histogram of all the model's cells."""
+        column, cut, gain, left, totals = splits
+        divides = (gain > self._noise * np.maximum(totals[0], 1)) & (self.settings.max_depth > 0)
         if divides.any():
-            feature, left = self._usable[column], running[:, leaves, cut]
+            leaves, feature = np.arange(len(column)), self._usable[column]
             first = leaves + divides.cumsum() - divides
             left_nos = 2 * (len(leaves) - 1 + divides.cumsum()) - 1
-            splits = (v[divides].tolist() for v in (self._leaf_nos, feature, cut, left_nos, gain))
-            for node_no, feature_no, at, left_no, drop in zip(*splits):
-                threshold = self.cuts[feature_no][at]
-                self._add_node(node_no, feature_no, threshold, left_no, left_no + 1, 0, drop)
-            self._levels.append(Level(feature, np.where(divides, cut, MAX_BINS), first))
+            fields = self._leaf_nos, feature, self._edges[feature, cut], left_nos, gain
+            for node_no, *test, left_no, drop in zip(*(v[divides].tolist() for v in fields)):
+                self._add_node(node_no, *test, left_no, left_no + 1, 0, drop)
+            self._descend(feature, np.where(divides, cut, MAX_BINS), first)
             self._leaf_nos = np.where(divides, left_nos, self._leaf_nos).repeat(1 + divides)
             self._leaf_nos[first[divides] + 1] += 1
             totals = totals.repeat(1 + divides, axis=1)
             totals[:, first[divides]] = left[:, divides]
             totals[:, first[divides] + 1] -= left[:, divides]
-        if not divides.any() or len(self._levels) == self.settings.max_depth:
+        if not divides.any() or self._depth == self.settings.max_depth:
             self._end_tree(totals[1] / np.maximum(totals[0], 1))
 
     def nodes(self) -> dict[str, np.ndarray]:
         """The columns of the node table."""
-        return dict(zip(NODE_FIELDS, np.array(self._nodes, dtype=np.float64).T))
+        return dict(zip(NODE_FIELDS, np.concatenate(self._trees).T))
 
     def _begin_tree(self) -> None:
-        usable = self.settings.features_per_tree(len(self.cuts))
-        self._usable = np.sort(self._random.permutation(len(self.cuts))[:usable])
-        self._salt = self._random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-        self._levels, self._leaf_nos = [], np.zeros(1, dtype=np.intp)
+        usable = self.settings.features_per_tree(len(self._edges))
+        self._usable = np.sort(self._random.permutation(len(self._edges))[:usable])
+        # The lots of a cell lie evenly around a circle, of which the tree takes a random arc.
+        turn = self._hashes * (self._random.integers(2**32, dtype=np.uint32) | np.uint32(1))
+        angles = turn + self._lots.astype(np.uint32) * np.uint32(2**32 // LOTS)
+        self._drawn = angles < self.settings.row_share * 2**32
+        self._leaf_of, self._leaf_nos = np.zeros(len(angles), np.int32), np.zeros(1, np.intp)
+        self._depth, self._nodes = 0, []
+
+    def _descend(self, feature: np.ndarray, cut: np.ndarray, first: np.ndarray) -> None:
+        leaf = self._leaf_of.astype(np.intp)
+        tested = self._bins.take((feature * len(leaf))[leaf] + np.arange(len(leaf)))
+        self._leaf_of = first.astype(np.int32)[leaf] + (tested > cut.astype(np.int16)[leaf])
+        self._depth += 1
 
     def _end_tree(self, means: np.ndarray) -> None:
         steps = self.settings.learning_rate * means
-        values = means if self.finished else self.start + steps
+        values = means if self._trees else self._start + steps
         for node_no, value in zip(self._leaf_nos.tolist(), values.tolist()):
             self._add_node(node_no, -1, 0, -1, -1, value, 0)
-        self.finished.append((self._levels, steps))
+        self._trees.append(np.array(self._nodes, np.float64))
+        self._residuals -= self._counts * steps[self._leaf_of]
         self._begin_tree()
 
     def _add_node(self, node_no: int, *fields: float) -> None:
-        weight = self.settings.learning_rate if self.finished else 1.0
-        self._nodes.append((len(self.finished), node_no, weight, *fields))
+        weight = self.settings.learning_rate if self._trees else 1.0
+        self._nodes.append((len(self._trees), node_no, weight, *fields))
 
 
-def fit_trees(rows: Rows, settings: BoostSettings) -> dict[str, np.ndarray]:
-    """Fit rows that are all at hand, and return the columns of the node table."""
-    booster = Booster(Outline.of(rows), settings)
-    cells = Cells(rows, booster.cuts, booster.start)
+def fit_cells(cells: Cells, outline: Outline, settings: BoostSettings) -> dict[str, np.ndarray]:
+    """Grow a model from all its cells, and return the columns of the node table."""
+    booster = Booster(cells, outline, settings)
     while not booster.is_done:
-        booster.learn(cells.histogram(booster.question()))
+        booster.grow(best_splits(booster.histogram()))
     return booster.nodes()
 
 
+def fit_trees(rows: Rows, settings: BoostSettings) -> dict[str, np.ndarray]:
+    """`fit_cells` for a short series, whose rows are all at hand."""
+    edges = bin_edges(rows.features, rows.draws)
+    outline = Outline(rows.labels.mean(), np.abs(rows.labels).max(), edges)
+    bins = [np.searchsorted(at, values) for at, values in zip(edges, rows.features.T)]
+    codes = np.ravel_multi_index(bins, [MAX_BINS] * len(edges))
+    keys, cell_of = np.unique(codes * LOTS + rows.draws % settings.lots, return_inverse=True)
+    cells = Cells(keys, np.bincount(cell_of), np.bincount(cell_of, rows.labels - outline.start))
+    return fit_cells(cells, outline, settings)
+
+
 def _cuts(values: np.ndarray) -> np.ndarray:
     """At most MAX_BINS - 1 candidate thresholds, each halfway between two neighbouring values."""
     distinct, counts = np.unique(values, return_counts=True)
@@ -246,15 +239,7 @@ def _cuts(values: np.ndarray) -> np.ndarray:
     return ((lower + upper) / 2)[separates]
 
 
-def _best_splits(counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
-    """From histograms by leaf, column and bin: each leaf's best column, cut and gain, and size."""
-    left_rows, left_sum = counts.cumsum(axis=2), sums.cumsum(axis=2)
-    rows = left_rows[:, :1, -1:]
-    surplus = left_sum * rows - left_rows * left_sum[:, :, -1:]
-    scores = surplus * surplus / np.maximum(left_rows * (rows - left_rows), 1)
-    scores = scores.reshape(len(counts), -1)
-    top = scores.max(axis=1)
-    # Splits that tie up to rounding go to the first, so the order of summing cannot pick another.
-    best = (scores >= top[:, None] * (1 - _TIE)).argmax(axis=1)
-    sizes = np.maximum(rows.ravel(), 1)
-    return *np.divmod(best, counts.shape[2]), top / sizes, sizes
+def _scrambled(codes: np.ndarray) -> np.ndarray:
+    mixed = (codes.astype(np.uint64) + np.uint64(1)) * _MIXER
+    mixed = (mixed ^ mixed >> np.uint64(32)) * _MIXER
+    return (mixed >> np.uint64(32)).astype(np.uint32) | np.uint32(1)

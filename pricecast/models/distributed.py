@@ -1,113 +1,128 @@
-"""Boosting across tasks, for series with more rows than one task should hold.
+"""Boosting across tasks, for series that have more cells than one task should hold.
 
-The rows stay in their partitions as binned cells. For each level of trees, every task sums the
-histograms of its cells, Spark adds those up, and the boosters pick their splits from the totals.
-Blocks are held as cloudpickle bytes, so that executors need no installed copy of this package.
+Each partition keeps one `Booster` per model with its share of the cells, their residuals and the
+leaves that they have reached. That state is cached from level to level. For each level, histograms
+are summed by series and model in the cluster, the splits are chosen there, and only the splits go
+back to the partitions. All series and models advance in the same jobs.
+
+The state is an RDD, since it is changed in place by code that has no relational form.
 """
 
+import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from copy import deepcopy
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from operator import add
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from pricecast.models.boosting import Booster, BoostSettings, Cells, Outline, Rows
-from pricecast.operators.groups import matrix
-from pricecast.schemas import FEATURES, LABEL
-from pricecast.sources.scratch import shared_folder
+from pricecast import settings
+from pricecast.models.boosting import NODE_FIELDS, Booster, BoostSettings, best_splits
+from pricecast.models.cells import OUTLINE_BYTES, as_cells, as_outline
+from pricecast.operators.series import SeriesFacts
+from pricecast.schemas import typed
+from pricecast.sources.scratch import materialize
 
-# The cells' predictions are stored after this many passes. Until then tasks replay the newer trees.
-_PASSES_PER_CHECKPOINT = 24
+# The cached state is renewed after this many levels. Until then a task repeats the newer splits,
+# which costs less than caching again.
+LEVELS_PER_STATE = 6
 
-# Sums from more partitions than this are first added up in the cluster.
-_DIRECT_SUMS = 32
+# Every so many states are also checkpointed. A lost executor's share is rebuilt from the last.
+STATES_PER_CHECKPOINT = 8
 
+# Up to this many partial histograms are fetched as they are, which saves a shuffle per level.
+DIRECT_SUMS = 16
 
-def training_rows(table: pa.Table | pa.RecordBatch) -> Rows:
-    """The features, prices and hashes in an Arrow table."""
-    features = matrix(table[name] for name in FEATURES)
-    return Rows(features, matrix([table[LABEL]])[:, 0], table["draw"].to_numpy())
+Fit = tuple[int, str]
+Level = Mapping[Fit, tuple]
 
 
 def fit_across_tasks(
-    rows: DataFrame, models: Sequence[BoostSettings]
-) -> dict[tuple[int, int], dict[str, np.ndarray]]:
-    """Fit each model to the rows of each `series_no`, all in the same passes.
-
-    The result has the columns of a node table for each series number and place in `models`.
-    """
-    shared_folder(rows.sparkSession)
-    packed = rows.mapInArrow(_pack, "series_no int, rows binary").rdd
-    blocks = _stored(packed.map(tuple))
-    outlines = _sum_by_key(blocks, lambda _, block: Outline.of(block))
-    boosters = {
-        (series_no, model_no): Booster(outline, settings)
-        for series_no, outline in outlines.items()
-        for model_no, settings in enumerate(models)
-    }
-    bases = {key: (booster.cuts, booster.start) for key, booster in boosters.items()}
-
-    def binned(block: tuple[int, bytes]) -> Iterator[tuple[tuple[int, int], bytes]]:
-        for key in ((block[0], model_no) for model_no in range(len(models))):
-            yield key, cloudpickle.dumps(Cells(pickle.loads(block[1]), *bases[key]))
-
-    cells = _stored(blocks.flatMap(binned), replacing=blocks)
-    known, passes = dict.fromkeys(boosters, 0), 0
-    while asked := {k: b.question(known[k]) for k, b in boosters.items() if not b.is_done}:
-        passes += 1
-        if passes % _PASSES_PER_CHECKPOINT == 0:
-            cells = _stored(_caught_up(cells, deepcopy(asked)), replacing=cells)
-            known = {key: len(booster.finished) for key, booster in boosters.items()}
-        wanted = cells.filter(lambda block: block[0] in asked)
-        for key, total in _sum_by_key(wanted, lambda k, own: own.histogram(asked[k])).items():
-            boosters[key].learn(total)
-    cells.unpersist()
-    return {key: booster.nodes() for key, booster in boosters.items()}
+    cells: DataFrame, count: int, outlines: DataFrame, models: Mapping[str, BoostSettings]
+) -> DataFrame:
+    """Fit each model to each series of `count` merged cells: `series_no`, `model_name` and nodes."""
+    spark = cells.sparkSession
+    state = _cached(_first_state(cells, count, outlines, models), durable=True)
+    boosters = state.count()
+    newer: tuple[Level, ...] = ()
+    replaced, renewals = None, 0
+    while level := _next_level(state, newer, boosters):
+        if replaced is not None:
+            replaced.unpersist()
+        newer, replaced = (*newer, level), None
+        if len(newer) == LEVELS_PER_STATE:
+            renewals += 1
+            grown = state.mapPartitions(partial(_grown, newer)).mapValues(cloudpickle.dumps)
+            replaced, state = state, _cached(grown, renewals % STATES_PER_CHECKPOINT == 0)
+            newer = ()
+
+    trees = state.mapPartitions(partial(_grown, newer)).mapValues(lambda booster: booster.nodes())
+    rows = trees.reduceByKey(lambda copy, _: copy).flatMap(_node_rows)
+    layout = f"series_no bigint, model_name string, {typed(NODE_FIELDS, 'double')}"
+    nodes = materialize(spark.createDataFrame(rows, layout))
+    for cached in filter(None, (state, replaced)):
+        cached.unpersist()
+    return nodes
+
+
+def _first_state(
+    cells: DataFrame, count: int, outlines: DataFrame, models: Mapping[str, BoostSettings]
+) -> RDD:
+    """Even ranges of the cells, as pickled boosters. A range seldom holds more than one series."""
+
+    def boosters(block: Row) -> Iterator[tuple[Fit, bytes]]:
+        own, outline = pickle.loads(block.cells), as_outline(block.outline.asDict())
+        for name, model in models.items():
+            yield (block.series_no, name), cloudpickle.dumps(Booster(own, outline, model))
+
+    spark = cells.sparkSession
+    needed = math.ceil(count / settings.fit_rows(spark))
+    cores = spark.sparkContext.defaultParallelism
+    worthwhile = math.ceil(count / settings.block_rows(spark))
+    ranges = cells.repartitionByRange(max(needed, min(cores, worthwhile)), "series_no", "keys")
+    blocks = ranges.mapInArrow(_pack, "series_no bigint, cells binary")
+    known = SeriesFacts(outlines, ["series_no"], OUTLINE_BYTES)
+    return known.attach(blocks).rdd.flatMap(boosters)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's rows of each series as one value, so that no row becomes a Python object."""
-    for batch in batches:
-        for series_no in pc.unique(batch["series_no"]):
-            rows = training_rows(batch.filter(pc.equal(batch["series_no"], series_no)))
-            columns = [pa.repeat(series_no, 1), pa.array([cloudpickle.dumps(rows)])]
-            yield pa.record_batch(columns, ["series_no", "rows"])
-
-
-def _caught_up(cells: RDD, asked: dict) -> RDD:
-    def advanced(block: tuple) -> tuple:
-        return block[0], cloudpickle.dumps(pickle.loads(block[1]).catch_up(asked[block[0]]))
-
-    return cells.filter(lambda block: block[0] in asked).map(advanced)
-
-
-def _stored(blocks: RDD, replacing: RDD | None = None) -> RDD:
-    """Cache the blocks, with a checkpoint from which a lost executor's share is read again."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    blocks.count()
-    if replacing is not None:
-        replacing.unpersist()
-    return blocks
-
-
-def _sum_by_key(blocks: RDD, measure: Callable) -> dict:
-    """Add up what `measure` makes of each key's blocks, first within each task."""
-
-    def added(pairs: Iterable[tuple]) -> bytes:
-        totals = {}
-        for key, value in pairs:
-            totals[key] = totals[key] + value if key in totals else value
-        return cloudpickle.dumps(totals)
-
-    def in_task(part: Iterable[tuple]) -> list[bytes]:
-        return [added((key, measure(key, pickle.loads(block))) for key, block in part)]
-
-    def of_two(left: bytes, right: bytes) -> bytes:
-        return added([*pickle.loads(left).items(), *pickle.loads(right).items()])
-
-    depth = 1 if blocks.getNumPartitions() <= _DIRECT_SUMS else 3
-    return pickle.loads(blocks.mapPartitions(in_task).treeReduce(of_two, depth))
+    """A partition's cells of each series as one value, so that no cell becomes a Python object."""
+    if batches := list(batches):
+        table = pa.Table.from_batches(batches)
+        for series_no in pc.unique(table["series_no"]):
+            own = as_cells(table.filter(pc.equal(table["series_no"], series_no)))
+            columns = [pa.repeat(series_no, 1), pa.array([cloudpickle.dumps(own)])]
+            yield pa.record_batch(columns, ["series_no", "cells"])
+
+
+def _grown(levels: Sequence[Level], part: Iterable[tuple[Fit, bytes]]) -> Iterator[tuple]:
+    for fit, pickled in part:
+        booster = pickle.loads(pickled)
+        for level in levels:
+            if fit in level:
+                booster.grow(level[fit])
+        yield fit, booster
+
+
+def _next_level(state: RDD, newer: Sequence[Level], boosters: int) -> Level:
+    """The next splits of every model that is not finished."""
+    growing = state.mapPartitions(partial(_grown, newer)).filter(lambda pair: not pair[1].is_done)
+    histograms = growing.mapValues(lambda booster: booster.histogram())
+    if boosters > DIRECT_SUMS:
+        return histograms.reduceByKey(add).mapValues(best_splits).collectAsMap()
+    return {fit: best_splits(total) for fit, total in histograms.reduceByKeyLocally(add).items()}
+
+
+def _cached(state: RDD, durable: bool) -> RDD:
+    state.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    if durable:
+        state.checkpoint()
+    return state
+
+
+def _node_rows(model: tuple[Fit, dict]) -> Iterator[tuple]:
+    fit, columns = model
+    return ((*fit, *node) for node in zip(*(column.tolist() for column in columns.values())))

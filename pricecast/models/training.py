@@ -1,33 +1,36 @@
 """Training one boosted-tree model per series, or one for a whole table.
 
 There is one learner, with one rule for bins and one for sampling rows. The size of a series only
-decides where it runs: many short ones train side by side, one per task, and the histograms of a
-long one are summed across tasks. The trees are the same either way.
+decides where the work runs, and the trees are the same either way:
+
+* Short series are binned and fitted side by side, one per task.
+* The rows of long series, and of a whole table, never meet in a task. Spark bins them where they
+  are and merges them into cells, from which each series' trees are grown in the cluster.
+* If even the cells of a series are too many for a task, they stay spread over tasks.
+
+The number of Spark jobs does not depend on the number of series of any kind.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricecast import settings as limits
-from pricecast.models.boosting import BoostSettings, Rows, fit_trees
-from pricecast.models.distributed import fit_across_tasks, training_rows
-from pricecast.operators.frames import join_on, spread, union_all
-from pricecast.operators.groups import Part, map_groups
+from pricecast.models.boosting import BoostSettings, Rows, fit_cells, fit_trees
+from pricecast.models.cells import as_cells, as_outline, merged_cells, outlines
+from pricecast.models.distributed import fit_across_tasks
+from pricecast.operators.frames import spread
+from pricecast.operators.groups import Part, map_groups, matrix
 from pricecast.operators.series import Series, split_by_length
 from pricecast.schemas import FEATURES, LABEL, NODE
 from pricecast.sources.scratch import materialize
 
 TRAINED_NODE = f"{NODE}, gain double"
 
-# Long series that share their passes. Each takes a few megabytes where the sums are collected.
-_SERIES_AT_ONCE = 32
-
 # To train one model on all rows of a table, whatever series they come from.
 WHOLE_TABLE = Series(by=())
 
@@ -56,19 +59,9 @@ def train(rows: DataFrame, series: Series, models: Models) -> DataFrame:
     """
     by = series.by
     points = rows.select(*by, *FEATURES, LABEL, F.xxhash64(*FEATURES, LABEL).alias("draw"))
-    long = split_by_length(points, series).long
-    if long is None:
-        return _fit_in_tasks(points, by, models)
-    too_many = F.col("count") > limits.fit_rows(rows.sparkSession)
-    large = long.groupBy(*by).count().where(too_many).drop("count")
-    # Every series listed has more rows than a task can hold, so there are few of them.
-    listed = large.collect()
-    if not listed:
-        return _fit_in_tasks(points, by, models)
-    parts = [_fit_large(long, by, some, models) for some in batched(listed, _SERIES_AT_ONCE)]
-    if by:
-        parts.append(_fit_in_tasks(join_on(points, large, by, "left_anti"), by, models))
-    return union_all(parts)
+    return split_by_length(points, series).union(
+        lambda short: _fit_short(short, by, models), lambda long: _fit_long(long, by, models)
+    )
 
 
 def feature_importance(nodes: DataFrame) -> DataFrame:
@@ -89,34 +82,54 @@ def feature_importance(nodes: DataFrame) -> DataFrame:
     return nodes.where(splits).agg(usages.alias("usages")).select(F.inline("usages"))
 
 
-def _fit_in_tasks(points: DataFrame, by: Sequence[str], models: Models) -> DataFrame:
+def _fit_short(points: DataFrame, by: Sequence[str], models: Models) -> DataFrame:
     def fit(group: pa.Table) -> Iterator[Part]:
-        rows = training_rows(group)
         # A fixed order of summing makes reruns agree to the last bit.
-        order = np.argsort(rows.draws)
-        yield fit_trees(Rows(*(v[order] for v in rows)), models[group["model_name"][0].as_py()])
+        group = group.take(np.argsort(group["draw"].to_numpy()))
+        values = matrix(group[name] for name in (*FEATURES, LABEL))
+        rows = Rows(values[:, :-1], values[:, -1], group["draw"].to_numpy())
+        yield fit_trees(rows, models[group["model_name"][0].as_py()])
 
-    keys = [*by, "model_name"]
-    named = points.withColumn("model_name", F.explode(F.lit(list(models))))
-    return map_groups(spread(named, keys), keys, fit, TRAINED_NODE)
+    return map_groups(_per_model(points, by, models), [*by, "model_name"], fit, TRAINED_NODE)
 
 
-def _fit_large(
-    points: DataFrame, by: Sequence[str], keys: Sequence[Row], models: Models
-) -> DataFrame:
-    spark, names = points.sparkSession, list(models)
-    schema = StructType([points.schema[key] for key in by]).add("series_no", "integer")
-    numbers = spark.createDataFrame([(*key, no) for no, key in enumerate(keys)], schema)
-    numbered = points.withColumn("series_no", F.lit(0))
+def _fit_long(points: DataFrame, by: Sequence[str], models: Models) -> DataFrame:
+    known = outlines(points, by)
+    numbered = known.facts.withColumn("series_no", F.col("outline.series_no"))
+    cells = merged_cells(points, known, max(model.lots for model in models.values()))
+    nodes = _fit_merged(cells, numbered.select("series_no", "outline"), models)
     if by:
-        numbered = join_on(points, F.broadcast(numbers), by).drop(*by)
-    tables = [
-        pa.table(nodes).append_column("fit", pa.repeat(list(fit), len(nodes["gain"])))
-        for fit, nodes in fit_across_tasks(numbered, list(models.values())).items()
-    ]
-    nodes = spark.createDataFrame(pa.concat_tables(tables)).select(
-        F.col("fit")[0].alias("series_no"),
-        F.lit(names)[F.col("fit")[1].cast("int")].alias("model_name"),
-        *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(TRAINED_NODE)),
-    )
-    return materialize(numbers.join(nodes, "series_no").drop("series_no"))
+        nodes = nodes.join(numbered.select(*by, "series_no"), "series_no")
+    typed = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(TRAINED_NODE))
+    return nodes.select(*by, "model_name", *typed)
+
+
+def _fit_merged(cells: DataFrame, known: DataFrame, models: Models) -> DataFrame:
+    """Fit each series in the way that the number of its cells calls for."""
+    limit = limits.fit_rows(cells.sparkSession)
+    if known.where(F.col("outline.rows") > limit).isEmpty():
+        return _fit_by_series(cells, known, models)
+    cells = materialize(cells)
+    crowded = materialize(cells.groupBy("series_no").count().where(F.col("count") > limit))
+    fitting = _fit_by_series(cells.join(crowded, "series_no", "left_anti"), known, models)
+    count = crowded.agg(F.sum("count")).first()[0]
+    if not count:
+        return fitting
+    too_many = cells.join(crowded, "series_no", "left_semi")
+    return fitting.unionByName(fit_across_tasks(too_many, count, known, models))
+
+
+def _fit_by_series(cells: DataFrame, known: DataFrame, models: Models) -> DataFrame:
+    def fit(own_cells: pa.Table, facts: pa.Table) -> Iterator[Part]:
+        if own_cells.num_rows:
+            (fact,) = facts.to_pylist()
+            outline, model = as_outline(fact["outline"]), models[fact["model_name"]]
+            yield fit_cells(as_cells(own_cells), outline, model)
+
+    cells, known = (_per_model(table, ["series_no"], models) for table in (cells, known))
+    return map_groups(cells, ["series_no", "model_name"], fit, TRAINED_NODE, known)
+
+
+def _per_model(rows: DataFrame, by: Sequence[str], models: Models) -> DataFrame:
+    named = rows.withColumn("model_name", F.explode(F.lit(list(models))))
+    return spread(named, [*by, "model_name"])

@@ -22,7 +22,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def fit_rows(spark: SparkSession) -> int:
-    """Most rows that one task fits a model on, at least a block. More are fitted across tasks."""
+    """Most merged cells that one task grows trees from, at least a block. More stay spread out."""
     return max(int(spark.conf.get(FIT_ROWS, "2000000")), block_rows(spark))
 
 

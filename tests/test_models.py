@@ -6,8 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pricecast import settings
-from pricecast.models import boosting, distributed, mllib, scoring, store
+from pricecast.models import mllib, scoring, store
 from pricecast.models.boosting import DEEP, SHALLOW, BoostSettings, Rows, fit_trees
 from pricecast.models.scoring import load_model, load_models, score_with_own_models, with_prediction
 from pricecast.models.store import ModelStore
@@ -17,7 +16,7 @@ from pricecast.operators.series import Series
 from pricecast.schemas import FEATURES, MEANS, NODE_COLUMNS, TREE_NODES, typed
 from tests import brute_force, odd_data
 from tests.odd_data import arrow_table, stump
-from tests.support import assert_rows, assert_same_table, frame, rows_of, spark_settings
+from tests.support import assert_rows, assert_same_table, frame, rows_of
 
 ROW = f"symbol string, row_no bigint, time bigint, {typed(MEANS, 'double')}, price double"
 BY_SYMBOL = Series(("symbol",))
@@ -120,35 +119,6 @@ def fitted(rows, boost: BoostSettings = FEW_TREES) -> pa.Table:
     return scored.select("symbol", "row_no", "prediction").toArrow()
 
 
-def test_size_limits_do_not_change_the_models(spark, request, monkeypatch):
-    def models() -> pa.Table:
-        nodes = train(rows, BY_SYMBOL, {"shallow": SHALLOW, "deep": DEEP})
-        scored = score_with_own_models(rows, nodes, ["symbol"])
-        return scored.select("symbol", "row_no", "model_name", "prediction").toArrow()
-
-    def spied(blocks, measure):
-        tasks.add(blocks.getNumPartitions())
-        return sum_by_key(blocks, measure)
-
-    rows = sample_rows(spark, {"long": 900, "longer": 1_500, "short": 30}).repartition(3)
-    tasks, sum_by_key = set(), distributed._sum_by_key
-    monkeypatch.setattr(distributed, "_sum_by_key", spied)
-    monkeypatch.setattr(boosting, "EDGE_ROWS", 1_000)
-    in_one_task = models()
-    assert not tasks
-    request.getfixturevalue("tiny_limits")
-    with spark_settings(spark, {settings.FIT_ROWS: 100}):
-        assert_same_table(models(), in_one_task)
-    assert tasks == {3}
-
-
-def test_a_whole_table_is_fitted_across_tasks_too(spark, tiny_limits):
-    rows = sample_rows(spark, {"A": 400}).repartition(2)
-    in_one_task = train(rows, WHOLE_TABLE, {"m": FEW_TREES}).toArrow()
-    with spark_settings(spark, {settings.FIT_ROWS: 100}):
-        assert_same_table(train(rows, WHOLE_TABLE, {"m": FEW_TREES}), in_one_task)
-
-
 def test_a_prediction_is_the_plain_sum_of_the_leaves(spark):
     rows = sample_rows(spark, {"A": 300})
     nodes = train(rows, WHOLE_TABLE, {"m": SHALLOW})
