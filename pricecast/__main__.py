@@ -6,9 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricecast.jobs.forecasting import extend_history, publish_symbol_forecasts
+from pricecast.jobs.forecasting import (
+    extend_history,
+    extend_with_stored_model,
+    publish_symbol_forecasts,
+)
+from pricecast.jobs.repair import ArchiveRepair
 from pricecast.plans.catalog import named_queries
 from pricecast.sources.candle_csv import read_landed_lines
+from pricecast.sources.datasets import read_table
+from pricecast.sources.landing import CsvFormat
 from pricecast.sources.outputs import Output
 from pricecast.sources.topics import PREDICTION_TOPIC, FolderTopics, KafkaTopics, Topics
 from pricecast.streaming.predictions import DocumentIndex, PredictionIndex, monitor, partition_share
@@ -40,9 +47,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         lines = read_landed_lines(spark, args.input)
         publish_symbol_forecasts(lines, _topics(args), args.topic, **_forecast_options(args))
     elif args.command == "extend":
-        extended = extend_history(read_landed_lines(spark, args.input), **_forecast_options(args))
-        if args.output:
+        extended = _extend(spark, args)
+        if args.output or args.models:
             _deliver(extended, args.output)
+    elif args.command == "repair":
+        archive, trades = (read_table(spark, args.data_dir, n) for n in ("candles", "trades"))
+        ArchiveRepair(spark, args.folder).run(archive, trades).groupBy("action").count().show()
     elif args.command == "index":
         records = _topics(args).subscribe(spark, args.topic)
         if args.partitions:
@@ -62,11 +72,14 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a named query on a data folder")
     publish = commands.add_parser("publish", help="train on candle files, and publish forecasts")
     extend = commands.add_parser("extend", help="train on candle files, and extend their history")
+    repair = commands.add_parser("repair", help="mend the candle archive from the trade feed")
     index = commands.add_parser("index", help="consume a topic into the table price_data")
     watch = commands.add_parser("monitor", help="print a topic's payloads")
 
     query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("data_dir", help="folder that holds the input tables")
+    for command in (query, repair):
+        command.add_argument("data_dir", help="folder that holds the input tables")
+    repair.add_argument("folder", help="where the repaired archive and its quarantine are kept")
     for command in (query, extend):
         command.add_argument("--output", help="new folder to write the result to, as Parquet")
     for command, steps in ((publish, 20), (extend, 4)):
@@ -75,6 +88,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--interval", type=int, default=60, help="seconds between steps")
         command.add_argument("--stride", type=int, help="seconds between steps after the first")
         command.add_argument("--by-header", action="store_true", help="read columns by their names")
+        command.add_argument("--id-field", help="with --by-header, a column that orders equal times")
+        command.add_argument("--no-quotes", action="store_true", help="take quotes for damage")
+    extend.add_argument("--models", help="Parquet table of tree nodes to use in place of training")
+    extend.add_argument("--model-name", default="deep", help="which of those models to use")
     index.add_argument("--whole-documents", action="store_true", help="keep undeclared fields")
     index.add_argument("--partitions", type=_share, help="a share of the topic, such as 0,2/3")
     for name, default in (("--index", "parquet"), ("--debug", "json")):
@@ -93,7 +110,16 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _forecast_options(args: argparse.Namespace) -> dict:
-    return {name: getattr(args, name) for name in ("steps", "interval", "stride", "by_header")}
+    horizon = {name: getattr(args, name) for name in ("steps", "interval", "stride")}
+    return {**horizon, "csv_format": CsvFormat(args.by_header, not args.no_quotes, args.id_field)}
+
+
+def _extend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    lines, options = read_landed_lines(spark, args.input), _forecast_options(args)
+    if args.models is None:
+        return extend_history(lines, **options)
+    nodes = spark.read.parquet(args.models)
+    return extend_with_stored_model(lines, nodes, args.model_name, **options)
 
 
 def _share(text: str) -> tuple[list[int], int]:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,7 @@ from pricecast.models.scoring import load_model, load_models
 from pricecast.models.training import WHOLE_TABLE, require_rows, train
 from pricecast.models.trees import Ensemble
 from pricecast.operators.candles import latest_per_minute, roll_up
-from pricecast.operators.features import (
-    LINE_SERIES,
-    TICK_SERIES,
-    candle_prices,
-    tick_features,
-    trainable,
-)
+from pricecast.operators.features import LINE_SERIES, TICK_SERIES, tick_features, trainable
 from pricecast.operators.forecasts import (
     HISTORY_ROWS,
     Horizon,
@@ -27,13 +22,12 @@ from pricecast.operators.forecasts import (
     forecast,
     forecast_with_own_models,
 )
-from pricecast.operators.frames import preview
+from pricecast.operators.frames import cached, preview
 from pricecast.operators.means import with_trailing_means
 from pricecast.operators.messages import COMPACT_PAYLOAD, with_message
 from pricecast.operators.series import ROW_NO, Series
 from pricecast.schemas import MEANS
-from pricecast.sources.candle_csv import is_bad, parse_lines
-from pricecast.sources.headered_csv import candles_by_header
+from pricecast.sources.landing import CsvFormat, Landing
 from pricecast.sources.scratch import materialize
 from pricecast.sources.topics import PREDICTION_TOPIC, Topics
 from pricecast.streaming.predictions import PredictionIndex
@@ -49,10 +43,10 @@ def publish_symbol_forecasts(
     interval: int = 60,
     settings: BoostSettings = SHALLOW,
     stride: int | None = None,
-    by_header: bool = False,
+    csv_format: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """Train a model per symbol on CSV lines, forecast, and publish every step as a JSON message."""
-    features, series = _features(landed_prices(lines, by_header), LINE_SERIES)
+    features, series = landed_features(lines, csv_format)
     forecasts = _forecast_per_symbol(features, series, settings, Horizon(steps, interval, stride))
     return publish(forecasts, COMPACT_PAYLOAD, topics, topic)
 
@@ -63,30 +57,43 @@ def extend_history(
     interval: int = 60,
     settings: BoostSettings = DEEP,
     stride: int | None = None,
-    by_header: bool = False,
+    csv_format: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """Train a model per symbol on CSV lines, and return each feature series with its forecast.
 
     Prints the first 4 feature rows and the last 10 result rows of the first symbol.
     """
-    columns = ("symbol", ROW_NO, "step", "time", "price", *MEANS)
-    features, series = _features(landed_prices(lines, by_header), LINE_SERIES)
+    features, series = landed_features(lines, csv_format)
     preview(features, 4, "symbol", ROW_NO)
-    lengths = features.groupBy("symbol").agg(F.max(ROW_NO).alias("length"))
     forecasts = _forecast_per_symbol(features, series, settings, Horizon(steps, interval, stride))
-    numbered = forecasts.join(lengths, "symbol").withColumn(ROW_NO, F.col("length") + F.col("step"))
-    extended = extend_series(features, materialize(numbered)).select(*columns)
+    extended = _extended(features, forecasts)
     preview(extended, 10, "symbol", F.desc(ROW_NO))
     return extended
 
 
+def extend_with_stored_model(
+    lines: DataFrame,
+    stored_nodes: DataFrame,
+    model_name: str = "deep",
+    steps: int = 4,
+    interval: int = 60,
+    stride: int | None = None,
+    csv_format: CsvFormat = CsvFormat(),
+) -> DataFrame:
+    """`extend_history` without training: all symbols are forecast by one model of a node table."""
+    models = {model_name: load_model(stored_nodes, model_name)}
+    features, series = landed_features(lines, csv_format)
+    return _extended(features, forecast(features, series, models, Horizon(steps, interval, stride)))
+
+
 def forecast_rolled_up(
     candles: DataFrame, interval: int = HOUR, steps: int = 24, settings: BoostSettings = SHALLOW
 ) -> DataFrame:
     """Roll candles up to `interval` seconds, train a model per symbol on those, and forecast."""
     rolled = roll_up(latest_per_minute(candles), {"interval": interval})
     prices = materialize(rolled.select("symbol", "time", mid_price().alias("price")))
-    features, series = _features(prices, Series(("symbol",), ("time",), period=1_000 * interval))
+    series = Series(("symbol",), ("time",), period=1_000 * interval).sized_by(prices)
+    features = materialize(with_trailing_means(prices, series))
     return _forecast_per_symbol(features, series, settings, Horizon(steps, interval))
 
 
@@ -116,11 +123,15 @@ def forecast_into_index(
     model_name: str = "shallow",
     steps: int = 20,
     interval: int = 60,
+    csv_format: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """Forecast CSV lines with a stored model, publish, and consume the topic into the index."""
     spark = lines.sparkSession
     models = {model_name: load_model(stored_nodes, model_name)}
-    forecasts = forecast(landed_prices(lines), LINE_SERIES, models, Horizon(steps, interval))
+    landing = Landing(lines, csv_format)
+    prices = materialize(landing.prices)
+    landing.report()
+    forecasts = forecast(prices, LINE_SERIES, models, Horizon(steps, interval))
     publish(forecasts, COMPACT_PAYLOAD, topics, topic)
     return PredictionIndex(spark, index_folder).catch_up(topics.subscribe(spark, topic))
 
@@ -131,19 +142,18 @@ def train_model(rows: DataFrame, settings: BoostSettings) -> Ensemble:
     return model
 
 
-def landed_prices(lines: DataFrame, by_header: bool = False) -> DataFrame:
-    """The times and mid prices in CSV lines. Bad lines are skipped, and their number is logged.
+def landed_features(lines: DataFrame, csv_format: CsvFormat) -> tuple[DataFrame, Series]:
+    """The feature series in CSV lines. Bad lines are skipped, and their number is logged.
 
-    Lines must have the export's 15 fields, unless each file is to be read `by_header`.
+    Each line is parsed once, and only the features are stored. A long series must be counted by
+    day before it is cut into blocks, so if there is one, the prices are cached in the meantime.
     """
-    if by_header:
-        return candle_prices(candles_by_header(lines), "line_id")
-    columns = ("kind", "line_id", "symbol", "open_time", "high_price", "low_price")
-    parsed = materialize(parse_lines(lines).select(*columns))
-    skipped = dict(sorted(parsed.where(is_bad()).groupBy("kind").count().collect()))
-    if skipped:
-        log.warning("Skipped %d bad lines: %s", sum(skipped.values()), skipped)
-    return candle_prices(parsed.where(F.col("kind") == "good"), "line_id")
+    series = LINE_SERIES.sized_by(lines)
+    landing = Landing(lines, csv_format)
+    with cached(landing.prices) if series.long_keys else nullcontext():
+        features = materialize(with_trailing_means(landing.prices, series))
+    landing.report()
+    return features, series
 
 
 def publish(rows: DataFrame, fields: Sequence[str], topics: Topics, topic: str) -> DataFrame:
@@ -154,9 +164,11 @@ def publish(rows: DataFrame, fields: Sequence[str], topics: Topics, topic: str)
     return messages
 
 
-def _features(prices: DataFrame, series: Series) -> tuple[DataFrame, Series]:
-    series = series.sized_by(prices)
-    return materialize(with_trailing_means(prices, series)), series
+def _extended(features: DataFrame, forecasts: DataFrame) -> DataFrame:
+    lengths = features.groupBy("symbol").agg(F.max(ROW_NO).alias("length"))
+    numbered = forecasts.join(lengths, "symbol").withColumn(ROW_NO, F.col("length") + F.col("step"))
+    extended = extend_series(features, materialize(numbered))
+    return extended.select("symbol", ROW_NO, "step", "time", "price", *MEANS)
 
 
 def _forecast_per_symbol(

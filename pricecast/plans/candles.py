@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.functions.numbers import price_change
 from pricecast.jobs.archive import export_candles, store_deduplicated
+from pricecast.jobs.repair import ArchiveRepair
 from pricecast.operators import audits, candles
 from pricecast.operators.features import CANDLE_SERIES, MINUTE_SERIES, candle_prices
 from pricecast.schemas import OHLC, OHLCV
@@ -52,6 +53,12 @@ def candle_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_deduplicated(archive, new_folder(spark, "clean-candles"))
 
 
+def archive_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored archive with one sound candle per minute, its holes mended from the trade feed."""
+    job = ArchiveRepair(spark, new_folder(spark, "repair"))
+    return job.run(read_table(spark, data_dir, "candles"), read_table(spark, data_dir, "trades"))
+
+
 def candle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly and daily candles, for forecasts at longer intervals."""
     return candles.roll_up(candles.latest_per_minute(read_table(spark, data_dir, "candles")))

@@ -122,3 +122,19 @@ SELECT symbol, time, trade_count, minutes.low_price AS trade_low, minutes.high_p
         WHEN trade_low < kept.low_price OR trade_high > kept.high_price THEN 'outside'
         ELSE 'inside' END AS status
 FROM minutes LEFT JOIN kept USING (symbol, time)"""
+
+ARCHIVE_REPAIR_JOB = f"""
+WITH {TRADED_MINUTES}, timed AS (
+    SELECT *, {seconds("open_time", 60)} AS time FROM candles WHERE open_time IS NOT NULL
+), sound AS (
+    FROM timed
+    WHERE low_price > 0 AND volume >= 0 AND open_price BETWEEN low_price AND high_price
+        AND close_price BETWEEN low_price AND high_price
+    QUALIFY candle_id = max(candle_id) OVER (PARTITION BY symbol, time)
+)
+SELECT symbol, time, candle_id, {OHLCV_COLUMNS}, 'kept' AS action FROM sound
+UNION ALL
+SELECT symbol, time, NULL, {OHLCV_COLUMNS},
+    CASE WHEN EXISTS (FROM timed WHERE timed.symbol = minutes.symbol AND timed.time = minutes.time)
+        THEN 'rebuilt' ELSE 'added' END
+FROM minutes ANTI JOIN sound USING (symbol, time)"""

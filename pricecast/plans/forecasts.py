@@ -19,6 +19,7 @@ from pricecast.operators.features import (
 from pricecast.operators.forecasts import Horizon
 from pricecast.schemas import MEANS
 from pricecast.sources.datasets import landed_lines, read_table, stream_table, table_path
+from pricecast.sources.landing import EXPORT_FORMAT
 from pricecast.sources.scratch import new_folder
 from pricecast.sources.topics import FolderTopics
 from pricecast.streaming.forecasts import LiveFeatures, LiveForecasts
@@ -100,6 +101,7 @@ def forecast_to_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "tree_nodes"),
         FolderTopics(f"{folder}/topics"),
         f"{folder}/index",
+        csv_format=EXPORT_FORMAT,
     )
     return indexed.select("symbol", "time", "prediction", "date", "malformed")
 

@@ -20,6 +20,7 @@ from pricecast.operators.features import (
 )
 from pricecast.schemas import NODE_COLUMNS
 from pricecast.sources.datasets import landed_lines, read_table, stream_table
+from pricecast.sources.landing import EXPORT_FORMAT
 from pricecast.sources.scratch import materialize, new_folder
 from pricecast.sources.topics import FolderTopics
 from pricecast.streaming.forecasts import OnlineForecaster
@@ -27,13 +28,13 @@ from pricecast.streaming.forecasts import OnlineForecaster
 
 def forecast_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files to a shallow model per symbol, and its 20-minute forecast as messages."""
-    lines = landed_lines(spark, data_dir)
-    return forecasting.publish_symbol_forecasts(lines, FolderTopics(new_folder(spark, "topics")))
+    lines, topics = landed_lines(spark, data_dir), FolderTopics(new_folder(spark, "topics"))
+    return forecasting.publish_symbol_forecasts(lines, topics, csv_format=EXPORT_FORMAT)
 
 
 def forecast_extend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files to a deep model per symbol, and each history extended by four minutes."""
-    return forecasting.extend_history(landed_lines(spark, data_dir))
+    return forecasting.extend_history(landed_lines(spark, data_dir), csv_format=EXPORT_FORMAT)
 
 
 def single_series_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The candle CSV export: a header, 15 comma-separated fields and no quoting.
+"""The candle CSV export: a header and 15 comma-separated fields, which other tools may have quoted.
 
 Files from outside are handled as a table of lines (`CANDLE_LINES`), so that every line is either
 loaded or accounted for. Spark's CSV reader alone would accept 'NaN' as a price, and cannot say
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricecast.functions.csv_fields import PADDING, split_fields, trimmed
 from pricecast.functions.numbers import DECIMAL_PATTERN, is_decimal
 from pricecast.functions.times import epoch_seconds, format_time, parse_time
 from pricecast.operators.frames import with_costly_columns
@@ -24,14 +25,17 @@ from pricecast.sources.scratch import materialize
 KINDS = ("blank", "header", "field_count", "bad_time", "bad_number", "good")
 BAD_KINDS = ("field_count", "bad_time", "bad_number")
 
+# Where quotes count, a line that cannot be split into fields is of this further bad kind.
+BAD_QUOTE = "bad_quote"
+
 QUARANTINE = (
     "line_id bigint, file_name string, symbol string, line_no int, line_text string, kind string"
 )
 
 _HEADER_START = f"{CANDLE_FIELDS[0]},"
-_PADDING = " \r"
 _PATH_BYTES = 1_024
-_NUMBER_FIELD = rf"[{_PADDING}]*+(?:{DECIMAL_PATTERN})?+[{_PADDING}]*+"
+_EMPTY_SYMBOL_FOLDER = "symbol=__HIVE_DEFAULT_PARTITION__"
+_NUMBER_FIELD = rf"[{PADDING}]*+(?:{DECIMAL_PATTERN})?+[{PADDING}]*+"
 _NUMBERS_FIT = ",".join(
     "[^,]*+" if name in CANDLE_TIME_FIELDS else _NUMBER_FIELD for name in CANDLE_FIELDS
 )
@@ -89,10 +93,13 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's `kind` and its 15 typed fields, which mean something only in good lines."""
-    values, kind = _line_expressions()
-    typed = with_costly_columns(_with_fields(lines), *values)
+def parse_lines(lines: DataFrame, quoted: bool = False) -> DataFrame:
+    """Add each line's `kind` and its 15 typed fields, which mean something only in good lines.
+
+    With `quoted`, any field may be enclosed in double quotes, as `split_fields` describes.
+    """
+    values, kind = _line_expressions(quoted)
+    typed = with_costly_columns(_with_fields(lines, quoted), *values)
     return with_costly_columns(typed, kind).drop("_fields")
 
 
@@ -103,7 +110,7 @@ def good_candles(parsed: DataFrame) -> DataFrame:
 
 def is_bad() -> Column:
     """Whether a parsed line should have been a candle but does not fit the schema."""
-    return F.col("kind").isin(*BAD_KINDS)
+    return F.col("kind").isin(*BAD_KINDS, BAD_QUOTE)
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
@@ -125,7 +132,7 @@ def file_report(parsed: DataFrame) -> DataFrame:
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """Per file and field, the narrowest type that fits every value of its 15-field lines."""
-    value = _trim(F.col("field"))
+    value = trimmed(F.col("field"))
     # Each value sets the bits of the types it fits, and a type must fit them all.
     bits = {"empty": 8, "bigint": 4, "double": 2, "timestamp": 1}
     fits = (
@@ -184,11 +191,13 @@ class CandleExport:
 
 
 @cache
-def _line_expressions() -> tuple[list[Column], Column]:
+def _line_expressions(quoted: bool) -> tuple[list[Column], Column]:
     """A line's typed fields, and its kind once those are columns."""
-    text = F.col("line_text")
+    line = text = F.col("line_text")
+    if quoted:
+        text = F.when(line.contains('"'), F.array_join("_fields", ",")).otherwise(line)
     fields = {name: F.get("_fields", index) for index, name in enumerate(CANDLE_FIELDS)}
-    times = {name: _trim(fields[name]) for name in CANDLE_TIME_FIELDS}
+    times = {name: trimmed(fields[name]) for name in CANDLE_TIME_FIELDS}
     values = [
         (parse_time(times[name]) if name in times else field.try_cast("double")).alias(name)
         for name, field in fields.items()
@@ -199,7 +208,8 @@ def _line_expressions() -> tuple[list[Column], Column]:
     # A cast takes more than decimals, so the text of all numbers is checked in one match.
     bad_number = ~text.rlike(rf"\A{_NUMBERS_FIT}\z") | (largest == float("inf"))
     kind = (
-        F.when(text.isNull() | (_trim(text) == ""), "blank")
+        F.when(line.isNull() | (trimmed(line) == ""), "blank")
+        .when(F.isnull("_fields"), BAD_QUOTE)
         .when(text.startswith(_HEADER_START), "header")
         .when(F.size("_fields") != len(CANDLE_FIELDS), "field_count")
         .when(F.isnull("open_time") | bad_close, "bad_time")
@@ -209,12 +219,8 @@ def _line_expressions() -> tuple[list[Column], Column]:
     return values, kind.alias("kind")
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return with_costly_columns(lines, F.split("line_text", ",").alias("_fields"))
-
-
-def _trim(text: Column) -> Column:
-    return F.btrim(text, F.lit(_PADDING))
+def _with_fields(lines: DataFrame, quoted: bool = False) -> DataFrame:
+    return with_costly_columns(lines, split_fields(F.col("line_text"), quoted).alias("_fields"))
 
 
 def _symbol_of_folder(folder: Column) -> Column:
@@ -225,4 +231,5 @@ def _symbol_of_folder(folder: Column) -> Column:
 
     name = unescape(folder)
     exported = F.url_decode(unescape(F.substr(name, F.lit(len("symbol=") + 1))))
+    exported = F.when(name == _EMPTY_SYMBOL_FOLDER, "").otherwise(exported)
     return F.when(name.startswith("symbol="), exported).otherwise(name)

@@ -6,14 +6,17 @@ a line's number of fields do not matter.
 
 import logging
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricecast.functions.csv_fields import split_fields, trimmed
 from pricecast.functions.numbers import is_decimal
 from pricecast.functions.times import parse_time
 from pricecast.operators.frames import with_costly_columns
 from pricecast.operators.series import SeriesFacts
+from pricecast.sources.candle_csv import BAD_QUOTE
 from pricecast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -23,48 +26,65 @@ NEEDED = ("open_time", "high_price", "low_price")
 _LAYOUT_BYTES = 1_024
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
-    """Per file: its `header_no`, the `places` of the NEEDED fields, and its `problem` if any.
+def file_layouts(
+    lines: DataFrame, quoted: bool = False, wanted: Sequence[str] = NEEDED
+) -> DataFrame:
+    """Per file: its `header_no`, the `places` of the `wanted` fields, and its `problem` if any.
 
     The header is the first line that is not blank. It must name each field once, in any ASCII case.
     """
-    filled = F.when(_trim(F.col("line_text")) != "", F.col("line_no"))
+    filled = F.when(trimmed(F.col("line_text")) != "", F.col("line_no"))
     headers = lines.groupBy("file_name").agg(
         F.min(filled).alias("header_no"), F.min_by("line_text", filled).alias("header")
     )
     lower = F.translate("header", string.ascii_uppercase, string.ascii_lowercase)
-    named = headers.withColumn("names", F.transform(F.split(lower, ","), _trim))
+    named = headers.withColumn("names", F.transform(split_fields(lower, quoted), trimmed))
 
     def fault(name: str) -> Column:
         count = F.size("names") - F.size(F.array_remove("names", name))
         return F.when(count == 0, f"{name} is missing").when(count > 1, f"{name} is repeated")
 
-    faults = F.nullif(F.concat_ws(", ", *map(fault, NEEDED)), F.lit(""))
-    problem = F.when(F.isnull("header_no"), "there is no header").otherwise(faults)
-    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in NEEDED))
+    problem = (
+        F.when(F.isnull("header_no"), "there is no header")
+        .when(F.isnull("names"), "a quote in the header is not closed")
+        .otherwise(F.nullif(F.concat_ws(", ", *map(fault, wanted)), F.lit("")))
+    )
+    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in wanted))
     return named.select("file_name", "header_no", places.alias("places"), problem.alias("problem"))
 
 
-def candles_by_header(lines: DataFrame) -> DataFrame:
-    """`line_id`, `symbol` and the NEEDED fields of every line after a header that has a time.
+def parse_by_header(
+    lines: DataFrame, quoted: bool = False, id_field: str | None = None
+) -> DataFrame:
+    """`kind`, `line_id`, `symbol` and the NEEDED fields of every filled line after a header.
 
-    A price that is missing or no decimal is null. Each rejected file is logged with its reason, and
-    so is the number of lines without a time.
+    A line is good if it has a time. A price that is missing or no decimal is null. With `id_field`,
+    that column gives the `line_id`, except in lines where it is no whole number. Each rejected file
+    is logged with its reason.
     """
-    layouts = SeriesFacts(file_layouts(lines), ["file_name"], _LAYOUT_BYTES)
+    wanted = (*NEEDED, id_field.lower()) if id_field else NEEDED
+    layouts = SeriesFacts(file_layouts(lines, quoted, wanted), ["file_name"], _LAYOUT_BYTES)
     for file in layouts.facts.where(F.isnotnull("problem")).toLocalIterator():
         log.warning("Rejected %s: %s.", file.file_name, file.problem)
+    text = F.col("line_text")
     in_body = F.isnull("problem") & (F.col("line_no") > F.col("header_no"))
-    body = layouts.attach(lines).where(in_body & (_trim(F.col("line_text")) != ""))
-    split = with_costly_columns(body, F.split("line_text", ",").alias("fields"))
-    time, high, low = (_trim(F.get("fields", F.col("places")[no])) for no in range(len(NEEDED)))
+    body = layouts.attach(lines).where(in_body & (trimmed(text) != ""))
+    split = with_costly_columns(body, split_fields(text, quoted).alias("fields"))
+
+    fields = (trimmed(F.get("fields", F.col("places")[no])) for no in range(len(wanted)))
+    time, high, low, *ids = fields
     values = [parse_time(time), *(F.when(is_decimal(v), v.try_cast("double")) for v in (high, low))]
-    typed = split.withColumns(dict(zip(NEEDED, values)))
-    parsed = materialize(typed.select("line_id", "symbol", *NEEDED))
+    typed = with_costly_columns(split, *(value.alias(name) for name, value in zip(NEEDED, values)))
+    kind = F.when(F.isnull("fields"), BAD_QUOTE).when(F.isnull("open_time"), "bad_time")
+    line_id = F.coalesce(*(written.try_cast("long") for written in ids), "line_id")
+    return typed.select(
+        kind.otherwise("good").alias("kind"), line_id.alias("line_id"), "symbol", *NEEDED
+    )
+
+
+def candles_by_header(lines: DataFrame, quoted: bool = False) -> DataFrame:
+    """The good lines of `parse_by_header`. The number of the others is logged."""
+    parsed = materialize(parse_by_header(lines, quoted).drop("kind"))
     if skipped := parsed.where(F.isnull("open_time")).count():
         log.warning("Skipped %d lines without a time.", skipped)
     return parsed.where(F.isnotnull("open_time"))
-
-
-def _trim(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \r"))
