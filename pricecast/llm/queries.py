@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.llm.decontamination import find_contamination
+from pricecast.llm.importance import resample
 from pricecast.llm.kd_sharding import shard_documents
 from pricecast.llm.license_scan import scan_licenses
 from pricecast.llm.line_quality import score_line_quality, train_line_quality
@@ -13,11 +14,20 @@ from pricecast.llm.simhash import near_duplicate_classes
 from pricecast.llm.site_style import extract_main_text
 from pricecast.llm.substring_dedup import remove_repeated_passages
 from pricecast.llm.tables import read_table
+from pricecast.llm.url_filter import UrlRule, filter_urls, quality_outcomes
 from pricecast.llm.words import single_spaced
 
 SHARDS = 16
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
 
 def cycling_weights(sources: list[str | None]) -> list[int]:
     """The weights 1, 2, 3, 1, 2, 3 and so on, for sources in order."""
@@ -102,3 +112,17 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page's URL: by rule, or else by the quality of its host's pages."""
+    pages = read_table(spark, data_dir, "pages")
+    judged = filter_urls(pages.select("page_id", "url"), quality_outcomes(pages), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank in a quarter drawn by that."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    drawn = resample(docs, target, percent=25, min_words=20, n_buckets=10_000, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

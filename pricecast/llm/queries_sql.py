@@ -58,3 +58,54 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
        n_hit IS NOT NULL AS contaminated
 FROM split LEFT JOIN found USING (id) WHERE NOT is_item
 """
+
+IMPORTANCE_RANKS = r"""
+WITH texts AS (
+    SELECT true AS is_target, item_id AS id, text FROM benchmark
+    UNION ALL
+    SELECT false, doc_id, text FROM documents
+), split AS (
+    SELECT is_target, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), neighbours AS (
+    SELECT is_target, id, unnest(words) AS word, unnest(words[2:]) AS next FROM split
+), features AS (
+    SELECT is_target, id, word AS feature FROM neighbours
+    UNION ALL
+    SELECT is_target, id, word || ' ' || next FROM neighbours WHERE next IS NOT NULL
+), hashed AS (
+    -- CRC-32 bit by bit, with its reflected polynomial.
+    SELECT feature, xor(4294967295, list_reduce(
+        [4294967295] || [('0x' || pair)::BIGINT FOR pair IN regexp_extract_all(hex(feature), '..')],
+        lambda state, byte: list_reduce(
+            [xor(state, byte), 0, 0, 0, 0, 0, 0, 0, 0],
+            lambda bits, unused: xor(bits >> 1, (bits & 1) * 3988292384))
+    )) % 10000 AS bucket
+    FROM (SELECT DISTINCT feature FROM features)
+), totals AS (
+    SELECT bucket, count(*) FILTER (is_target)::DOUBLE AS t, count(*) FILTER (NOT is_target)::DOUBLE AS s
+    FROM features JOIN hashed USING (feature) GROUP BY bucket
+), gains AS (
+    SELECT bucket,
+        floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM totals
+), weighed AS (
+    SELECT id, count(*) AS n_features, floor(sum(gain) / count(*))::BIGINT AS weight
+    FROM features JOIN hashed USING (feature) JOIN gains USING (bucket) WHERE NOT is_target GROUP BY id
+), scored AS (
+    SELECT id AS doc_id, coalesce(n_features, 0) AS n_features, coalesce(weighed.weight, 0) AS weight,
+        coalesce(weighed.weight, 0) + floor(
+            -1000 * ln(-ln((('0x' || sha256('7:' || id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296))
+        )::BIGINT AS score,
+        len(words) >= 20 AS eligible
+    FROM split LEFT JOIN weighed USING (id) WHERE NOT is_target
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY eligible ORDER BY score DESC, doc_id) AS place,
+        25 * count(*) OVER (PARTITION BY eligible) // 100 AS drawn
+    FROM scored
+)
+SELECT doc_id, n_features, weight, score, CASE WHEN eligible AND place <= drawn THEN place END AS rank
+FROM placed
+"""

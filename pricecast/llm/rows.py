@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from pricecast import settings
 from pricecast.operators.frames import shuffle_partitions
+from pricecast.operators.series import SeriesFacts
+from pricecast.sources.scratch import materialize
+
+# What a row of a lookup table takes up, generously, where its key is a name.
+NAMED_ROW_BYTES = 1_024
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -45,6 +50,22 @@ def repeated(docs: DataFrame, counts: DataFrame, *more: str) -> DataFrame:
     return chosen.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies, copy)
 
 
+def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add `name`: each row's place in its group, from 0. `rows` is best narrow and materialized.
+
+    No group has to fit a task. The rows are sorted into even ranges, whatever their groups, and
+    only a count for each group and range crosses the borders.
+    """
+    part, serial, shift = (spare_name(rows, word) for word in ("range", "serial", "shift"))
+    ranged = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    places = {part: F.spark_partition_id(), serial: F.monotonically_increasing_id()}
+    pinned = materialize(ranged.withColumns(places))
+    last_place = F.sum(F.count("*")).over(Window.partitionBy(*by).orderBy(part)) - 1
+    shifts = pinned.groupBy(*by, part).agg((last_place - F.max(serial)).alias(shift))
+    shifted = SeriesFacts(shifts, [*by, part], NAMED_ROW_BYTES).attach(pinned)
+    return shifted.select(*rows.columns, (F.col(serial) + F.col(shift)).alias(name))
+
+
 def with_offsets(
     rows: DataFrame,
     census: DataFrame,

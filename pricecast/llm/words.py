@@ -1,5 +1,6 @@
 """Words as runs of anything but ASCII white space, in Spark expressions and in Arrow batches."""
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,11 @@ def text_bytes(name: str = "text") -> Column:
     return whole_text(name).cast("binary")
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case, and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def words(text: Column) -> Column:
     """The words of a text."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -17,8 +17,9 @@ from tests.support import assert_same_table, data_dir, stored_rows
     [
         (queries.repeated_passage_removal, queries_sql.REPEATED_PASSAGE_REMOVAL),
         (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
+        (queries.importance_ranks, queries_sql.IMPORTANCE_RANKS),
     ],
-    ids=["passages", "benchmark"],
+    ids=["passages", "benchmark", "importance"],
 )
 def test_matches_sql(spark, query, sql):
     folder = data_dir("sf0.01")
