@@ -128,10 +128,11 @@ class Booster:
         self.settings, self._start, self._edges = settings, outline.start, outline.edges
         self._noise = np.square(_NOISE * outline.largest)
         self._width = np.isfinite(outline.edges).sum(axis=1).max() + 1
-        codes, lots = np.divmod(cells.keys, LOTS)
+        codes, cell_of = np.unique(cells.keys // LOTS, return_inverse=True)
         self._bins = np.array(np.unravel_index(codes, [MAX_BINS] * len(self._edges)), np.uint8)
-        self._hashes, self._lots = _scrambled(codes), lots.astype(np.uint8)
-        self._counts, self._residuals = cells.counts.astype(float), cells.excess.copy()
+        self._hashes, self._fitted = _scrambled(codes), np.zeros(len(codes))
+        self._cell_of, self._lots = cell_of.astype(np.int32), (cells.keys % LOTS).astype(np.uint8)
+        self._counts, self._excess = cells.counts, cells.excess
         self._random = np.random.default_rng(settings.seed)
         self._trees: list[np.ndarray] = []
         self._begin_tree()
@@ -144,12 +145,11 @@ class Booster:
     def histogram(self) -> np.ndarray:
         """The row counts and residual sums of the growing tree, by leaf, usable feature and bin."""
         shape = (len(self._leaf_nos), self._width)
-        amounts = self._counts * self._drawn, self._residuals * self._drawn
         starts = self._leaf_of * self._width
         histogram = np.empty((2, shape[0], len(self._usable), self._width))
         for column, feature in enumerate(self._usable):
             slots = starts + self._bins[feature]
-            for totals, values in zip(histogram, amounts):
+            for totals, values in zip(histogram, (self._weights, self._residuals)):
                 totals[:, column] = np.bincount(slots, values, math.prod(shape)).reshape(shape)
         return histogram
 
@@ -182,9 +182,12 @@ class Booster:
         self._usable = np.sort(self._random.permutation(len(self._edges))[:usable])
         # The lots of a cell lie evenly around a circle, of which the tree takes a random arc.
         turn = self._hashes * (self._random.integers(2**32, dtype=np.uint32) | np.uint32(1))
-        angles = turn + self._lots.astype(np.uint32) * np.uint32(2**32 // LOTS)
-        self._drawn = angles < self.settings.row_share * 2**32
-        self._leaf_of, self._leaf_nos = np.zeros(len(angles), np.int32), np.zeros(1, np.intp)
+        angles = turn[self._cell_of] + self._lots.astype(np.uint32) * np.uint32(2**32 // LOTS)
+        drawn = angles < self.settings.row_share * 2**32
+        self._weights = np.bincount(self._cell_of, drawn * self._counts)
+        targets = np.bincount(self._cell_of, drawn * self._excess)
+        self._residuals = targets - self._weights * self._fitted
+        self._leaf_of, self._leaf_nos = np.zeros(len(turn), np.int32), np.zeros(1, np.intp)
         self._depth, self._nodes = 0, []
 
     def _descend(self, feature: np.ndarray, cut: np.ndarray, first: np.ndarray) -> None:
@@ -199,7 +202,7 @@ class Booster:
         for node_no, value in zip(self._leaf_nos.tolist(), values.tolist()):
             self._add_node(node_no, -1, 0, -1, -1, value, 0)
         self._trees.append(np.array(self._nodes, np.float64))
-        self._residuals -= self._counts * steps[self._leaf_of]
+        self._fitted += steps[self._leaf_of]
         self._begin_tree()
 
     def _add_node(self, node_no: int, *fields: float) -> None:

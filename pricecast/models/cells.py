@@ -26,7 +26,7 @@ _SAMPLE_MARGIN = 1.5
 
 
 def outlines(points: DataFrame, by: Sequence[str]) -> SeriesFacts:
-    """Per series, the struct `outline`: a `series_no`, its `rows`, and the fields of an `Outline`.
+    """Per series: a `series_no`, its `rows`, and the fields of an `Outline`.
 
     `points` has the series keys, FEATURES, the label and the hash `draw`.
     """
@@ -46,10 +46,9 @@ def outlines(points: DataFrame, by: Sequence[str]) -> SeriesFacts:
         known = {name: rows[name][:1] for name in ("rows", "start", "largest")}
         yield {**known, "edges": pa.array([edges.ravel()])}
 
-    number = F.monotonically_increasing_id().alias("series_no")
-    described = F.struct(number, "rows", "start", "largest", "edges").alias("outline")
-    found = map_groups(sample, by, outline, _OUTLINE).select(*by, described)
-    return SeriesFacts(found, by, OUTLINE_BYTES)
+    found = map_groups(sample, by, outline, _OUTLINE)
+    numbered = found.withColumn("series_no", F.monotonically_increasing_id())
+    return SeriesFacts(numbered, by, OUTLINE_BYTES)
 
 
 def merged_cells(points: DataFrame, known: SeriesFacts, lots: int) -> DataFrame:
@@ -61,14 +60,14 @@ def merged_cells(points: DataFrame, known: SeriesFacts, lots: int) -> DataFrame:
     while step := step // 2:
         moves = {}
         for place, (name, feature) in enumerate(zip(bins, FEATURES)):
-            edge = f"outline.edges[{name} + {place * MAX_BINS + step - 1}]"
-            moves[name] = F.expr(f"{name} + if({edge} < {feature}, {step}, 0)")
+            edge = f"edges[{name} | {place * MAX_BINS + step - 1}]"
+            moves[name] = F.expr(f"{name} | if({edge} < {feature}, {step}, 0)")
         rows = rows.withColumns(moves)
 
     digits = (F.col(name).cast("long") * MAX_BINS**power for power, name in enumerate(bins[::-1]))
     key = sum(digits) * LOTS + F.pmod("draw", F.lit(lots))
-    return rows.groupBy(F.col("outline.series_no").alias("series_no"), key.alias("keys")).agg(
-        F.count("*").alias("counts"), F.sum(F.col(LABEL) - F.col("outline.start")).alias("excess")
+    return rows.groupBy("series_no", key.alias("keys")).agg(
+        F.count("*").alias("counts"), F.sum(F.col(LABEL) - F.col("start")).alias("excess")
     )
 
 
@@ -79,6 +78,6 @@ def as_cells(table: pa.Table) -> Cells:
 
 
 def as_outline(fields: dict) -> Outline:
-    """A value of the column `outline`."""
+    """A row of `outlines`."""
     edges = np.reshape(fields["edges"], (len(FEATURES), MAX_BINS))
     return Outline(fields["start"], fields["largest"], edges)

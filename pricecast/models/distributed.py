@@ -74,7 +74,7 @@ def _first_state(
     """Even ranges of the cells, as pickled boosters. A range seldom holds more than one series."""
 
     def boosters(block: Row) -> Iterator[tuple[Fit, bytes]]:
-        own, outline = pickle.loads(block.cells), as_outline(block.outline.asDict())
+        own, outline = pickle.loads(block.cells), as_outline(block.asDict())
         for name, model in models.items():
             yield (block.series_no, name), cloudpickle.dumps(Booster(own, outline, model))
 

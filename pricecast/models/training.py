@@ -95,11 +95,10 @@ def _fit_short(points: DataFrame, by: Sequence[str], models: Models) -> DataFram
 
 def _fit_long(points: DataFrame, by: Sequence[str], models: Models) -> DataFrame:
     known = outlines(points, by)
-    numbered = known.facts.withColumn("series_no", F.col("outline.series_no"))
     cells = merged_cells(points, known, max(model.lots for model in models.values()))
-    nodes = _fit_merged(cells, numbered.select("series_no", "outline"), models)
+    nodes = _fit_merged(cells, known.facts.drop(*by), models)
     if by:
-        nodes = nodes.join(numbered.select(*by, "series_no"), "series_no")
+        nodes = nodes.join(known.facts.select(*by, "series_no"), "series_no")
     typed = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(TRAINED_NODE))
     return nodes.select(*by, "model_name", *typed)
 
@@ -107,7 +106,7 @@ def _fit_long(points: DataFrame, by: Sequence[str], models: Models) -> DataFrame
 def _fit_merged(cells: DataFrame, known: DataFrame, models: Models) -> DataFrame:
     """Fit each series in the way that the number of its cells calls for."""
     limit = limits.fit_rows(cells.sparkSession)
-    if known.where(F.col("outline.rows") > limit).isEmpty():
+    if known.where(F.col("rows") > limit).isEmpty():
         return _fit_by_series(cells, known, models)
     cells = materialize(cells)
     crowded = materialize(cells.groupBy("series_no").count().where(F.col("count") > limit))
@@ -123,8 +122,7 @@ def _fit_by_series(cells: DataFrame, known: DataFrame, models: Models) -> DataFr
     def fit(own_cells: pa.Table, facts: pa.Table) -> Iterator[Part]:
         if own_cells.num_rows:
             (fact,) = facts.to_pylist()
-            outline, model = as_outline(fact["outline"]), models[fact["model_name"]]
-            yield fit_cells(as_cells(own_cells), outline, model)
+            yield fit_cells(as_cells(own_cells), as_outline(fact), models[fact["model_name"]])
 
     cells, known = (_per_model(table, ["series_no"], models) for table in (cells, known))
     return map_groups(cells, ["series_no", "model_name"], fit, TRAINED_NODE, known)
