@@ -1,8 +1,9 @@
-"""One web page as a tree of layout containers and the blocks of text in them."""
+"""One web page as a tree of containers of any depth, with their own text as leaves."""
 
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import cached_property
 from html.parser import HTMLParser
 
 import xxhash
@@ -11,17 +12,18 @@ import xxhash
 CONTAINERS = frozenset(
     "article aside dialog div footer form header main menu nav section table td".split()
 )
-BLOCKS = frozenset(
-    "address blockquote body caption center dd details dl dt fieldset figcaption figure "
-    "h1 h2 h3 h4 h5 h6 hr legend li ol p pre summary th tr ul".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = HEADINGS.union(
+    "address blockquote body caption center dd details dl dt fieldset figcaption figure hr legend "
+    "li ol p pre summary th tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset(
     "audio button iframe noscript script select style svg template textarea title video".split()
 )
 
-# Tags, roles, and words in a class or id, by which a page says that something is not its article.
-FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+# Tags, roles, and words in a class or id, by which a page hints that something is not its article.
+FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert banner complementary contentinfo dialog navigation search".split()
 )
@@ -31,70 +33,50 @@ FURNITURE_NAMES = frozenset(
     "sidebar social sponsor sponsored subscribe".split()
 )
 
-# Classes such as "has-sidebar" or "tag-cookies" name a neighbour or a topic, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
-
-# Containers below this depth count as part of their parent. Their text is read all the same.
-MAX_DEPTH = 24
+# Words in a name that tell where or in what form something stands, and not what it is.
+LAYOUT_NAMES = frozenset(
+    "area articles bar block bottom box buttons container icons inner item left links list main "
+    "page panel posts primary reader right section site slot top user widget wrap wrapper".split()
+)
 
 
-@dataclass
+@dataclass(eq=False)
 class Node:
-    """A container. Its `path` names it and its ancestors alike on every page of a site."""
+    """A container, or the text directly in one. Its `key` is the same on every page of a site.
 
-    path: tuple[int, ...]
-    layout: list[str] = field(default_factory=list)
-    flow: list[str] = field(default_factory=list)
-    blocks: list[str] = field(default_factory=list)
-    seen: Counter = field(default_factory=Counter)
-
-    def child(self, name: str) -> tuple[int, ...]:
-        """The path of the child with this name."""
-        return *self.path, stable_hash(f"{self.path[-1]} {name}")
-
-
-@dataclass(frozen=True)
-class Block:
-    """A run of text, its container, and what the markup around it declares."""
-
-    text: str
-    node: Node
-    furniture: bool
-    in_article: bool
-    in_main: bool
-    article_prose: bool
-
-
-@dataclass(slots=True)
-class _Open:
-    tag: str
-    node: Node
-    unseen: bool = False
-    declared: bool = False
-    in_form: bool = False
-    article: Node | None = None
+    `doubt`, from 0 to 1, is how plainly its own markup calls it furniture.
+    """
+
+    key: int
+    parent: "Node | None" = None
+    doubt: float = 0.0
+    in_article: bool = False
     in_main: bool = False
+    is_text: bool = False
+    layout: list[str] = field(default_factory=list)
+    seen: dict[str, int] = field(default_factory=dict)
+    runs: list[str] = field(default_factory=list)
+    marks: set[str] = field(default_factory=set)
+    link_chars: int = 0
 
-    @property
-    def furniture(self) -> bool:
-        return self.declared or self.in_form
+    def child(self, name: str, **traits) -> "Node":
+        """The next child with this name."""
+        self.seen[name] = self.seen.get(name, 0) + 1
+        key = stable_hash(f"{self.key} {name} {self.seen[name]}")
+        return Node(key, self, **{"in_article": self.in_article, "in_main": self.in_main, **traits})
 
-    def inner(self, tag: str, values: dict[str, str], names: list[str]) -> "_Open":
-        """An element inside this one, with what it inherits and what it says of itself."""
-        is_main = tag == "main" or values.get("role") == "main"
-        hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        # Some sites wrap whole pages in a form, or in a container that is named after its sidebar.
-        declared = not is_main and (self.declared or self._holds_furniture(tag, values, names))
-        in_form = tag == "form" or self.in_form and not is_main and tag != "article"
-        unseen = self.unseen or tag in UNSEEN or hidden
-        return _Open(tag, self.node, unseen, declared, in_form, self.article, self.in_main or is_main)
+    @cached_property
+    def text(self) -> "Node":
+        """The leaf that holds a container's own text."""
+        return self.child("#text", is_text=True)
 
-    def _holds_furniture(self, tag: str, values: dict[str, str], names: list[str]) -> bool:
-        if tag in ("html", "body"):
-            return False
-        site_header = "header" in (tag, *names) and not self.article and not self.in_main
-        by_role = tag in FURNITURE_TAGS or values.get("role") in FURNITURE_ROLES
-        return site_header or by_role or not FURNITURE_NAMES.isdisjoint(names)
+    def features(self) -> set[str]:
+        """The words, link targets and tags of a leaf."""
+        return self.marks.union(" ".join(self.runs).lower().split())
+
+
+# A paragraph or the like: its runs of text, each with the leaf that it belongs to.
+Block = list[tuple[Node, str]]
 
 
 def stable_hash(text: str) -> int:
@@ -103,22 +85,38 @@ def stable_hash(text: str) -> int:
 
 
 def parse_page(site: str, html: str) -> tuple[list[Node], list[Block]]:
-    """A page's containers, the root first, and its visible blocks in page order."""
-    parser = _PageParser(Node((stable_hash(site),)))
+    """A page's nodes, each after its parent, and its visible blocks in page order."""
+    parser = _PageParser(Node(stable_hash(site)))
     parser.feed(html)
     parser.close()
-    parser.end_block()
     return parser.nodes, parser.blocks
 
 
+def _name_doubt(name: str) -> float:
+    """The share of furniture words among the telling words of one class or id."""
+    words = [word for word in re.findall("[a-z]+", name) if word not in LAYOUT_NAMES]
+    return sum(word in FURNITURE_NAMES for word in words) / max(len(words), 1)
+
+
+def _doubt(tag: str, role: str, names: list[str], above: Node) -> float:
+    # A heading's id repeats its words, and the classes of a whole page describe all its parts.
+    if tag in HEADINGS or tag in ("html", "body", "main"):
+        return 0.0
+    site_header = (tag == "header" or "header" in names) and not (above.in_article or above.in_main)
+    if site_header or tag in FURNITURE_TAGS or role in FURNITURE_ROLES:
+        return 1.0
+    return max(map(_name_doubt, names), default=0.0)
+
+
 class _PageParser(HTMLParser):
     """Tolerates what browsers do: tags left open, and end tags that close nothing."""
 
     def __init__(self, root: Node):
         super().__init__(convert_charrefs=True)
-        self.nodes, self.blocks = [root], []
-        self._open, self._open_tags, self._text = [_Open("", root)], Counter(), []
-        self._context = self._open[0]
+        self.nodes, self.blocks = [root], [[]]
+        # Each open element with its container, which is None where nothing is shown.
+        self._open: list[tuple[str, Node | None]] = [("", root)]
+        self._open_tags = Counter()
 
     def updatepos(self, i: int, j: int) -> int:
         """Skip the counting of lines, which nothing here reads."""
@@ -130,72 +128,59 @@ class _PageParser(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
-            self._text.append(" ")
-        elif tag in BLOCKS or tag in CONTAINERS:
-            self.end_block()
-            self._close_paragraph()
-            if tag == "li" and self._open[-1].tag == "li":
+            self.handle_data(" ")
+        elif (tag in BLOCKS or tag in CONTAINERS) and self._open[-1][1]:
+            self._end_block()
+            self.handle_endtag("p")
+            if tag == "li" and self._open[-1][0] == "li":
                 self.handle_endtag("li")
-        if tag in VOID:
-            return
-        above = self._open[-1]
-        values = {name: value or "" for name, value in attrs}
-        label = f"{values.get('id', '')} {values.get('class', '')}".lower()
-        names = re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", label)) if values else []
-        this = above.inner(tag, values, names)
-
-        if tag in CONTAINERS and len(above.node.path) < MAX_DEPTH and not this.unseen:
-            name = " ".join([tag, *names])
-            _extend(above.node.layout, name)
-            above.node.seen[name] += 1
-            this.node = Node(above.node.child(f"{name} {above.node.seen[name]}"))
-            self.nodes.append(this.node)
-        elif tag in BLOCKS:
-            _extend(above.node.flow, tag)
-        if tag == "article":
-            this.article = this.node
-        self._open.append(this)
-        self._open_tags[tag] += 1
+        if tag not in VOID:
+            above = self._open[-1][1]
+            values = {name: value or "" for name, value in attrs}
+            self._open.append((tag, above and self._enter(tag, values, above)))
+            self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._open_tags[tag]:
-            return
-        while True:
-            if self._open[-1].tag in BLOCKS or self._open[-1].tag in CONTAINERS:
-                self.end_block()
-            closed = self._open.pop().tag
+        closed = None
+        while closed != tag and self._open_tags[tag]:
+            closed, node = self._open.pop()
             self._open_tags[closed] -= 1
-            if closed == tag:
-                return
-
-    def _close_paragraph(self) -> None:
-        if self._open_tags["p"] and not self._open[-1].unseen:
-            self.handle_endtag("p")
+            if node and (closed in BLOCKS or closed in CONTAINERS):
+                self._end_block()
 
     def handle_data(self, data: str) -> None:
-        inner = self._open[-1]
-        if inner.unseen:
-            return
-        if self._text and inner.furniture != self._context.furniture:
-            # An advert inside a sentence is left out without breaking the sentence in two.
-            if inner.furniture:
-                return
-            self.end_block()
-        self._text.append(data)
-        self._context = inner
-
-    def end_block(self) -> None:
-        """Close the run of text that is being read."""
-        if not self._text:
+        if not (node := self._open[-1][1]):
             return
-        text, self._text, at = " ".join("".join(self._text).split()), [], self._context
-        if text:
-            at.node.blocks.append(text)
-            declared = at.furniture, at.article is not None, at.in_main, at.article is at.node
-            self.blocks.append(Block(text, at.node, *declared))
-
-
-def _extend(names: list[str], name: str) -> None:
-    """A run of equal siblings is one step of a style, however long it is."""
-    if not names or names[-1] != name:
-        names.append(name)
+        leaf = node.text
+        self.blocks[-1].append((leaf, data))
+        if run := data.strip():
+            if not leaf.runs:
+                self.nodes.append(leaf)
+            leaf.runs.append(run)
+            if self._open_tags["a"] and not self._open_tags["h1"]:
+                leaf.link_chars += len(run)
+
+    def _enter(self, tag: str, values: dict[str, str], above: Node) -> Node | None:
+        """The container of an element's content: a new one, the one `above`, or None if hidden."""
+        hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+        if hidden or tag in UNSEEN:
+            return None
+        own_id, classes, role = (values.get(name, "").lower() for name in ("id", "class", "role"))
+        doubt = _doubt(tag, role, f"{own_id} {classes}".split(), above)
+        if tag not in CONTAINERS and not doubt:
+            above.text.marks.add(f"<{tag} {values.get('href', '')}>")
+            return above
+
+        # A short number in a class is a width or a variant. Other numbers tell posts apart.
+        name = " ".join([tag, re.sub("[0-9]", "", own_id), re.sub("[0-9]{3,}", "", classes)])
+        # A run of equal siblings is one step of a layout, however long it is.
+        if above.layout[-1:] != [name]:
+            above.layout.append(name)
+        in_article = above.in_article or tag == "article"
+        in_main = above.in_main or "main" in (tag, role)
+        self.nodes.append(above.child(name, doubt=doubt, in_article=in_article, in_main=in_main))
+        return self.nodes[-1]
+
+    def _end_block(self) -> None:
+        if self.blocks[-1]:
+            self.blocks.append([])

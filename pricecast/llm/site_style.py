@@ -1,171 +1,273 @@
 """Main-text extraction with a site style tree (Yi, Liu and Li, 2003).
 
-The pages of a host are merged by the paths of their containers. A node is important if the pages
-lay it out in many ways, or fill it with different text. Both are entropies over the host's pages,
-and come from two grouped counts, so no site is ever held in one place. Branches of low importance
-are the site's template, and are removed from each page.
+The pages of a host are merged by the paths of their containers. A container is important if the
+pages lay it out in many ways, and its text if they fill it with different words, links and tags.
+Both are entropies over the host's pages, and come from two grouped counts, so no site is ever held
+in one place. Each page then loses its branches of low importance, which are the site's template.
+An advert that rotates may seldom recur on a small host, so the trees of all hosts of a registered
+domain are merged once more, and text counts by the lower of its two importances.
 
-Entropy cannot see through rotating adverts and reader comments, which differ from page to page like
-articles do. What the markup declares therefore counts too, unless it is switched off.
+Entropy knows nothing of a host with one page, and reader comments vary like articles do. What the
+markup hints at therefore raises or lowers a branch's importance, unless that is switched off. No
+hint and no entropy removes a page's core, the text that is longest once it is weighed by both.
 """
 
-from collections.abc import Container, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast import settings
-from pricecast.llm.page_tree import Block, parse_page, stable_hash
+from pricecast.llm.domains import SuffixRules, registered_domain
+from pricecast.llm.page_tree import Block, Node, parse_page
 from pricecast.llm.rows import spare_name
 from pricecast.llm.words import whole_text
 from pricecast.sources.scratch import materialize
 
-# A node with n styles takes ATTENUATION**n of its importance from its content.
+# A container with n layouts takes ATTENUATION ** (n - 1) of its importance from what it holds.
 ATTENUATION = 0.9
 
-# What one node costs in a Python set.
-_BYTES_PER_NODE = 100
-_OWN_TEXT = "#text"
+# The importance that is lost by text that is all links, and by a branch that the markup disowns.
+LINK_PENALTY = MARKUP_PENALTY = 0.5
+
+# How much more a branch counts inside the article that holds the core.
+ARTICLE_BONUS = 1.5
+
+# Outside an article, plainly disowned text can be the core only from this length on.
+MIN_DISOWNED_CORE_CHARS = 200
+
+# What one row of a lookup table costs once it is broadcast.
+_ROW_BYTES = 200
+_COUNTED_FEATURES = 1_000_000
+
+# Per node: the part of its importance that is its own, and the weight of its children's.
+Tree = Mapping[int, tuple[float, float]]
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """The merged trees of all hosts: `node`, `pages`, `presentation`, `content` and `importance`.
+    """The merged trees: `node`, `parent`, `pages`, `styles`, `presentation` and `content`.
 
-    For a node on m pages, `presentation` is the entropy of its styles to the base m. `content` is
-    one minus the mean entropy, over those pages, of the distinct blocks of text in its branch.
+    For a container on m pages, `presentation` is the entropy of its `styles` of layout to the base
+    m. For text, `content` is one minus the mean entropy, over those pages, of its distinct words,
+    link targets and tags. A node on one page has 1. Equal pages of a host count once.
+
+    In a domain's tree a node has the key that `parse_page` gives it, and in a host's tree that key
+    XOR the host's hash. Both are counted from one shuffle.
     """
-    seen = pages.select(_site().alias("site"), _html().alias("html")).mapInArrow(
-        _observations, "node long, value long, path array<long>, pages long"
+    layout = "node long, parent long, is_text boolean, host long, value string, pages double"
+    seen = _weighed_pages(pages).mapInArrow(_observations, layout)
+    keys, count = ("node", "parent", "is_text"), F.col("pages")
+    counted = (
+        seen.withColumn("value", F.xxhash64("value"))
+        .repartition("node", "value")
+        .withColumn("host", F.explode(F.array("host", F.lit(0))))
+        .groupBy(*keys, "host", "value")
+        .agg(F.rint(F.sum("pages")).alias("pages"))
+        .withColumns({name: F.col(name).bitwiseXOR(F.col("host")) for name in ("node", "parent")})
     )
-    # A row with a path is one of the node's styles. The others are its blocks of text.
-    counted = seen.groupBy("node", "value", "path").agg(F.sum("pages").alias("pages"))
-    count, is_style = F.col("pages"), F.col("path").isNotNull()
-    nodes = counted.groupBy("node").agg(
-        F.max("path").alias("path"),
-        F.sum(F.when(is_style, count)).alias("pages"),
-        F.count_if(is_style).alias("styles"),
-        F.sum(F.when(is_style, count * F.log(count))).alias("style_sum"),
-        F.count_if(~is_style).alias("blocks"),
-        F.sum(F.when(~is_style, F.log(count))).alias("block_sum"),
+    nodes = counted.groupBy(*keys).agg(
+        F.when(F.col("is_text"), F.max(count)).otherwise(F.sum(count)).cast("long").alias("pages"),
+        F.count("*").alias("values"),
+        F.sum(count * F.log(count)).alias("style_sum"),
+        F.sum(F.log(count)).alias("feature_sum"),
     )
-    presentation = 1 - F.try_divide("style_sum", count * F.log(count))
-    own = F.struct("pages", "styles", F.coalesce(presentation, F.lit(1.0)).alias("presentation"))
-    entropy = F.coalesce(F.try_divide("block_sum", F.log(count)), F.lit(0.0))
-    upward = nodes.withColumns({"own": own, "entropy": entropy})
-    upward = upward.select(F.explode("path").alias("branch"), "node", "own", "blocks", "entropy")
-    content = F.coalesce(1 - F.try_divide(F.sum("entropy"), F.sum("blocks")), F.lit(0.0))
-    of_top = F.max(F.when(F.col("node") == F.col("branch"), F.col("own")))
-    branches = upward.groupBy("branch").agg(of_top.alias("own"), content.alias("content"))
-    weight = F.pow(F.lit(ATTENUATION), "own.styles")
-    importance = (1 - weight) * F.col("own.presentation") + weight * F.col("content")
-    return branches.select(
-        F.col("branch").alias("node"),
-        "own.pages",
-        "own.presentation",
-        "content",
-        importance.alias("importance"),
+    sameness = F.try_divide("style_sum", count * F.log(count))
+    # Text has one more value, which all its pages share and which only serves to count them.
+    spread = (F.try_divide("feature_sum", F.log(count)) - 1) / (F.col("values") - 1)
+    return nodes.select(
+        "node",
+        "parent",
+        "pages",
+        F.when(~F.col("is_text"), F.col("values")).alias("styles"),
+        F.when(~F.col("is_text"), 1 - F.coalesce(sameness, F.lit(0))).alias("presentation"),
+        F.when(F.col("is_text"), 1 - F.coalesce(spread, F.lit(0))).alias("content"),
     )
 
 
 def extract_main_text(
-    pages: DataFrame, threshold: float = 0.4, min_pages: int = 3, use_markup: bool = True
+    pages: DataFrame, threshold: float = 0.7, min_pages: int = 3, use_markup: bool = True
 ) -> DataFrame:
     """Add `text` to pages (`url`, `html`): their main blocks, in page order, between blank lines.
 
-    A branch goes if it is on `min_pages` pages of its host and its importance is below `threshold`.
-    With `use_markup`, so does what tags, roles and class names declare to be no part of the
-    article, while the prose directly inside an `<article>` always stays. No wrapper takes a `<main>`
-    with it, and no form an `<article>`. Character references are decoded, and white space inside a
-    block becomes one space.
+    A branch goes if its importance is below `threshold` times that of the page's core. Nodes on
+    fewer than `min_pages` pages of their host count as unique. With `use_markup`, tags, roles and
+    class names weigh in. Character references are decoded, and white space inside a block becomes
+    one space.
 
-    Pages are read whole, however broken. A null or empty page gives the empty text. Pages without a
-    host form a site of their own. Repeated rows each count as a page, and a site whose pages are all
-    alike loses nothing to its tree. Other columns are kept, but for one named `text`. An empty table
-    gives an empty result.
+    Pages are read whole, however broken or deeply nested. A null or empty page gives the empty text.
+    Pages without a host form a site of their own. Repeated rows all stay and count as one page, and
+    of equally heavy texts the first is the core. Other columns are kept, but for one named `text`.
+    An empty table gives an empty result.
     """
     spark = pages.sparkSession
-    is_noise = (F.col("importance") < threshold) & (F.col("pages") >= min_pages)
-    noisy = materialize(style_tree(pages).where(is_noise).select("node"))
-    own_noise, key = spare_name(pages, "noise"), spare_name(pages, "page")
-    if noisy.count() * _BYTES_PER_NODE <= settings.broadcast_bytes(spark):
-        common = frozenset(noisy.toArrow()["node"].to_pylist())
-        pages = pages.withColumn(own_noise, F.lit(None).cast("array<long>"))
+    weight = F.coalesce(F.pow(F.lit(ATTENUATION), F.col("styles") - 1), F.lit(0.0))
+    own = F.coalesce("content", (1 - weight) * F.col("presentation"))
+    tree = style_tree(pages).where(F.col("pages") >= min_pages)
+    tree = materialize(tree.select("node", own.alias("own"), weight.alias("weight")))
+
+    fetched, key = spare_name(pages, "tree"), spare_name(pages, "page")
+    if _fits_broadcast(tree):
+        common = _as_tree(tree.toArrow().columns)
+        pages = pages.withColumn(fetched, F.lit(None).cast(f"array<{tree.schema.simpleString()}>"))
     else:
-        # Too many to broadcast: each page fetches its own, so that a large host is no hot key.
-        common, page = frozenset(), F.xxhash64(_site(), _html())
-        node = F.explode(_node_lister()(_site(), _html())).alias("node")
-        nodes = pages.select(page.alias(key), node).join(noisy, "node", "semi")
-        found = nodes.groupBy(key).agg(F.collect_set("node").alias(own_noise))
-        pages = pages.join(materialize(found), page == F.col(key), "left").drop(key)
+        # Too many to broadcast: each page fetches its own nodes, and Spark splits a hot one's join.
+        common, node = {}, F.explode(_node_keys()).alias("node")
+        nodes = pages.select(_page_hash().alias(key), node).join(tree, "node")
+        found = nodes.groupBy(key).agg(F.collect_set(F.struct(*tree.columns)).alias(fetched))
+        pages = pages.join(materialize(found), _page_hash() == F.col(key), "left").drop(key)
     shared = spark.sparkContext.broadcast(common)
 
     @F.arrow_udf("string")
-    def extract(sites: pa.Array, htmls: pa.Array, listed: pa.Array) -> pa.Array:
+    def extract(domains: pa.Array, hosts: pa.Array, htmls: pa.Array, trees: pa.Array) -> pa.Array:
         texts = []
-        for site, html, noise in zip(sites.to_pylist(), htmls, listed.to_pylist()):
-            blocks = parse_page(site, html.as_py())[1]
-            texts.append(_main_text(blocks, set(noise) if noise else shared.value, use_markup))
+        for domain, host, html, own_tree in zip(domains.to_pylist(), hosts.to_pylist(), htmls, trees):
+            known = _as_tree(own_tree.values.flatten()) if own_tree.is_valid else shared.value
+            nodes, blocks = parse_page(domain, html.as_py())
+            weighed = _importances(nodes, host, known)
+            texts.append(_text_of(blocks, _kept_nodes(nodes, *weighed, threshold, use_markup)))
         return pa.array(texts, pa.string())
 
-    return pages.withColumn("text", extract(_site(), _html(), own_noise)).drop(own_noise)
+    return pages.withColumn("text", extract(*_page(), fetched)).drop(fetched)
 
 
 def _site() -> Column:
-    host = F.regexp_extract(
-        whole_text("url"), r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1
-    )
-    return F.lower(F.make_valid_utf8(host))
+    authority = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
+    return F.lower(F.make_valid_utf8(F.regexp_extract(whole_text("url"), authority, 1)))
 
 
-def _html() -> Column:
-    return F.make_valid_utf8(whole_text("html"))
+def _page() -> list[Column]:
+    """A page's `domain`, the hash of its `host`, and its `html`."""
+    return [
+        registered_domain(_site(), SuffixRules().suffix(_site())).alias("domain"),
+        F.xxhash64(_site()).alias("host"),
+        F.make_valid_utf8(whole_text("html")).alias("html"),
+    ]
 
 
-def _styled_nodes(site: str, html: str) -> Iterator[tuple[tuple[int, ...], list[str], list[str]]]:
-    """The path, style and blocks of each node. A container's own text is a leaf below it."""
-    for node in parse_page(site, html)[0]:
-        yield node.path, node.layout, []
-        if node.blocks:
-            yield node.child(_OWN_TEXT), node.flow, node.blocks
+def _page_hash() -> Column:
+    return F.xxhash64(_site(), whole_text("html"))
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    return table.count() * _ROW_BYTES <= settings.broadcast_bytes(table.sparkSession)
+
+
+def _as_tree(columns: list) -> Tree:
+    nodes, *values = (column.to_pylist() for column in columns)
+    return dict(zip(nodes, zip(*values)))
+
+
+def _weighed_pages(pages: DataFrame) -> DataFrame:
+    """`_page`, and the number of `copies` among which each page's one vote is shared.
+
+    That spares the pages a shuffle, unless too many of them are repeated to broadcast their hashes.
+    """
+    rows = pages.select(*_page(), _page_hash().alias("page"))
+    repeats = materialize(rows.groupBy("page").agg(F.count("*").alias("copies")).where("copies > 1"))
+    if not _fits_broadcast(repeats):
+        return rows.dropDuplicates(["page"]).withColumn("copies", F.lit(1)).drop("page")
+    return rows.join(F.broadcast(repeats), "page", "left").fillna({"copies": 1}).drop("page")
 
 
 def _observations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """On how many of a batch's pages each node has each style and each block of text."""
-    schema = pa.schema(
-        {"node": pa.int64(), "value": pa.int64(), "path": pa.list_(pa.int64()), "pages": pa.int64()}
-    )
+    """On how many pages each container has each layout, and each text each feature."""
+    tallies, counted = defaultdict(Counter), 0
     for batch in batches:
-        counts: dict[tuple, int] = {}
-        for site, html in zip(batch[0].to_pylist(), batch[1]):
-            for path, style, blocks in _styled_nodes(site, html.as_py()):
-                keys = {(path[-1], stable_hash(block), None) for block in blocks}
-                for key in (*keys, (path[-1], stable_hash("/".join(style)), path)):
-                    counts[key] = counts.get(key, 0) + 1
-        if counts:
-            yield pa.record_batch([*map(list, zip(*counts)), list(counts.values())], schema=schema)
+        described = (batch[name].to_pylist() for name in ("domain", "host", "copies"))
+        for html, domain, host, copies in zip(batch["html"], *described):
+            for node in parse_page(domain, html.as_py())[0]:
+                values = ["", *node.features()] if node.is_text else ["/".join(node.layout)]
+                parent = node.parent and node.parent.key
+                tallies[node.key, parent, node.is_text, host, copies].update(values)
+                counted += len(values)
+            if counted + 10 * len(tallies) > _COUNTED_FEATURES:
+                yield _as_batch(tallies)
+                tallies, counted = defaultdict(Counter), 0
+    if tallies:
+        yield _as_batch(tallies)
 
 
-def _node_lister():
+def _as_batch(tallies: Mapping[tuple, Counter]) -> pa.RecordBatch:
+    node, parent, is_text, host, copies = zip(*tallies)
+    parent = pa.array(parent, pa.int64())
+    nodes = pa.record_batch({"node": node, "parent": parent, "is_text": is_text, "host": host})
+    owner = np.repeat(np.arange(len(tallies)), [len(tally) for tally in tallies.values()])
+    values = pa.array([value for tally in tallies.values() for value in tally], pa.string())
+    counts = np.array([count for tally in tallies.values() for count in tally.values()])
+    votes = pa.array(counts / np.array(copies)[owner])
+    return nodes.take(owner).append_column("value", values).append_column("pages", votes)
+
+
+def _node_keys() -> Column:
     @F.arrow_udf("array<long>")
-    def node_ids(sites: pa.Array, htmls: pa.Array) -> pa.Array:
-        pages = zip(sites.to_pylist(), htmls)
-        ids = [
-            [path[-1] for path, _, _ in _styled_nodes(site, html.as_py())] for site, html in pages
+    def node_keys(domains: pa.Array, hosts: pa.Array, htmls: pa.Array) -> pa.Array:
+        keys = [
+            [node.key ^ tree for node in parse_page(domain, html.as_py())[0] for tree in (host, 0)]
+            for domain, host, html in zip(domains.to_pylist(), hosts.to_pylist(), htmls)
         ]
-        return pa.array(ids, pa.list_(pa.int64()))
+        return pa.array(keys, pa.list_(pa.int64()))
+
+    return node_keys.asNondeterministic()(*_page())
+
+
+def _kept_nodes(
+    nodes: list[Node], importance: dict, chars: Counter, threshold: float, use_markup: bool
+) -> set[Node]:
+    """The way from the root to the core, and the important branches that leave it."""
+    core = _core(nodes, importance, chars, use_markup)
+    if core is None:
+        return set()
+    kept, node = {core}, core
+    while node := node.parent:
+        # An article that holds the core keeps its own prose, however often the site repeats that.
+        kept |= {node, node.text} if use_markup and node.in_article else {node}
+    for node in nodes:
+        score = importance[node] * (_markup_weight(node, core) if use_markup else 1)
+        if node.parent in kept and score >= threshold * importance[core]:
+            kept.add(node)
+    return kept
+
+
+def _importances(nodes: list[Node], host: int, tree: Tree) -> tuple[dict[Node, float], Counter]:
+    """Each branch's importance and length. Its children count by the length of their text."""
+    importance, chars, held = {}, Counter(), Counter()
+    for node in reversed(nodes):
+        if node.is_text:
+            chars[node] = sum(map(len, node.runs))
+            content, _ = min(tree.get(key, (1.0, 0.0)) for key in (node.key ^ host, node.key))
+            importance[node] = content * (1 - LINK_PENALTY * node.link_chars / chars[node])
+        else:
+            own, weight = tree.get(node.key ^ host, (0.0, 1.0))
+            importance[node] = own + weight * held[node] / max(chars[node], 1)
+        chars[node.parent] += chars[node]
+        held[node.parent] += chars[node] * importance[node]
+    return importance, chars
+
+
+def _core(nodes: list[Node], importance: dict, chars: Counter, use_markup: bool) -> Node | None:
+    """The heaviest text. Lengths differ far more than weights do, so the weights are cubed."""
+    trust, masses = {None: 1.0}, {}
+    for node in nodes:
+        trust[node] = trust[node.parent] * (1 - MARKUP_PENALTY * node.doubt * use_markup)
+        is_declared = use_markup and (node.in_article or node.in_main)
+        is_disowned = trust[node] <= 1 - MARKUP_PENALTY and not is_declared
+        if node.is_text and not (is_disowned and chars[node] < MIN_DISOWNED_CORE_CHARS):
+            weight = trust[node] * (ARTICLE_BONUS if is_declared else 1)
+            masses[node] = chars[node] * (weight * (1 + importance[node])) ** 3
+    return max(masses, key=masses.get, default=None)
 
-    return node_ids.asNondeterministic()
 
+def _markup_weight(node: Node, core: Node) -> float:
+    """By how much the markup raises or lowers the importance of a branch beside the core."""
+    is_outside = core.in_article > node.in_article or core.in_main > node.in_main
+    doubt = 1.0 if is_outside else node.doubt
+    bonus = ARTICLE_BONUS if core.in_article and node.in_article and doubt < 1 else 1
+    return bonus * (1 - MARKUP_PENALTY * doubt)
 
-def _main_text(blocks: list[Block], noisy: Container[int], use_markup: bool) -> str:
-    def survives(block: Block) -> bool:
-        path = block.node.child(_OWN_TEXT)
-        # A root of low importance means that the pages show no contrast to learn from.
-        return path[0] in noisy or not any(node in noisy for node in path)
 
-    if use_markup:
-        blocks = [block for block in blocks if not block.furniture]
-        in_article = [block for block in blocks if block.in_article]
-        blocks = in_article or [block for block in blocks if block.in_main] or blocks
-    return "\n\n".join(b.text for b in blocks if survives(b) or use_markup and b.article_prose)
+def _text_of(blocks: list[Block], kept: set[Node]) -> str:
+    texts = ("".join(run for leaf, run in block if leaf in kept) for block in blocks)
+    return "\n\n".join(filter(None, (" ".join(text.split()) for text in texts)))

@@ -8,6 +8,8 @@ import pyarrow as pa
 import pytest
 
 from pricecast.llm import queries, queries_sql
+from pricecast.llm.site_style import extract_main_text
+from pricecast.llm.tables import read_table
 from pricecast.sources.datasets import table_path
 from tests.support import assert_same_table, data_dir, stored_rows
 
@@ -50,7 +52,7 @@ def test_quality_scores_and_rules_agree_with_the_labels(spark):
     assert sum(row.kept == labels[row.doc_id] for row in judged) >= 0.97 * len(judged) > 0
 
 
-def test_main_text_is_each_pages_article(spark):
+def articles(folder: str) -> dict[int, str]:
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         blocks = (
@@ -58,9 +60,19 @@ def test_main_text_is_each_pages_article(spark):
         )
         return "\n\n".join(filter(None, blocks))
 
-    expected = {
-        row["page_id"]: article(row["html"]) for row in stored_rows(data_dir("sf0.01"), "pages")
-    }
-    assert {
-        row.page_id: row.text for row in queries.page_main_text(spark, data_dir("sf0.01")).collect()
-    } == expected
+    return {row["page_id"]: article(row["html"]) for row in stored_rows(folder, "pages")}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_main_text_is_each_pages_article(spark, scale):
+    texts = queries.page_main_text(spark, data_dir(scale)).select("page_id", "text")
+    assert dict(texts.collect()) == articles(data_dir(scale))
+
+
+def test_the_style_tree_alone_finds_most_articles(spark):
+    folder = data_dir("sf0.1")
+    texts = extract_main_text(read_table(spark, folder, "pages"), use_markup=False)
+    expected = articles(folder)
+    right = sum(text == expected[page_id] for page_id, text in texts.select("page_id", "text").collect())
+    print(f"The tree alone gets {right} of {len(expected)} pages right.")
+    assert right > 0.9 * len(expected)

@@ -1,6 +1,9 @@
 """The style tree removes a site's template, and markup removes what entropy cannot see."""
 
 import math
+import random
+from collections import Counter
+from itertools import groupby, zip_longest
 
 import pytest
 
@@ -39,15 +42,52 @@ def test_the_tree_alone_removes_an_undeclared_template(spark, either_limits):
     assert texts == {n: "\n\n".join(article(n)) for n in range(24)}
 
 
-def test_entropies(spark):
-    bodies = ["<p>same<p>one", "<p>same<p>two", "<h1>same</h1>", "<h1>three</h1>"]
-    tree = style_tree(
-        frame(spark, SCHEMAS["pages"], [(n, "//a.test", body) for n, body in enumerate(bodies)])
-    )
-    root, text = tree.orderBy("presentation").collect()
-    content = 1 - math.log(3, 4) / 4
-    assert (root.pages, root.presentation, root.content) == pytest.approx((4, 0, content))
-    assert (text.presentation, text.importance) == pytest.approx((0.5, 0.19 * 0.5 + 0.81 * content))
+def test_the_tree_equals_a_merge_of_nested_lists(spark, either_limits):
+    def element(depth: int) -> tuple:
+        children = [element(depth - 1) for _ in range(rng.randint(0, depth))]
+        return rng.choice(["div", "section"]), rng.sample("abcdefg", rng.randint(0, 3)), children
+
+    def written(tag: str, words: list, children: list) -> str:
+        return f"<{tag}>{' '.join(words)}{''.join(written(*child) for child in children)}</{tag}>"
+
+    def merged(copies: list[tuple]):
+        """The rows for the copies of one container on a site's pages, and for all below it."""
+        styles = Counter(tuple(tag for tag, _ in groupby(c[0] for c in copy[2])) for copy in copies)
+        yield len(copies), len(styles), entropy(styles.values(), len(copies), 1), None
+        if texts := [words for _, words, _ in copies if words]:
+            spreads = [entropy([1] * n, len(texts), 0) for n in Counter(sum(texts, [])).values()]
+            yield len(texts), None, None, 1 - sum(spreads) / len(spreads)
+        for tag in ("div", "section"):
+            rows = [[child for child in copy[2] if child[0] == tag] for copy in copies]
+            for column in zip_longest(*rows):
+                yield from merged([child for child in column if child])
+
+    def entropy(counts, base: int, alone: int) -> float:
+        shares = [count / sum(counts) for count in counts]
+        return float(alone) if base == 1 else -sum(p * math.log(p, base) for p in shares)
+
+    def rounded(rows) -> list:
+        return in_order([round(v, 7) + 0.0 if isinstance(v, float) else v for v in row] for row in rows)
+
+    rng = random.Random(0)
+    hosts = {host: {written(*(e := element(3))): e for _ in range(12)} for host in ("a.x", "b.x", "y")}
+    roots = {host: [("", [], [e]) for e in pages.values()] for host, pages in hosts.items()}
+    sites = [*roots.values(), roots["a.x"] + roots["b.x"], roots["y"]]
+    rows = [(0, f"http://{host}.test", html) for host, pages in hosts.items() for html in pages]
+    tree = style_tree(frame(spark, SCHEMAS["pages"], rows + rows[::3] * 2).repartition(3)).collect()
+    assert rounded(row[2:] for row in tree) == rounded(row for site in sites for row in merged(site))
+    assert {row.parent for row in tree} <= {None, *(row.node for row in tree)}
+
+
+def test_depth_and_repeated_crawls_change_nothing(spark):
+    rows = [
+        (depth + n, f"http://d{depth}.test/", "<div>" * depth + undeclared_page(n, "a"))
+        for depth in (0, 30, 1_500)
+        for n in range(10)
+    ]
+    special = undeclared_page(0, "a").replace("x3", "own")
+    texts = texts_of(spark, rows + [(15, "http://d0.test/", special)] * 3, use_markup=False)
+    assert texts == {page_id: "\n\n".join(article(page_id % 15)) for page_id in texts}
 
 
 def test_declared_furniture_goes_and_the_article_stays_whole(spark):
@@ -73,11 +113,24 @@ def test_wrappers_and_topic_classes_do_not_take_the_article_with_them(spark):
         f'<div class="content-sidebar-wrap"><main>{story}</main><p>Links</p></div>',
         '<div class="has-sidebar"><p>Story</p><div class="no-print sidebar">Links</div></div>',
         '<article class="post tag-cookies category-social"><p>Story</p></article>',
+        '<article class="post comments-open"><p>Story</p></article>',
+        f'<div class="layout sidebar-right">{story}<aside>Links</aside></div>',
     ]
     rows = [(n, f"http://site{n}.test/", html) for n, html in enumerate(pages)]
     assert texts_of(spark, rows) == dict.fromkeys(range(len(pages)), "Story")
 
 
+def test_sections_named_like_furniture_and_a_body_beside_a_teaser_stay(spark):
+    first, second = article(0)
+    pages = [
+        f'<article><p>{first}<h2 id="related-work">Work</h2><section id="social-impact">Impact</section>',
+        f'<div><p>{first}<p>{second}</div><article><a href="/next">Read this next</a></article>',
+        '<div class="ad">Buy</div><article></article><footer>Made by us</footer>',
+    ]
+    texts = texts_of(spark, [(n, f"http://site{n}.test/", html) for n, html in enumerate(pages)])
+    assert texts == {0: f"{first}\n\nWork\n\nImpact", 1: f"{first}\n\n{second}", 2: ""}
+
+
 def test_odd_pages(spark):
     long_text = " ".join(prose(1, 30_000).split())
     cases = [
