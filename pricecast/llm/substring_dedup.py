@@ -4,7 +4,7 @@ Streaming every document past every shard would cost their product. Shards are t
 content: each window of words has an anchor, the least hash among its shorter word runs, and goes to
 its anchor's shard. Equal windows have equal anchors, so they always meet.
 
-1. Anchors are counted. A window whose anchor is in one document only cannot repeat, and stays home.
+1. Anchors are weighed. A window whose anchor is in one document only cannot repeat, and stays home.
 2. The other windows travel as passages. Each shard indexes its passages and streams them through
    backward search. Where the match in earlier documents is a window long, an interval is reported.
 3. The intervals return to their documents and are cut out.
@@ -38,7 +38,8 @@ _COUNTED_BYTES = 16 << 20
 _REMEMBERED_WINDOWS = 250_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-_INTERVAL = ["doc_id", "text_hash", "first_word", "end_word"]
+# A run of windows to remove. With a `lag`, it fares like the windows that many words earlier.
+_INTERVAL = ["doc_id", "text_hash", "first_word", "end_word", "lag"]
 _INTERVALS = ", ".join(f"{name} long" for name in _INTERVAL)
 _SPAN = "struct<first_word: long, end_word: long, start: long, end: long>"
 _CUT = f"struct<n_words: long, n_removed: long, kept: binary, removed: array<{_SPAN}>>"
@@ -76,7 +77,7 @@ class _Windows:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = 13, shard_words: int = 400_000, hot_documents: int = 2000
+    docs: DataFrame, window_words: int = 13, shard_words: int = 400_000, hot_words: int = 40_000
 ) -> DataFrame:
     """Add `n_words`, `n_removed`, `kept_text` and `removed` to each document.
 
@@ -84,45 +85,50 @@ def remove_repeated_passages(
     smaller integer `doc_id`. Windows are judged on the input. `kept_text` is the text without them
     and otherwise unchanged. `removed` has the stretches cut, in words and in code points.
 
-    A shard indexes about `shard_words` words. The windows of an anchor that more than
-    `hot_documents` documents share are spread over all shards. Neither changes the result.
+    A shard indexes about `shard_words` words. The windows of an anchor whose passages have more
+    than `hot_words` words in all are spread over the shards. Neither changes the result.
 
     Texts are read whole, and a null text is empty. Repeats within one document stay, as do those
     between rows with the same id. A row with a null id has no place in the order: it loses nothing
     and takes nothing from others. Other columns are kept, but for those named like the new ones.
     An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    tasks = 4 * shuffle_partitions(docs)
-    texts = docs.select("doc_id", "text")
-    shared = materialize(_shared_anchors(texts, window_words, tasks))
-
-    counts = shared.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
-    hot = counts.where(F.col("count") > hot_documents).orderBy(F.desc("count"), "anchor")
-    hot = np.sort(hot.limit(MAX_HOT_ANCHORS).toArrow()["anchor"].to_numpy())
-    n_passages = shared.agg(F.sum(F.size("anchors"))).first()[0] or 0
-    n_shards = max(math.ceil(n_passages * 1.3 * window_words / shard_words), tasks)
-
-    # Both joins shuffle the same rows in the same way, so Spark does that only once.
-    candidates = texts.join(shared, "doc_id", "left").select(
-        F.col("doc_id").cast("long"),
-        F.xxhash64("text").alias("text_hash"),
-        text_bytes().alias("text"),
-        "anchors",
-    )
-    route = partial(_passages, window_words, n_shards, spark.sparkContext.broadcast(hot))
-    passages = candidates.mapInArrow(route, f"{_INTERVALS}, shard int, passage binary")
+    passages = _sharded_passages(docs.select("doc_id", "text"), window_words, shard_words, hot_words)
     found = passages.groupBy("shard").applyInArrow(lambda t: _search(window_words, t), _INTERVALS)
 
     intervals, cut = spare_name(docs, "intervals"), spare_name(docs, "cut")
     found = found.groupBy("doc_id").agg(F.collect_set(F.struct(*_INTERVAL[1:])).alias(intervals))
     marked = docs.join(found, "doc_id", "left")
-    result = marked.withColumn(cut, _cut_out(text_bytes(), F.xxhash64("text"), F.col(intervals)))
+    result = marked.withColumn(cut, _cut_out(window_words, F.col(intervals)))
     fields = {name: F.col(cut)[name] for name in ("n_words", "n_removed", "removed")}
     fields["kept_text"] = F.col(cut)["kept"].cast("string")
     return result.withColumns(fields).drop(intervals, cut)
 
 
+def _sharded_passages(texts: DataFrame, length: int, shard_words: int, hot_words: int) -> DataFrame:
+    """The intervals that may repeat, each with its `shard`, and its `passage` unless it is settled."""
+    tasks = 4 * shuffle_partitions(texts)
+    shared = materialize(_shared_anchors(texts, length, tasks))
+    weights = shared.select(F.inline(F.arrays_zip("anchors", "words")))
+    loads = weights.groupBy(F.col("anchors").alias("anchor")).agg(F.sum("words").alias("words"))
+    hot = loads.where(F.col("words") > hot_words).orderBy(F.desc("words"), "anchor")
+    hot = hot.limit(MAX_HOT_ANCHORS).toArrow()
+    # A window that travels alone takes all its words along.
+    words = (weights.agg(F.sum("words")).first()[0] or 0) + length * hot["words"].to_numpy().sum()
+    n_shards = max(math.ceil(words / shard_words), tasks)
+
+    # This join and the one that returns the intervals shuffle the same rows, so Spark does it once.
+    candidates = texts.join(shared.drop("words"), "doc_id", "left").select(
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("text_hash"),
+        text_bytes().alias("text"),
+        "anchors",
+    )
+    hot_anchors = texts.sparkSession.sparkContext.broadcast(np.sort(hot["anchor"].to_numpy()))
+    route = partial(_passages, length, n_shards, hot_anchors)
+    return candidates.mapInArrow(route, f"{_INTERVALS}, shard int, passage binary")
+
+
 def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """The hash of the `length` words from each position on. The last few are meaningless."""
     mixed = hashes.copy()
@@ -140,7 +146,7 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 
 
 def _shared_anchors(texts: DataFrame, length: int, tasks: int) -> DataFrame:
-    """For each id, the `anchors` that it has in common with another."""
+    """For each id, the `anchors` that it has in common with another, and their `words` in it."""
     named = texts.where(F.col("doc_id").isNotNull())
     named = named.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -148,8 +154,11 @@ def _shared_anchors(texts: DataFrame, length: int, tasks: int) -> DataFrame:
     listed = named.mapInArrow(
         partial(_list_anchors, length, n_buckets), "bucket int, known boolean, entries binary"
     )
-    shared = listed.groupBy("bucket").applyInArrow(_keep_shared, "doc_id long, anchor long")
-    return shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    shared = listed.groupBy("bucket").applyInArrow(_keep_shared, "doc_id long, anchor long, words long")
+    entries = F.collect_list(F.struct("anchor", "words"))
+    # An id's anchors come from all buckets, so nothing would be merged ahead of the shuffle.
+    by_id = shared.repartition("doc_id").groupBy("doc_id")
+    return by_id.agg(entries["anchor"].alias("anchors"), entries["words"].alias("words"))
 
 
 def _in_several(anchors: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,38 +174,52 @@ def _in_several(anchors: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _list_anchors(length: int, n_buckets: int, batches: Iterator[pa.RecordBatch]):
-    """Pack (anchor, id) pairs by bucket.
+    """Pack the anchor, id and number of words of each passage, by bucket.
 
     An anchor that several documents of a batch share is already `known` to be shared. One of its
-    pairs tells its bucket, and the others are spread out, so that no bucket is flooded.
+    entries tells its bucket, and the others are spread out, so that no bucket is flooded.
     """
     for batch in batches:
         parts = []
         for piece in pieces(batch[1]):
             windows = _Windows.of(batch[1][piece], length)
-            opens = windows.opening()
-            parts.append([windows.anchor[opens], batch[0][piece].to_numpy()[windows.text[opens]]])
+            opens = np.flatnonzero(windows.opening())
+            ids = batch[0][piece].to_numpy()[windows.text[opens]]
+            words = np.diff(opens, append=len(windows.text)) + length - 1
+            parts.append([windows.anchor[opens], ids, words])
         if not parts or not len((entries := np.concatenate(parts, axis=1))[0]):
             continue
-        order, first, known = _in_several(*entries)
-        entries = entries[:, order][:, first | known]
-        first, known = first[first | known], known[first | known]
+        order, first, known = _in_several(*entries[:2])
+        kept = np.flatnonzero(first | known)
+        entries = np.vstack([entries[:2, order[kept]], np.add.reduceat(entries[2, order], kept)])
+        first, known = first[kept], known[kept]
         scatter = np.where(first, 0, np.arange(len(first)))
         keys = (entries[0] % n_buckets + scatter) % n_buckets * 2 + known
-        order = np.argsort(keys)
+        order = np.lexsort((entries[1], keys))
         keys, starts = np.unique(keys[order], return_index=True)
-        packed = [part.tobytes() for part in np.split(entries[:, order], starts[1:], axis=1)]
+        packed = [_packed(part) for part in np.split(entries[:, order], starts[1:], axis=1)]
         columns = [(keys // 2).astype(np.int32), keys % 2 == 1, pa.array(packed, pa.binary())]
         yield pa.record_batch(columns, ["bucket", "known", "entries"])
 
 
+def _packed(entries: np.ndarray) -> bytes:
+    """Numbers laid out by significance of byte, so that the shuffle can compress the small ones."""
+    return entries.ravel().view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).reshape(3, -1)
+
+
 def _keep_shared(bucket: pa.Table) -> pa.Table:
-    parts = [np.frombuffer(part, np.int64).reshape(2, -1) for part in bucket["entries"].to_pylist()]
+    parts = [_unpacked(part) for part in bucket["entries"].to_pylist()]
     known = np.repeat(bucket["known"].to_numpy(), [part.shape[1] for part in parts])
-    anchors, ids = np.concatenate(parts, axis=1)
+    anchors, ids, words = np.concatenate(parts, axis=1)
     order, _, several = _in_several(anchors, ids)
     known[order[several]] = True
-    return pa.table({"doc_id": ids[known], "anchor": anchors[known]})
+    shared = pa.table({"doc_id": ids[known], "anchor": anchors[known], "words": words[known]})
+    totals = shared.group_by(["doc_id", "anchor"], use_threads=False).aggregate([("words", "sum")])
+    return totals.rename_columns({"words_sum": "words"})
 
 
 def _passages(length: int, n_shards: int, hot, batches: Iterator[pa.RecordBatch]):
@@ -204,6 +227,7 @@ def _passages(length: int, n_shards: int, hot, batches: Iterator[pa.RecordBatch]
 
     Windows of hot anchors go singly, by their own hash. Once a task has sent one, its copies in
     later documents are reported without their words, so a shard gets few of them from each task.
+    Its copies within the same text only point back to it.
     """
     sent: dict[bytes, int] = {}
     for batch in batches:
@@ -226,23 +250,29 @@ def _passages(length: int, n_shards: int, hot, batches: Iterator[pa.RecordBatch]
             passages = [words.buffer[start:stop] for start, stop in bounds]
             if is_hot.any():
                 keys[is_hot] = _run_hashes(windows.hashes, length)[first[is_hot]]
-            settled = np.zeros(len(starts), bool)
-            for at, doc_id in zip(np.flatnonzero(is_hot).tolist(), doc_ids[is_hot].tolist()):
-                if sent.get(passages[at], doc_id) < doc_id:
+            settled, lag = np.zeros(len(starts), bool), np.zeros(len(starts), np.int64)
+            singles, last_seen = np.flatnonzero(is_hot), {}
+            singles = singles[np.argsort(doc_ids[singles], kind="stable")]
+            described = (values[singles].tolist() for values in (doc_ids, text, first))
+            for at, doc_id, text_no, place in zip(singles.tolist(), *described):
+                window = passages[at]
+                if sent.get(window, doc_id) < doc_id:
                     settled[at], passages[at] = True, None
-                else:
-                    sent[passages[at]] = doc_id
+                    continue
+                if (earlier := last_seen.get((text_no, window))) is not None:
+                    settled[at], passages[at], lag[at] = True, None, place - earlier
+                sent[window], last_seen[text_no, window] = doc_id, place
             if len(sent) > _REMEMBERED_WINDOWS:
                 sent.clear()
 
             # Neighbouring settled windows become one interval, which any shard can pass on.
             continues = np.zeros(len(starts), bool)
             continues[1:] = settled[1:] & settled[:-1] & (first[1:] == first[:-1] + 1)
-            continues[1:] &= text[1:] == text[:-1]
+            continues[1:] &= (text[1:] == text[:-1]) & (lag[1:] == lag[:-1])
             end[~continues] = end[~np.roll(continues, -1)]
             keys[settled] = doc_ids[settled] + first[settled]
             base = words.first_words[text]
-            columns = [doc_ids, text_hashes.to_numpy()[text], first - base, end - base]
+            columns = [doc_ids, text_hashes.to_numpy()[text], first - base, end - base, lag]
             columns += [(keys % n_shards).astype(np.int32), pa.array(passages, pa.binary())]
             yield pa.record_batch(columns, [*_INTERVAL, "shard", "passage"]).filter(~continues)
 
@@ -274,36 +304,44 @@ def _search(length: int, shard: pa.Table) -> pa.Table:
     repeats = (matched[window] >= length) & (owner[window] < holder[row])
     row, place = row[repeats], place[repeats]
     opens = np.ones(len(row), bool)
-    opens[1:] = (row[1:] != row[:-1]) | (place[1:] > place[:-1] + length)
+    opens[1:] = (row[1:] != row[:-1]) | (place[1:] > place[:-1] + 1)
     found = shard.select(_INTERVAL[:3]).take(row[opens])
     offset = found["first_word"].to_numpy()
-    columns = [
-        *found.columns[:2], offset + place[opens], offset + place[np.roll(opens, -1)] + length
-    ]
+    first, end = offset + place[opens], offset + place[np.roll(opens, -1)] + length
+    columns = [*found.columns[:2], first, end, np.zeros_like(first)]
     return pa.concat_tables([pa.table(columns, _INTERVAL), settled], promote_options="default")
 
 
-def _cut_out(text: Column, text_hash: Column, intervals: Column) -> Column:
+def _cut_out(length: int, intervals: Column) -> Column:
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, hashes: pa.Array, found: pa.Array) -> pa.Array:
         # Rows that share an id get each other's intervals, and tell their own by the text's hash.
         rows = pc.list_parent_indices(found).to_numpy()
-        holders, first, end = (field.to_numpy() for field in found.flatten().flatten())
+        holders, *fields = (field.to_numpy() for field in found.flatten().flatten())
         own = holders == hashes.to_numpy()[rows]
-        first, end, borders = first[own], end[own], np.searchsorted(
-            rows[own], range(len(texts) + 1)
-        )
+        runs, borders = np.array(fields)[:, own], np.searchsorted(rows[own], range(len(texts) + 1))
         results = []
         for piece in pieces(texts):
             raw = texts[piece].to_pylist()
             words = Words.of(raw)
             for number, row in enumerate(range(piece.start, piece.stop)):
-                mine = slice(borders[row], borders[row + 1])
-                results.append(_without(raw[number], words, number, first[mine], end[mine]))
+                removed = _resolved(length, *runs[:, borders[row] : borders[row + 1]])
+                results.append(_without(raw[number], words, number, *removed))
         return pa.array(results, arrow_type)
 
     arrow_type = to_arrow_type(cut.returnType)
-    return cut(text, text_hash, intervals)
+    return cut(text_bytes(), F.xxhash64("text"), intervals)
+
+
+def _resolved(length: int, first: np.ndarray, end: np.ndarray, lag: np.ndarray) -> tuple:
+    """One text's intervals to remove, after those with a lag have followed their models."""
+    if not lag.any():
+        return first, end
+    goes = np.zeros(end.max(), bool)
+    for start, stop, back in sorted(zip(first.tolist(), (end - length + 1).tolist(), lag.tolist())):
+        model = goes[start - back : min(start, stop - back)]
+        goes[start:stop] |= np.resize(model, stop - start) if back else True
+    return np.flatnonzero(goes), np.flatnonzero(goes) + length
 
 
 def _without(text: bytes, words: Words, number: int, first: np.ndarray, end: np.ndarray) -> tuple:

@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from pricecast.llm import substring_dedup
 from pricecast.llm.fm_index import FMIndex, WaveletTree
 from pricecast.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import (
@@ -87,7 +89,7 @@ def test_matching_statistics():
 
 @pytest.mark.parametrize(
     "length, options",
-    [(13, {}), (13, {"shard_words": 200, "hot_documents": 3}), (4, {"hot_documents": 10})],
+    [(13, {}), (13, {"shard_words": 200, "hot_words": 50}), (4, {"hot_words": 60})],
 )
 def test_matches_plain_python(spark, length, options):
     with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 17}):
@@ -96,6 +98,19 @@ def test_matches_plain_python(spark, length, options):
     assert in_order(found) == in_order(plain_removal(corpus(), length))
 
 
+def test_long_repetitive_texts_fill_no_shard(spark):
+    phrase = "again and again it goes "
+    texts = [(-n, f"own{n} {phrase * (400 + n)}") for n in range(300)]
+    texts += [(n, " ".join(f"{phrase * 2} w{n}x{at % 90}" for at in range(100))) for n in range(1, 20)]
+    docs, limits = documents(spark, texts).select("doc_id", "text"), (13, 10_000, 1_000)
+    words = F.sum(F.size(F.split(F.col("passage").cast("string"), " +")))
+    loads = substring_dedup._sharded_passages(docs, *limits).groupBy("shard").agg(words).collect()
+    assert max(load or 0 for _, load in loads) <= 10_000
+    rows = remove_repeated_passages(docs, *limits).collect()
+    found = [(r.doc_id, r.n_words, r.n_removed, words_of(r.kept_text)) for r in rows]
+    assert in_order(found) == in_order(plain_removal(texts, 13))
+
+
 def test_layout_offsets_and_other_columns_are_kept(spark):
     docs = with_clashes(documents(spark, [(1, "a b c"), (2, "é\n\n😀 a  b c\nrest \n")]))
     cut = remove_repeated_passages(docs, 3).cache()
