@@ -161,10 +161,10 @@ def _possible_texts(
     # Bigrams have only letters, digits and a space, so they need no escaping.
     listed = ", ".join(f"'{anchor}'" for anchor in sorted(anchors))
     anchored = F.expr(f"exists(sequence, bigram -> bigram IN ({listed}))")
-    rows = _with_sequence(docs.select("doc_id", F.col("text").alias("original"), "text"))
     # Taking out a copyright statement joins the words around it to a new bigram.
-    possible = rows.where(anchored | F.lower("original").rlike(_COPYRIGHT))
-    return possible.select("doc_id", F.col("original").alias("text"))
+    both = F.array_join(_readings(), " ").alias("text")
+    rows = _with_sequence(docs.select("doc_id", F.col("text").alias("original"), both))
+    return rows.where(anchored).select("doc_id", F.col("original").alias("text"))
 
 
 def _window_scores(hits: DataFrame) -> DataFrame:

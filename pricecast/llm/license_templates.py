@@ -1,6 +1,6 @@
 """The usual wordings of common licences, by SPDX identifier."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from importlib.resources import files
 from itertools import product
 
@@ -162,6 +162,10 @@ _COMMONS_TITLES = {
     "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike",
     "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives",
 }
+_EARLIER_COMMONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported"}
+
+# Known only by their tags, which would otherwise pass for those of their namesakes.
+_TAGGED_ONLY = ("MIT-0", "BSD-2-Clause-Patent", "BSD-3-Clause-Clear")
 
 
 def _gnu_headers() -> Iterator[tuple[str, str]]:
@@ -202,4 +206,23 @@ def _whole_texts() -> Iterator[tuple[str, str]]:
         yield file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
 
 
-TEMPLATES = (*_NOTICES, *_HEADERS, *_gnu_headers(), *_openings(), *_whole_texts())
+def _earlier_commons() -> Iterator[tuple[str, str]]:
+    """The notices of Creative Commons licences before 4.0."""
+    for (name, title), (version, scope) in product(_COMMONS_TITLES.items(), _EARLIER_COMMONS.items()):
+        terms = name.removeprefix("CC-").removesuffix("-4.0")
+        long_form = f"a Creative Commons {title} {version} {scope} License"
+        yield f"CC-{terms}-{version}", f"Licensed under CC {terms} {version}."
+        yield f"CC-{terms}-{version}", f"This work is licensed under {long_form}."
+
+
+def _tags(names: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """The SPDX tag of each licence. Those with `-only` and `-or-later` give the plain name."""
+    for name in names:
+        for ending in ("", "-only", "-or-later") if name in _GNU_TITLES else ("",):
+            yield name, f"SPDX-License-Identifier: {name}{ending}"
+
+
+_WORDINGS = (*_NOTICES, *_HEADERS, *_gnu_headers(), *_openings(), *_earlier_commons(), *_whole_texts())
+_NAMES = sorted({name for name, _ in _WORDINGS if name != RESERVED}.union(_TAGGED_ONLY))
+
+TEMPLATES = tuple(dict.fromkeys([*_WORDINGS, *_tags(_NAMES)]))

@@ -6,8 +6,9 @@ from importlib.resources import files
 
 import pytest
 
+from pricecast.llm import license_scan
 from pricecast.llm.license_scan import license_matches, license_windows, scan_licenses
-from pricecast.llm.license_templates import TEMPLATES
+from pricecast.llm.license_templates import RESERVED, TEMPLATES
 from tests.llm.corpus import assert_no_python, documents, in_order, odd_texts, prose, with_clashes
 
 
@@ -152,5 +153,23 @@ def test_wording_in_the_sentence_of_a_copyright_statement(spark):
     assert [(row.licenses, row.dice) for row in rows] == [([name], 1.0) for name in cases.values()]
 
 
+def test_tags_and_earlier_versions(spark):
+    tags = {name: name for name, _ in TEMPLATES if name != RESERVED}
+    tags |= {"GPL-3.0-or-later": "GPL-3.0", "LGPL-2.1-only": "LGPL-2.1", "GPL-2.0+": "GPL-2.0"}
+    cases = {f"// SPDX-License-Identifier: {tag}\nint x;": [name] for tag, name in tags.items()}
+    cases["SPDX-License-Identifier: Zlib"] = []
+    notice = "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 {} License."
+    cases |= {notice.format(scope): ["CC-BY-NC-3.0"] for scope in ("Unported", "United States")}
+    assert {"MIT-0", "BSD-3-Clause", "MPL-2.0"} < set(tags)
+    assert [row.licenses for row in scanned(spark, list(cases))] == list(cases.values())
+
+
+def test_a_bare_copyright_line_is_dismissed_at_first_sight(spark):
+    # The holder is made up for the test.
+    texts = [(1, f"Copyright 2021 Acme.\n{prose(1, 5)}"), (2, "All © 2021 Acme. rights reserved")]
+    possible = license_scan._possible_texts(documents(spark, texts), TEMPLATES, 0.8)
+    assert [row.doc_id for row in possible.collect()] == [2]
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
