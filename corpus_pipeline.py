@@ -3,8 +3,8 @@
 Each stage gets all that the one before it kept. Its result is written as Parquet to the cluster's
 shared folder and read back, so a lost executor costs one task and no stage is computed twice.
 
-In every stage, texts are read whole, columns beyond those of `documents` are passed on, and an
-empty table gives an empty table. A null id is an id like any other.
+In every stage, texts are read whole, a null id is an id like any other, and an empty table gives an
+empty table. Columns beyond those of `documents` are passed on, but for three that sharding replaces.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +38,16 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents until the sources weigh 1, 2, 3, 1, 2, 3 and so on.
 
     A null source comes last, texts without words are never taken, and repeated rows count each.
+    Of sources with equal quotients, the earlier one gets the block.
     """
     return mixed_documents(docs, cycling_weights, n_shards=SHARDS)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `size`, `shard` and `slot`. Null texts have size 1, and repeats get a slot each."""
+    """Add `size`, `shard` and `slot`, in place of any columns with those names.
+
+    Null texts have size 1, and repeats get a slot each. A hash of id and text breaks ties.
+    """
     return shard_documents(docs, SHARD_DIMENSIONS, SHARDS)
 
 

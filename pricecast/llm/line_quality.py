@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricecast.llm.chain_crf import ChainCrf, Chains, fit_chain_crf
 from pricecast.llm.rows import identity, spare_name
-from pricecast.llm.words import Words, pieces, text_bytes, whole_text
+from pricecast.llm.words import WORD, Words, pieces, text_bytes, whole_text
 
 # The kinds of characters whose share of a line is a feature.
 CHARACTER_KINDS = (string.ascii_uppercase, string.digits, "#*$%&<>=@^_~{}\\", "|", "!?", ".,;:")
@@ -57,17 +57,18 @@ def train_line_quality(
     """Fit to documents (`doc_id`, `text`) whose `label` is 1 for good and 0 for bad.
 
     The fit runs in one place, on a sample of whole documents drawn by hash: at most `max_documents`
-    with at most `max_lines` lines together. Rows with a null label or no word teach nothing, and
-    repeated rows count each. Without any rows the model gives every line a chance of one half.
+    with at most `max_lines` filled lines together. A text that would take over a tenth of those is
+    passed over, so that it cannot crowd out the others. Rows with a null label or no word teach
+    nothing, and repeated rows count each. Without any rows every line gets a chance of one half.
     """
-    n_lines = F.regexp_count(whole_text(), F.lit("\n")) + 1
+    n_lines = F.regexp_count(whole_text(), F.lit(rf"{WORD}[^\n]*+"))
     drawn = labelled.where(F.col(label).isNotNull()).select(
         F.xxhash64(identity()).alias("draw"),
         (F.col(label).cast("int") == 1).alias("good"),
         n_lines.alias("n_lines"),
         text_bytes().alias("text"),
     )
-    drawn = drawn.where(F.col("n_lines") <= max_lines)
+    drawn = drawn.where(F.col("n_lines").between(1, max_lines / 10))
     first = drawn.select("draw", "n_lines").orderBy("draw").limit(max_documents)
     within = F.sum("n_lines").over(Window.orderBy("draw")) <= max_lines
     fitting = first.select(F.when(within, F.col("draw")).alias("draw"))

@@ -50,11 +50,13 @@ class SecretModel:
 
 
 def corpus_dictionary(docs: DataFrame, size: int = 20_000) -> frozenset[str]:
-    """The most frequent short runs of ASCII letters in all texts, in lower case."""
+    """The `size` most frequent short runs of ASCII letters in all texts, in lower case."""
+    if size > MAX_DICTIONARY_WORDS:
+        raise ValueError(f"The dictionary may have {MAX_DICTIONARY_WORDS} words at most.")
     runs = F.regexp_extract_all(whole_text(), F.lit(f"[A-Za-z]{{{_SHORTEST_WORD},}}"), 0)
     found = docs.select(F.explode(runs).alias("word")).where(F.length("word") <= _LONGEST_WORD)
     counts = found.groupBy(F.lower("word").alias("word")).count()
-    frequent = counts.orderBy(F.desc("count"), "word").limit(min(size, MAX_DICTIONARY_WORDS))
+    frequent = counts.orderBy(F.desc("count"), "word").limit(size)
     # Collected directly, every partition would send its own most frequent words.
     return frozenset(row["word"] for row in materialize(frequent.select("word")).collect())
 

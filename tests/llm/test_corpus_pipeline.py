@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from pricecast.llm.tables import SCHEMAS
 from tests.llm.corpus import (
@@ -29,6 +31,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
         (200, prose(3)), (201, f"{prose(70)} {prose(5000, 20)}")
     ]
     docs = with_clashes(documents(spark, clean + planted + odd_texts()))
+    docs = docs.withColumns(dict.fromkeys(("size", "shard", "slot"), F.lit("replaced at last")))
     folder, columns, ids = data_folder(spark, tmp_path, docs), docs.columns, []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
