@@ -13,7 +13,6 @@ from pricecast.jobs.forecasting import (
 )
 from pricecast.jobs.repair import ArchiveRepair
 from pricecast.plans.catalog import named_queries
-from pricecast.sources.candle_csv import read_landed_lines
 from pricecast.sources.datasets import read_table
 from pricecast.sources.landing import CsvFormat
 from pricecast.sources.outputs import Output
@@ -44,8 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "query":
         _deliver(named_queries()[args.name](spark, args.data_dir), args.output)
     elif args.command == "publish":
-        lines = read_landed_lines(spark, args.input)
-        publish_symbol_forecasts(lines, _topics(args), args.topic, **_forecast_options(args))
+        publish_symbol_forecasts(topics=_topics(args), topic=args.topic, **_job_inputs(spark, args))
     elif args.command == "extend":
         extended = _extend(spark, args)
         if args.output or args.models:
@@ -109,17 +107,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _forecast_options(args: argparse.Namespace) -> dict:
+def _job_inputs(spark: SparkSession, args: argparse.Namespace) -> dict:
+    csv_format = CsvFormat(args.by_header, not args.no_quotes, args.id_field)
     horizon = {name: getattr(args, name) for name in ("steps", "interval", "stride")}
-    return {**horizon, "csv_format": CsvFormat(args.by_header, not args.no_quotes, args.id_field)}
+    return {"lines": csv_format.read(spark, args.input), "csv_format": csv_format, **horizon}
 
 
 def _extend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    lines, options = read_landed_lines(spark, args.input), _forecast_options(args)
+    inputs = _job_inputs(spark, args)
     if args.models is None:
-        return extend_history(lines, **options)
+        return extend_history(**inputs)
     nodes = spark.read.parquet(args.models)
-    return extend_with_stored_model(lines, nodes, args.model_name, **options)
+    return extend_with_stored_model(stored_nodes=nodes, model_name=args.model_name, **inputs)
 
 
 def _share(text: str) -> tuple[list[int], int]:

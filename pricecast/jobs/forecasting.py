@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from contextlib import nullcontext
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -151,9 +152,9 @@ def landed_features(lines: DataFrame, csv_format: CsvFormat) -> tuple[DataFrame,
     series = LINE_SERIES.sized_by(lines)
     landing = Landing(lines, csv_format)
     with cached(landing.prices) if series.long_keys else nullcontext():
-        features = materialize(with_trailing_means(landing.prices, series))
+        features = materialize(with_trailing_means(landing.prices, series).drop("line_id"))
     landing.report()
-    return features, series
+    return features, replace(series, order=("time", ROW_NO))
 
 
 def publish(rows: DataFrame, fields: Sequence[str], topics: Topics, topic: str) -> DataFrame:

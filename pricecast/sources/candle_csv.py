@@ -52,22 +52,32 @@ def read_candle_csv(spark: SparkSession, path: str, infer_schema: bool = False)
     return reader.csv(path, inferSchema=True) if infer_schema else reader.csv(path, CANDLE_CSV)
 
 
-def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files under `path`, where each file lies in a folder named for its symbol.
 
-    `line_id` follows the files' modification times. Lines are numbered from a count per file split,
-    so large files are read in parallel and no text is sorted.
+    Nothing is stored or shuffled. In return there is no `line_no`, and `line_id` is only a struct
+    that puts the lines in their order of arrival, which follows the files' modification times.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_modification_time").alias("landed"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
+    arrival = F.struct(
+        F.col("_metadata.file_modification_time").alias("landed"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
     )
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        arrival.alias("line_id"),
+        _symbol_of_file(F.col("_metadata.file_path")).alias("symbol"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`scan_landed_lines` stored and numbered, in the layout `CANDLE_LINES`.
+
+    Lines are numbered from a count per file split, so large files are read in parallel and no text
+    is sorted.
+    """
+    lines = materialize(scan_landed_lines(spark, path).select("line_id.*", "line_text"))
 
     def shift(window: WindowSpec) -> Column:
         return F.sum("lines").over(window) - F.col("last_serial")
@@ -81,7 +91,7 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
         "split",
         shift(Window.orderBy("landed", "file_name", "split")).alias("overall"),
         shift(Window.partitionBy("file_name").orderBy("split")).alias("in_file"),
-        _symbol_of_folder(F.regexp_extract("file_name", r"([^/]*)/[^/]*\z", 1)).alias("symbol"),
+        _symbol_of_file(F.col("file_name")).alias("symbol"),
     )
     numbered = SeriesFacts(shifts, ["file_name", "split"], _PATH_BYTES).attach(lines)
     return numbered.select(
@@ -223,13 +233,13 @@ def _with_fields(lines: DataFrame, quoted: bool = False) -> DataFrame:
     return with_costly_columns(lines, split_fields(F.col("line_text"), quoted).alias("_fields"))
 
 
-def _symbol_of_folder(folder: Column) -> Column:
-    """The symbol that a folder in a file URL is named for, plainly or as `CandleExport` does it."""
+def _symbol_of_file(url: Column) -> Column:
+    """The symbol that a file's folder is named for, plainly or as `CandleExport` does it."""
 
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    name = unescape(folder)
+    name = unescape(F.substring_index(F.substring_index(url, "/", -2), "/", 1))
     exported = F.url_decode(unescape(F.substr(name, F.lit(len("symbol=") + 1))))
     exported = F.when(name == _EMPTY_SYMBOL_FOLDER, "").otherwise(exported)
     return F.when(name.startswith("symbol="), exported).otherwise(name)

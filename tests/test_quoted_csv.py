@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import random
 
 import pytest
@@ -126,6 +127,18 @@ def test_lines_are_parsed_once_and_only_features_are_stored(spark, monkeypatch,
     assert "Skipped 3 bad lines: {'bad_number': 1, 'field_count': 2}" in caplog.text
 
 
+def test_files_that_are_not_stored_keep_their_order_of_arrival(spark, tmp_path, either_limits):
+    for symbol, name, landed in (("a", "1", 20), ("a", "2", 10), ("b", "1", 10)):
+        (tmp_path / symbol).mkdir(exist_ok=True)
+        file = tmp_path / symbol / f"{name}.csv"
+        file.write_text("\n".join(line(no % 2, landed + no) for no in range(90)))
+        os.utime(file, (landed, landed))
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
+        scanned, stored = (read(spark, str(tmp_path)) for read in (CsvFormat().read, read_landed_lines))
+        assert scanned.inputFiles() and not stored.inputFiles()
+        assert_same_table(*(forecasting.landed_features(x, CsvFormat())[0] for x in (scanned, stored)))
+
+
 def test_bad_lines_are_counted_where_there_is_no_good_one(spark, caplog):
     features, _ = forecasting.landed_features(landing(spark, {"a": [enclosed(PLAIN[1])]}), EXPORT_FORMAT)
     assert features.isEmpty() and "Skipped 1 bad lines: {'bad_time': 1}" in caplog.text
