@@ -252,10 +252,10 @@ def _core(nodes: list[Node], importance: dict, chars: Counter, use_markup: bool)
     trust, masses = {None: 1.0}, {}
     for node in nodes:
         trust[node] = trust[node.parent] * (1 - MARKUP_PENALTY * node.doubt * use_markup)
-        is_declared = use_markup and (node.in_article or node.in_main)
-        is_disowned = trust[node] <= 1 - MARKUP_PENALTY and not is_declared
+        declarations = use_markup * (node.in_article + node.in_main)
+        is_disowned = trust[node] <= 1 - MARKUP_PENALTY and not declarations
         if node.is_text and not (is_disowned and chars[node] < MIN_DISOWNED_CORE_CHARS):
-            weight = trust[node] * (ARTICLE_BONUS if is_declared else 1)
+            weight = trust[node] * ARTICLE_BONUS**declarations
             masses[node] = chars[node] * (weight * (1 + importance[node])) ** 3
     return max(masses, key=masses.get, default=None)
 
