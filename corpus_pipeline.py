@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.llm.decontamination import drop_contaminated
 from pricecast.llm.kd_sharding import shard_documents
-from pricecast.llm.mixing import mixed_documents
+from pricecast.llm.mixing import mixed_documents, with_mix_position
 from pricecast.llm.quality_rules import drop_low_quality
-from pricecast.llm.queries import SHARD_DIMENSIONS, SHARDS, cycling_weights
+from pricecast.llm.queries import SHARDS, cycling_weights
+from pricecast.llm.rows import spare_name
 from pricecast.llm.simhash import drop_near_duplicates
 from pricecast.llm.tables import read_table
 from pricecast.sources.scratch import new_folder
@@ -46,9 +47,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `size`, `shard` and `slot`, in place of any columns with those names.
 
-    Null texts have size 1, and repeats get a slot each. A hash of id and text breaks ties.
+    The tree cuts along the position in the mix, so every shard gets its quota of each source and the
+    copies of a document lie far apart. Null texts have size 1. A hash of id and text breaks ties.
     """
-    return shard_documents(docs, SHARD_DIMENSIONS, SHARDS)
+    position = spare_name(docs, "position")
+    return shard_documents(with_mix_position(docs, position), [position], SHARDS).drop(position)
 
 
 STAGES = [

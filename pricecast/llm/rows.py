@@ -24,7 +24,7 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def identity(*more: str) -> Column:
+def identity(*more: Column | str) -> Column:
     """What tells documents apart, even where ids are null or repeat: the id and a text hash.
 
     Structs with null fields compare equal, so a join on this value loses no row.

@@ -45,6 +45,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert_clashes_kept(docs)
 
 
+def test_every_shard_gets_its_quota_of_each_source_and_no_copies_meet(spark):
+    docs = documents(spark, [(n, f"{n:04} " * 20) for n in range(960)], ("a", "b", None))
+    mixed = corpus_pipeline.mix(spark, docs, "").cache()
+    rows = corpus_pipeline.shard(spark, mixed, "").collect()
+    counts, quotas = Counter((row.shard, row.source) for row in rows), {"a": 10, "b": 20, None: 30}
+    assert all(abs(counts[shard, s] - quotas[s]) <= 1 for shard in range(16) for s in quotas)
+    assert len({(row.shard, row.doc_id) for row in rows}) == mixed.count() > len({r.doc_id for r in rows})
+
+
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(
         spark, data_folder(spark, tmp_path, documents(spark, []))
