@@ -2,10 +2,14 @@
 
 import html
 import re
+import shutil
+import zlib
 
 import duckdb
 import pyarrow as pa
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from pricecast.llm import queries, queries_sql
 from pricecast.llm.site_style import extract_main_text
@@ -52,6 +56,35 @@ def test_quality_scores_and_rules_agree_with_the_labels(spark):
     assert sum(row.kept == labels[row.doc_id] for row in judged) >= 0.97 * len(judged) > 0
 
 
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    shutil.copy(table_path(folder, "documents"), tmp_path)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    flipped = F.when(held_out, 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels = read_table(spark, folder, "labels").withColumn("quality", flipped)
+    labels.write.parquet(table_path(str(tmp_path), "labels"))
+    assert_same_table(*(queries.line_quality_scores(spark, at) for at in (folder, str(tmp_path))))
+
+
+def test_fingerprints_sizes_and_checksums_follow_from_the_texts(spark):
+    def fingerprint(text: str | None) -> str:
+        words = (text or "").encode().lower().split()
+        shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
+        bits = [f"{xxhash.xxh64_intdigest(shingle, 42):064b}" for shingle in shingles]
+        majority = "".join(str(int(2 * column.count("1") > len(bits))) for column in zip(*bits))
+        return f"{int(majority or '0', 2):016x}"
+
+    folder = data_dir("sf0.001")
+    texts = {row["doc_id"]: row["text"] for row in stored_rows(folder, "documents")}
+    found = queries.simhash_components(spark, folder).select("doc_id", "fingerprint")
+    assert dict(found.collect()) == {doc_id: fingerprint(text) for doc_id, text in texts.items()}
+    encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
+    found = {row.doc_id: row[1:3] for row in queries.kd_tree_shards(spark, folder).collect()}
+    assert found == {doc_id: (len(raw) + 1, zlib.crc32(raw)) for doc_id, raw in encoded.items()}
+    found = queries.source_mix(spark, folder).select("doc_id", "size")
+    assert dict(found.collect()) == {doc_id: len(raw.split()) for doc_id, raw in encoded.items()}
+
+
 def articles(folder: str) -> dict[int, str]:
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
