@@ -27,7 +27,8 @@ from pricecast.sources.scratch import materialize
 MAX_DICTIONARY_WORDS = 1_000_000
 
 # Words near a candidate, or in it, that speak for a secret, a harmless id or a placeholder.
-SECRET_CUES = "token secret key password passwd pwd credential auth bearer".split()
+PASSWORD_CUES = "password passwd pwd".split()
+SECRET_CUES = [*PASSWORD_CUES, *"token secret key credential auth bearer".split()]
 IDENTIFIER_CUES = "commit sha md5 hash checksum digest id uuid revision version build order".split()
 PLACEHOLDER_CUES = "example sample dummy fake test your changeme xxxx placeholder".split()
 PATH_CUES = "test example fixture doc lock vendor env config secret".split()
@@ -37,6 +38,8 @@ _TELLING_NAME = rf"(?i)(?:{'|'.join(SECRET_CUES)})\w{{0,20}}"
 _ASSIGNED = _TELLING_NAME + r"""["']?[ \t]*+[:=][ \t]*+["']?([^\s"',;]{6,})"""
 # What stands between "user:" and the "@" of the host, unless it is a port and a path.
 _URL_PASSWORD = r'://[^\s:/"]*+:(?!\d+/)((?:(?!://)[^\s"@])++(?:@[^\s"@/]++(?=@))*)@'
+# The punctuation of paths, of names, and of code or templates.
+_MARKS = ("/", "-_", ".()[]{}<>")
 _CONTEXT_CHARS, _HASHED_WORDS = 60, 16
 _SHORTEST_WORD, _LONGEST_WORD = 3, 10
 
@@ -179,10 +182,14 @@ def candidate_features(
         *(kinds.count(kind) / length for kind in range(4)),
         *(moves[a, b] / length for a in range(4) for b in range(4)),
         sum(n for (a, b), n in moves.items() if a != b) / length,
+        sum(character in "aeiou" for character in lower) / max(kinds.count(0) + kinds.count(1), 1),
+        *(sum(map(value.count, marks)) / length for marks in _MARKS),
         _dictionary_coverage(lower, dictionary),
         float(any(cue in lower for cue in PLACEHOLDER_CUES)),
         *(float(cue in path) for cue in PATH_CUES),
         float(before.rstrip(" \t\"'").endswith(("=", ":"))),
+        float(before.endswith(":") and after.startswith("@")),
+        cued(near_before[-1:], PASSWORD_CUES),
         *(
             cued(words, cues)
             for words in (near_before[-1:], near_before, near_after)
