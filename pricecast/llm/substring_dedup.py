@@ -108,7 +108,10 @@ def remove_repeated_passages(
 def _sharded_passages(texts: DataFrame, length: int, shard_words: int, hot_words: int) -> DataFrame:
     """The intervals that may repeat, each with its `shard`, and its `passage` unless it is settled."""
     tasks = 4 * shuffle_partitions(texts)
-    shared = materialize(_shared_anchors(texts, length, tasks))
+    counted = _shared_anchors(texts, length, tasks)
+    shared = materialize(counted)
+    # The count's shuffles would otherwise stay on disk beside the larger ones that follow.
+    counted.rdd.cleanShuffleDependencies(blocking=True)
     weights = shared.select(F.inline(F.arrays_zip("anchors", "words")))
     loads = weights.groupBy(F.col("anchors").alias("anchor")).agg(F.sum("words").alias("words"))
     hot = loads.where(F.col("words") > hot_words).orderBy(F.desc("words"), "anchor")
@@ -155,7 +158,8 @@ def _shared_anchors(texts: DataFrame, length: int, tasks: int) -> DataFrame:
         partial(_list_anchors, length, n_buckets), "bucket int, known boolean, entries binary"
     )
     shared = listed.groupBy("bucket").applyInArrow(_keep_shared, "doc_id long, anchor long, words long")
-    entries = F.collect_list(F.struct("anchor", "words"))
+    words = F.least("words", F.lit(2**31 - 1)).cast("int").alias("words")
+    entries = F.collect_list(F.struct("anchor", words))
     # An id's anchors come from all buckets, so nothing would be merged ahead of the shuffle.
     by_id = shared.repartition("doc_id").groupBy("doc_id")
     return by_id.agg(entries["anchor"].alias("anchors"), entries["words"].alias("words"))
