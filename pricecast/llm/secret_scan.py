@@ -112,7 +112,7 @@ def train_secret_model(
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     label = F.col("is_secret").cast("double").alias("label", metadata=two_classes)
     measured = materialize(sample.select(_features(sample, dictionary).alias("features"), label))
-    learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)
+    learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed, maxMemoryInMB=32)
     return SecretModel(learner.fit(measured), dictionary)
 
 
