@@ -5,8 +5,6 @@ import random
 from collections import Counter
 from itertools import groupby, zip_longest
 
-import pytest
-
 from pricecast.llm.site_style import extract_main_text, style_tree
 from pricecast.llm.tables import SCHEMAS
 from tests.llm.corpus import assert_clashes_kept, frame, in_order, prose, with_clashes
