@@ -3,6 +3,7 @@
 Time and trailing means move slowly, so a series is a thin curve through the grid of bins. The
 number of cells that it meets hardly grows with its rows, and map tasks merge most rows before the
 shuffle. Binning and merging stay in the JVM. Only the bounded sample for the bin edges does not.
+The merged cells then travel in packs, so that storing, counting and routing them costs little.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricecast import settings
 from pricecast.models import boosting
 from pricecast.models.boosting import LOTS, MAX_BINS, Cells, Outline, bin_edges
 from pricecast.operators.groups import Part, map_groups, matrix
@@ -24,6 +26,11 @@ OUTLINE_BYTES = FACT_BYTES + 8 * MAX_BINS * len(FEATURES)
 # Distinct rows are counted approximately, so this many times the wanted sample is fetched.
 _SAMPLE_MARGIN = 1.5
 
+_CELL = np.dtype(list(zip(Cells._fields, ("<i8", "<i8", "<f8"))))
+
+# Packs are kept small against a task, so that equally many of them make about equal work.
+_PACK_CELLS, _PACKS_PER_TASK = 512, 32
+
 
 def outlines(points: DataFrame, by: Sequence[str]) -> SeriesFacts:
     """Per series: a `series_no`, its `rows`, and the fields of an `Outline`.
@@ -71,10 +78,35 @@ def merged_cells(points: DataFrame, known: SeriesFacts, lots: int) -> DataFrame:
     )
 
 
-def as_cells(table: pa.Table) -> Cells:
-    """Rows of `merged_cells`, in an order that does not depend on how they arrived."""
-    order = np.argsort(table["keys"].to_numpy())
-    return Cells(*(table[name].to_numpy()[order] for name in Cells._fields))
+def in_packs(cells: DataFrame) -> DataFrame:
+    """`merged_cells` as rows of `series_no`, `first_key`, `n_cells` and a binary `pack` of them."""
+    size = min(settings.fit_rows(cells.sparkSession) // _PACKS_PER_TASK + 1, _PACK_CELLS)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            series_no = batch["series_no"].to_numpy()
+            records = np.rec.fromarrays([batch[name].to_numpy() for name in _CELL.names], _CELL)
+            place = np.arange(len(batch)) - np.searchsorted(series_no, series_no)
+            starts = np.flatnonzero(place % size == 0)
+            parts = np.split(np.asarray(records), starts[1:])
+            yield pa.record_batch(
+                {
+                    "series_no": series_no[starts],
+                    "first_key": records["keys"][starts],
+                    "n_cells": [len(part) for part in parts],
+                    "pack": [part.tobytes() for part in parts],
+                }
+            )
+
+    layout = "series_no bigint, first_key bigint, n_cells bigint, pack binary"
+    return cells.sortWithinPartitions("series_no").mapInArrow(pack, layout)
+
+
+def as_cells(packs: pa.Table) -> Cells:
+    """The cells in rows of `in_packs`, in an order that does not depend on how they arrived."""
+    records = np.frombuffer(b"".join(packs["pack"].to_pylist()), _CELL)
+    order = np.argsort(records["keys"])
+    return Cells(*(records[name][order] for name in _CELL.names))
 
 
 def as_outline(fields: dict) -> Outline:

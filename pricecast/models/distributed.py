@@ -41,11 +41,11 @@ Level = Mapping[Fit, tuple]
 
 
 def fit_across_tasks(
-    cells: DataFrame, count: int, outlines: DataFrame, models: Mapping[str, BoostSettings]
+    packs: DataFrame, count: int, outlines: DataFrame, models: Mapping[str, BoostSettings]
 ) -> DataFrame:
-    """Fit each model to each series of `count` merged cells: `series_no`, `model_name` and nodes."""
-    spark = cells.sparkSession
-    state = _cached(_first_state(cells, count, outlines, models), durable=True)
+    """Fit each model to each series of `count` packed cells: `series_no`, `model_name` and nodes."""
+    spark = packs.sparkSession
+    state = _cached(_first_state(packs, count, outlines, models), durable=True)
     boosters = state.count()
     newer: tuple[Level, ...] = ()
     replaced, renewals = None, 0
@@ -69,27 +69,27 @@ def fit_across_tasks(
 
 
 def _first_state(
-    cells: DataFrame, count: int, outlines: DataFrame, models: Mapping[str, BoostSettings]
+    packs: DataFrame, count: int, outlines: DataFrame, models: Mapping[str, BoostSettings]
 ) -> RDD:
-    """Even ranges of the cells, as pickled boosters. A range seldom holds more than one series."""
+    """Even ranges of the packs, as pickled boosters. A range seldom holds more than one series."""
 
     def boosters(block: Row) -> Iterator[tuple[Fit, bytes]]:
         own, outline = pickle.loads(block.cells), as_outline(block.asDict())
         for name, model in models.items():
             yield (block.series_no, name), cloudpickle.dumps(Booster(own, outline, model))
 
-    spark = cells.sparkSession
+    spark = packs.sparkSession
     needed = math.ceil(count / settings.fit_rows(spark))
     cores = spark.sparkContext.defaultParallelism
     worthwhile = math.ceil(count / settings.block_rows(spark))
-    ranges = cells.repartitionByRange(max(needed, min(cores, worthwhile)), "series_no", "keys")
-    blocks = ranges.mapInArrow(_pack, "series_no bigint, cells binary")
+    ranges = packs.repartitionByRange(max(needed, min(cores, worthwhile)), "series_no", "first_key")
+    blocks = ranges.mapInArrow(_unite, "series_no bigint, cells binary")
     known = SeriesFacts(outlines, ["series_no"], OUTLINE_BYTES)
     return known.attach(blocks).rdd.flatMap(boosters)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's cells of each series as one value, so that no cell becomes a Python object."""
+def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's packs of each series as one value, which needs the series' outline only once."""
     if batches := list(batches):
         table = pa.Table.from_batches(batches)
         for series_no in pc.unique(table["series_no"]):

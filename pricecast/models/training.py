@@ -21,11 +21,11 @@ from pyspark.sql.types import StructType
 
 from pricecast import settings as limits
 from pricecast.models.boosting import BoostSettings, Rows, fit_cells, fit_trees
-from pricecast.models.cells import as_cells, as_outline, merged_cells, outlines
+from pricecast.models.cells import as_cells, as_outline, in_packs, merged_cells, outlines
 from pricecast.models.distributed import fit_across_tasks
 from pricecast.operators.frames import spread
 from pricecast.operators.groups import Part, map_groups, matrix
-from pricecast.operators.series import Series, split_by_length
+from pricecast.operators.series import Series, SeriesFacts, split_by_length
 from pricecast.schemas import FEATURES, LABEL, NODE
 from pricecast.sources.scratch import materialize
 
@@ -96,36 +96,36 @@ def _fit_short(points: DataFrame, by: Sequence[str], models: Models) -> DataFram
 def _fit_long(points: DataFrame, by: Sequence[str], models: Models) -> DataFrame:
     known = outlines(points, by)
     cells = merged_cells(points, known, max(model.lots for model in models.values()))
-    nodes = _fit_merged(cells, known.facts.drop(*by), models)
+    nodes = _fit_merged(in_packs(cells), known.facts.drop(*by), models)
     if by:
         nodes = nodes.join(known.facts.select(*by, "series_no"), "series_no")
     typed = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(TRAINED_NODE))
     return nodes.select(*by, "model_name", *typed)
 
 
-def _fit_merged(cells: DataFrame, known: DataFrame, models: Models) -> DataFrame:
+def _fit_merged(packs: DataFrame, known: DataFrame, models: Models) -> DataFrame:
     """Fit each series in the way that the number of its cells calls for."""
-    limit = limits.fit_rows(cells.sparkSession)
+    limit = limits.fit_rows(packs.sparkSession)
     if known.where(F.col("rows") > limit).isEmpty():
-        return _fit_by_series(cells, known, models)
-    cells = materialize(cells)
-    crowded = materialize(cells.groupBy("series_no").count().where(F.col("count") > limit))
-    fitting = _fit_by_series(cells.join(crowded, "series_no", "left_anti"), known, models)
-    count = crowded.agg(F.sum("count")).first()[0]
+        return _fit_by_series(packs, known, models)
+    packs, is_crowded = materialize(packs), F.col("all_cells") > limit
+    sizes = packs.groupBy("series_no").agg(F.sum("n_cells").alias("all_cells"))
+    count = sizes.where(is_crowded).agg(F.sum("all_cells")).first()[0]
     if not count:
-        return fitting
-    too_many = cells.join(crowded, "series_no", "left_semi")
-    return fitting.unionByName(fit_across_tasks(too_many, count, known, models))
+        return _fit_by_series(packs, known, models)
+    sized = SeriesFacts(sizes, ["series_no"]).attach(packs)
+    spread_out = fit_across_tasks(sized.where(is_crowded), count, known, models)
+    return _fit_by_series(sized.where(~is_crowded), known, models).unionByName(spread_out)
 
 
-def _fit_by_series(cells: DataFrame, known: DataFrame, models: Models) -> DataFrame:
-    def fit(own_cells: pa.Table, facts: pa.Table) -> Iterator[Part]:
-        if own_cells.num_rows:
+def _fit_by_series(packs: DataFrame, known: DataFrame, models: Models) -> DataFrame:
+    def fit(own_packs: pa.Table, facts: pa.Table) -> Iterator[Part]:
+        if own_packs.num_rows:
             (fact,) = facts.to_pylist()
-            yield fit_cells(as_cells(own_cells), as_outline(fact), models[fact["model_name"]])
+            yield fit_cells(as_cells(own_packs), as_outline(fact), models[fact["model_name"]])
 
-    cells, known = (_per_model(table, ["series_no"], models) for table in (cells, known))
-    return map_groups(cells, ["series_no", "model_name"], fit, TRAINED_NODE, known)
+    packs, known = (_per_model(table, ["series_no"], models) for table in (packs, known))
+    return map_groups(packs, ["series_no", "model_name"], fit, TRAINED_NODE, known)
 
 
 def _per_model(rows: DataFrame, by: Sequence[str], models: Models) -> DataFrame:

@@ -1,5 +1,6 @@
 """Long series train by a Spark aggregation, or across tasks, and get the same trees as short ones."""
 
+import pickle
 import uuid
 from collections.abc import Callable
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pricecast import settings
 from pricecast.models import boosting, distributed, training
 from pricecast.models.boosting import DEEP, LOTS, SHALLOW, Booster, BoostSettings, Cells, Outline
-from pricecast.models.cells import merged_cells, outlines
+from pricecast.models.cells import as_cells, in_packs, merged_cells, outlines
 from pricecast.models.scoring import score_with_own_models
 from pricecast.models.training import WHOLE_TABLE, train
 from pricecast.operators.features import tick_features, trainable
@@ -123,6 +124,35 @@ def test_the_index_is_merged_by_spark_and_no_task_gets_its_rows(spark, monkeypat
     assert train(rows, WHOLE_TABLE, {"m": SHALLOW}).select("tree_no").distinct().count() == 100
 
 
+def test_packs_hold_every_cell_once_and_never_mix_series(spark):
+    series_no = F.when(F.col("id") == 7, 2**40).otherwise(F.least(F.col("id") % 5, F.lit(2)))
+    fields = {"keys": F.col("id"), "counts": F.col("id") + 2**33, "excess": F.col("id") / -3}
+    cells = spark.range(0, 3_000, 1, 3).withColumns({"series_no": series_no, **fields}).drop("id")
+    with spark_settings(spark, {**SPREAD, "spark.sql.execution.arrow.maxRecordsPerBatch": 333}):
+        packs = in_packs(cells).toArrow()
+        assert in_packs(cells.where("keys < 0")).isEmpty()
+    sizes = packs["n_cells"].to_numpy()
+    assert sizes.sum() == 3_000 and sizes.max() <= SPREAD[settings.FIT_ROWS] / 16 and len(sizes) < 200
+    for number, expected in cells.toPandas().groupby("series_no"):
+        found = as_cells(packs.filter(packs["series_no"].to_numpy() == number))
+        assert all((expected[name] == values).all() for name, values in found._asdict().items())
+
+
+def test_a_dominant_series_is_dealt_evenly_over_the_tasks(spark, monkeypatch):
+    def spied(*arguments):
+        state = first_state(*arguments)
+        held = state.values().map(lambda booster: pickle.loads(booster).histogram()[0, 0, 0].sum())
+        loads.extend(held.glom().map(sum).collect())
+        return state
+
+    loads, first_state = [], distributed._first_state
+    monkeypatch.setattr(distributed, "_first_state", spied)
+    rows = sample_rows(spark, {"hot": 4_000, "crowded": 900, "long": 700, "short": 30})
+    models = {"m": BoostSettings(max_depth=1, trees=1)}
+    assert_same_table(predictions(rows, models, SPREAD), predictions(rows, models, {}))
+    assert sum(loads) == 4_900 and max(loads) <= SPREAD[settings.FIT_ROWS]
+
+
 @pytest.mark.parametrize("share", [0.8, 0.33])
 def test_each_tree_draws_its_share_of_the_rows_anew(share):
     keys = np.arange(250 * LOTS)
