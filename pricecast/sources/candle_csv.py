@@ -5,7 +5,6 @@ loaded or accounted for. Spark's CSV reader alone would accept 'NaN' as a price,
 which line of which file was bad.
 """
 
-import uuid
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -15,11 +14,11 @@ from pyspark.sql.types import StructType
 from pricecast.functions.csv_fields import PADDING, split_fields, trimmed
 from pricecast.functions.numbers import DECIMAL_PATTERN, is_decimal
 from pricecast.functions.times import epoch_seconds, format_time, parse_time
-from pricecast.operators.frames import with_costly_columns
+from pricecast.operators.frames import union_all, with_costly_columns
 from pricecast.operators.series import SeriesFacts
 from pricecast.schemas import CANDLE_CSV, CANDLE_FIELDS, CANDLE_TIME_FIELDS
-from pricecast.sources.files import file_names, move
 from pricecast.sources.scratch import materialize
+from pricecast.sources.swaps import replacement, whole_folders
 
 # A line's kind is the first of these that applies.
 KINDS = ("blank", "header", "field_count", "bad_time", "bad_number", "good")
@@ -64,7 +63,8 @@ def scan_landed_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    lines = spark.read.text(whole_folders(spark, path), lineSep="\n", recursiveFileLookup=True)
+    return lines.select(
         arrival.alias("line_id"),
         _symbol_of_file(F.col("_metadata.file_path")).alias("symbol"),
         F.col("value").alias("line_text"),
@@ -170,7 +170,8 @@ class CandleExport:
     """Export files in one folder per symbol, and nothing else that a reader would see.
 
     A write stages its files in a hidden folder and then swaps them in. The files that it replaces
-    are kept under `_replaced`, for a retention job to remove.
+    are kept under `_replaced`, for a retention job to remove. If a write stops at any point, `read`
+    and the forecast jobs get the whole old export or the whole new one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -183,19 +184,15 @@ class CandleExport:
         encoded = candles.withColumn("symbol", F.url_encode("symbol"))
         ordered = encoded.sortWithinPartitions("symbol", "open_time")
         written = ordered.withColumns({name: format_time(name) for name in CANDLE_TIME_FIELDS})
-        token = uuid.uuid4().hex
-        staged, retired = (f"{self.path}/{name}/{token}" for name in ("_staging", "_replaced"))
         writer = written.select(*CANDLE_FIELDS, "symbol").write.options(**_READ_OPTIONS)
-        writer.partitionBy("symbol").csv(staged)
-        for source, target in ((self.path, retired), (staged, self.path)):
-            for name in file_names(self.spark, source):
-                if name.startswith("symbol="):
-                    move(self.spark, f"{source}/{name}", f"{target}/{name}")
+        with replacement(self.spark, self.path, "symbol=") as staged:
+            writer.partitionBy("symbol").csv(staged)
 
     def read(self) -> DataFrame:
         """The candles in the current files."""
         schema = StructType(list(CANDLE_CSV)).add("symbol", "string")
-        rows = self.spark.read.options(**_READ_OPTIONS).csv(self.path, schema)
+        reader = self.spark.read.options(**_READ_OPTIONS).schema(schema)
+        rows = union_all([reader.csv(folder) for folder in whole_folders(self.spark, self.path)])
         symbol = F.url_decode(F.coalesce("symbol", F.lit("")))
         return rows.select(symbol.alias("symbol"), *CANDLE_FIELDS)
 

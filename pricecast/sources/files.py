@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder, and not a file, a pattern or absent."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def file_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, none of which may hold a comma; empty if there is no such folder."""
     file_system, location = _locate(spark, folder)
