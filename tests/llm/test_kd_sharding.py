@@ -1,5 +1,6 @@
 """Shards hold near-equal bytes, are boxes in metadata space, and have gapless slots."""
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -10,6 +11,7 @@ from tests.llm.corpus import (
     assert_clashes_kept,
     assert_no_python,
     documents,
+    frame,
     in_order,
     odd_texts,
     with_clashes,
@@ -25,6 +27,33 @@ def by_shard(rows) -> dict[int, list]:
     return shards
 
 
+def plain_leaves(points: list[tuple], n_shards: int, axis: int | None = None) -> list[set[int]]:
+    """The ids in each leaf of a k-d tree over (id, size, coordinates), found by trying every cut."""
+    if n_shards == 1:
+        return [{doc_id for doc_id, _, _ in points}]
+    if axis is None:
+        widths = [max(values) - min(values) for values in zip(*(place for _, _, place in points))]
+        axis = widths.index(max(widths))
+    points = sorted(points, key=lambda point: point[2][axis])
+    sizes, n_left = [size for _, size, _ in points], n_shards - n_shards // 2
+    misses = [abs(sum(sizes[:cut]) * n_shards - sum(sizes) * n_left) for cut in range(len(sizes) + 1)]
+    cut = max(cut for cut, miss in enumerate(misses) if miss == min(misses))
+    return plain_leaves(points[:cut], n_left) + plain_leaves(points[cut:], n_shards - n_left)
+
+
+@pytest.mark.parametrize("n_shards", [7, 16])
+def test_equals_a_tree_built_in_plain_python(spark, n_shards):
+    rng = random.Random(n_shards)
+    places = [(0.0, 0.0), (1.0, 1.0), *((rng.random() ** 2, rng.random()) for _ in range(500))]
+    points = [(n, rng.choice([1, 9, 40, 333]), place) for n, place in enumerate(places)]
+    rows = [(n, "x" * (size - 1), 1e6 * x - 5, y / 1e3) for n, size, (x, y) in points]
+    docs = frame(spark, "doc_id long, text string, wide double, narrow double", rows).repartition(3)
+    shards = by_shard(shard_documents(docs, ["wide", "narrow"], n_shards).collect())
+    found = [{row.doc_id for row in shards[shard]} for shard in range(n_shards)]
+    # Scaled by their ranges, both dimensions are equally wide at the root.
+    assert found in [plain_leaves(points, n_shards, axis) for axis in (0, 1)]
+
+
 def test_a_hot_source_and_a_hot_text_are_split_evenly(spark):
     texts = [(n, "copy" * 10 if n % 3 == 0 else "x" * (n % 97)) for n in range(3000)]
     docs = documents(spark, texts, sources=("hot", "hot", "hot", "a", None))

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricecast.llm.mixing import apportion, capped_targets, mix_sources, mixed_documents
 from pricecast.llm.queries import cycling_weights
@@ -54,6 +55,30 @@ def test_sources_reach_their_targets_in_every_shard(spark):
         assert all(abs(taken[source, shard] - target / 4) <= 32 for shard in range(4))
 
 
+def test_the_mix_equals_dealing_blocks_of_words_one_by_one(spark, either_limits):
+    texts = [(n, "word " * (n % 3 if n % 4 == 2 else n % 41)) for n in range(500)] + [(500, None)]
+    sources, block_words, n_shards = ("a", "b", "scarce", None), 16, 5
+    mix = mix_sources(documents(spark, texts, sources), cycling_weights, 1.0, 3, block_words, n_shards)
+    rows = mix.orderBy(F.xxhash64(F.lit(0), "identity")).collect()
+    targets = {row.source: row.target for row in rows}
+    unread = {
+        source: 3 * [(r.doc_id, word) for r in rows if r.source == source for word in range(r.size)]
+        for source in sources
+    }
+    n_blocks = round(sum(len(words_of(text)) for _, text in texts) / block_words)
+    held, expected = Counter(), Counter()
+    for shard in range(n_shards):
+        while held.total() < n_blocks * (shard + 1) // n_shards:
+            source = max(filter(unread.get, sources), key=lambda s: targets[s] / (2 * held[s] + 1))
+            expected.update((shard, *word) for word in unread[source][:block_words])
+            del unread[source][:block_words]
+            held[source] += 1
+    pieces = [(row.doc_id, *piece) for row in rows for piece in row.pieces]
+    assert expected == Counter(
+        (shard, doc_id, word) for doc_id, shard, start, end in pieces for word in range(start, end)
+    )
+
+
 def test_odd_rows_reruns_and_seeds(spark):
     texts = odd_texts() + [(n, prose(n, 900)) for n in range(30)]
     docs = with_clashes(documents(spark, texts))

@@ -2,12 +2,20 @@
 
 import base64
 import hashlib
+import math
+import random
+import string
+from itertools import combinations, groupby, product
 from unittest.mock import patch
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from pricecast.llm import secret_scan
 from pricecast.llm.secret_scan import (
+    SECRET_CUES,
+    candidate_features,
     corpus_dictionary,
     redact_secrets,
     scan_secrets,
@@ -48,6 +56,63 @@ def model(spark):
     return train_secret_model(frame(spark, FINDINGS, rows), dictionary, n_trees=15)
 
 
+def plain_candidate_places(text: str) -> set[int]:
+    """The places inside long tokens and assigned values, found without regular expressions."""
+
+    def past(place: int, characters: str, most: int = len(text)) -> int:
+        stretch = text[place : place + most]
+        return place + len(stretch) - len(stretch.lstrip(characters))
+
+    name_characters = string.ascii_letters + string.digits + "_"
+    places, resume = set(), 0
+    for in_token, run in groupby(range(len(text)), lambda at: text[at] in name_characters + "+/-"):
+        if in_token and len(run := list(run)) >= 16:
+            places.update(range(run[0], past(run[-1] + 1, "=", 2)))
+    for at, cue in product(range(len(text)), SECRET_CUES):
+        if at >= resume and text.lower().startswith(cue, at):
+            sign = past(past(past(at + len(cue), name_characters, 20), "\"'", 1), " \t")
+            start = past(past(sign + 1, " \t"), "\"'", 1)
+            end = past(start, "".join(set(text) - set(" \t\n\"',;")))
+            if text[sign : sign + 1] in (":", "=") and end - start >= 6:
+                places.update(range(start, resume := end))
+    return places
+
+
+def test_candidates_equal_a_scan_by_hand(spark):
+    # Scraps of settings and values, all made up for the test.
+    scraps = [*"==::  \t\n\"';😀", "Token", "pwd", "api_key", "auth=", "aB3+x9/Q", "0123456789", "§!?"]
+    rng = random.Random(0)
+    texts = ["".join(rng.choices(scraps, k=40)) for _ in range(300)]
+    found = [set() for _ in texts]
+    for row in secret_candidates(documents(spark, list(enumerate(texts)))).collect():
+        text, places = texts[row.identity.doc_id], found[row.identity.doc_id]
+        context = row.before + row.value + row.after
+        assert text[row.start - len(row.before) : row.end + len(row.after)] == context
+        assert "\n" not in context and places.isdisjoint(range(row.start, row.end))
+        places.update(range(row.start, row.end))
+    assert found == list(map(plain_candidate_places, texts)) and sum(map(bool, found)) > 200
+
+
+@given(st.text("abAB1-", min_size=1, max_size=30), st.frozensets(st.text("ab", min_size=3, max_size=5)))
+def test_features_equal_counts_over_all_pairs_and_substrings(value, dictionary):
+    size, kinds, lower = len(value), ("ab", "AB", "1", "-"), value.lower()
+    pairs = [value[at : at + 2] for at in range(size - 1)]
+    moves = {(a, b): sum(x in a and y in b for x, y in pairs) for a in kinds for b in kinds}
+    spans = [span for span in combinations(range(size + 1), 2) if lower[slice(*span)] in dictionary]
+    expected = [
+        math.log(size),
+        sum(math.log2(size / value.count(character)) for character in value) / size,
+        1 - value.count("-") / size,
+        *(sum(map(value.count, kind)) / size for kind in kinds),
+        *(count / size for count in moves.values()),
+        (len(pairs) - sum(moves[kind, kind] for kind in kinds)) / size,
+        lower.count("a") / max(lower.count("a") + lower.count("b"), 1),
+        *(0, value.count("-") / size, 0),
+        len({at for span in spans for at in range(*span)}) / size,
+    ]
+    assert candidate_features(value, "", "", "", dictionary)[: len(expected)] == pytest.approx(expected)
+
+
 def test_held_out_findings(spark, model):
     unseen = {n: finding(n) for n in range(1000, 1100)}
     rows = [
