@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricecast.llm.rows import numbered
 from pricecast.llm.words import Words, pieces, text_bytes
 
 # The head is broadcast. These bounds keep it below about 50 MB.
@@ -90,13 +91,15 @@ def frequent_features(docs: DataFrame, size: int = 50_000) -> list[bytes]:
     """A head for a `Vocabulary`: about the `size` most frequent words and pairs of all the texts.
 
     Each task keeps a bounded tally of the features that recur within a piece of its text. The
-    tallies are added up in the cluster.
+    tallies are added up and ranked in the cluster. A plain top-k would send `size` candidates from
+    every partition to one task.
     """
     if not 0 <= size <= MAX_HEAD_FEATURES:
         raise ValueError(f"A head can have up to {MAX_HEAD_FEATURES:,} features, not {size:,}.")
     tallies = docs.select(text_bytes()).mapInArrow(partial(_tally, size), "feature binary, n long")
     totals = tallies.groupBy("feature").agg(F.sum("n").alias("n"))
-    return totals.orderBy(F.desc("n"), "feature").limit(size).toArrow()["feature"].to_pylist()
+    head = numbered(totals, [], [F.desc("n"), "feature"], "place").where(F.col("place") < size)
+    return head.toArrow().sort_by("place")["feature"].to_pylist()
 
 
 def _words_of(texts: pa.Array) -> Words:
