@@ -48,24 +48,7 @@ def license_matches(
     without punctuation, and both with and without copyright statements. The best match counts, and
     of equally good ones the first by name. Repeated rows give their matches once.
     """
-    ratio = _least_share(templates, threshold)
-    known = _with_bigrams(_template_table(docs.sparkSession, templates))
-    known = known.select("template", "license", F.col("bigrams").alias("expected"), "size")
-    least, most = F.ceil(F.col("size") * ratio - 1e-9), F.floor(F.col("size") / ratio + 1e-9)
-    by_size = known.where(F.col("size") > 0).select(
-        "template", F.explode(F.sequence(least, most)).alias("size")
-    )
-
-    passages = _with_bigrams(_passages(docs).withColumn("text", F.explode(_readings())))
-    promising = passages.where(_familiar_bigrams(known) >= F.col("size") * ratio - 1e-9)
-    candidates = promising.join(F.broadcast(by_size), "size")
-    pairs = candidates.join(F.broadcast(known.drop("size")), "template")
-    common = F.size(F.array_intersect("bigrams", "expected"))
-    scored = pairs.withColumn("dice", 2 * common / (F.col("size") + F.size("expected")))
-    best = F.min(F.struct(-F.col("dice"), "license", "dice")).alias("best")
-    close = scored.where(F.col("dice") >= threshold)
-    matches = close.groupBy("identity", "unit", "number").agg(best)
-    return matches.select("identity", "unit", "number", "best.license", "best.dice")
+    return _matches(docs, _prepared(docs.sparkSession, templates), threshold)
 
 
 def license_windows(
@@ -78,27 +61,7 @@ def license_windows(
     past the end of the text. A run is left out if a better one covers most of it, so that one
     wording gives one licence. Repeated rows give their matches once.
     """
-    ratio = _least_share(templates, threshold)
-    known = _with_sequence(_template_table(docs.sparkSession, templates))
-    distinct = F.array_distinct("sequence")
-    sizes = known.select(
-        "template", "license", F.size("sequence").alias("span"), F.size(distinct).alias("size")
-    )
-    index = F.broadcast(known.select("template", F.explode(distinct).alias("bigram")))
-    texts = docs.select(identity().alias("identity"), whole_text().alias("text"))
-
-    def placed(rows: DataFrame) -> DataFrame:
-        places = F.posexplode("sequence").alias("start", "bigram")
-        return _with_sequence(rows).select("*", places).drop("sequence")
-
-    shared = placed(texts).join(index, "bigram").groupBy("identity", "template").count()
-    enough = shared.join(F.broadcast(sizes), "template")
-    enough = enough.where(F.col("count") >= F.col("size") * ratio - 1e-9)
-    possible = enough.groupBy("identity").agg(F.collect_list("template").alias("possible"))
-    hits = placed(texts.join(possible, "identity").dropDuplicates(["identity"]))
-    hits = hits.join(index, "bigram").where(F.array_contains("possible", F.col("template")))
-    scored = _window_scores(hits.drop("possible").join(F.broadcast(sizes), "template"))
-    return _without_covered(scored.where(F.col("dice") >= threshold))
+    return _windows(docs, _prepared(docs.sparkSession, templates), threshold)
 
 
 def scan_licenses(
@@ -114,12 +77,13 @@ def scan_licenses(
     lists. Repeated rows each get a row, and a null id is passed on. Other columns are ignored, and
     an empty table gives an empty result.
     """
-    texts = materialize(_possible_texts(docs, templates, threshold))
+    known = _prepared(docs.sparkSession, templates)
+    texts = materialize(_possible_texts(docs, known, threshold))
     passages, windows = (
-        find(texts, templates, threshold)
+        find(texts, known, threshold)
         .groupBy("identity", "license")
         .agg(F.max("dice").alias("dice"), F.count("*").alias("count"))
-        for find in (license_matches, license_windows)
+        for find in (_matches, _windows)
     )
     found = passages.unionByName(windows).groupBy("identity", "license")
     found = found.agg(F.max("dice").alias("dice"), F.max("count").alias("count"))
@@ -139,19 +103,66 @@ def scan_licenses(
     )
 
 
-def _least_share(templates: Sequence[tuple[str, str]], threshold: float) -> float:
+def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each `template` with its `license`, its distinct `bigrams`, their `size`, and its `span` in all."""
+    if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
+        raise ValueError(f"The templates may have at most {MAX_TEMPLATE_CHARS} characters.")
+    distinct = F.array_distinct("sequence")
+    measures = {"bigrams": distinct, "size": F.size(distinct).cast("long"), "span": F.size("sequence")}
+    known = _with_sequence(_template_table(spark, templates)).withColumns(measures)
+    return materialize(known.drop("sequence"))
+
+
+def _least_share(threshold: float) -> float:
     """The share of its bigrams that either side of a match must have in common with the other."""
-    if not 0 < threshold <= 1 or sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"Needs 0 < threshold <= 1 and at most {MAX_TEMPLATE_CHARS} characters.")
+    if not 0 < threshold <= 1:
+        raise ValueError(f"A threshold must be above 0 and at most 1, unlike {threshold}.")
     return threshold / (2 - threshold)
 
 
-def _possible_texts(
-    docs: DataFrame, templates: Sequence[tuple[str, str]], threshold: float
-) -> DataFrame:
+def _matches(docs: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    ratio = _least_share(threshold)
+    known = known.select("template", "license", F.col("bigrams").alias("expected"), "size")
+    least, most = F.ceil(F.col("size") * ratio - 1e-9), F.floor(F.col("size") / ratio + 1e-9)
+    by_size = known.where(F.col("size") > 0).select(
+        "template", F.explode(F.sequence(least, most)).alias("size")
+    )
+
+    passages = _with_bigrams(_passages(docs).withColumn("text", F.explode(_readings())))
+    promising = passages.where(_familiar_bigrams(known) >= F.col("size") * ratio - 1e-9)
+    candidates = promising.join(F.broadcast(by_size), "size")
+    pairs = candidates.join(F.broadcast(known.drop("size")), "template")
+    common = F.size(F.array_intersect("bigrams", "expected"))
+    scored = pairs.withColumn("dice", 2 * common / (F.col("size") + F.size("expected")))
+    best = F.min(F.struct(-F.col("dice"), "license", "dice")).alias("best")
+    close = scored.where(F.col("dice") >= threshold)
+    matches = close.groupBy("identity", "unit", "number").agg(best)
+    return matches.select("identity", "unit", "number", "best.license", "best.dice")
+
+
+def _windows(docs: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    ratio = _least_share(threshold)
+    sizes = known.select("template", "license", "span", "size")
+    index = F.broadcast(known.select("template", F.explode("bigrams").alias("bigram")))
+    texts = docs.select(identity().alias("identity"), whole_text().alias("text"))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        places = F.posexplode("sequence").alias("start", "bigram")
+        return _with_sequence(rows).select("*", places).drop("sequence")
+
+    shared = placed(texts).join(index, "bigram").groupBy("identity", "template").count()
+    enough = shared.join(F.broadcast(sizes), "template")
+    enough = enough.where(F.col("count") >= F.col("size") * ratio - 1e-9)
+    possible = enough.groupBy("identity").agg(F.collect_list("template").alias("possible"))
+    hits = placed(texts.join(possible, "identity").dropDuplicates(["identity"]))
+    hits = hits.join(index, "bigram").where(F.array_contains("possible", F.col("template")))
+    scored = _window_scores(hits.drop("possible").join(F.broadcast(sizes), "template"))
+    return _without_covered(scored.where(F.col("dice") >= threshold))
+
+
+def _possible_texts(docs: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
     """`doc_id` and `text` of the documents in which a match cannot be ruled out."""
-    ratio = _least_share(templates, threshold)
-    known = _with_bigrams(_template_table(docs.sparkSession, templates))
+    ratio = _least_share(threshold)
     sets = [row["bigrams"] for row in known.collect()]
     uses = Counter(word for bigrams in sets for bigram in bigrams for word in bigram.split())
     anchors = {""}

@@ -167,7 +167,8 @@ def test_tags_and_earlier_versions(spark):
 def test_a_bare_copyright_line_is_dismissed_at_first_sight(spark):
     # The holder is made up for the test.
     texts = [(1, f"Copyright 2021 Acme.\n{prose(1, 5)}"), (2, "All © 2021 Acme. rights reserved")]
-    possible = license_scan._possible_texts(documents(spark, texts), TEMPLATES, 0.8)
+    known = license_scan._prepared(spark, TEMPLATES)
+    possible = license_scan._possible_texts(documents(spark, texts), known, 0.8)
     assert [row.doc_id for row in possible.collect()] == [2]
 
 
