@@ -8,13 +8,14 @@ empty table. Columns beyond those of `documents` are passed on, but for three th
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricecast.llm.decontamination import drop_contaminated
-from pricecast.llm.kd_sharding import shard_documents
-from pricecast.llm.mixing import mixed_documents, with_mix_position
+from pricecast.llm.kd_sharding import shard_documents, stored_size
+from pricecast.llm.mixing import mix_positions, mixed_documents
 from pricecast.llm.quality_rules import drop_low_quality
 from pricecast.llm.queries import SHARDS, cycling_weights
-from pricecast.llm.rows import spare_name
+from pricecast.llm.rows import filled_in
 from pricecast.llm.simhash import drop_near_duplicates
 from pricecast.llm.tables import read_table
 from pricecast.sources.scratch import new_folder
@@ -48,10 +49,12 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `size`, `shard` and `slot`, in place of any columns with those names.
 
     The tree cuts along the position in the mix, so every shard gets its quota of each source and the
-    copies of a document lie far apart. Null texts have size 1. A hash of id and text breaks ties.
+    copies of a document lie far apart. Null texts have size 1. A hash of the row breaks ties. All of
+    this is decided on narrow rows, so that the texts are shuffled only once.
     """
-    position = spare_name(docs, "position")
-    return shard_documents(with_mix_position(docs, position), [position], SHARDS).drop(position)
+    places, tie = mix_positions(docs, size=stored_size()), F.struct("row_key", "position")
+    sharded = shard_documents(places, ["position"], SHARDS, size=F.col("size"), tie=tie)
+    return filled_in(sharded.select("row_key", "size", "shard", "slot"), docs)
 
 
 STAGES = [

@@ -61,6 +61,9 @@ def shard_documents(
     dimensions: Sequence[str],
     n_shards: int | None = None,
     target_bytes: int | None = None,
+    *,
+    size: Column | None = None,
+    tie: Column | None = None,
 ) -> DataFrame:
     """Add `size` (UTF-8 bytes plus one), `shard` and `slot`, a gapless position from 0 in it.
 
@@ -68,6 +71,7 @@ def shard_documents(
     most half a document. `dimensions` are scaled by their range in the corpus; numbers and times
     keep their order, and other values are categories. A hash of id and text orders ties, so a value
     that most rows share is split like any other. Slots follow that hash, which shuffles each shard.
+    Narrow rows can stand in for documents without their `text`, given a `size` and a `tie` to hash.
 
     A null text has size 1, and a null dimension lies below all values. Rows that are equal in id,
     text and dimensions stay together, in adjacent slots. Other columns are kept, but for those
@@ -77,8 +81,8 @@ def shard_documents(
         raise ValueError("Give some dimensions, and either n_shards or target_bytes.")
     draw, keys, node = (spare_name(docs, name) for name in ("draw", "keys", "node"))
     coordinates = F.array(*(_coordinate(docs, name) for name in dimensions))
-    size = F.octet_length(whole_text()).cast("long") + 1
-    drawn = docs.withColumns({draw: F.xxhash64(identity()), keys: coordinates, "size": size})
+    size, tie = stored_size() if size is None else size, identity() if tie is None else tie
+    drawn = docs.withColumns({draw: F.xxhash64(tie), keys: coordinates, "size": size})
     census = materialize(drawn.select(draw, "size", keys))
 
     axes = [F.col(keys)[axis] for axis in range(len(dimensions))]
@@ -111,6 +115,11 @@ def shard_documents(
     return slotted.withColumn("shard", shard).drop(draw, keys, node)
 
 
+def stored_size() -> Column:
+    """What a document adds to a shard: the UTF-8 bytes of its text, and one for a separator."""
+    return F.octet_length(whole_text()).cast("long") + 1
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of `shard_documents` as Parquet: a folder per shard, rows in slot order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")

@@ -13,9 +13,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.llm.rows import identity, repeated, spare_name, with_offsets
+from pricecast.llm.rows import identity, repeated, row_key, with_offsets
 from pricecast.llm.words import whole_text, words
-from pricecast.operators.frames import quoted
 from pricecast.operators.series import SeriesFacts
 from pricecast.sources.scratch import materialize
 
@@ -92,20 +91,24 @@ def mixed_documents(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     return repeated(docs, mix.groupBy("identity").agg(copies), "source")
 
 
-def with_mix_position(docs: DataFrame, name: str) -> DataFrame:
-    """Add `name`, from 0 to 1: how far into its source's words each row of a mix lies.
+def mix_positions(docs: DataFrame, **measures: Column) -> DataFrame:
+    """A narrow stand-in for each row of a mix: `row_key`, `doc_id`, `position` and any `measures`.
 
-    Any stretch of positions has the same share of every source, to within a document, so shards
-    that are cut along it meet the mix's quotas. Equal rows are numbered and spaced out evenly. A text
-    without words counts as one word, and a null source is a source of its own.
+    The position, from 0 to 1, is how far into its source's words the row lies. Any stretch of
+    positions has the same share of every source, to within a document, so shards that are cut along
+    it meet the mix's quotas. Equal rows are numbered and spaced out evenly. A text without words
+    counts as one word, and a null source is a source of its own.
     """
-    key = spare_name(docs, "identity")
-    others = [F.col(quoted([column])) for column in docs.columns if column != "text"]
-    keyed = docs.withColumn(key, identity(F.to_json(F.struct(*others))))
-    size = F.greatest(F.size(words(whole_text())), F.lit(1)).cast("long").alias("size")
-    counted = keyed.groupBy(key, F.xxhash64("source").alias("group"), size).count()
+    described = {
+        "row_key": row_key(docs),
+        "group": F.xxhash64("source"),
+        "n_words": F.greatest(F.size(words(whole_text())), F.lit(1)).cast("long"),
+        **measures,
+    }
+    narrow = docs.select(*(value.alias(name) for name, value in described.items()))
+    counted = narrow.groupBy(*described).count()
     copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-    turn = (F.col("copy") + F.xxhash64(key) / 2.0**64 + 0.5) / F.col("count")
+    turn = (F.col("copy") + F.xxhash64("row_key") / 2.0**64 + 0.5) / F.col("count")
     drawn = materialize(copies.withColumn("draw", ((turn - 0.5) * 2.0**63).cast("long")))
 
     placed = with_offsets(
@@ -114,14 +117,13 @@ def with_mix_position(docs: DataFrame, name: str) -> DataFrame:
         "offset",
         group="group",
         draw="draw",
-        ties=[F.col(key), F.col("copy")],
-        weight=F.col("size"),
+        ties=[F.col("row_key"), F.col("copy")],
+        weight=F.col("n_words"),
         group_rows=[drawn.count()],
     )
-    totals = SeriesFacts(drawn.groupBy("group").agg(F.sum("size").alias("total")), ["group"])
-    position = (F.col("offset") + F.col("size") / 2) / F.col("total")
-    positions = totals.attach(placed).select(key, position.alias(name))
-    return materialize(keyed.dropDuplicates([key]).join(positions.hint("merge"), key).drop(key))
+    totals = SeriesFacts(drawn.groupBy("group").agg(F.sum("n_words").alias("total")), ["group"])
+    position = ((F.col("offset") + F.col("n_words") / 2) / F.col("total")).alias("position")
+    return materialize(totals.attach(placed).select("row_key", "row_key.doc_id", position, *measures))
 
 
 def capped_targets(weights: Sequence[float], caps: Sequence[float], total: float) -> list[float]:

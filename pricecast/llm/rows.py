@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast import settings
-from pricecast.operators.frames import shuffle_partitions
+from pricecast.operators.frames import quoted, shuffle_partitions
 from pricecast.operators.series import SeriesFacts
 from pricecast.sources.scratch import materialize
 
@@ -33,6 +33,24 @@ def identity(*more: Column | str) -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(*hashes).alias("text_hash"))
 
 
+def row_key(docs: DataFrame) -> Column:
+    """An `identity` that only rows with equal values in all columns share."""
+    others = [F.col(quoted([column])) for column in docs.columns if column != "text"]
+    return identity(F.to_json(F.struct(*others)))
+
+
+def filled_in(stand_ins: DataFrame, docs: DataFrame) -> DataFrame:
+    """For each stand-in, the document with its `row_key`, and its other columns added or replaced.
+
+    Equal documents are shuffled once per task, however many there are.
+    """
+    key, facts = spare_name(docs, "identity"), spare_name(docs, "facts")
+    names = [name for name in stand_ins.columns if name != "row_key"]
+    wanted = stand_ins.select(F.col("row_key").alias(key), F.struct(*names).alias(facts))
+    found = docs.withColumn(key, row_key(docs)).dropDuplicates([key]).join(wanted.hint("merge"), key)
+    return found.withColumns({name: F.col(facts)[name] for name in names}).drop(key, facts)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `identity` is not in `unwanted`."""
     key = spare_name(docs, "identity")

@@ -1,5 +1,6 @@
 """The pipeline's stages take effect one after another."""
 
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -54,6 +55,21 @@ def test_every_shard_gets_its_quota_of_each_source_and_no_copies_meet(spark):
     assert len({(row.shard, row.doc_id) for row in rows}) == mixed.count() > len({r.doc_id for r in rows})
 
 
+def test_sharding_splits_a_flood_of_equal_rows_and_shuffles_texts_once(spark, tmp_path):
+    texts = [(1, "the same row")] * 640 + [(None, None), (None, None), (2, "")]
+    docs = spark.read.parquet(f"{data_folder(spark, tmp_path, documents(spark, texts))}/documents.parquet")
+    sharded = corpus_pipeline.shard(spark, docs, "")
+    plan = spark._jvm.PythonSQLUtils.explainString(sharded._jdf.queryExecution(), "formatted")
+    # The one shuffle carries the texts as partial aggregates, and nothing else moves or stores them.
+    assert plan.count("partial_first(text#") == 1
+    assert not re.search(r"\) (Exchange|Scan ExistingRDD)\n.*\btext#", plan)
+    rows = sharded.collect()
+    assert in_order((row.doc_id, row.text) for row in rows) == in_order(texts)
+    for shard in range(16):
+        slots = sorted(row.slot for row in rows if row.shard == shard)
+        assert slots == list(range(len(slots))) and 39 <= len(slots) <= 44
+
+
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(
         spark, data_folder(spark, tmp_path, documents(spark, []))
