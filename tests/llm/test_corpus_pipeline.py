@@ -11,6 +11,7 @@ from tests.llm.corpus import (
     assert_clashes_kept,
     documents,
     frame,
+    in_order,
     junk,
     odd_texts,
     prose,
