@@ -2,9 +2,13 @@
 
 Only the open time, the high and the low are needed for a forecast. Other columns, their order and
 a line's number of fields do not matter.
+
+Lines may come from a table or straight from `scan_landed_lines`. One pass finds the headers and a
+second parses the lines. No line number passes from one to the other, so nothing has to be stored.
 """
 
 import logging
+import re
 import string
 from collections.abc import Sequence
 
@@ -29,14 +33,11 @@ _LAYOUT_BYTES = 1_024
 def file_layouts(
     lines: DataFrame, quoted: bool = False, wanted: Sequence[str] = NEEDED
 ) -> DataFrame:
-    """Per file: its `header_no`, the `places` of the `wanted` fields, and its `problem` if any.
+    """Per file: the `places` of the `wanted` fields, and its `problem` if any.
 
     The header is the first line that is not blank. It must name each field once, in any ASCII case.
     """
-    filled = F.when(trimmed(F.col("line_text")) != "", F.col("line_no"))
-    headers = lines.groupBy("file_name").agg(
-        F.min(filled).alias("header_no"), F.min_by("line_text", filled).alias("header")
-    )
+    headers = _headers(_placed(lines), wanted)
     lower = F.translate("header", string.ascii_uppercase, string.ascii_lowercase)
     named = headers.withColumn("names", F.transform(split_fields(lower, quoted), trimmed))
 
@@ -45,18 +46,18 @@ def file_layouts(
         return F.when(count == 0, f"{name} is missing").when(count > 1, f"{name} is repeated")
 
     problem = (
-        F.when(F.isnull("header_no"), "there is no header")
+        F.when(F.isnull("header"), "there is no header")
         .when(F.isnull("names"), "a quote in the header is not closed")
         .otherwise(F.nullif(F.concat_ws(", ", *map(fault, wanted)), F.lit("")))
     )
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in wanted))
-    return named.select("file_name", "header_no", places.alias("places"), problem.alias("problem"))
+    return named.select("file_name", places.alias("places"), problem.alias("problem"))
 
 
 def parse_by_header(
     lines: DataFrame, quoted: bool = False, id_field: str | None = None
 ) -> DataFrame:
-    """`kind`, `line_id`, `symbol` and the NEEDED fields of every filled line after a header.
+    """`kind`, `line_id`, `symbol` and the NEEDED fields of every filled line that is no header.
 
     A line is good if it has a time. A price that is missing or no decimal is null. With `id_field`,
     that column gives the `line_id`, except in lines where it is no whole number. Each rejected file
@@ -67,16 +68,16 @@ def parse_by_header(
     for file in layouts.facts.where(F.isnotnull("problem")).toLocalIterator():
         log.warning("Rejected %s: %s.", file.file_name, file.problem)
     text = F.col("line_text")
-    in_body = F.isnull("problem") & (F.col("line_no") > F.col("header_no"))
-    body = layouts.attach(lines).where(in_body & (trimmed(text) != ""))
-    split = with_costly_columns(body, split_fields(text, quoted).alias("fields"))
+    filled = layouts.attach(_placed(lines)).where(F.isnull("problem") & (trimmed(text) != ""))
+    split = with_costly_columns(filled, split_fields(text, quoted).alias("fields"))
 
     fields = (trimmed(F.get("fields", F.col("places")[no])) for no in range(len(wanted)))
     time, high, low, *ids = fields
     values = [parse_time(time), *(F.when(is_decimal(v), v.try_cast("double")) for v in (high, low))]
-    typed = with_costly_columns(split, *(value.alias(name) for name, value in zip(NEEDED, values)))
+    body = split.where(~F.lower(time).eqNullSafe(NEEDED[0]))
+    typed = with_costly_columns(body, *(value.alias(name) for name, value in zip(NEEDED, values)))
     kind = F.when(F.isnull("fields"), BAD_QUOTE).when(F.isnull("open_time"), "bad_time")
-    line_id = F.coalesce(*(written.try_cast("long") for written in ids), "line_id")
+    line_id = _written_id(ids[0], lines) if ids else F.col("line_id")
     return typed.select(
         kind.otherwise("good").alias("kind"), line_id.alias("line_id"), "symbol", *NEEDED
     )
@@ -88,3 +89,35 @@ def candles_by_header(lines: DataFrame, quoted: bool = False) -> DataFrame:
     if skipped := parsed.where(F.isnull("open_time")).count():
         log.warning("Skipped %d lines without a time.", skipped)
     return parsed.where(F.isnotnull("open_time"))
+
+
+def _is_numbered(lines: DataFrame) -> bool:
+    return "line_no" in lines.columns
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    """The lines with a `file_name`, and a `split` and `serial` that order them within their file."""
+    if _is_numbered(lines):
+        return lines.withColumns({"split": F.lit(0), "serial": F.col("line_no")})
+    return lines.select("*", "line_id.file_name", "line_id.split", "line_id.serial")
+
+
+def _headers(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Each file's first filled line as `header`, which is empty if it names none of `wanted`.
+
+    All lines of data thus fall into one group per split, and no text is sorted or shuffled for them.
+    """
+    text = F.col("line_text")
+    telling = F.when(text.rlike(f"(?i){'|'.join(map(re.escape, wanted))}"), text).otherwise("")
+    header = F.when(trimmed(text) != "", telling).alias("header")
+    firsts = lines.groupBy("file_name", "split", header).agg(F.min("serial").alias("serial"))
+    place = F.when(F.isnotnull("header"), F.struct("split", "serial"))
+    return firsts.groupBy("file_name").agg(F.min_by("header", place).alias("header"))
+
+
+def _written_id(field: Column, lines: DataFrame) -> Column:
+    """The id that a line gives itself. Scanned lines without one come last, in order of arrival."""
+    written = field.try_cast("long")
+    if _is_numbered(lines):
+        return F.coalesce(written, "line_id")
+    return F.struct(written.isNull().alias("lacks_id"), written.alias("id"), "line_id")

@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.operators.features import candle_prices
-from pricecast.sources.candle_csv import (
-    BAD_KINDS,
-    BAD_QUOTE,
-    parse_lines,
-    read_landed_lines,
-    scan_landed_lines,
-)
+from pricecast.sources.candle_csv import BAD_KINDS, BAD_QUOTE, parse_lines, scan_landed_lines
 from pricecast.sources.headered_csv import NEEDED, parse_by_header
 
 log = logging.getLogger(__name__)
@@ -38,8 +32,8 @@ class CsvFormat:
             raise ValueError("Only files that are read by their header can have an id field.")
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The lines of the files under `path`. They are stored only if headers must be found."""
-        return (read_landed_lines if self.by_header else scan_landed_lines)(spark, path)
+        """The lines of the files under `path`. They are not stored."""
+        return scan_landed_lines(spark, path)
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Each line's `kind`, `line_id`, `symbol` and the fields that a forecast needs."""

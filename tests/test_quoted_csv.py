@@ -142,3 +142,26 @@ def test_files_that_are_not_stored_keep_their_order_of_arrival(spark, tmp_path,
 def test_bad_lines_are_counted_where_there_is_no_good_one(spark, caplog):
     features, _ = forecasting.landed_features(landing(spark, {"a": [enclosed(PLAIN[1])]}), EXPORT_FORMAT)
     assert features.isEmpty() and "Skipped 1 bad lines: {'bad_time': 1}" in caplog.text
+
+
+def test_headers_are_found_in_split_files_that_are_not_stored(spark, tmp_path, caplog):
+    time = "1970-01-01 00:00:00"
+    wide = ['"Low_Price",note,id,open_time,high_price']
+    wide += [f'{no},"open_time, {no}",{100 - no if no % 10 else ""},{time},{no}' for no in range(60)]
+    files = {
+        "wide": [" " * 90] * 20 + wide[:30] + ["junk", wide[0]] + wide[30:],
+        "narrow": ["id,open_time,high_price,low_price", f"1,{time},7,7"],
+        "rejected": ["a title", *wide],
+    }
+    for symbol, lines in files.items():
+        (tmp_path / symbol).mkdir()
+        (tmp_path / symbol / "a.csv").write_text("\n".join(lines))
+    csv_format = CsvFormat(by_header=True, id_field="id")
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        scanned = csv_format.read(spark, str(tmp_path))
+        features, _ = forecasting.landed_features(scanned, csv_format)
+    prices = [no for no in range(59, 0, -1) if no % 10] + list(range(0, 60, 10))
+    expected = [("narrow", 1, 7), *(("wide", *row) for row in enumerate(prices, 1))]
+    assert_rows(features.select("symbol", "row_no", "price"), expected)
+    assert len(scanned.inputFiles()) == 3
+    assert "Skipped 1 bad lines" in caplog.text and "open_time is missing" in caplog.text
