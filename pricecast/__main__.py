@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricecast.jobs import index_upkeep
 from pricecast.jobs.forecasting import (
     extend_history,
     extend_with_stored_model,
@@ -52,12 +53,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         archive, trades = (read_table(spark, args.data_dir, n) for n in ("candles", "trades"))
         ArchiveRepair(spark, args.folder).run(archive, trades).groupBy("action").count().show()
     elif args.command == "index":
-        records = _topics(args).subscribe(spark, args.topic)
-        if args.partitions:
-            records = partition_share(records, *args.partitions)
-        job = DocumentIndex if args.whole_documents else PredictionIndex
-        outputs = _output(args.index), _output(args.debug)
-        job(spark, args.folder, *outputs).start(records, every=args.every).awaitTermination()
+        records = _own_share(_topics(args).subscribe(spark, args.topic), args)
+        _index_job(spark, args).start(records, every=args.every).awaitTermination()
+    elif args.command == "audit":
+        records = _own_share(_topics(args).read(spark, args.topic), args)
+        found = index_upkeep.audit(_index_job(spark, args).index, records)
+        _deliver(found.faults() if args.records else found.report(), args.output)
+    elif args.command == "backfill":
+        records = _own_share(_topics(args).read(spark, args.topic), args)
+        index_upkeep.backfill(_index_job(spark, args), records)
+    elif args.command == "compact":
+        index_upkeep.compact(_index_job(spark, args).index, args.into, args.file_bytes)
     else:
         records = _topics(args).subscribe(spark, args.topic)
         monitor(records, args.folder, every=args.every).awaitTermination()
@@ -72,13 +78,16 @@ def _parser() -> argparse.ArgumentParser:
     extend = commands.add_parser("extend", help="train on candle files, and extend their history")
     repair = commands.add_parser("repair", help="mend the candle archive from the trade feed")
     index = commands.add_parser("index", help="consume a topic into the table price_data")
+    audit = commands.add_parser("audit", help="count the records that an index lacks or repeats")
+    backfill = commands.add_parser("backfill", help="add the records that an index lacks")
+    compact = commands.add_parser("compact", help="copy an index into large files, without repeats")
     watch = commands.add_parser("monitor", help="print a topic's payloads")
 
     query.add_argument("name", choices=named_queries(), metavar="name")
     for command in (query, repair):
         command.add_argument("data_dir", help="folder that holds the input tables")
     repair.add_argument("folder", help="where the repaired archive and its quarantine are kept")
-    for command in (query, extend):
+    for command in (query, extend, audit):
         command.add_argument("--output", help="new folder to write the result to, as Parquet")
     for command, steps in ((publish, 20), (extend, 4)):
         command.add_argument("input", help="CSV file or folder; a file's folder names its symbol")
@@ -90,16 +99,22 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--no-quotes", action="store_true", help="take quotes for damage")
     extend.add_argument("--models", help="Parquet table of tree nodes to use in place of training")
     extend.add_argument("--model-name", default="deep", help="which of those models to use")
-    index.add_argument("--whole-documents", action="store_true", help="keep undeclared fields")
-    index.add_argument("--partitions", type=_share, help="a share of the topic, such as 0,2/3")
-    for name, default in (("--index", "parquet"), ("--debug", "json")):
-        index.add_argument(
-            name, nargs="+", default=[default], help="a format, then key=value options"
-        )
-    for command in (index, watch):
+    audit.add_argument("--records", action="store_true", help="list each faulty record")
+    compact.add_argument("--into", required=True, help="folder of the compacted index")
+    compact.add_argument("--file-bytes", type=int, default=index_upkeep.FILE_BYTES, help="file size")
+    for command in (index, audit, backfill):
+        command.add_argument("--partitions", type=_share, help="a share of the topic, such as 0,2/3")
+    for command in (index, audit, backfill, compact):
+        command.add_argument("--whole-documents", action="store_true", help="keep undeclared fields")
+        for name, default in (("--index", "parquet"), ("--debug", "json")):
+            command.add_argument(
+                name, nargs="+", default=[default], help="a format, then key=value options"
+            )
+    for command in (index, audit, backfill, compact, watch):
         command.add_argument("folder", help="where the job keeps its checkpoint and tables")
+    for command in (index, watch):
         command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    for command in (publish, index, watch):
+    for command in (publish, index, audit, backfill, watch):
         place = command.add_mutually_exclusive_group(required=True)
         place.add_argument("--kafka", help="bootstrap servers of a Kafka cluster")
         place.add_argument("--topic-folder", help="folder that stands in for Kafka")
@@ -121,6 +136,15 @@ def _extend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return extend_with_stored_model(stored_nodes=nodes, model_name=args.model_name, **inputs)
 
 
+def _index_job(spark: SparkSession, args: argparse.Namespace) -> PredictionIndex:
+    job = DocumentIndex if args.whole_documents else PredictionIndex
+    return job(spark, args.folder, _output(args.index), _output(args.debug))
+
+
+def _own_share(records: DataFrame, args: argparse.Namespace) -> DataFrame:
+    return partition_share(records, *args.partitions) if args.partitions else records
+
+
 def _share(text: str) -> tuple[list[int], int]:
     remainders, modulus = text.split("/")
     return [int(remainder) for remainder in remainders.split(",")], int(modulus)

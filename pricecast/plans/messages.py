@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.jobs.forecasting import publish
+from pricecast.jobs.index_upkeep import compact
 from pricecast.operators import messages, topic_reports
 from pricecast.operators.accuracy import distinct_predictions
 from pricecast.operators.features import candle_features
@@ -70,6 +71,13 @@ def shared_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return successor.catch_up(share(0, 2)).drop("checksum", "raw", "date")
 
 
+def index_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction topic's index, rewritten as few large files that are sorted by offset."""
+    job = predictions.PredictionIndex(spark, new_folder(spark, "index"))
+    job.start(_subscribe(spark, data_dir)).awaitTermination()
+    return compact(job.index, f"{job.folder}/compacted").read().drop("checksum", "raw", "date")
+
+
 def search_document_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after each event was delivered to it as a whole JSON document."""
     job = predictions.DocumentIndex(spark, new_folder(spark, "documents"))

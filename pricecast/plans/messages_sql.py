@@ -5,12 +5,14 @@ from pricecast.schemas import MEANS
 
 _BYTES = "coalesce(octet_length(msg_value), 0)"
 
-SHARED_INDEX_STREAM = f"""
+INDEXED_RECORDS = f"""
 WITH {DOCUMENTS}
 SELECT partition_no, msg_offset, concat_ws('+', topic, partition_no, msg_offset) AS document_id,
     symbol, time, price, {MEAN_COLUMNS}, prediction, malformed
 FROM indexed"""
 
+SHARED_INDEX_STREAM = INDEX_COMPACTION_JOB = INDEXED_RECORDS
+
 PREDICTION_DEDUP_STREAM = f"""
 WITH {DOCUMENTS}
 SELECT DISTINCT symbol, time, price, {MEAN_COLUMNS}, prediction FROM indexed WHERE NOT malformed"""

@@ -24,6 +24,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are the same, or one lies within the other."""
+    places = (_locate(spark, path) for path in (first, second))
+    outer, inner = sorted(f"{system.makeQualified(at).toString().rstrip('/')}/" for system, at in places)
+    return inner.startswith(outer)
+
+
 def file_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, none of which may hold a comma; empty if there is no such folder."""
     file_system, location = _locate(spark, folder)

@@ -5,16 +5,17 @@ anew when it is redeployed. A record is known by its place in the topic instead,
 again is harmless whoever does it.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricecast.sources.files import exists, file_names, read_text, write_text
+from pricecast.sources.files import exists, file_names, overlap, read_text, write_text
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
@@ -30,6 +31,9 @@ ID_OPTIONS = {
     "org.opensearch.spark.sql": "opensearch.mapping.id",
 }
 
+# Backfills and compactions claim their offsets under this name, so they run one at a time.
+_BULK_WRITER = "bulk"
+
 # Each task puts its own finished files in place, and no job clears the folder of unfinished ones,
 # which other writers may be using.
 _COMMIT_IN_TASKS = {
@@ -65,6 +69,11 @@ def with_identity(records: DataFrame) -> DataFrame:
     return records.withColumns({"document_id": place, "checksum": F.xxhash64("msg_value")})
 
 
+def with_topic(rows: DataFrame) -> DataFrame:
+    """Add the `topic` that delivered rows came from, which is part of their id."""
+    return rows.withColumn("topic", F.regexp_replace("document_id", r"(?:\+[^+]*+){2}\z", ""))
+
+
 class Sink:
     """An `Output` that takes micro-batches of records, each with its `topic`, place and IDENTITY.
 
@@ -113,20 +122,45 @@ class Sink:
             return self.spark.createDataFrame([], self.schema)
         return reader.schema(self.schema).load(self.path).select(*self.columns)
 
-    def _not_yet_held(self, batch: DataFrame) -> DataFrame:
-        """Claim the batch's offsets, and leave out the records that the folder already has.
+    def relocated(self, path: str) -> "Sink":
+        """The same kind of folder at another `path`."""
+        if not self.is_folder:
+            raise ValueError(f"An output of the format {self.format!r} is no folder.")
+        if overlap(self.spark, self.path, path):
+            raise ValueError(f"{path} overlaps with {self.path}.")
+        other = copy.copy(self)
+        other.path = path
+        return other
 
-        Only offsets that were claimed before can be there. A consumer that moves forward therefore
-        never reads the folder, and a replay reads just the row groups of its own offsets.
+    def add_absent(self, rows: DataFrame, tasks: int | None = None) -> None:
+        """Write records that the folder is known to lack, each once, without looking into it.
+
+        One shuffle deals them into even ranges of offsets, so that replays can skip most files.
         """
+        self._claim(rows, _BULK_WRITER)
+        order = [*self.partition_by, "partition_no", "msg_offset"]
+        ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+        distinct = ranges.dropDuplicates([*order, *IDENTITY_COLUMNS])
+        self._save(distinct.select(*self.columns).sortWithinPartitions(*order))
+
+    def _claim(self, rows: DataFrame, writer: str) -> tuple[dict[str, Row], dict[str, int]]:
+        """Claim the rows' offsets. Returns their spans and the earlier claims, by topic partition."""
         ends = F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")
         # One row per topic partition, as in the stream's own log of offsets.
-        rows = batch.groupBy("topic", "partition_no").agg(*ends).collect()
-        spans = {f"{span.topic}+{span.partition_no}": span for span in rows}
+        found = rows.groupBy("topic", "partition_no").agg(*ends).collect()
+        spans = {f"{span.topic}+{span.partition_no}": span for span in found}
         claims = OffsetClaims(self.spark, f"{self.path}/_writers")
         claimed = claims.highest()
-        claims.extend(self.writer, {name: span.last for name, span in spans.items()})
+        claims.extend(writer, {name: span.last for name, span in spans.items()})
+        return spans, claimed
+
+    def _not_yet_held(self, batch: DataFrame) -> DataFrame:
+        """Claim the batch's offsets, and leave out the records that the folder already has.
 
+        Only offsets that were claimed before can be there. A consumer that moves forward therefore
+        never reads the folder, and a replay reads just the row groups of its own offsets.
+        """
+        spans, claimed = self._claim(batch, self.writer)
         again = [name for name in spans.keys() & claimed if spans[name].first <= claimed[name]]
         if not again:
             return batch
@@ -140,7 +174,9 @@ class Sink:
 
     def _write_files(self, rows: DataFrame) -> None:
         # Rebalancing gives a quiet partition one file and splits a busy one over many tasks.
-        rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        self._save(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows)
+
+    def _save(self, rows: DataFrame) -> None:
         writer = rows.write.format(self.format).options(**{**_COMMIT_IN_TASKS, **self.options})
         writer.partitionBy(*self.partition_by).mode("append").save(self.path)
 
