@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.llm.rows import numbered
-from pricecast.llm.words import Words, pieces, text_bytes
+from pricecast.llm.words import PIECE_BYTES, Words, pieces, text_bytes
 
 # The head is broadcast. These bounds keep it below about 50 MB.
 MAX_HEAD_FEATURES = 500_000
@@ -39,6 +39,27 @@ class Features(NamedTuple):
     n_words: np.ndarray
 
 
+class Stretch(NamedTuple):
+    """The `texts` of some `rows`, or a part of one row's. A `bridge` is the pair that a cut parted."""
+
+    rows: slice
+    texts: pa.Array
+    bridge: bytes | None = None
+
+
+def stretches(texts: pa.Array) -> Iterator[Stretch]:
+    """A batch in pieces of bounded size. A long text is cut between words, and all of it is read."""
+    for piece in pieces(texts):
+        last = piece.stop - 1
+        if texts[last].as_buffer().size <= PIECE_BYTES:
+            yield Stretch(piece, texts[piece])
+            continue
+        if piece.start < last:
+            yield Stretch(slice(piece.start, last), texts[piece.start : last])
+        for part, bridge in _parts(texts[last].as_py().translate(_NORMALIZED)):
+            yield Stretch(slice(last, piece.stop), pa.array([part]), bridge)
+
+
 class Vocabulary:
     """Gives the buckets of any text. `head` lists words, and pairs joined by a space."""
 
@@ -60,6 +81,14 @@ class Vocabulary:
         entries = [*sorted(pairs.items()), (len(words) ** 2, 0)]
         self._pair_keys, self._pair_buckets = np.array(entries, np.int64).T.copy()
 
+    def scan(self, texts: pa.Array) -> Iterator[tuple[slice, Features]]:
+        """The `features` of a batch of any size, with their rows. A long text's come in several parts."""
+        for rows, some, bridge in stretches(texts):
+            text, bucket, n_words = self.features(some)
+            if bridge:
+                text, bucket = np.append(text, 0), np.append(bucket, zlib.crc32(bridge) % self.n_buckets)
+            yield rows, Features(text, bucket, n_words)
+
     def features(self, texts: pa.Array) -> Features:
         """All words, then all pairs of neighbouring words, of a few texts in UTF-8."""
         words = _words_of(texts)
@@ -102,6 +131,18 @@ def frequent_features(docs: DataFrame, size: int = 50_000) -> list[bytes]:
     return head.toArrow().sort_by("place")["feature"].to_pylist()
 
 
+def _parts(normalized: bytes) -> Iterator[tuple[bytes, bytes | None]]:
+    """The parts of a long text that have words, each with the pair that leads into it."""
+    start, last_word = 0, None
+    while start < len(normalized):
+        space = normalized.find(b" ", start + PIECE_BYTES)
+        end = len(normalized) if space < 0 else space
+        if part := normalized[start:end].strip(b" "):
+            yield part, last_word and last_word + b" " + part.partition(b" ")[0]
+            last_word = part.rpartition(b" ")[2]
+        start = end
+
+
 def _words_of(texts: pa.Array) -> Words:
     return Words.of([text.translate(_NORMALIZED) for text in texts.to_pylist()])
 
@@ -120,8 +161,8 @@ def _tally(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
     parts = []
     for batch in batches:
-        for piece in pieces(batch[0]):
-            parts.append(_recurring(batch[0][piece]))
+        for stretch in stretches(batch[0]):
+            parts.append(_recurring(stretch.texts))
             if sum(map(len, parts)) > 4 * size:
                 parts = [top(parts)]
     if parts:

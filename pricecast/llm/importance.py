@@ -5,7 +5,8 @@ document's weight is the mean log ratio of the two over its features, and the hi
 Gumbel noise are a draw without replacement. Logarithms are kept as whole thousandths, so sums are
 exact and the draw is the same however the rows are partitioned.
 
-Texts are scanned but never shuffled. Each task sends at most one total per bucket.
+Texts are scanned but never shuffled. Each task sends at most one total per bucket, and its arrays
+of features do not grow with the length of a text.
 """
 
 import math
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pricecast.llm.hashed_features import Vocabulary, frequent_features
 from pricecast.llm.rows import identity, numbered, repeated
-from pricecast.llm.words import pieces, text_bytes
+from pricecast.llm.words import text_bytes
 from pricecast.sources.scratch import materialize
 
 SCALE = 1_000
@@ -83,9 +84,8 @@ def bucket_totals(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(n_buckets, np.int64)
         for batch in batches:
-            for piece in pieces(batch[0]):
-                buckets = vocabulary.value.features(batch[0][piece]).bucket
-                seen += np.bincount(buckets, minlength=n_buckets)
+            for _, features in vocabulary.value.scan(batch[0]):
+                seen += np.bincount(features.bucket, minlength=n_buckets)
         yield pa.record_batch([np.flatnonzero(seen), seen[seen > 0]], ["bucket", "n"])
 
     counts = texts.select(text_bytes()).mapInArrow(count, "bucket long, n long")
@@ -106,11 +106,10 @@ def _measures(vocabulary: Broadcast, gains: np.ndarray) -> Column:
     @F.arrow_udf(", ".join(f"{name} long" for name in _MEASURES))
     def measure(texts: pa.Array) -> pa.Array:
         n_words, n_features, sums = np.zeros((3, len(texts)), np.int64)
-        for piece in pieces(texts):
-            text, bucket, n_words[piece] = vocabulary.value.features(texts[piece])
-            n_texts = piece.stop - piece.start
-            n_features[piece] = np.bincount(text, minlength=n_texts)
-            sums[piece] = np.bincount(text, gains[bucket], n_texts)
+        for rows, (text, bucket, words) in vocabulary.value.scan(texts):
+            n_words[rows] += words
+            n_features[rows] += np.bincount(text, minlength=len(words))
+            sums[rows] += np.bincount(text, gains[bucket], len(words)).astype(np.int64)
         weights = sums // np.maximum(n_features, 1)
         return pa.StructArray.from_arrays([n_words, n_features, weights], _MEASURES)
 

@@ -3,8 +3,10 @@
 import hashlib
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -12,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pricecast.llm import hashed_features
 from pricecast.llm.hashed_features import MAX_HEAD_FEATURES, Vocabulary, frequent_features
 from pricecast.llm.importance import resample, resampled_documents
 from tests.llm.corpus import (
@@ -71,6 +74,35 @@ def test_head_and_tail_both_give_the_plain_crc(texts, others, stride):
             assert found.bucket[found.text == number].tolist() == buckets_of(text, 97)
 
 
+@settings(deadline=None)
+@given(TEXTS, st.integers(1, 9))
+def test_cutting_a_text_loses_and_adds_no_feature(texts, piece_bytes):
+    found = [Counter() for _ in texts]
+    with patch.object(hashed_features, "PIECE_BYTES", piece_bytes):
+        for rows, features in Vocabulary(97).scan(pa.array([text.encode() for text in texts])):
+            for text, bucket in zip(features.text, features.bucket):
+                found[rows][text][bucket] += 1
+    assert found == [Counter(buckets_of(text, 97)) for text in texts]
+
+
+def test_a_long_text_takes_little_more_memory_than_its_bytes(monkeypatch):
+    monkeypatch.setattr(hashed_features, "PIECE_BYTES", 2_000)
+    vocabulary, texts = Vocabulary(97, [b"a b", b"b a"]), pa.array([b"a b " * 250_000])
+    next(vocabulary.scan(texts))
+    tracemalloc.start()
+    n_features = sum(len(features.bucket) for _, features in vocabulary.scan(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_features == 999_999 and peak < 3 * texts.nbytes
+
+
+def test_texts_of_several_pieces_equal_the_plain_definition(spark):
+    texts = [(1, prose(1)), (2, prose(2, 1_000) * 350), (3, " " * 1_100_000), (4, prose(4))]
+    drawn = resample(documents(spark, texts).coalesce(1), target_of(spark, [prose(2)]), 50, n_buckets=503)
+    found = drawn.select("doc_id", "n_features", "weight", "score", "rank").collect()
+    assert in_order(found) == plain_draw(texts, [prose(2)], 503, 50, 0)
+
+
 def test_the_head_takes_no_crc(monkeypatch):
     vocabulary, hashed, crc32 = Vocabulary(97, [b"a b", b"b a"]), [], zlib.crc32
     monkeypatch.setattr(zlib, "crc32", lambda data, *state: hashed.append(data) or crc32(data, *state))
