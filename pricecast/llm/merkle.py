@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.llm.rows import numbered
-from pricecast.operators.series import ROW_NO, Series, overlapping_blocks
+from pricecast.llm.rows import NAMED_ROW_BYTES, numbered
+from pricecast.operators.frames import join_on
+from pricecast.operators.series import ROW_NO, Series, SeriesFacts, overlapping_blocks
 from pricecast.sources.files import read_text, write_text
 from pricecast.sources.scratch import materialize, new_folder
 
@@ -108,21 +109,52 @@ class _Forest:
 
 
 class Manifest:
-    """The manifest that `build_manifest` has stored at `path`. `root` is None for an empty corpus."""
+    """The manifest that `build_manifest` has stored at `path`. `root` is None for an empty corpus.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Whoever can change a corpus may rebuild its manifest too. A `published_root` rules that out.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, published_root: str | None = None):
         self.spark, self.path = spark, path
         header = json.loads(read_text(spark, f"{path}/manifest.json"))
         self.root, self.fields, self.arity = header["root"], header["fields"], header["arity"]
+        if published_root not in (None, self.root):
+            raise ValueError(f"{path} has the root {self.root}, not the published {published_root}.")
         self._trees, self._crown = _forests(spark, path, self.arity)
 
     def subroots(self) -> DataFrame:
         """Each `source` and its `subroot`. Two corpora differ only in sources where these do."""
         return self._table("subroots").select("source", F.col("digest").alias("subroot"))
 
-    def proofs(self) -> DataFrame:
-        """Each row's `doc_id`, `source`, `leaf`, `subroot`, `root` and `proof`."""
-        return self._with_proofs(self._table("leaves"))
+    def proofs(self, wanted: DataFrame | None = None) -> DataFrame:
+        """`doc_id`, `source`, `leaf`, `subroot`, `root` and `proof` of all rows, or of `wanted` ids."""
+        leaves = self._table("leaves")
+        if wanted is not None:
+            leaves = join_on(leaves, wanted.select("doc_id").distinct(), ["doc_id"], "semi")
+        return self._with_proofs(leaves)
+
+    def changes(self, newer: "Manifest") -> DataFrame:
+        """How a later release differs: the `doc_id`, `source` and `leaf` of rows, and copies `gained`.
+
+        Neither corpus is read, and only sources whose subroots differ are compared leaf by leaf. A
+        removed row has gained -1, and an edited one appears with its old leaf and with its new one.
+        This is exact also for null and repeated ids. Equal or empty releases give no rows.
+        """
+        if newer.fields != self.fields:
+            raise ValueError(f"Digests of {self.fields} and of {newer.fields} cannot be compared.")
+
+        def signed(name: str, *keys: str) -> DataFrame:
+            before = self._table(name).select(*keys, "digest", F.lit(-1).alias("gained"))
+            return before.union(newer._table(name).select(*keys, "digest", F.lit(1)))
+
+        def net(rows: DataFrame) -> DataFrame:
+            sums = rows.groupBy(*rows.columns[:-1]).agg(F.sum("gained").alias("gained"))
+            return sums.where("gained != 0")
+
+        sources = net(signed("subroots", "source")).select("source").distinct()
+        touched = SeriesFacts(sources, ["source"], NAMED_ROW_BYTES)
+        leaves = touched.attach(signed("leaves", "doc_id", "source"))
+        return net(leaves).withColumnRenamed("digest", "leaf")
 
     def verify(self, copy: DataFrame) -> DataFrame:
         """Check a copy of the corpus row by row: `proofs`, `found_leaf`, `folded_root`, `verified`.

@@ -1,6 +1,7 @@
 """The manifest equals trees built in plain Python, and finds every change to a copy."""
 
 import hashlib
+from collections import Counter
 from itertools import batched, groupby
 
 import pytest
@@ -90,6 +91,24 @@ def test_a_stored_manifest_finds_changed_missing_and_added_rows(spark, tmp_path)
     assert manifest.subroots().count() == 3
 
 
+def test_two_releases_are_compared_and_single_rows_proven_without_the_texts(spark):
+    texts = [(n, f"text {n}") for n in range(9)] + [(3, "twin"), (6, "text 6"), (None, None), (None, "")]
+    later = [text for text in texts if text not in [(3, "twin"), (None, ""), (2, "text 2")]]
+    later += [(3, "Twin"), (6, "text 6"), (11, "new")]
+    releases = [documents(spark, rows) for rows in (texts, later)]
+    old, new = map(build_manifest, releases)
+    before, after = (Counter((r.doc_id, r.source, leaf_of(r)) for r in d.collect()) for d in releases)
+    after.subtract(before)
+    assert in_order(old.changes(new).collect()) == in_order((*row, n) for row, n in after.items() if n)
+    assert old.changes(Manifest(spark, old.path, published_root=old.root)).isEmpty()
+    with pytest.raises(ValueError, match="not the published"):
+        Manifest(spark, new.path, published_root=old.root)
+
+    proofs = old.proofs(documents(spark, [(None, ""), (4, ""), (4, ""), (99, "")]))
+    proven = proofs.select("doc_id", folded(F.col("leaf"), F.col("proof"))).collect()
+    assert in_order(proven) == in_order((doc_id, old.root) for doc_id in (None, None, 4))
+
+
 def test_a_lone_row_is_its_own_root(spark):
     docs = documents(spark, [(1, "only")])
     (row,) = build_manifest(docs).verify(docs).collect()
