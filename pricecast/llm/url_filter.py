@@ -10,6 +10,7 @@ from pricecast.llm.domains import SuffixRules, site_name, url_host, url_path
 from pricecast.llm.host_reputation import host_reputation
 from pricecast.llm.quality_rules import judge_quality
 from pricecast.llm.rows import NAMED_ROW_BYTES
+from pricecast.llm.rule_lists import VERDICTS, with_listed_ruling
 from pricecast.operators.series import SeriesFacts
 
 _UNSEEN = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
@@ -26,7 +27,7 @@ class UrlRule:
     path: str = ""
 
     def __post_init__(self):
-        if self.verdict not in ("allow", "block"):
+        if self.verdict not in VERDICTS:
             raise ValueError(f"A rule must allow or block, not {self.verdict!r}.")
 
     @property
@@ -42,7 +43,7 @@ class UrlRule:
 def filter_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
     suffixes: SuffixRules = SuffixRules(),
@@ -51,7 +52,8 @@ def filter_urls(
 
     The longest rule that fits gives the verdict, and of equally long ones a rule that blocks.
     Without one, a page is blocked if `outcomes` (`url`, `is_bad`) show with the given `confidence`
-    that more than `max_bad_rate` of its host's pages are bad. See `host_reputation`.
+    that more than `max_bad_rate` of its host's pages are bad. See `host_reputation`. A few rules
+    become one expression. Long lists are best given as a table, as `with_listed_ruling` describes.
 
     A URL that is null or has no `://` has an empty host and path. A host without outcomes is judged
     by its domain and suffix, and with no outcomes at all only rules block. URLs are read whole, and
@@ -78,7 +80,10 @@ def filter_urls(
         **{name: F.col(name) for name in rates},
     }
     kept = {name: F.col("page")[name] for name in pages.columns if name.lower() not in added}
-    ruled = rated.withColumn("ruling", _ruling(rules))
+    if isinstance(rules, DataFrame):
+        ruled = with_listed_ruling(rated, rules)
+    else:
+        ruled = rated.withColumn("ruling", _ruling(rules))
     return ruled.select(*(column.alias(name) for name, column in (kept | added).items()))
 
 

@@ -13,12 +13,14 @@ from pricecast.llm import queries
 from pricecast.llm.beta import beta_quantile
 from pricecast.llm.domains import SuffixRules, registered_domain, site_name
 from pricecast.llm.host_reputation import host_reputation, scatter
+from pricecast.llm.rule_lists import VERDICTS, read_rule_list, with_listed_ruling
 from pricecast.llm.tables import SCHEMAS
 from pricecast.llm.url_filter import UrlRule, allowed_pages, filter_urls, quality_outcomes
 from tests.llm.corpus import assert_clashes_kept, frame, in_order, junk, prose, with_clashes
 from tests.support import data_dir, stored_rows
 
 OUTCOMES = "url string, is_bad boolean"
+RULES = "verdict string, host string, path string"
 
 
 def outcomes_of(spark, hosts: dict[str, tuple[int, int]]):
@@ -155,6 +157,34 @@ def test_odd_urls_without_any_outcomes(spark):
     assert allowed.columns == pages.columns and allowed.count() == len(urls) - 4
 
 
+def test_a_table_of_rules_rules_as_trying_each_would(spark, either_limits):
+    def address(labels: int, letters: int) -> tuple[str, str]:
+        host = ".".join(rng.choices(["a", "b", "ab", "é"], k=rng.randint(1, labels)))
+        return host, "".join(["/", *rng.choices("x/😀", k=letters)])[: rng.randint(0, letters + 1)]
+
+    rng = random.Random(0)
+    rules = [UrlRule(rng.choice(VERDICTS), *address(3, 3)) for _ in range(400)]
+    rules = sorted((r for r in rules if len(r.name) > 2), key=lambda r: (r.verdict != "block", r.name))
+    urls = [address(5, 5) for _ in range(600)] + [("", ""), ("a." * 50_000 + "b", "/x")] * 2
+    table = frame(spark, RULES, [(r.verdict, r.host, r.path or None) for r in rules] + [("block", None, "")])
+    ruled = with_listed_ruling(frame(spark, "host string, path string", urls), table)
+    expected = [plain_ruling(f"://{host}{path}", rules) for host, path in urls]
+    assert in_order(ruled.select("host", "path", "ruling.name", "ruling.verdict").collect()) == in_order(expected)
+    assert {ruling[-1] for ruling in expected} == {None, *VERDICTS}
+
+
+def test_a_published_list_filters_pages(spark, tmp_path):
+    (tmp_path / "list.txt").write_text("# Made up\n\n Spam.test # why\r\nforum.test/Ads/\n")
+    expected = {"x.spam.test": "spam.test", "forum.test/Ads/1": "forum.test/Ads/", "forum.test/ads/": None}
+    pages = frame(spark, "name string, url string", [(name, f"https://{name}") for name in expected])
+    rules = read_rule_list(spark, str(tmp_path / "list.txt"), "block")
+    judged = filter_urls(pages, frame(spark, OUTCOMES, []), rules).collect()
+    assert {row.name: row.rule for row in judged} == expected
+    assert all(row.verdict == ("block" if row.rule else "allow") for row in judged)
+    with pytest.raises(ValueError, match="allow or block"):
+        with_listed_ruling(pages, frame(spark, RULES, [(None, "com", "")]))
+
+
 def test_outcomes_by_the_quality_rules(spark):
     def page(text: str) -> str:
         return f"<style>{'p{}|' * 500}</style><!-- # --><p>{text.replace(chr(10), '</p><p>')}"
