@@ -10,6 +10,7 @@ import math
 
 from pyspark.sql import DataFrame
 
+from pricecast import settings
 from pricecast.operators.reconciliation import Reconciliation
 from pricecast.sources.files import total_bytes
 from pricecast.sources.outputs import Sink, with_identity, with_topic
@@ -44,7 +45,7 @@ def backfill(job: PredictionIndex, records: DataFrame) -> dict[str, int]:
 
 
 def compact(output: Sink, path: str, file_bytes: int = FILE_BYTES) -> Sink:
-    """Copy a folder to `path` with each record once, in sorted files of about `file_bytes`.
+    """Copy a folder to `path` with each record once, in sorted files of up to about `file_bytes`.
 
     Consumers may run on meanwhile. To switch over, stop them, compact again, which copies only what
     has arrived since, and restart them with the new path. The old folder is left as it is.
@@ -58,5 +59,12 @@ def compact(output: Sink, path: str, file_bytes: int = FILE_BYTES) -> Sink:
         missing = materialize(Reconciliation(rows, held).missing_rows())
         rows, size = missing, size * missing.count() / max(rows.count(), 1)
     if not rows.isEmpty():
-        target.add_absent(rows, math.ceil(size / file_bytes))
+        target.add_absent(rows, _tasks(rows, size, file_bytes))
     return target
+
+
+def _tasks(rows: DataFrame, size: float, file_bytes: int) -> int:
+    """A task for each file's worth of the stored `size`, and for each core that gets a full block."""
+    spark = rows.sparkSession
+    busy = min(spark.sparkContext.defaultParallelism, rows.count() // settings.block_rows(spark))
+    return max(math.ceil(size / file_bytes), busy)

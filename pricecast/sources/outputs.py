@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -136,11 +136,16 @@ class Sink:
         """Write records that the folder is known to lack, each once, without looking into it.
 
         One shuffle deals them into even ranges of offsets, so that replays can skip most files.
+        Subfolders follow each other by hash, or else one task would create all the small old ones.
         """
         self._claim(rows, _BULK_WRITER)
         order = [*self.partition_by, "partition_no", "msg_offset"]
-        ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
-        distinct = ranges.dropDuplicates([*order, *IDENTITY_COLUMNS])
+        turn = {"_turn": F.xxhash64(*self.partition_by)} if self.partition_by else {}
+        dealt, keys = rows.select(*self.columns).withColumns(turn), [*turn, *order]
+        ranges = dealt.repartitionByRange(tasks, *keys) if tasks else dealt.repartitionByRange(*keys)
+        # In this order of keys, one sort serves both to find the copies and to write the files.
+        copies = Window.partitionBy(*order, *IDENTITY_COLUMNS, *turn).orderBy("msg_offset")
+        distinct = ranges.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
         self._save(distinct.select(*self.columns).sortWithinPartitions(*order))
 
     def _claim(self, rows: DataFrame, writer: str) -> tuple[dict[str, Row], dict[str, int]]:

@@ -6,14 +6,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from pricecast import settings
 from pricecast.__main__ import main
 from pricecast.jobs.index_upkeep import audit, backfill, compact
 from pricecast.operators.reconciliation import FAULTS, Reconciliation
 from pricecast.sources.outputs import Output, Sink, with_identity, with_topic
 from pricecast.sources.topics import FolderTopics
 from pricecast.streaming.predictions import PredictionIndex
-from tests.support import assert_rows, assert_same_table, frame
+from tests.support import assert_rows, assert_same_table, frame, spark_settings
 from tests.test_shared_outputs import ROW, batch, grid, places_in, records, send
 
 LOG = "topic string, partition_no int, msg_offset bigint, msg_value binary"
@@ -105,6 +107,25 @@ def test_a_dominant_day_is_cut_into_even_files(spark, tmp_path):
     assert sum(rows) == 4_000 and len(rows) >= 4 and max(rows) < 2 * min(rows)
 
 
+def test_an_index_smaller_than_a_file_is_still_compacted_on_all_cores(spark, tmp_path):
+    sink = Sink(spark, Output(), str(tmp_path / "old"), ROW)
+    sink.append(batch(spark, grid(1, range(4_000))))
+    with spark_settings(spark, {settings.BLOCK_ROWS: 1_000}):
+        compact(sink, str(tmp_path / "new"))
+    assert len(files_in(tmp_path / "new")) == min(spark.sparkContext.defaultParallelism, 4)
+    assert places_in(tmp_path / "new") == grid(1, range(4_000))
+
+
+def test_small_old_days_are_not_all_written_by_one_task(spark, tmp_path):
+    sink = Sink(spark, Output(), str(tmp_path), ROW, ["day"])
+    day = F.expr("if(msg_offset < 40, msg_offset, 40 + msg_offset % 8)")
+    sink.add_absent(batch(spark, grid(1, range(4_000))).withColumn("day", day), 4)
+    old_days = [file for no in range(40) for file in files_in(tmp_path / f"day={no}")]
+    tasks = Counter(file.name.split("-")[1] for file in old_days)
+    assert len(old_days) == 40 and max(tasks.values()) <= 25
+    assert places_in(tmp_path) == grid(1, range(4_000))
+
+
 def test_empty_folders_and_unfit_targets(spark, tmp_path):
     sink = Sink(spark, Output(), str(tmp_path / "old"), ROW)
     assert compact(sink, str(tmp_path / "older")).read().isEmpty()
