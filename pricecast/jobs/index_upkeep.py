@@ -9,6 +9,7 @@ import logging
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricecast import settings
 from pricecast.operators.reconciliation import Reconciliation
@@ -21,6 +22,12 @@ log = logging.getLogger(__name__)
 
 FILE_BYTES = 128 * 1024 * 1024
 
+# A task sorts its rows uncompressed, and takes at most about this many times a file's size of them.
+UNPACKED_FILES = 3
+
+# What a field takes up in a row that is being sorted, apart from its text.
+_FIELD_BYTES = 8
+
 
 def audit(output: Sink, records: DataFrame) -> Reconciliation:
     """Compare an output with a topic's `records`. No payload is decoded, and consumers may run on."""
@@ -64,7 +71,14 @@ def compact(output: Sink, path: str, file_bytes: int = FILE_BYTES) -> Sink:
 
 
 def _tasks(rows: DataFrame, size: float, file_bytes: int) -> int:
-    """A task for each file's worth of the stored `size`, and for each core that gets a full block."""
+    """A task for each file's worth of the stored `size`, and for each core that gets a full block.
+
+    Rows that compress well get more tasks, so that a task's memory does not depend on the payloads.
+    """
     spark = rows.sparkSession
-    busy = min(spark.sparkContext.defaultParallelism, rows.count() // settings.block_rows(spark))
-    return max(math.ceil(size / file_bytes), busy)
+    texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
+    row_bytes = sum(lengths, F.lit(_FIELD_BYTES * len(rows.columns)))
+    count, unpacked = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    busy = min(spark.sparkContext.defaultParallelism, count // settings.block_rows(spark))
+    return max(math.ceil(max(size, unpacked / UNPACKED_FILES) / file_bytes), busy)

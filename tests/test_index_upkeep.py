@@ -126,6 +126,17 @@ def test_small_old_days_are_not_all_written_by_one_task(spark, tmp_path):
     assert places_in(tmp_path) == grid(1, range(4_000))
 
 
+def test_rows_that_compress_well_do_not_pile_up_in_one_task(spark, tmp_path):
+    sink = Sink(spark, Output(), str(tmp_path / "old"), f"{ROW}, raw string")
+    sink.append(batch(spark, grid(1, range(2_000))).withColumn("raw", F.lit("x" * 5_000)))
+    file_bytes = 500_000
+    assert sum(file.stat().st_size for file in files_in(tmp_path / "old")) < file_bytes
+    compact(sink, str(tmp_path / "new"), file_bytes)
+    rows = [pq.read_metadata(file).num_rows for file in files_in(tmp_path / "new")]
+    assert max(rows) * 5_000 < 5 * file_bytes
+    assert places_in(tmp_path / "new") == grid(1, range(2_000))
+
+
 def test_empty_folders_and_unfit_targets(spark, tmp_path):
     sink = Sink(spark, Output(), str(tmp_path / "old"), ROW)
     assert compact(sink, str(tmp_path / "older")).read().isEmpty()
