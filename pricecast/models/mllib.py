@@ -1,17 +1,30 @@
 """Training with MLlib, for users who want one of its pipelines.
 
 Its first tree has weight 1, so its models differ from those of `train`. Nothing falls back to it.
+
+MLlib passes over its input several times for every tree. Rows in the same bins share every split,
+so a large table is first merged into one weighted row per cell of bins. Under squared error these
+give the same splits, gains and leaves as all the rows would in those bins.
 """
 
+import sys
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.models.boosting import MAX_BINS, BoostSettings
+from pricecast.models.boosting import EDGE_ROWS, MAX_BINS, BoostSettings
+from pricecast.operators.groups import matrix
 from pricecast.schemas import FEATURES, LABEL
-from pricecast.sources.scratch import new_folder, shared_folder
+from pricecast.sources.scratch import materialize, new_folder, shared_folder
+
+# Up to this many rows, MLlib's time goes into starting its jobs, and merging would save little.
+MERGE_ROWS = 500_000
+
+_BINS = [f"{name}_bin" for name in FEATURES]
 
 
 def assembler() -> VectorAssembler:
@@ -20,7 +33,10 @@ def assembler() -> VectorAssembler:
 
 
 def fit_pipeline(rows: DataFrame, settings: BoostSettings) -> PipelineModel:
-    """Fit an assembler and boosted trees on rows that have every feature and a price."""
+    """Fit an assembler and boosted trees on rows that have every feature and a price.
+
+    If the rows are merged, the pipeline begins with a stage that bins the features.
+    """
     # MLlib cuts the lineage of its residuals in the checkpoint folder.
     shared_folder(rows.sparkSession)
     trees = GBTRegressor(
@@ -35,7 +51,16 @@ def fit_pipeline(rows: DataFrame, settings: BoostSettings) -> PipelineModel:
         featureSubsetStrategy=str(settings.features_per_tree(len(FEATURES))),
         seed=settings.seed,
     )
-    return Pipeline(stages=[assembler(), trees]).fit(rows)
+    # MLlib would sample whole cells, so rows that are to be sampled stay apart.
+    if settings.row_share < 1 or (count := rows.count()) <= MERGE_ROWS:
+        return Pipeline(stages=[assembler(), trees]).fit(rows)
+    bins = _bucketizer(rows, count, settings.seed)
+    # Without their metadata the bins count as ordered values, not as categories.
+    keys = (F.col(name).cast("int").alias(name, metadata={}) for name in _BINS)
+    totals = F.avg(LABEL).alias(LABEL), F.count("*").alias("rows")
+    cells = materialize(bins.transform(rows).groupBy(*keys).agg(*totals))
+    fitted = Pipeline(stages=[assembler().setInputCols(_BINS), trees.setWeightCol("rows")]).fit(cells)
+    return PipelineModel([bins, *fitted.stages])
 
 
 def pipeline_nodes(spark: SparkSession, pipeline: PipelineModel) -> DataFrame:
@@ -48,6 +73,8 @@ def pipeline_nodes(spark: SparkSession, pipeline: PipelineModel) -> DataFrame:
     # MLlib records a gain per row, and after the first tree on doubled residuals.
     gain = F.col("gain") * F.col("impurityStats")[0] / F.when(F.col("treeID") > 0, 4).otherwise(1)
     threshold = F.get("split.leftCategoriesOrThreshold", 0)
+    if isinstance(pipeline.stages[0], Bucketizer):
+        threshold = _upper_edge(pipeline.stages[0], F.col("split.featureIndex"), threshold)
     return saved.select(
         F.col("treeID").alias("tree_no"),
         F.col("id").alias("node_no"),
@@ -59,3 +86,32 @@ def pipeline_nodes(spark: SparkSession, pipeline: PipelineModel) -> DataFrame:
         F.when(is_leaf, F.col("prediction")).otherwise(0.0).alias("leaf_value"),
         F.when(is_leaf, 0.0).otherwise(gain).alias("gain"),
     )
+
+
+def _bucketizer(rows: DataFrame, count: int, seed: int) -> Bucketizer:
+    """Bins of equal frequency. As in MLlib, their edges are placed on a sample of bounded size."""
+    sample = rows.select(*FEATURES).sample(min(EDGE_ROWS / count, 1.0), seed).toArrow()
+    # A bucket leaves out its upper end, whereas a value that equals a threshold goes left.
+    ends = (np.nextafter(_edges(values), np.inf).tolist() for values in matrix(sample.columns).T)
+    # There must be two buckets at least, also for a constant feature.
+    splits = [[-np.inf, *(inner or [sys.float_info.max]), np.inf] for inner in ends]
+    return Bucketizer(splitsArray=splits, inputCols=list(FEATURES), outputCols=_BINS)
+
+
+def _edges(values: np.ndarray) -> np.ndarray:
+    """Midpoints between neighbouring values, one wherever another bin's share of them is full."""
+    distinct, counts = np.unique(values, return_counts=True)
+    edges = (distinct[:-1] + distinct[1:]) / 2
+    if len(distinct) > MAX_BINS:
+        chosen, share = [], len(values) / MAX_BINS
+        for place, reached in enumerate((counts.cumsum() - counts / 2)[1:].tolist()):
+            if reached > share * (len(chosen) + 1):
+                chosen.append(place)
+        edges = edges[chosen]
+    return np.unique(edges)
+
+
+def _upper_edge(bins: Bucketizer, feature_no: Column, threshold: Column) -> Column:
+    """The largest value of a feature whose bin number is at most `threshold`."""
+    edges = (F.lit(np.nextafter(splits[1:], -np.inf)) for splits in bins.getSplitsArray())
+    return F.get(F.get(F.array(*edges), feature_no), threshold.cast("int"))

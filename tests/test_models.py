@@ -142,6 +142,32 @@ def test_exported_mllib_trees_predict_as_mllib_does(spark):
     assert_same_table(with_prediction(rows, model), pipeline.transform(rows).drop("features"))
 
 
+def test_mllib_grows_the_same_trees_from_merged_rows(spark, monkeypatch):
+    def fitted():
+        pipeline = mllib.fit_pipeline(rows, FEW_TREES)
+        return pipeline, mllib.pipeline_nodes(spark, pipeline).toArrow()
+
+    # One feature has more values than bins, one is constant, and many rows share each cell.
+    rows = sample_rows(spark, {"A": 3_000}).withColumns(
+        {"time": F.expr("time % 2"), MEANS[1]: F.lit(7.0), MEANS[2]: F.floor(F.col(MEANS[2]) / 5e5)}
+    )
+    _, expected = fitted()
+    sizes, fit = [], mllib.GBTRegressor.fit
+    monkeypatch.setattr(mllib, "MERGE_ROWS", 0, raising=False)
+    monkeypatch.setattr(
+        mllib.GBTRegressor, "fit", lambda trees, given: sizes.append(given.count()) or fit(trees, given)
+    )
+    pipeline, nodes = fitted()
+    assert sizes[0] <= 4 * mllib.MAX_BINS
+    assert_same_table(nodes, expected)
+
+    model = Ensemble.from_nodes(nodes)
+    cuts = [node["threshold"] for node in nodes.to_pylist() if node["feature_no"] == 1]
+    probes = rows.unionByName(rows.limit(5).withColumn(MEANS[0], F.explode(F.lit(cuts))))
+    predicted = pipeline.transform(probes).select(*rows.columns, "prediction")
+    assert_same_table(with_prediction(probes, model), predicted)
+
+
 def test_saving_replaces_a_model_whole_and_leaves_the_others(spark, tmp_path):
     models = ModelStore(spark, str(tmp_path), ["symbol"])
     first = train(sample_rows(spark, {"A": 50, "B": 50}), BY_SYMBOL, {"m": SHALLOW})
