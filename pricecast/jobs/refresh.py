@@ -1,8 +1,9 @@
 """The recurring job: merge landed files, and retrain only the symbols whose prices changed."""
 
 import logging
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.functions.numbers import mid_price
@@ -40,30 +41,40 @@ class ModelRefresh:
     def rebuild(self, candles: DataFrame) -> None:
         """Start over from an archive, and train the models that it calls for."""
         self.archive.rebuild(candles)
-        self._train_due()
+        prices = self._prices()
+        self._train(self._due(prices.groupBy("symbol").agg(*_totals())), prices)
 
     def refresh(self, lines: DataFrame) -> DataFrame:
         """Merge CSV lines and retrain. Reports each priced symbol's change and newest prediction."""
         before = self._prices().select("symbol", "time", F.col("price").alias("old_price"))
         merged = self.archive.merge(lines).withColumn("price", mid_price())
         changed = (F.col("action") == "inserted") | ~F.col("price").eqNullSafe(F.col("old_price"))
+        flags = F.isnotnull("old_price").alias("was_priced"), changed.alias("changed")
+        # Each read of the archive shuffles all its writes together, so the later steps share one.
+        minutes = merged.join(before, ["symbol", "time"], "left")
+        minutes = materialize(minutes.select("symbol", "time", "price", *flags))
+        prices = minutes.select("symbol", "time", "price")
         changes = materialize(
-            merged.join(before, ["symbol", "time"], "left")
-            .groupBy("symbol")
-            .agg(
-                F.count("old_price").alias("rows_before"),
-                F.count_if(changed).alias("changed_minutes"),
-                F.count("price").alias("train_rows"),
+            minutes.groupBy("symbol").agg(
+                *_totals(),
+                F.count_if("was_priced").alias("rows_before"),
+                F.count_if("changed").alias("changed_minutes"),
                 F.max(F.when(F.isnotnull("price"), F.col("time"))).alias("newest"),
             )
         )
         log.info("The quarantine holds %d bad lines.", self.archive.quarantine.read().count())
-        self._train_due()
+        due, ends = self._due(changes), changes.select("symbol", "newest")
+        learned = self._train(due, prices)
 
-        known = SeriesFacts(changes.select("symbol", "newest"), ["symbol"]).attach(self._prices())
-        tails = newest_rows(known.where("time <= newest"), MINUTE_SERIES, HISTORY_ROWS)
-        newest = with_trailing_means(materialize(tails), MINUTE_SERIES).where("recency = 1")
-        scored = score_with_own_models(materialize(newest), self.models.nodes(), ["symbol"])
+        # Symbols that were just trained have their means already. Only the others need their tails.
+        kept = SeriesFacts(ends.join(due, "symbol", "anti"), ["symbol"]).attach(prices)
+        tails = newest_rows(materialize(kept.where("time <= newest")), MINUTE_SERIES, HISTORY_ROWS)
+        # A tail always fits a task, so its means are taken where it is, without another shuffle.
+        features = with_trailing_means(tails.drop("recency"), replace(MINUTE_SERIES, long_keys=()))
+        if learned is not None:
+            features = features.unionByName(SeriesFacts(ends, ["symbol"]).attach(learned))
+        newest = materialize(features.where("time = newest"))
+        scored = score_with_own_models(newest, self.models.nodes(), ["symbol"])
         action = (
             F.when(F.col("rows_before") == 0, "new")
             .when(F.col("changed_minutes") > 0, "retrained")
@@ -77,16 +88,23 @@ class ModelRefresh:
     def _prices(self) -> DataFrame:
         return self.archive.candles.read().select("symbol", "time", mid_price().alias("price"))
 
-    def _train_due(self) -> None:
-        digests = self._prices().groupBy("symbol").agg(
-            F.bit_xor(F.xxhash64("time", "price")).alias("digest"), F.count("price").alias("priced")
-        )
-        due = materialize(digests.join(self.learned.read(), ["symbol", "digest"], "anti"))
+    def _due(self, totals: DataFrame) -> DataFrame:
+        digests = totals.select("symbol", "digest", "train_rows")
+        return materialize(digests.join(self.learned.read(), ["symbol", "digest"], "anti"))
+
+    def _train(self, due: DataFrame, archived: DataFrame) -> DataFrame | None:
+        """Replace the models of the `due` symbols. Returns the rows that they learned, if any is due."""
         if due.isEmpty():
-            return
-        prices = SeriesFacts(due.select("symbol"), ["symbol"]).attach(self._prices())
+            return None
+        prices = SeriesFacts(due.select("symbol"), ["symbol"]).attach(archived)
         series = MINUTE_SERIES.sized_by(prices)
         rows = materialize(trainable(with_trailing_means(prices, series)))
         self.models.save(train(rows, series, {MODEL_NAME: self.settings}))
-        self.models.drop(due.where("priced = 0").withColumn("model_name", F.lit(MODEL_NAME)))
+        self.models.drop(due.where("train_rows = 0").withColumn("model_name", F.lit(MODEL_NAME)))
         self.learned.upsert(due)
+        return rows
+
+
+def _totals() -> tuple[Column, Column]:
+    """Aggregates over a symbol's minutes: the digest of their prices, and how many have one."""
+    return F.bit_xor(F.xxhash64("time", "price")).alias("digest"), F.count("price").alias("train_rows")

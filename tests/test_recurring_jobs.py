@@ -72,6 +72,33 @@ def test_a_refresh_trains_only_what_changed_and_recovers_from_a_stop(spark, tmp_
     assert job.models.nodes().where("symbol = 'emptied'").isEmpty()
 
 
+def test_a_refresh_reads_the_merged_archive_once_and_takes_each_mean_once(spark, tmp_path, monkeypatch):
+    def spied_read():
+        writes.append(len(job.archive.candles.folders()))
+        return read()
+
+    def spied_means(rows, series):
+        averaged.extend((row.symbol, row.time) for row in rows.collect())
+        return means(rows, series)
+
+    minutes = [(name, minute) for name in ("kept", "changed") for minute in range(3)]
+    candles = [
+        (no, name, instant(60 * minute), None, *[5.0 if minute < 2 else None] * 2, *[None] * 11)
+        for no, (name, minute) in enumerate(minutes)
+    ]
+    job = refresh.ModelRefresh(spark, str(tmp_path))
+    job.rebuild(frame(spark, CANDLES, candles))
+    writes, read, averaged, means = [], job.archive.candles.read, [], refresh.with_trailing_means
+    monkeypatch.setattr(job.archive.candles, "read", spied_read)
+    monkeypatch.setattr(refresh, "with_trailing_means", spied_means)
+    assert_rows(
+        job.refresh(landing(spark, {"changed": [line(3, 5), line(4, "")]})),
+        [("kept", "kept", 0, 2, 60, 5.0, 5.0), ("changed", "retrained", 2, 3, 180, 5.0, 5.0)],
+    )
+    assert writes.count(2) == 1
+    assert len(averaged) == len(set(averaged))
+
+
 def test_any_layout_gives_the_same_forecast(spark, tmp_path):
     standard = [CANDLE_FIELDS, *(line(minute, 5 + minute).split(",") for minute in range(4))]
     layouts = {"standard": range(15), "reordered": range(14, -1, -1), "three": (3, 0, 2)}
