@@ -119,7 +119,9 @@ def test_an_index_smaller_than_a_file_is_still_compacted_on_all_cores(spark, tmp
 def test_small_old_days_are_not_all_written_by_one_task(spark, tmp_path):
     sink = Sink(spark, Output(), str(tmp_path), ROW, ["day"])
     day = F.expr("if(msg_offset < 40, msg_offset, 40 + msg_offset % 8)")
-    sink.add_absent(batch(spark, grid(1, range(4_000))).withColumn("day", day), 4)
+    # With every row in the sample, the borders of the ranges do not vary from run to run.
+    with spark_settings(spark, {"spark.sql.execution.rangeExchange.sampleSizePerPartition": 4_000}):
+        sink.add_absent(batch(spark, grid(1, range(4_000))).withColumn("day", day), 4)
     old_days = [file for no in range(40) for file in files_in(tmp_path / f"day={no}")]
     tasks = Counter(file.name.split("-")[1] for file in old_days)
     assert len(old_days) == 40 and max(tasks.values()) <= 25
