@@ -15,6 +15,8 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def license_matches(
     of equally good ones the first by name. Repeated rows give their matches once.
     """
     ratio = _least_share(templates, threshold)
-    known = _with_bigrams(_template_table(docs.sparkSession, templates))
+    known = _template_table(docs.sparkSession, templates)
     known = known.select("template", "license", F.col("bigrams").alias("expected"), "size")
     least, most = F.ceil(F.col("size") * ratio - 1e-9), F.floor(F.col("size") / ratio + 1e-9)
     by_size = known.where(F.col("size") > 0).select(
@@ -57,8 +59,7 @@ def license_matches(
     )
 
     passages = _with_bigrams(_passages(docs).withColumn("text", F.explode(_readings())))
-    promising = passages.where(_familiar_bigrams(known) >= F.col("size") * ratio - 1e-9)
-    candidates = promising.join(F.broadcast(by_size), "size")
+    candidates = _promising(passages, known, ratio).join(F.broadcast(by_size), "size")
     pairs = candidates.join(F.broadcast(known.drop("size")), "template")
     common = F.size(F.array_intersect("bigrams", "expected"))
     scored = pairs.withColumn("dice", 2 * common / (F.col("size") + F.size("expected")))
@@ -79,12 +80,9 @@ def license_windows(
     wording gives one licence. Repeated rows give their matches once.
     """
     ratio = _least_share(templates, threshold)
-    known = _with_sequence(_template_table(docs.sparkSession, templates))
-    distinct = F.array_distinct("sequence")
-    sizes = known.select(
-        "template", "license", F.size("sequence").alias("span"), F.size(distinct).alias("size")
-    )
-    index = F.broadcast(known.select("template", F.explode(distinct).alias("bigram")))
+    known = _template_table(docs.sparkSession, templates)
+    sizes = known.select("template", "license", "span", "size")
+    index = F.broadcast(known.select("template", F.explode("bigrams").alias("bigram")))
     texts = docs.select(identity().alias("identity"), whole_text().alias("text"))
 
     def placed(rows: DataFrame) -> DataFrame:
@@ -151,8 +149,7 @@ def _possible_texts(
 ) -> DataFrame:
     """`doc_id` and `text` of the documents in which a match cannot be ruled out."""
     ratio = _least_share(templates, threshold)
-    known = _with_bigrams(_template_table(docs.sparkSession, templates))
-    sets = [row["bigrams"] for row in known.collect()]
+    sets = [row["bigrams"] for row in _template_table(docs.sparkSession, templates).collect()]
     uses = Counter(word for bigrams in sets for bigram in bigrams for word in bigram.split())
     anchors = {""}
     for bigrams in sets:
@@ -205,6 +202,8 @@ def _without_covered(windows: DataFrame) -> DataFrame:
     # Two copies of a template start at least its length apart.
     places = windows.groupBy("identity", "template", "span", F.floor(start / span))
     best = places.agg(F.min(rank).alias("rank")).select("identity", "span", "rank", "rank.start")
+    # Unless these rows are stored, each side of the join below repeats the whole plan behind them.
+    best = materialize(best)
     cells = F.sequence(F.floor(start / _CELL_WORDS), F.floor((start + span) / _CELL_WORDS))
     rivals = best.select(
         "identity", F.explode(cells).alias("cell"), F.struct("rank", "start", "span").alias("rival")
@@ -220,28 +219,35 @@ def _without_covered(windows: DataFrame) -> DataFrame:
 
 
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    rows = [
-        F.struct(
-            F.lit(number).alias("template"), F.lit(name).alias("license"), F.lit(text).alias("text")
-        )
-        for number, (name, text) in enumerate(templates)
-    ]
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
-
+    """Each `template` with its `license`, its distinct `bigrams`, their `size`, and its `span`.
 
-def _familiar_bigrams(known: DataFrame) -> Column:
-    """At least the number of a passage's `bigrams` that any template has, by a table of hashes."""
+    The texts travel as rows. As literals they would be spelled out wherever a plan reads them,
+    in a description that the driver builds anew after every stage and then retains.
+    """
+    columns = {
+        "template": pa.array(range(len(templates)), pa.int32()),
+        "license": pa.array([name for name, _ in templates], pa.string()),
+        "text": pa.array([text for _, text in templates], pa.string()),
+    }
+    known = _with_sequence(spark.createDataFrame(pa.table(columns)).coalesce(1))
+    known = known.withColumns({"bigrams": F.array_distinct("sequence"), "span": F.size("sequence")})
+    return materialize(known.drop("sequence").withColumn("size", F.size("bigrams").cast("long")))
+
+
+def _promising(passages: DataFrame, known: DataFrame, ratio: float) -> DataFrame:
+    """The passages of whose `bigrams` the templates may have `ratio`, by a table of hashes."""
     hashed = known.select(F.explode("expected").alias("bigram")).select(F.hash("bigram"))
-    hashes = {value for (value,) in hashed.collect()}
-    table = bytearray(_SLOTS_PER_BIGRAM * len(hashes) + 1)
-    for value in hashes:
-        table[value % len(table)] = 1
+    hashes = np.array(list({value for (value,) in hashed.collect()}), np.int64)
+    taken = np.zeros(_SLOTS_PER_BIGRAM * len(hashes) + 1, bool)
+    taken[hashes % len(taken)] = True
+    # As a single row the table stays out of the plan, and a semi join reads it without copying.
+    table = known.sparkSession.createDataFrame(pa.table({"taken": [taken]}))
 
     def is_familiar(bigram: Column) -> Column:
-        slot = F.pmod(F.hash(bigram), F.lit(len(table)))
-        return F.substring(F.lit(bytes(table)), slot + 1, F.lit(1)) == F.lit(b"\x01")
+        return F.get("taken", F.pmod(F.hash(bigram), F.lit(len(taken))))
 
-    return F.size(F.filter("bigrams", is_familiar))
+    enough = F.size(F.filter("bigrams", is_familiar)) >= F.col("size") * ratio - 1e-9
+    return passages.join(F.broadcast(table), enough, "semi")
 
 
 def _passages(docs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pricecast.llm import license_scan
 from pricecast.llm.license_scan import license_matches, license_windows, scan_licenses
 from pricecast.llm.license_templates import RESERVED, TEMPLATES
+from pricecast.sources.scratch import materialize
 from tests.llm.corpus import assert_no_python, documents, in_order, odd_texts, prose, with_clashes
 
 
@@ -171,5 +172,19 @@ def test_a_bare_copyright_line_is_dismissed_at_first_sight(spark):
     assert [row.doc_id for row in possible.collect()] == [2]
 
 
+def test_plans_do_not_spell_out_the_templates(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr(license_scan, "materialize", explained)
+    (row,) = scanned(spark, [whole("MIT")])
+    plans = capsys.readouterr().out
+    n_chars, n_quotes = len(plans), plans.count("Permission is hereby granted")
+    assert row.licenses == ["MIT"]
+    assert n_quotes == 0
+    assert 0 < n_chars < sum(len(text) for _, text in TEMPLATES)
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
