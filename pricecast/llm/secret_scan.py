@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pricecast.llm.rows import identity, spare_name
 from pricecast.llm.words import whole_text
-from pricecast.sources.scratch import materialize
+from pricecast.sources.scratch import materialize, new_folder
 
 # The dictionary is broadcast, so its size is limited.
 MAX_DICTIONARY_WORDS = 1_000_000
@@ -113,7 +113,11 @@ def train_secret_model(
     label = F.col("is_secret").cast("double").alias("label", metadata=two_classes)
     measured = materialize(sample.select(_features(sample, dictionary).alias("features"), label))
     learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed, maxMemoryInMB=32)
-    return SecretModel(learner.fit(measured), dictionary)
+    # A fitted forest holds the session in its training summary, and a session that has observed
+    # metrics cannot be sent to executors. A stored forest has no summary.
+    folder = new_folder(findings.sparkSession, "forest")
+    learner.fit(measured).save(folder)
+    return SecretModel(RandomForestClassificationModel.load(folder), dictionary)
 
 
 def judge_candidates(
