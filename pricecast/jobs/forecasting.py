@@ -66,7 +66,8 @@ def extend_history(
     """
     features, series = landed_features(lines, csv_format)
     preview(features, 4, "symbol", ROW_NO)
-    forecasts = _forecast_per_symbol(features, series, settings, Horizon(steps, interval, stride))
+    horizon = Horizon(steps, interval, stride)
+    forecasts = _forecast_per_symbol(features, series, settings, horizon, numbered=True)
     extended = _extended(features, forecasts)
     preview(extended, 10, "symbol", F.desc(ROW_NO))
     return extended
@@ -84,7 +85,8 @@ def extend_with_stored_model(
     """`extend_history` without training: all symbols are forecast by one model of a node table."""
     models = {model_name: load_model(stored_nodes, model_name)}
     features, series = landed_features(lines, csv_format)
-    return _extended(features, forecast(features, series, models, Horizon(steps, interval, stride)))
+    horizon = Horizon(steps, interval, stride)
+    return _extended(features, forecast(features, series, models, horizon, numbered=True))
 
 
 def forecast_rolled_up(
@@ -149,8 +151,8 @@ def landed_features(lines: DataFrame, csv_format: CsvFormat) -> tuple[DataFrame,
     Each line is parsed once, and only the features are stored. A long series must be counted by
     day before it is cut into blocks, so if there is one, the prices are cached in the meantime.
     """
-    series = LINE_SERIES.sized_by(lines)
     landing = Landing(lines, csv_format)
+    series = landing.series()
     with cached(landing.prices) if series.long_keys else nullcontext():
         features = materialize(with_trailing_means(landing.prices, series).drop("line_id"))
     landing.report()
@@ -166,14 +168,17 @@ def publish(rows: DataFrame, fields: Sequence[str], topics: Topics, topic: str)
 
 
 def _extended(features: DataFrame, forecasts: DataFrame) -> DataFrame:
-    lengths = features.groupBy("symbol").agg(F.max(ROW_NO).alias("length"))
-    numbered = forecasts.join(lengths, "symbol").withColumn(ROW_NO, F.col("length") + F.col("step"))
-    extended = extend_series(features, materialize(numbered))
+    """Each history followed by its numbered forecast. One without a symbol is not extended."""
+    extended = extend_series(features, materialize(forecasts.where(F.isnotnull("symbol"))))
     return extended.select("symbol", ROW_NO, "step", "time", "price", *MEANS)
 
 
 def _forecast_per_symbol(
-    features: DataFrame, series: Series, settings: BoostSettings, horizon: Horizon
+    features: DataFrame,
+    series: Series,
+    settings: BoostSettings,
+    horizon: Horizon,
+    numbered: bool = False,
 ) -> DataFrame:
     nodes = train(require_rows(trainable(features)), series, {"symbol": settings})
-    return forecast_with_own_models(features, series, nodes, horizon).drop("model_name")
+    return forecast_with_own_models(features, series, nodes, horizon, numbered).drop("model_name")

@@ -45,25 +45,31 @@ class Horizon:
 
 
 def forecast(
-    prices: DataFrame, series: Series, models: Mapping[str, Ensemble], horizon: Horizon
+    prices: DataFrame,
+    series: Series,
+    models: Mapping[str, Ensemble],
+    horizon: Horizon,
+    numbered: bool = False,
 ) -> DataFrame:
     """Forecast every series with each of the shared `models`: series keys and FORECAST.
 
-    A series whose newest 100 prices are all null gives no forecast.
+    A series whose newest 100 prices are all null gives no forecast. If the prices are `numbered`,
+    each step also gets a `row_no`, which counts on from that of the newest price.
     """
-    tails = _tails(prices, series)
-    return map_groups(tails, series.by, lambda tail: _continue(tail, models, horizon), FORECAST)
+    tails, schema = _tails(prices, series, numbered), _schema(numbered)
+    return map_groups(tails, series.by, lambda tail: _continue(tail, models, horizon), schema)
 
 
 def forecast_with_own_models(
-    prices: DataFrame, series: Series, nodes: DataFrame, horizon: Horizon
+    prices: DataFrame, series: Series, nodes: DataFrame, horizon: Horizon, numbered: bool = False
 ) -> DataFrame:
     """`forecast` with the models that the node table holds for each series."""
 
     def run(tail: pa.Table, own_nodes: pa.Table) -> Iterator[Part]:
         return _continue(tail, ensembles(own_nodes), horizon)
 
-    return map_groups(_tails(prices, series), series.by, run, FORECAST, spread(nodes, series.by))
+    tails, schema = _tails(prices, series, numbered), _schema(numbered)
+    return map_groups(tails, series.by, run, schema, spread(nodes, series.by))
 
 
 def backtest(
@@ -143,8 +149,13 @@ def extend_series(history: DataFrame, forecasts: DataFrame) -> DataFrame:
     return history.withColumn("step", F.lit(0)).unionByName(future, allowMissingColumns=True)
 
 
-def _tails(prices: DataFrame, series: Series) -> DataFrame:
-    return newest_rows(prices, series, HISTORY_ROWS).select(*series.by, "recency", "time", "price")
+def _tails(prices: DataFrame, series: Series, numbered: bool) -> DataFrame:
+    columns = ("time", "price", ROW_NO) if numbered else ("time", "price")
+    return newest_rows(prices, series, HISTORY_ROWS).select(*series.by, "recency", *columns)
+
+
+def _schema(numbered: bool) -> str:
+    return f"{FORECAST}, {ROW_NO} bigint" if numbered else FORECAST
 
 
 def _continue(tail: pa.Table, models: Mapping[str, Ensemble], horizon: Horizon) -> Iterator[Part]:
@@ -154,6 +165,8 @@ def _continue(tail: pa.Table, models: Mapping[str, Ensemble], horizon: Horizon)
     history, anchors = matrix([tail["price"]]).ravel(), tail["time"].to_numpy()[-1:]
     for name, model in models.items():
         steps = _roll_forward(history, np.array([len(history)]), anchors, model, horizon)
+        if ROW_NO in tail.column_names:
+            steps = {**steps, ROW_NO: tail[ROW_NO][-1].as_py() + steps["step"]}
         yield {**steps, "model_name": name}
 
 

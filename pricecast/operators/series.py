@@ -49,14 +49,16 @@ class Series:
     period: int | None = None
     long_keys: tuple[int, ...] | None = None
 
-    def sized_by(self, source: DataFrame) -> "Series":
+    def sized_by(self, source: DataFrame, counts: str | None = None) -> "Series":
         """Find the long series in `source`, which saves each later operator its own count.
 
         `source` must have at least as many rows for each series as the tables worked on later.
+        If it is a summary, its column `counts` says how many rows each of its rows stands for.
         """
         if not self.by:
             return self
-        lengths = source.groupBy(F.xxhash64(*self.by).alias("key")).count()
+        groups = source.groupBy(F.xxhash64(*self.by).alias("key"))
+        lengths = groups.agg(F.sum(counts).alias("count")) if counts else groups.count()
         long_series = lengths.where(f"count > {settings.block_rows(source.sparkSession)}")
         return replace(self, long_keys=tuple(r.key for r in long_series.take(MAX_LISTED + 1)))
 

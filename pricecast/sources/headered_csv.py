@@ -3,8 +3,9 @@
 Only the open time, the high and the low are needed for a forecast. Other columns, their order and
 a line's number of fields do not matter.
 
-Lines may come from a table or straight from `scan_landed_lines`. One pass finds the headers and a
-second parses the lines. No line number passes from one to the other, so nothing has to be stored.
+Lines may come from a table or straight from `scan_landed_lines`. One pass finds the headers and
+counts the lines, and a second parses them. No line number passes from one to the other, so no line
+has to be stored.
 """
 
 import logging
@@ -31,13 +32,17 @@ _LAYOUT_BYTES = 1_024
 
 
 def file_layouts(
-    lines: DataFrame, quoted: bool = False, wanted: Sequence[str] = NEEDED
+    lines: DataFrame,
+    quoted: bool = False,
+    wanted: Sequence[str] = NEEDED,
+    count_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Per file: the `places` of the `wanted` fields, and its `problem` if any.
+    """Per file: the `places` of the `wanted` fields, its `problem` if any, and its `line_counts`.
 
     The header is the first line that is not blank. It must name each field once, in any ASCII case.
+    `line_counts` lists the values of the columns `count_by`, each with its number of `lines`.
     """
-    headers = _headers(_placed(lines), wanted)
+    headers = _headers(_placed(lines), wanted, count_by)
     lower = F.translate("header", string.ascii_uppercase, string.ascii_lowercase)
     named = headers.withColumn("names", F.transform(split_fields(lower, quoted), trimmed))
 
@@ -51,22 +56,34 @@ def file_layouts(
         .otherwise(F.nullif(F.concat_ws(", ", *map(fault, wanted)), F.lit("")))
     )
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in wanted))
-    return named.select("file_name", places.alias("places"), problem.alias("problem"))
+    return named.select("file_name", places.alias("places"), problem.alias("problem"), "line_counts")
+
+
+def find_layouts(
+    lines: DataFrame, quoted: bool = False, id_field: str | None = None, count_by: Sequence[str] = ()
+) -> SeriesFacts:
+    """Run the pass that finds the `file_layouts`. Each rejected file is logged with its reason."""
+    found = file_layouts(lines, quoted, _wanted(id_field), count_by)
+    layouts = SeriesFacts(found, ["file_name"], _LAYOUT_BYTES)
+    for file in layouts.facts.where(F.isnotnull("problem")).toLocalIterator():
+        log.warning("Rejected %s: %s.", file.file_name, file.problem)
+    return layouts
 
 
 def parse_by_header(
-    lines: DataFrame, quoted: bool = False, id_field: str | None = None
+    lines: DataFrame,
+    quoted: bool = False,
+    id_field: str | None = None,
+    layouts: SeriesFacts | None = None,
 ) -> DataFrame:
     """`kind`, `line_id`, `symbol` and the NEEDED fields of every filled line that is no header.
 
     A line is good if it has a time. A price that is missing or no decimal is null. With `id_field`,
-    that column gives the `line_id`, except in lines where it is no whole number. Each rejected file
-    is logged with its reason.
+    that column gives the `line_id`, except in lines where it is no whole number. `find_layouts`
+    runs first, unless its result is passed as `layouts`.
     """
-    wanted = (*NEEDED, id_field.lower()) if id_field else NEEDED
-    layouts = SeriesFacts(file_layouts(lines, quoted, wanted), ["file_name"], _LAYOUT_BYTES)
-    for file in layouts.facts.where(F.isnotnull("problem")).toLocalIterator():
-        log.warning("Rejected %s: %s.", file.file_name, file.problem)
+    wanted = _wanted(id_field)
+    layouts = layouts or find_layouts(lines, quoted, id_field)
     text = F.col("line_text")
     filled = layouts.attach(_placed(lines)).where(F.isnull("problem") & (trimmed(text) != ""))
     split = with_costly_columns(filled, split_fields(text, quoted).alias("fields"))
@@ -91,6 +108,10 @@ def candles_by_header(lines: DataFrame, quoted: bool = False) -> DataFrame:
     return parsed.where(F.isnotnull("open_time"))
 
 
+def _wanted(id_field: str | None) -> tuple[str, ...]:
+    return (*NEEDED, id_field.lower()) if id_field else NEEDED
+
+
 def _is_numbered(lines: DataFrame) -> bool:
     return "line_no" in lines.columns
 
@@ -102,17 +123,27 @@ def _placed(lines: DataFrame) -> DataFrame:
     return lines.select("*", "line_id.file_name", "line_id.split", "line_id.serial")
 
 
-def _headers(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """Each file's first filled line as `header`, which is empty if it names none of `wanted`.
+def _headers(lines: DataFrame, wanted: Sequence[str], count_by: Sequence[str]) -> DataFrame:
+    """Each file's `line_counts`, and its first filled line as `header`.
 
-    All lines of data thus fall into one group per split, and no text is sorted or shuffled for them.
+    The header is empty if it names none of `wanted`. All lines of data thus fall into one group per
+    split and value of `count_by`, and no text is sorted or shuffled for them.
     """
     text = F.col("line_text")
     telling = F.when(text.rlike(f"(?i){'|'.join(map(re.escape, wanted))}"), text).otherwise("")
     header = F.when(trimmed(text) != "", telling).alias("header")
-    firsts = lines.groupBy("file_name", "split", header).agg(F.min("serial").alias("serial"))
+    firsts = lines.groupBy("file_name", *count_by, "split", header).agg(
+        F.min("serial").alias("serial"), F.count("*").alias("lines")
+    )
     place = F.when(F.isnotnull("header"), F.struct("split", "serial"))
-    return firsts.groupBy("file_name").agg(F.min_by("header", place).alias("header"))
+    earliest = F.min_by("header", "place").alias("header")
+    return (
+        firsts.withColumn("place", place)
+        .groupBy("file_name", *count_by)
+        .agg(earliest, F.min("place").alias("place"), F.sum("lines").alias("lines"))
+        .groupBy("file_name")
+        .agg(earliest, F.collect_list(F.struct(*count_by, "lines")).alias("line_counts"))
+    )
 
 
 def _written_id(field: Column, lines: DataFrame) -> Column:

@@ -7,9 +7,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.operators.features import candle_prices
+from pricecast.operators.features import LINE_SERIES, candle_prices
+from pricecast.operators.series import Series, SeriesFacts
 from pricecast.sources.candle_csv import BAD_KINDS, BAD_QUOTE, parse_lines, scan_landed_lines
-from pricecast.sources.headered_csv import NEEDED, parse_by_header
+from pricecast.sources.headered_csv import NEEDED, find_layouts, parse_by_header
 
 log = logging.getLogger(__name__)
 
@@ -35,10 +36,16 @@ class CsvFormat:
         """The lines of the files under `path`. They are not stored."""
         return scan_landed_lines(spark, path)
 
-    def parse(self, lines: DataFrame) -> DataFrame:
+    def layouts(self, lines: DataFrame) -> SeriesFacts | None:
+        """Each file's layout and its lines per symbol, if files are read by their header."""
+        if not self.by_header:
+            return None
+        return find_layouts(lines, self.quoted, self.id_field, count_by=LINE_SERIES.by)
+
+    def parse(self, lines: DataFrame, layouts: SeriesFacts | None = None) -> DataFrame:
         """Each line's `kind`, `line_id`, `symbol` and the fields that a forecast needs."""
         if self.by_header:
-            parsed = parse_by_header(lines, self.quoted, self.id_field)
+            parsed = parse_by_header(lines, self.quoted, self.id_field, layouts)
         else:
             parsed = parse_lines(lines, self.quoted)
         return parsed.select("kind", "line_id", "symbol", *NEEDED)
@@ -52,13 +59,21 @@ class Landing:
     """The times and mid `prices` of the good lines. Nothing is stored, and they are parsed lazily."""
 
     def __init__(self, lines: DataFrame, csv_format: CsvFormat):
-        self._parsed = csv_format.parse(lines)
+        self._lines = lines
+        self._layouts = csv_format.layouts(lines)
+        self._parsed = csv_format.parse(lines, self._layouts)
         kinds = sorted([*BAD_KINDS, BAD_QUOTE])
         self._counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds]
         self._observation = Observation()
         observed = self._parsed.observe(self._observation, *self._counts)
         self.prices = candle_prices(observed.where(F.col("kind") == "good"), "line_id")
 
+    def series(self) -> Series:
+        """The series of `prices`, sized by the counts of the header pass where there was one."""
+        if self._layouts is None:
+            return LINE_SERIES.sized_by(self._lines)
+        return LINE_SERIES.sized_by(self._layouts.facts.select(F.inline("line_counts")), "lines")
+
     def report(self) -> dict[str, int]:
         """Log and return the number of skipped lines by kind. Call it after `prices` was read."""
         try:

@@ -13,10 +13,12 @@ from pricecast.__main__ import main
 from pricecast.functions.csv_fields import split_fields
 from pricecast.jobs import forecasting
 from pricecast.models.boosting import BoostSettings
-from pricecast.schemas import CANDLE_FIELDS, TREE_NODES
+from pricecast.operators.features import LINE_SERIES
+from pricecast.operators.forecasts import HISTORY_ROWS
+from pricecast.schemas import CANDLE_FIELDS, CANDLE_LINES, TREE_NODES
 from pricecast.sources.candle_csv import parse_lines, read_candle_csv, read_landed_lines
 from pricecast.sources.headered_csv import file_layouts
-from pricecast.sources.landing import EXPORT_FORMAT, CsvFormat
+from pricecast.sources.landing import EXPORT_FORMAT, CsvFormat, Landing
 from pricecast.sources.topics import FolderTopics
 from tests import odd_data
 from tests.support import assert_rows, assert_same_table, frame, rows_of, spark_settings
@@ -165,3 +167,59 @@ def test_headers_are_found_in_split_files_that_are_not_stored(spark, tmp_path, c
     assert_rows(features.select("symbol", "row_no", "price"), expected)
     assert len(scanned.inputFiles()) == 3
     assert "Skipped 1 bad lines" in caplog.text and "open_time is missing" in caplog.text
+
+
+@pytest.mark.parametrize("block_rows, long_series", [(50_000, 0), (5, 1)], ids=["short", "long"])
+def test_files_that_are_read_by_header_are_scanned_twice(spark, tmp_path, block_rows, long_series):
+    def counted(_):
+        reads.add(1)
+        return True
+
+    reads, csv_format = spark.sparkContext.accumulator(0), CsvFormat(by_header=True)
+    (tmp_path / "coin").mkdir()
+    (tmp_path / "coin" / "a.csv").write_text("\n".join(map(enclosed, PLAIN)))
+    lines = csv_format.read(spark, str(tmp_path))
+    lines = lines.where(F.udf(counted, "boolean").asNondeterministic()("symbol"))
+    with spark_settings(spark, {settings.BLOCK_ROWS: block_rows}):
+        features, series = forecasting.landed_features(lines, csv_format)
+    assert (features.count(), reads.value, len(series.long_keys)) == (9, 2 * len(PLAIN), long_series)
+
+
+def test_the_header_pass_counts_odd_lines_as_a_scan_does(spark):
+    # Made-up lines with mixed and null symbols, null names and texts, and repeated ids.
+    files = {
+        "mixed": [("z", PLAIN[0]), ("a", PLAIN[1]), ("a", PLAIN[2]), (None, PLAIN[3]), ("b", "")],
+        None: [("a", None), (None, PLAIN[0]), (None, PLAIN[4])],
+        "blank": [("b", None)],
+    }
+    rows = [
+        (no, name, symbol, no, text)
+        for name, texts in files.items()
+        for no, (symbol, text) in enumerate(texts, 1)
+    ]
+    prices = [("a", 0), ("a", 60), (None, 120), (None, 180)]
+    for copies, long_series in ((0, 0), (2, 2)):
+        lines = frame(spark, CANDLE_LINES, rows * copies)
+        with spark_settings(spark, {settings.BLOCK_ROWS: 4}):
+            landed = Landing(lines, CsvFormat(by_header=True))
+            found, scanned = landed.series().long_keys, LINE_SERIES.sized_by(lines).long_keys
+        assert sorted(found) == sorted(scanned) and len(found) == long_series
+        assert_rows(landed.prices.select("symbol", "time"), prices * copies)
+
+
+def test_steps_are_numbered_without_another_pass_over_the_features(spark, monkeypatch):
+    def stored(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan())
+        return materialize(rows)
+
+    plans, materialize = [], forecasting.materialize
+    monkeypatch.setattr(forecasting, "materialize", stored)
+    ids = {"long": range(HISTORY_ROWS + 3), "repeated": [1, 1, 0], "": [0], None: [0, 1]}
+    rows = [(no, "a", symbol, no, line(no % 10, 5)) for symbol, some in ids.items() for no in some]
+    nodes = frame(spark, TREE_NODES, odd_data.tree_nodes())
+    extended = forecasting.extend_with_stored_model(frame(spark, CANDLE_LINES, rows), nodes, steps=2)
+    named = ("long", "repeated", "")
+    expected = [(symbol, step, len(ids[symbol]) + step) for symbol in named for step in (1, 2)]
+    assert_rows(extended.where("step > 0").select("symbol", "step", "row_no"), expected)
+    assert extended.where("step = 0").count() == len(rows)
+    assert plans[-1].collectLeaves().size() == 1
