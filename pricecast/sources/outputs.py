shared_index_stream: find a batch's offsets once for both outputs

Symptom: Each consumer went over a cached micro-batch five times, although only two of those passes wrote anything.
Evidence: On 300,000 topic records, 18 of 38 stages were a row count and the same offset aggregate, run for the index and again for the debug output.
Fix: The offset range of each topic partition is found once per batch and shared by both outputs; it also tells whether the batch is empty, so the count is gone.
Effect: at 1 GB of input CPU 804 -> 831 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.88 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2287 -> 2319 s, shuffle 4.84 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 27.44 -> 17.47 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1164 -> 768 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.88 GB, longest task 44 -> 15 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,6 +75,21 @@ def with_topic(rows: DataFrame) -> DataFrame:
     return rows.withColumn("topic", F.regexp_replace("document_id", r"(?:\+[^+]*+){2}\z", ""))
 
 
+class Delivery:
+    """Records on their way to any number of sinks, which share one look at their offsets."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    @cached_property
+    def spans(self) -> dict[str, Row]:
+        """The `first` and `last` offset by topic partition. Empty only if there are no records."""
+        ends = F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")
+        # One row per topic partition, as in the stream's own log of offsets.
+        found = self.rows.groupBy("topic", "partition_no").agg(*ends).collect()
+        return {f"{span.topic}+{span.partition_no}": span for span in found}
+
+
 class Sink:
     """An `Output` that takes micro-batches of records, each with its `topic`, place and IDENTITY.
 
@@ -103,15 +119,16 @@ class Sink:
         self.columns = self.schema.fieldNames()
         self.partition_by = list(partition_by)
 
-    def append(self, batch: DataFrame) -> None:
+    def append(self, batch: DataFrame | Delivery) -> None:
         """Deliver one micro-batch. It is read more than once, so it is best cached."""
+        delivery = batch if isinstance(batch, Delivery) else Delivery(batch)
         if self.format == "console":
-            print_lines(batch.select(F.to_json(F.struct(*self.columns))))
+            print_lines(delivery.rows.select(F.to_json(F.struct(*self.columns))))
         elif self.is_folder:
-            self._write_files(self._not_yet_held(batch).select(*self.columns))
+            self._write_files(self._not_yet_held(delivery).select(*self.columns))
         else:
-            writer = batch.select(*self.columns).write.format(self.format).options(**self.options)
-            writer.mode("append").save()
+            writer = delivery.rows.select(*self.columns).write.format(self.format)
+            writer.options(**self.options).mode("append").save()
 
     def read(self) -> DataFrame:
         """The rows delivered so far, for outputs that can be read back."""
@@ -138,7 +155,7 @@ class Sink:
         One shuffle deals them into even ranges of offsets, so that replays can skip most files.
         Subfolders follow each other by hash, or else one task would create all the small old ones.
         """
-        self._claim(rows, _BULK_WRITER)
+        self._claim(Delivery(rows).spans, _BULK_WRITER)
         order = [*self.partition_by, "partition_no", "msg_offset"]
         turn = {"_turn": F.xxhash64(*self.partition_by)} if self.partition_by else {}
         dealt, keys = rows.select(*self.columns).withColumns(turn), [*turn, *order]
@@ -148,24 +165,21 @@ class Sink:
         distinct = ranges.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
         self._save(distinct.select(*self.columns).sortWithinPartitions(*order))
 
-    def _claim(self, rows: DataFrame, writer: str) -> tuple[dict[str, Row], dict[str, int]]:
-        """Claim the rows' offsets. Returns their spans and the earlier claims, by topic partition."""
-        ends = F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")
-        # One row per topic partition, as in the stream's own log of offsets.
-        found = rows.groupBy("topic", "partition_no").agg(*ends).collect()
-        spans = {f"{span.topic}+{span.partition_no}": span for span in found}
+    def _claim(self, spans: Mapping[str, Row], writer: str) -> dict[str, int]:
+        """Claim the offsets of `spans`. Returns the earlier claims, by topic partition."""
         claims = OffsetClaims(self.spark, f"{self.path}/_writers")
         claimed = claims.highest()
         claims.extend(writer, {name: span.last for name, span in spans.items()})
-        return spans, claimed
+        return claimed
 
-    def _not_yet_held(self, batch: DataFrame) -> DataFrame:
+    def _not_yet_held(self, delivery: Delivery) -> DataFrame:
         """Claim the batch's offsets, and leave out the records that the folder already has.
 
         Only offsets that were claimed before can be there. A consumer that moves forward therefore
         never reads the folder, and a replay reads just the row groups of its own offsets.
         """
-        spans, claimed = self._claim(batch, self.writer)
+        batch, spans = delivery.rows, delivery.spans
+        claimed = self._claim(spans, self.writer)
         again = [name for name in spans.keys() & claimed if spans[name].first <= claimed[name]]
         if not again:
             return batch

@@ -23,6 +23,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # A job can save the count if it has no stateful operators and its `write` takes empty batches.
+    counts_batches = True
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -33,7 +36,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch, which is cached and not empty."""
+        """Store one micro-batch, which is cached. It is not empty if the job `counts_batches`."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -52,7 +55,7 @@ class StreamJob(ABC):
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Counting also runs the stateful operators in a replay that writes nothing.
-            if batch.count():
+            if not self.counts_batches or batch.count():
                 self.write(batch, batch_id)
 
 

@@ -20,7 +20,7 @@ from pricecast.operators.messages import (
 )
 from pricecast.operators.topic_reports import payload_bytes
 from pricecast.schemas import typed
-from pricecast.sources.outputs import IDENTITY, Output, Sink, print_lines, with_identity
+from pricecast.sources.outputs import IDENTITY, Delivery, Output, Sink, print_lines, with_identity
 from pricecast.sources.tables import KeyedTable, Table
 from pricecast.streaming.job import StreamJob, start_query, thin_copies
 
@@ -57,6 +57,7 @@ class PredictionIndex(StreamJob):
     """
 
     schema, partition_by = INDEX_ROW, ("date",)
+    counts_batches = False
 
     def __init__(
         self,
@@ -78,8 +79,10 @@ class PredictionIndex(StreamJob):
         return self.documents(with_identity(records)).select("topic", *self.index.columns)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.index.append(batch)
-        self.debug.append(batch)
+        delivery = Delivery(batch)
+        if delivery.spans:
+            self.index.append(delivery)
+            self.debug.append(delivery)
 
     def result(self) -> DataFrame:
         return self.index.read()

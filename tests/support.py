@@ -5,6 +5,7 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -37,6 +38,24 @@ def spark_settings(spark: SparkSession, values: dict[str, object]) -> Iterator[N
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def recorded_actions(spark: SparkSession) -> Iterator[list[str]]:
+    """The calls of `count` and `collect` on any DataFrame during a `with` block, by name."""
+    calls, frames = [], type(spark.range(0))
+
+    def recorded(name: str):
+        action = getattr(frames, name)
+
+        def call(rows: DataFrame):
+            calls.append(name)
+            return action(rows)
+
+        return call
+
+    with patch.multiple(frames, count=recorded("count"), collect=recorded("collect")):
+        yield calls
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -21,7 +21,7 @@ from pricecast.streaming.predictions import (
     partition_share,
 )
 from tests.odd_data import instant
-from tests.support import assert_rows, assert_same_table, frame
+from tests.support import assert_rows, assert_same_table, frame, recorded_actions
 
 ROW = f"{POSITION}, {IDENTITY}, day bigint"
 
@@ -134,6 +134,32 @@ def test_moving_forward_neither_reads_the_folder_nor_moves_its_files(spark, tmp_
     assert [Path(path).parts[-3] for path in moved] == ["_writers"] * 2
 
 
+def test_one_look_at_a_batch_serves_both_outputs(spark, tmp_path, topics):
+    index = Output(options={"path": str(tmp_path / "index")})
+    for name, offsets in (("first", range(3)), ("successor", range(3, 5))):
+        send(spark, topics, grid(2, offsets))
+        job = PredictionIndex(spark, str(tmp_path / name), index)
+        with recorded_actions(spark) as actions:
+            job.catch_up(topics.subscribe(spark, "t"))
+        assert actions == ["collect"]
+        assert places_in(tmp_path / "index") == grid(2, range(offsets.stop))
+        assert_same_table(job.debug.read(), job.index.read())
+
+
+def test_an_empty_batch_writes_nothing_and_odd_records_reach_both_outputs(spark, tmp_path, topics):
+    job = PredictionIndex(spark, str(tmp_path / "job"))
+    send(spark, topics, [(0, 0)], topic="other")
+    assert job.catch_up(topics.subscribe(spark, "t")).isEmpty()
+    assert not Path(job.index.path).exists() and not Path(job.debug.path).exists()
+
+    places = [(None, None), (0, 1), (0, 1)]
+    for sent in (places[:1], places[1:]):
+        send(spark, topics, sent, payload=None)
+        job.catch_up(topics.subscribe(spark, "t"))
+    for output in (job.index, job.debug):
+        assert_rows(output.read().where("malformed").select("partition_no", "msg_offset"), places)
+
+
 def test_a_connector_gets_a_replayed_record_under_the_same_id(spark, tmp_path, topics):
     class IdLog(DataSourceWriter):
         def __init__(self, folder: str):
