candle_file_stream: keep and reread only what the two writes need

Symptom: Each micro-batch was cached with the raw text and all 15 fields of every line, then scanned three times, once only to count it.
Evidence: On 396,354 landed lines the cache held 126 MB and 379 MB were read from it, although only the 1,557 bad lines need their text.
Fix: The batch keeps the six fields of the candle table, and text and place only for bad lines; the quarantine write fills the cache in place of the count, so an empty batch now adds an empty table version, as a file with only a header already did.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 281 -> 323 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 0.65 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1045 -> 928 s, shuffle 4.72 -> 4.82 GB, spill 1.20 -> 0.00 GB, read 25.42 -> 3.94 GB, longest task 48 -> 44 s, peak JVM execution memory of a task 293 -> 403 MB; with hot keys, at 1 GB of input CPU 342 -> 302 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 0.65 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -5,6 +5,7 @@ loaded or accounted for. Spark's CSV reader alone would accept 'NaN' as a price,
 which line of which file was bad.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -113,9 +114,9 @@ def parse_lines(lines: DataFrame, quoted: bool = False) -> DataFrame:
     return with_costly_columns(typed, kind).drop("_fields")
 
 
-def good_candles(parsed: DataFrame) -> DataFrame:
-    """The typed candles among parsed lines."""
-    return parsed.where(F.col("kind") == "good").select("line_id", "symbol", *CANDLE_FIELDS)
+def good_candles(parsed: DataFrame, fields: Sequence[str] = CANDLE_FIELDS) -> DataFrame:
+    """The typed candles among parsed lines, with all their fields or the chosen ones."""
+    return parsed.where(F.col("kind") == "good").select("line_id", "symbol", *fields)
 
 
 def is_bad() -> Column:

@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from pricecast.functions.times import minute_start
 from pricecast.operators.candles import MINUTE_KEY, newest_version, valid_trades
 from pricecast.schemas import OHLCV, typed
-from pricecast.sources.candle_csv import QUARANTINE, bad_lines, good_candles, parse_lines
+from pricecast.sources.candle_csv import QUARANTINE, bad_lines, good_candles, is_bad, parse_lines
 from pricecast.sources.tables import KeyedTable, Table
 from pricecast.streaming.job import StreamJob, thin_copies
 
+_STORED_FIELDS = ("open_time", *OHLCV)
+
 
 class LandedCandles(StreamJob):
     """The newest delivery of each minute in a stream of CSV lines. No line is too late."""
 
+    counts_batches = False
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.quarantine = Table(spark, f"{self.folder}/quarantine", QUARANTINE)
@@ -27,11 +31,13 @@ class LandedCandles(StreamJob):
         )
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return parse_lines(lines)
+        # A batch is cached for its two writes, and only a bad line's text and place are stored.
+        origin = (F.when(is_bad(), F.col(n)).alias(n) for n in ("file_name", "line_no", "line_text"))
+        return parse_lines(lines).select("kind", "line_id", "symbol", *_STORED_FIELDS, *origin)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(bad_lines(batch), batch_id)
-        deliveries = good_candles(batch).withColumns(
+        deliveries = good_candles(batch, _STORED_FIELDS).withColumns(
             {"time": minute_start("open_time"), "deliveries": F.lit(1)}
         )
         self.candles.upsert(deliveries, batch_id)

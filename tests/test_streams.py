@@ -17,6 +17,7 @@ from pricecast.operators.forecasts import Horizon, forecast_with_own_models
 from pricecast.operators.messages import decode
 from pricecast.plans import accuracy_sql, candles_sql, forecasts_sql, landing_sql, messages_sql
 from pricecast.plans.messages import prediction_ingest_stream
+from pricecast.schemas import CANDLE_FIELDS, OHLCV
 from pricecast.sources import outputs, tables
 from pricecast.sources.candle_csv import BAD_KINDS
 from pricecast.sources.datasets import SCHEMAS, read_table, stream_table, table_path
@@ -25,7 +26,15 @@ from pricecast.streaming import predictions
 from pricecast.streaming.candles import LandedCandles, TradeCandles
 from pricecast.streaming.forecasts import LiveFeatures, LiveForecasts, OnlineForecaster
 from tests import brute_force, odd_data
-from tests.support import assert_rows, assert_same_table, rows_of, run_sql, spark_settings
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    recorded_actions,
+    rows_of,
+    run_sql,
+    spark_settings,
+)
+from tests.test_recurring_jobs import line
 
 DELIVERIES = 3
 
@@ -101,6 +110,33 @@ def test_landed_candles(run, odd_dir):
     assert_rows(job.quarantine.read().select("line_text", "kind"), bad)
 
 
+def test_a_batch_of_landed_lines_holds_only_what_is_stored(spark, tmp_path, odd_dir):
+    batch = LandedCandles(spark, str(tmp_path)).prepare(read_table(spark, odd_dir, "candle_lines"))
+    assert set(batch.columns) & set(CANDLE_FIELDS) == {"open_time", *OHLCV}
+    with_text = batch.where("line_text IS NOT NULL OR file_name IS NOT NULL")
+    assert_rows(with_text.select("kind").distinct(), [(kind,) for kind in BAD_KINDS])
+
+
+def test_landed_lines_are_written_without_being_counted_first(spark, tmp_path, odd_dir):
+    job = LandedCandles(spark, str(tmp_path))
+    with recorded_actions(spark) as actions:
+        candles = job.catch_up(stream_table(spark, odd_dir, "candle_lines"))
+    assert not actions and not candles.isEmpty()
+
+
+def test_landed_candles_from_empty_files_nulls_and_repeated_ids(spark, tmp_path):
+    # Made-up lines, some of them broken on purpose.
+    good, bad = (1, "a", None, 1, line(1, 5)), (2, None, "A", None, "junk")
+    others = [(3, "b", "A", 1, None), (4, "b", "A", 2, line(2, "")), (5, "b", None, 3, line(2, "x"))]
+    candles = [(None, 60, 1, 5, 2), ("A", 120, 4, None, 1)]
+    job = LandedCandles(spark, str(tmp_path / "job"))
+    for rows, expected in (([], []), ([good, good, bad, bad, *others], candles), ([], candles)):
+        deliver(tmp_path, "candle_lines", rows)
+        table = job.catch_up(stream_table(spark, str(tmp_path), "candle_lines"))
+        assert_rows(table.select("symbol", "time", "line_id", "high_price", "deliveries"), expected)
+    assert_rows(job.quarantine.read(), [(*bad, "field_count")] * 2 + [(*others[-1], "bad_number")])
+
+
 def test_trade_candles(run, odd_dir):
     job = run(TradeCandles, "trades")
     assert_same_table(job.result(), run_sql(candles_sql.OHLCV_STREAM, odd_dir))
