@@ -9,9 +9,10 @@ has to be stored.
 """
 
 import logging
-import re
+import operator
 import string
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,9 +131,12 @@ def _headers(lines: DataFrame, wanted: Sequence[str], count_by: Sequence[str]) -
     split and value of `count_by`, and no text is sorted or shuffled for them.
     """
     text = F.col("line_text")
-    telling = F.when(text.rlike(f"(?i){'|'.join(map(re.escape, wanted))}"), text).otherwise("")
+    # Searching the lowered text is much cheaper than a pattern that ignores case.
+    lowered = lines.withColumn("lowered", F.lower(text))
+    names_one = reduce(operator.or_, (F.col("lowered").contains(name.lower()) for name in wanted))
+    telling = F.when(names_one, text).otherwise("")
     header = F.when(trimmed(text) != "", telling).alias("header")
-    firsts = lines.groupBy("file_name", *count_by, "split", header).agg(
+    firsts = lowered.groupBy("file_name", *count_by, "split", header).agg(
         F.min("serial").alias("serial"), F.count("*").alias("lines")
     )
     place = F.when(F.isnotnull("header"), F.struct("split", "serial"))

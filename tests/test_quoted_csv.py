@@ -223,3 +223,18 @@ def test_steps_are_numbered_without_another_pass_over_the_features(spark, monkey
     assert_rows(extended.where("step > 0").select("symbol", "step", "row_no"), expected)
     assert extended.where("step = 0").count() == len(rows)
     assert plans[-1].collectLeaves().size() == 1
+
+
+def test_headers_are_found_in_any_ascii_case_without_a_pattern_per_line(spark):
+    # Made-up headers. The capital I with a dot is no ASCII letter.
+    files = {
+        "upper": [None, " ", "É,LOW_PRICE,High_Price,OPEN_TIME", PLAIN[0]],
+        "dotted": ["OPEN_TİME,high_price,low_price"],
+        "blank": [None, ""],
+    }
+    layouts = file_layouts(landing(spark, files))
+    expected = [("upper", None), ("dotted", "open_time is missing"), ("blank", "there is no header")]
+    assert_rows(layouts.select("file_name", "problem"), expected)
+    assert layouts.where("problem IS NULL").first().places == [3, 2, 1]
+    stored = file_layouts(forecasting.materialize(landing(spark, files)))
+    assert "RLIKE" not in stored._jdf.queryExecution().optimizedPlan().toString().upper()
